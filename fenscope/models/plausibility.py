@@ -21,8 +21,8 @@ from fenscope.schema import MAX_SCORE, SITE_SURVEY, SPECIES, SURVEY
 # A site's neighbours share the block of two by two cells of this size that is centred nearest.
 NEIGHBOUR_CELL_DEGREES = 0.006
 
-# Whole scores from 0 to the greatest, and one more grade for anything off the scale.
-_N_GRADES = MAX_SCORE + 2
+# A species' grades over all contexts count as this many visits in each, which steadies rare ones.
+_PRIOR_VISITS = 5
 
 _CASE = ("species_ord", "history_class", "neighbour_class", "grade")
 
@@ -83,12 +83,15 @@ def unusual_visits(visits: DataFrame, check_below: float = 0.001) -> DataFrame:
         neighbour_class="coalesce(ceil(2 * neighbour_cover - 1e-9), -1)",
         grade=f"IF(cover BETWEEN 0 AND {MAX_SCORE}, ceil(cover), -1)",
     )
-    in_context = "sum(n) OVER (PARTITION BY species_ord, history_class, neighbour_class)"
-    chances = project(
-        summarise(scores, _CASE, n="count(*)"),
-        *_CASE,
-        chance=f"(n - 0.5D) / ({in_context} - 1 + {_N_GRADES / 2}D)",
+    counts = derive(
+        summarise(scores, _CASE, n="count(*)").repartition("species_ord"),
+        n_context="sum(n) OVER (PARTITION BY species_ord, history_class, neighbour_class)",
+        n_grade="sum(n) OVER (PARTITION BY species_ord, grade)",
+        n_species="sum(n) OVER (PARTITION BY species_ord)",
     )
+    # Each score is left out of its own count, so that it cannot vouch for itself.
+    chance = f"(n - 1 + {_PRIOR_VISITS} * n_grade / n_species) / (n_context - 1 + {_PRIOR_VISITS})"
+    chances = project(counts, *_CASE, chance=chance)
     explanation = "struct(chance, species, cover, history_cover, neighbour_cover)"
     ranked = summarise(
         scores.join(F.broadcast(chances), list(_CASE)),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from fenscope.functions.scores import NON_NEGATIVE, across, per_species, presence_mask
 from fenscope.operators.frames import derive, project, require, summarise
 from fenscope.runtime import checkpoint
-from fenscope.schema import OTHER_TAXA, SPECIES, SURVEY
+from fenscope.schema import SPECIES, SURVEY, TAXA
 
 
 def survey_diversity(visits: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def species_cooccurrence(visits: DataFrame) -> DataFrame:
 
 def frequent_assemblages(visits: DataFrame, one_in: int = 500) -> DataFrame:
     """Every set of two or more taxa found together in at least one in ``one_in`` visits."""
-    taxa = sorted((*SPECIES, *OTHER_TAXA), key=str.upper)
+    taxa = sorted(TAXA, key=str.upper)
     masks = checkpoint(project(visits, mask=presence_mask(taxa)))
     mixed = "bit_count(mask) > 1"
     n_visits, n_mixed = masks.selectExpr("count(*)", f"count_if({mixed})").first()

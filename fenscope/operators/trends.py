@@ -7,13 +7,14 @@ grows, but only a few surveys a year, so what follows works on short series.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fenscope.functions.scores import NON_NEGATIVE, across, per_species, species_rows
+from fenscope.functions.scores import NON_NEGATIVE, across, per_species, presence_mask, species_rows
 from fenscope.operators.frames import derive, project, require, summarise
 from fenscope.operators.groups import Groups
 from fenscope.operators.statistics import tally
 from fenscope.runtime import checkpoint
-from fenscope.schema import SURVEY
+from fenscope.schema import SURVEY, TAXA
 
 DAYS_PER_YEAR = 365.25
 
@@ -39,6 +40,32 @@ def survey_change(visits: DataFrame, trailing_surveys: int = 4) -> DataFrame:
     )
 
 
+def taxon_arrivals(visits: DataFrame) -> DataFrame:
+    """When each taxon was first and last recorded in each region, to spot newcomers and losses.
+
+    ``surveys_before`` and ``surveys_since`` count the region's surveys without it at either end.
+    """
+    surveys = summarise(
+        require(visits, *SURVEY), SURVEY, date="min(visit_date)", mask=F.bit_or(presence_mask(TAXA))
+    )
+    placed = derive(
+        surveys,
+        earlier="count(*) OVER (PARTITION BY region ORDER BY survey_number) - 1",
+        n_surveys="count(*) OVER (PARTITION BY region)",
+    )
+    records = placed.select("*", species_rows(TAXA, found="getbit(mask, {i}) = 1")).where("found")
+    return summarise(
+        records.withColumnRenamed("species", "taxon"),
+        ("region", "taxon"),
+        first_survey="min(survey_number)",
+        first_date="min_by(date, survey_number)",
+        last_survey="max(survey_number)",
+        surveys_present="count(*)",
+        surveys_before="min(earlier)",
+        surveys_since="min(n_surveys - earlier - 1)",
+    )
+
+
 def _survey_pairs(surveys: DataFrame) -> DataFrame:
     """Pair each survey's summary ``a`` with that of each higher-numbered survey ``b``.
 

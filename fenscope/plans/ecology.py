@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenscope.operators import community, similarity, succession, trends
+from fenscope.operators import community, environment, similarity, succession, trends
 from fenscope.sources.tables import read_visits
 
 
@@ -18,6 +18,21 @@ def frequency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.frequency_trend(read_visits(spark, data_dir))
 
 
+def taxon_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when each taxon was first and last recorded in each region."""
+    return trends.taxon_arrivals(read_visits(spark, data_dir))
+
+
+def seasonal_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each species' frequency between the wet and dry seasons of the same years."""
+    return environment.seasonal_contrast(read_visits(spark, data_dir))
+
+
+def water_quality_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which water readings go with more or less cover in each region."""
+    return environment.water_quality_association(read_visits(spark, data_dir))
+
+
 def survey_dissimilarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the community differs between the surveys of a region."""
     return trends.survey_dissimilarity(read_visits(spark, data_dir))

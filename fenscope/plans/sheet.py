@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fenscope.functions.dates import date_parts
-from fenscope.operators import catalog, quality, revisions, tidy
+from fenscope.operators import catalog, fieldwork, quality, revisions, tidy
 from fenscope.operators.frames import derive
 from fenscope.runtime import checkpoint, concurrently
 from fenscope.schema import SITE_SURVEY, SPECIES, SURVEY
@@ -79,6 +79,21 @@ def survey_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.survey_completeness(read_sheet(spark, data_dir))
 
 
+def typed_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find typed water years, wetlands and cells that contradict the date or region code."""
+    return fieldwork.typed_label_audit(read_visits(spark, data_dir))
+
+
+def crew_scoring_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which crews judge overall cover higher or lower than their peers."""
+    return fieldwork.crew_scoring_bias(read_visits(spark, data_dir))
+
+
+def sampling_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many taxa each survey missed for want of more sites."""
+    return fieldwork.sampling_sufficiency(read_visits(spark, data_dir))
+
+
 def catalog_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the regions whose visits, catalog entry and outline do not line up."""
     return catalog.catalog_coverage_audit(

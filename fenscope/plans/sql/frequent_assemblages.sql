@@ -1,11 +1,4 @@
-WITH RECURSIVE found AS (
-    SELECT row_id, upper(taxon) AS taxon
-    FROM {visited} UNPIVOT (cover FOR taxon IN (
-        chara, ceratophyllum, hydrilla, najas_guadalupensis, najas_marina, potamogeton, vallisneria,
-        utricularia, typha, cladium, eleocharis, nymphaea, nuphar, pistia, eichhornia, salvinia, lemna,
-        ludwigia, sagittaria, pontederia, panicum, polygonum, hydrocotyle, bacopa, nitella, myriophyllum,
-        azolla, scirpus, thalia, nelumbo, periphyton, filamentous_algae))
-    WHERE cover <> 0),
+WITH RECURSIVE found AS (SELECT row_id, taxon FROM {taxa_found}),
 subsets AS (
     SELECT row_id, taxon AS assemblage, taxon AS last_taxon, 1 AS n_taxa FROM found
     UNION ALL

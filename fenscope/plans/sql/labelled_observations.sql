@@ -1,7 +1,4 @@
 -- Observations on the maps, with their survey's month label.
-SELECT *, strftime(min(visit_date) OVER (PARTITION BY region, survey_number), '%Y %b') AS display_date,
-       lat_dd AS lat, long_dd AS lon,
-       round_even(CAST(CAST(CAST(long_dd AS VARCHAR) AS DECIMAL(30, 18)) * 1000 AS DOUBLE), 0) / 1000 AS x,
-       round_even(CAST(CAST(CAST(lat_dd AS VARCHAR) AS DECIMAL(30, 18)) * 1000 AS DOUBLE), 0) / 1000 AS y
-FROM {observations}
-WHERE region IS NOT NULL AND lat_dd IS NOT NULL
+SELECT *, strftime(min(visit_date) OVER (PARTITION BY region, survey_number), '%Y %b') AS display_date
+FROM {observations} JOIN {snap_coordinates} USING (row_id)
+WHERE region IS NOT NULL

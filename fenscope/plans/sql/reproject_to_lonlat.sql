@@ -1,25 +1,30 @@
--- Snyder's footpoint series (USGS Professional Paper 1395), independent of the one that the job uses.
-WITH footpoint AS (
-    SELECT *, f * (2 - f) AS e2, 1 - e2 / 4 - 3 * e2 ^ 2 / 64 - 5 * e2 ^ 3 / 256 AS m1, f / (2 - f) AS e1,
-           m1 * phi0 - (3 * e2 / 8 + 3 * e2 ^ 2 / 32 + 45 * e2 ^ 3 / 1024) * sin(2 * phi0)
-               + (15 * e2 ^ 2 / 256 + 45 * e2 ^ 3 / 1024) * sin(4 * phi0)
-               - 35 * e2 ^ 3 / 3072 * sin(6 * phi0) AS m0,
-           (m0 + (y - y0) * unit / k0 / a) / m1 AS mu
-    FROM {outline_vertices} JOIN {coordinate_systems} USING (outline_name, feature_id)
+-- Krüger's series, with the conformal latitude converted in closed form and by Newton's method.
+WITH systems AS (
+    SELECT *, f / (2 - f) AS n, sqrt(f * (2 - f)) AS e,
+           k0 * a / (1 + n) * (1 + n ^ 2 / 4 + n ^ 4 / 64) / unit AS radius,
+           atan(sinh(asinh(tan(phi0)) - e * atanh(e * sin(phi0)))) AS chi0,
+           [n / 2 - 2 * n ^ 2 / 3 + 5 * n ^ 3 / 16 + 41 * n ^ 4 / 180,
+            13 * n ^ 2 / 48 - 3 * n ^ 3 / 5 + 557 * n ^ 4 / 1440,
+            61 * n ^ 3 / 240 - 103 * n ^ 4 / 140, 49561 * n ^ 4 / 161280] AS alpha,
+           [n / 2 - 2 * n ^ 2 / 3 + 37 * n ^ 3 / 96 - n ^ 4 / 360,
+            n ^ 2 / 48 + n ^ 3 / 15 - 437 * n ^ 4 / 1440,
+            17 * n ^ 3 / 480 - 37 * n ^ 4 / 840, 4397 * n ^ 4 / 161280] AS beta
+    FROM {coordinate_systems}
     WHERE crs_kind IS NOT NULL),
-latitude AS (
-    SELECT *, mu + (3 * e1 / 2 - 27 * e1 ^ 3 / 32) * sin(2 * mu)
-                  + (21 * e1 ^ 2 / 16 - 55 * e1 ^ 4 / 32) * sin(4 * mu)
-                  + 151 * e1 ^ 3 / 96 * sin(6 * mu) + 1097 * e1 ^ 4 / 512 * sin(8 * mu) AS phi
-    FROM footpoint),
-terms AS (
-    SELECT *, e2 / (1 - e2) AS ep, ep * cos(phi) ^ 2 AS c, tan(phi) ^ 2 AS t, 1 - e2 * sin(phi) ^ 2 AS w,
-           (x - x0) * unit * sqrt(w) / a / k0 AS d
-    FROM latitude)
+grid AS (
+    SELECT *, (x - x0) / radius AS eta,
+           (y - y0) / radius + chi0 + list_sum([alpha[j] * sin(2 * j * chi0) FOR j IN range(1, 5)]) AS xi
+    FROM {outline_vertices} JOIN systems USING (outline_name, feature_id)),
+sphere AS (
+    SELECT *, xi - list_sum([beta[j] * sin(2 * j * xi) * cosh(2 * j * eta) FOR j IN range(1, 5)]) AS north,
+           eta - list_sum([beta[j] * cos(2 * j * xi) * sinh(2 * j * eta) FOR j IN range(1, 5)]) AS east
+    FROM grid),
+isometric AS (
+    SELECT *, atanh(sin(north) / cosh(east)) AS psi,
+           psi + e * atanh(e * tanh(psi + e * atanh(e * tanh(psi)))) AS guess
+    FROM sphere)
 SELECT outline_name, feature_id, ring_id, vertex_seq,
-       IF(crs_kind = 'geographic', x, lon0 + degrees((d - (1 + 2 * t + c) * d ^ 3 / 6
-           + (5 - 2 * c + 28 * t - 3 * c ^ 2 + 8 * ep + 24 * t ^ 2) * d ^ 5 / 120) / cos(phi))) AS lon,
-       IF(crs_kind = 'geographic', y, degrees(phi - tan(phi) * w / (1 - e2) * (d ^ 2 / 2
-           - (5 + 3 * t + 10 * c - 4 * c ^ 2 - 9 * ep) * d ^ 4 / 24
-           + (61 + 90 * t + 298 * c + 45 * t ^ 2 - 252 * ep - 3 * c ^ 2) * d ^ 6 / 720))) AS lat
-FROM terms
+       IF(crs_kind = 'geographic', x, lon0 + degrees(atan2(sinh(east), cos(north)))) AS lon,
+       IF(crs_kind = 'geographic', y, degrees(atan(sinh(guess + (psi + e * atanh(e * tanh(guess)) - guess)
+           * (1 - (e * tanh(guess)) ^ 2) / (1 - e ^ 2))))) AS lat
+FROM isometric

@@ -27,6 +27,8 @@ OTHER_TAXA = tuple(
     """.split()
 )
 
+TAXA = (*SPECIES, *OTHER_TAXA)
+
 READINGS = (
     "water_depth_cm",
     "secchi_cm",

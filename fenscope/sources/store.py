@@ -22,21 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fenscope.operators.frames import join_on
-from fenscope.runtime import concurrently, hadoop_path, path_exists, scratch_folder
+from fenscope.runtime import hadoop_path, path_exists, scratch_folder
 
 # Readers merge patches as they read, so a table is rewritten once it has this many.
 MAX_PATCHES = 100
 
-_FORMAT_OPTIONS = {
+# The CSV options keep outer spaces, line breaks and the difference between empty text and null.
+_WRITE_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
-        "multiLine": True,
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
 }
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "nullValue": "\0"},
+}
 
 
 @dataclass(frozen=True)
@@ -91,8 +95,8 @@ class Store:
         ``by`` is the order within files. Its first column is also hashed into bucket folders,
         which serves :meth:`lookup` without making a folder for every region.
         """
-        if file_format not in _FORMAT_OPTIONS:
-            raise ValueError(f"file_format must be one of {sorted(_FORMAT_OPTIONS)}")
+        if file_format not in _WRITE_OPTIONS:
+            raise ValueError(f"file_format must be one of {sorted(_WRITE_OPTIONS)}")
         version = self._unused_version(name, self._newest_commit(name))
         buckets = self.spark.sparkContext.defaultParallelism
         commit = _Commit(rows.schema.jsonValue(), file_format, list(by), buckets, version)
@@ -156,7 +160,7 @@ class Store:
                 .sortWithinPartitions("bucket", *commit.by)
                 .write.partitionBy("bucket")
             )
-        options = _FORMAT_OPTIONS[commit.file_format]
+        options = _WRITE_OPTIONS[commit.file_format]
         writer.save(self._part(name, "rows", version), commit.file_format, **options)
 
     def _scan(
@@ -167,7 +171,7 @@ class Store:
             file_format,
             StructType(list(schema)).add("version", "integer"),
             basePath=f"{self.path(name)}/{kind}",
-            **_FORMAT_OPTIONS[file_format],
+            **_READ_OPTIONS[file_format],
         )
 
     def _read(self, name: str, commit: _Commit) -> DataFrame:

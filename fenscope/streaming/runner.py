@@ -66,8 +66,11 @@ class Streams:
                 query.stop()
 
     def _reader(self) -> DataStreamReader:
-        reader = self.store.spark.readStream
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        # By default Spark skips a file that is a week older than the newest, as a copied one may be.
+        reader = self.store.spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader
 
     def table(self, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream; files added to its directory arrive in order of their age."""
@@ -84,7 +87,7 @@ class Streams:
         """Append rows exactly once to the Parquet folder ``name``; return that folder as a stream."""
         location = self.store.path(name)
         self._start(name, rows.writeStream.format("parquet").option("path", location))
-        return self.store.spark.readStream.schema(rows.schema).parquet(location)
+        return self._reader().schema(rows.schema).parquet(location)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> None:
         """Keep the table ``name`` equal to a streaming aggregate by writing the rows that change."""

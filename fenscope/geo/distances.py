@@ -10,7 +10,7 @@ from fenscope.functions.sphere import METRES_PER_DEGREE, ON_EARTH, arc_m, cartes
 from fenscope.geo.nearest import nearest_candidates
 from fenscope.geo.outlines import EDGE_ENDS, OUTLINE, ring_edges
 from fenscope.operators.catalog import attach_catalog
-from fenscope.operators.frames import derive, join_on, project, require, spread, summarise
+from fenscope.operators.frames import derive, join_on, project, require, summarise
 from fenscope.operators.groups import Groups
 from fenscope.operators.succession import presence_steps
 from fenscope.runtime import checkpoint
@@ -34,7 +34,8 @@ def distance_to_outline(visits: DataFrame, catalog: DataFrame, outlines: DataFra
     )
     sizes = Groups.measure(outlines, OUTLINE)
     candidates = nearest_candidates(
-        spread(require(queries, "outline_name"), "row_id"),
+        require(queries, "outline_name"),
+        ["row_id"],
         ring_edges(outlines, sizes).select(*VERTEX, *EDGE_ENDS),
         sizes,
         order=VERTEX[1:],
@@ -91,6 +92,7 @@ def colonisation_distance(visits: DataFrame) -> DataFrame:
     )
     candidates = nearest_candidates(
         per_species_in(arrivals, "new"),
+        ("row_id", "species"),
         per_species_in(sources, "mask"),
         Groups.measure(sources, ("region", "previous_number")).within("species"),
         order=["curve"],

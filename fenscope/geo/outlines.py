@@ -9,7 +9,7 @@ from fenscope.functions.sphere import METRES_PER_DEGREE
 from fenscope.geo.projection import DEFAULT_CRS, reproject_to_lonlat, with_crs
 from fenscope.operators.catalog import listed_outline_names
 from fenscope.operators.frames import derive, project, require, summarise
-from fenscope.operators.groups import Groups
+from fenscope.operators.groups import Groups, Windows
 from fenscope.runtime import checkpoint
 from fenscope.schema import RING, VERTEX
 
@@ -92,13 +92,13 @@ def ring_audit(features: DataFrame) -> DataFrame:
 _NUMBERED_VERTEX = "struct(vertex_seq, lon, lat)"
 
 
-def _with_next(vertices: DataFrame, rings: Groups) -> DataFrame:
+def _with_next(rings: Windows, vertices: DataFrame) -> DataFrame:
     return rings.with_preceding(vertices, [F.desc("vertex_seq")], next=("min", _NUMBERED_VERTEX))
 
 
 def ring_segments(outlines: DataFrame) -> DataFrame:
     """The lines from each vertex to the next of its ring, as drawn: open rings stay open."""
-    linked = require(_with_next(outlines, Groups.measure(outlines, RING)), "next")
+    linked = require(Groups.measure(outlines, RING).apply(outlines, _with_next), "next")
     return project(linked, *VERTEX, "lon", "lat", lon_end="next.lon", lat_end="next.lat")
 
 
@@ -107,8 +107,11 @@ def ring_edges(outlines: DataFrame, sizes: Groups) -> DataFrame:
 
     ``sizes`` is ``Groups.measure(outlines, OUTLINE)``, which callers need for later steps too.
     """
-    rings = sizes.within("feature_id", "ring_id")
-    linked = rings.with_totals(_with_next(outlines, rings), start=f"min({_NUMBERED_VERTEX})")
+
+    def link(rings: Windows, vertices: DataFrame) -> DataFrame:
+        return rings.with_totals(_with_next(rings, vertices), start=f"min({_NUMBERED_VERTEX})")
+
+    linked = sizes.within("feature_id", "ring_id").apply(outlines, link)
     return derive(
         linked, lon_end="coalesce(next.lon, start.lon)", lat_end="coalesce(next.lat, start.lat)"
     ).drop("next")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,16 +75,18 @@ def vegetated_area(visits: DataFrame, catalog: DataFrame, outlines: DataFrame) -
 def outline_change(old: DataFrame, new: DataFrame, min_lines: int = 128) -> DataFrame:
     """For outlines in both tables, the shares of their joint area that were gained and lost."""
     both = union_all([derive(old, is_new="false"), derive(new, is_new="true")])
-    versions = Groups.measure(both, (*OUTLINE, "is_new"))
-    edges = ring_edges(both, versions).select(*versions.keys, *EDGE_ENDS)
-    index = EdgeIndex.of_edges(edges, replace(versions.times(2), keys=OUTLINE))
+    sizes = Groups.measure(both, OUTLINE)
+    edges = ring_edges(both, sizes.within("is_new")).select(*OUTLINE, "is_new", *EDGE_ENDS)
+    index = EdgeIndex.of_edges(edges, sizes)
 
-    steps = index.shapes.within("y").with_preceding(
+    folds = {
+        "west": ("max", "x"),
+        "old_crossed": ("sum", "int(NOT is_new)"),
+        "new_crossed": ("sum", "int(is_new)"),
+    }
+    steps = sizes.within("y").apply(
         index.crossings(index.slabs(min_lines)),
-        ["x"],
-        west=("max", "x"),
-        old_crossed=("sum", "int(NOT is_new)"),
-        new_crossed=("sum", "int(is_new)"),
+        lambda line, rows: line.with_preceding(rows, ["x"], **folds),
     )
     pieces = derive(
         steps.where(f"x - west > {SLIVER_DEGREES}"),

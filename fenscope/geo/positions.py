@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fenscope.functions.sphere import NO_FIX, ON_EARTH, great_circle_m
 from fenscope.geo.clusters import with_clusters
 from fenscope.operators.frames import derive, join_on, project, require, summarise
-from fenscope.operators.groups import Groups
+from fenscope.operators.groups import Groups, Windows
 from fenscope.runtime import checkpoint
 from fenscope.schema import SITE
 
@@ -34,12 +34,14 @@ def fill_missing_coordinates(visits: DataFrame) -> DataFrame:
     def donor(precedence: str) -> str:
         return f"IF(lacking, NULL, struct(time, {precedence} AS tie, row_id, lat_dd, long_dd))"
 
-    sites = Groups.measure(timeline, SITE)
-    timeline = sites.with_preceding(timeline, ["time", "lacking"], earlier=("max", donor("~row_id")))
-    timeline = sites.with_preceding(timeline, [F.desc("time")], later=("min", donor("row_id")))
+    def flank(sites: Windows, rows: DataFrame) -> DataFrame:
+        rows = sites.with_preceding(rows, ["time", "lacking"], earlier=("max", donor("~row_id")))
+        return sites.with_preceding(rows, [F.desc("time")], later=("min", donor("row_id")))
+
+    flanked = Groups.measure(timeline, SITE).apply(timeline, flank).where("lacking")
     later_is_nearer = "earlier IS NULL OR later.time - time < time - earlier.time"
     filled = project(
-        derive(timeline.where("lacking"), donor=f"IF({later_is_nearer}, later, earlier)"),
+        derive(flanked, donor=f"IF({later_is_nearer}, later, earlier)"),
         "row_id",
         *SITE,
         donor_row_id="donor.row_id",
@@ -52,7 +54,10 @@ def fill_missing_coordinates(visits: DataFrame) -> DataFrame:
 
 def usual_positions(located: DataFrame) -> DataFrame:
     """Each site's exact median latitude and longitude, which stray readings do not move."""
-    return Groups.measure(located, SITE).medians(located, usual_lat="lat_dd", usual_lon="long_dd")
+    return Groups.measure(located, SITE).apply(
+        located.select(*SITE, "lat_dd", "long_dd"),
+        lambda sites, rows: sites.medians(rows, usual_lat="lat_dd", usual_lon="long_dd"),
+    )
 
 
 def site_position_drift(visits: DataFrame, tolerance_m: float = 100) -> DataFrame:

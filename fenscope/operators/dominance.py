@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fenscope.functions.dates import MONTH_LABEL, date_label
 from fenscope.functions.scores import recorded_scores, species_name, total_cover
 from fenscope.operators.frames import Expression, derive, join_on, project, require, summarise
-from fenscope.operators.groups import Groups
+from fenscope.operators.groups import Groups, Windows
 from fenscope.operators.tidy import (
     VISIT_DETAILS,
     cover_zero_to_null,
@@ -126,8 +126,9 @@ def dominant_species(
     return snap_coordinates(top, digits).select(*MARKER)
 
 
-def _site_months(visits: DataFrame) -> Groups:
-    return Groups.measure(mapped_visits(visits), SITE).within("display_date")
+def _site_months(visits: DataFrame, species: Sequence[str]) -> Groups:
+    sites = Groups.measure(mapped_visits(visits), SITE)
+    return sites.within("display_date").grown(lambda n: n * len(species))
 
 
 def top_species_with_ties(visits: DataFrame, species: Sequence[str] = SPECIES) -> DataFrame:
@@ -136,22 +137,17 @@ def top_species_with_ties(visits: DataFrame, species: Sequence[str] = SPECIES) -
     A bare site keeps one placeholder, the first species of its first row with null cover, so
     that it still counts towards its panel.
     """
-    sites = _site_months(visits)
-    scored = derive(
-        display_date(visits, species),
-        best=F.array_max(recorded_scores(species)),
-        total=total_cover(species),
-    )
-    scored = sites.with_totals(
-        scored, top="max(best)", total_cover="sum(total)", first_row="min(row_id)"
-    )
-    leading = scored.where("best = top OR (top IS NULL AND row_id = first_row)")
-    tied = species_long(leading, species).where("cover = top OR (top IS NULL AND species_ord = 1)")
-    tied = derive(tied, cover="top").drop("best", "total", "top", "first_row")
 
-    markers = sites.times(len(species))
-    counted = markers.with_totals(tied, tie_count="count(*)")
-    return markers.with_position(counted, ["species_ord", "row_id"], "tie_order")
+    def ties(sites: Windows, rows: DataFrame) -> DataFrame:
+        scored = derive(rows, best=F.array_max(recorded_scores(species)), total=total_cover(species))
+        scored = sites.with_totals(scored, top="max(best)", total_cover="sum(total)", first="min(row_id)")
+        leading = scored.where("best = top OR (top IS NULL AND row_id = first)")
+        tied = species_long(leading, species).where("cover = top OR (top IS NULL AND species_ord = 1)")
+        tied = derive(tied, cover="top").drop("best", "total", "top", "first")
+        numbered = sites.with_position(tied, ["species_ord", "row_id"], "tie_order")
+        return sites.with_totals(numbered, tie_count="count(*)")
+
+    return _site_months(visits, species).apply(display_date(visits, species), ties)
 
 
 def codominant_species(
@@ -171,15 +167,16 @@ def site_cover_ranks(visits: DataFrame, species: Sequence[str] = SPECIES) -> Dat
     ``cover_order`` numbers the present species without ties. ``cover_rank`` gives equal covers
     the same rank, and absent species distinct ranks after all present ones.
     """
-    sites = _site_months(visits).times(len(species))
-    labelled = sites.gather(display_date(visits, species).select(*SITE_MONTH, "row_id", *species))
-    scores = cover_zero_to_null(species_long(labelled, species))
-    scores = derive(scores, deficit="coalesce(-cover, double('infinity'))")
 
-    placed = sites.with_position(scores, ["deficit", "species_ord", "row_id"], "place")
-    placed = sites.within("deficit").with_totals(placed, first_place="min(place)")
+    def places(sites: Windows, rows: DataFrame) -> DataFrame:
+        scores = cover_zero_to_null(species_long(sites.gather(rows), species))
+        scores = derive(scores, deficit="coalesce(-cover, double('infinity'))")
+        placed = sites.with_position(scores, ["deficit", "species_ord", "row_id"], "place")
+        return sites.within("deficit").with_totals(placed, first_place="min(place)")
+
+    labelled = display_date(visits, species).select(*SITE_MONTH, "row_id", *species)
     return project(
-        placed,
+        _site_months(visits, species).apply(labelled, places),
         *SITE_MONTH,
         "row_id",
         "species",

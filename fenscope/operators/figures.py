@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fenscope.functions.dates import ISO_LABEL, date_label
 from fenscope.functions.labels import legend_position, species_colour, species_label

@@ -12,10 +12,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenscope.runtime import shuffle_partitions
+from fenscope.runtime import checkpoint, shuffle_partitions
 
 Expression = Column | str
 
+# The most rows of keys and aggregates that are sent to every executor, a few tens of megabytes.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def as_column(expression: Expression) -> Column:
     """Parse SQL text; pass a Column through."""
@@ -72,6 +75,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a narrow table now, and mark it for broadcast only if its row count allows."""
+    saved = checkpoint(rows)
+    return F.broadcast(saved) if saved.count() <= MAX_BROADCAST_ROWS else saved
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -1,23 +1,28 @@
 """Window calculations that stay distributed when one group holds much of a table.
 
 A Spark window sends each group to a single task. That is the best plan for ordinary groups and
-a fatal one for a blank site name or a row that was copied a billion times. :class:`Groups`
-measures the largest group once and then gives the same exact results by either route.
+a fatal one for a blank site name or a row that was copied a billion times. :class:`Groups` finds
+the oversized groups, and runs a calculation with plain :class:`Windows` on the ordinary rows and
+with :class:`SlicedWindows` on the rest. Both give the same exact results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenscope.operators.frames import derive, join_on, summarise
+from fenscope.operators.frames import broadcast_if_small, derive, join_on, summarise
 from fenscope.runtime import checkpoint, max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# Only this many of the largest groups are told apart. If all are oversized, every row is sliced.
+_TRACKED_GROUPS = 2048
+
 # How the result of each supported running aggregate carries over from earlier slices.
 _CARRY = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -27,111 +32,131 @@ _CARRY = {
 
 
 @dataclass(frozen=True)
-class Groups:
-    """A grouping, with an upper bound on the rows in any one group."""
+class Windows:
+    """Calculations over groups that each fit into one task. Chained calls share one shuffle."""
 
     keys: tuple[str, ...]
-    largest: int
-    limit: int
-
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Count the largest group. This runs a job that shuffles only hashes of the keys."""
-        sizes = rows.groupBy(F.xxhash64(*keys)).count()
-        largest = sizes.agg(F.max("count")).first()[0]
-        return cls(tuple(keys), largest or 0, max_group_rows(rows.sparkSession))
-
-    @property
-    def crowded(self) -> bool:
-        """Whether some group may be too large for one task."""
-        return self.largest > self.limit
 
-    def within(self, *keys: str) -> Groups:
-        """The finer grouping that adds ``keys``; the size bound still holds."""
+    def within(self, *keys: str) -> Self:
+        """The finer grouping that adds ``keys``."""
         return replace(self, keys=(*self.keys, *keys))
 
-    def times(self, factor: int) -> Groups:
-        """The same grouping after every row has become up to ``factor`` rows."""
-        return replace(self, largest=self.largest * factor)
-
     def gather(self, rows: DataFrame) -> DataFrame:
         """Do the shuffle for later windows now, before rows are multiplied."""
-        return rows if self.crowded else rows.repartition(*self.keys)
+        return rows.repartition(*self.keys)
 
     def with_totals(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
         """Add aggregates of its whole group to every row."""
-        if self.crowded:
-            rows = checkpoint(rows)
-            return join_on(rows, summarise(rows, self.keys, **aggregates), self.keys)
         group = f"OVER (PARTITION BY {', '.join(self.keys)})"
         return derive(rows, **{name: f"{sql} {group}" for name, sql in aggregates.items()})
 
-    def with_position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        """Number each group's rows from 1 in the given order."""
-        counted = self.with_preceding(rows, order, **{name: ("sum", "1L")})
-        return derive(counted, **{name: f"coalesce({name}, 0) + 1"})
-
-    def with_preceding(
-        self, rows: DataFrame, order: Order, /, **folds: tuple[str, str]
-    ) -> DataFrame:
+    def with_preceding(self, rows: DataFrame, order: Order, /, **folds: tuple[str, str]) -> DataFrame:
         """Add aggregates over the group's earlier rows, null where there are none.
 
         Each fold is ``name=(function, value)``, with function ``sum``, ``min`` or ``max``. The
         ``max`` of a struct that starts with the order columns is the previous row.
         """
-        functions = {name: function for name, (function, _) in folds.items()}
-        rows = derive(rows, **{name: value for name, (_, value) in folds.items()})
-        if not self.crowded:
-            return _fold(rows, self.keys, order, functions)
+        values = derive(rows, **{name: value for name, (_, value) in folds.items()})
+        return self._fold(values, order, {name: function for name, (function, _) in folds.items()})
 
-        rows = checkpoint(rows)
-        hot = checkpoint(rows.groupBy(*self.keys).count().where(f"count > {self.limit}"))
-        if hot.isEmpty():
-            return _fold(rows, self.keys, order, functions)
-        ordinary = _fold(join_on(rows, hot, self.keys, "left_anti"), self.keys, order, functions)
-        large = join_on(rows, hot, self.keys, "left_semi")
-        return ordinary.unionByName(_fold_in_slices(large, self.keys, order, functions))
+    def with_position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
+        """Number each group's rows from 1 in the given order."""
+        counted = self.with_preceding(rows, order, **{name: ("sum", "1L")})
+        return derive(counted, **{name: f"coalesce({name}, 0) + 1"})
 
     def medians(self, rows: DataFrame, /, **columns: str) -> DataFrame:
         """One row per group with the exact median of each non-null column."""
-        if not self.crowded:
-            return summarise(rows, self.keys, **{n: f"median({c})" for n, c in columns.items()})
+        return summarise(rows, self.keys, **{name: f"median({of})" for name, of in columns.items()})
+
+    def _fold(self, rows: DataFrame, order: Order, functions: Mapping[str, str]) -> DataFrame:
+        earlier = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(
+            {name: F.expr(f"{function}({name})").over(earlier) for name, function in functions.items()}
+        )
+
+
+class SlicedWindows(Windows):
+    """The same calculations for groups of any size, none of which is ever held by one task."""
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def with_totals(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
+        return join_on(rows, broadcast_if_small(summarise(rows, self.keys, **aggregates)), self.keys)
+
+    def medians(self, rows: DataFrame, /, **columns: str) -> DataFrame:
         stacked = F.posexplode(F.array(*columns.values())).alias("_column", "_value")
         series = self.within("_column")
         counts = summarise(rows.select(*self.keys, stacked), (*series.keys, "_value"), _n="count(*)")
-        counts = series.with_totals(counts, _total="sum(_n)")
+        counts = series.with_totals(checkpoint(counts), _total="sum(_n)")
         counts = series.with_preceding(counts, ["_value"], _below=("sum", "_n"))
         middle = counts.where("_total - 2 * coalesce(_below, 0) BETWEEN 0 AND 2 * _n")
         means = {name: f"avg(_value) FILTER (WHERE _column = {i})" for i, name in enumerate(columns)}
         return summarise(middle, self.keys, **means)
 
+    def _fold(self, rows: DataFrame, order: Order, functions: Mapping[str, str]) -> DataFrame:
+        """Cut the sorted rows into slices, fold each one, then carry results from slice to slice."""
+        n_slices = shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(n_slices, *self.keys, *order)
+        # Spark picks new range bounds on each evaluation, so both readers need one saved copy.
+        sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+        part = (*self.keys, "_slice")
+
+        totals = summarise(sliced, part, **{name: f"{fn}({name})" for name, fn in functions.items()})
+        carried = (
+            super()
+            ._fold(totals, ["_slice"], functions)
+            .where(" OR ".join(f"{name} IS NOT NULL" for name in functions))
+            .select(*part, F.struct(*functions).alias("_carried"))
+        )
+        local = Windows(part)._fold(sliced.repartitionById(n_slices, "_slice"), order, functions)
+        # Only a slice's first group can continue from an earlier slice: at most one row per slice.
+        folded = join_on(local, F.broadcast(carried), part, "left")
+        merged = {name: _CARRY[fn].format(name, f"_carried.{name}") for name, fn in functions.items()}
+        return derive(folded, **merged).drop("_slice", "_carried")
+
+
+@dataclass(frozen=True)
+class Groups:
+    """A grouping, with the sizes of its largest groups by the hash of their ``measured`` keys."""
 
-def _fold(
-    rows: DataFrame, keys: Sequence[str], order: Order, functions: Mapping[str, str]
-) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {name: F.expr(f"{function}({name})").over(earlier) for name, function in functions.items()}
-    )
-
-
-def _fold_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, functions: Mapping[str, str]
-) -> DataFrame:
-    """Cut the sorted rows into slices, fold each one, then carry results from slice to slice."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    # Spark picks new range bounds on each evaluation, so both readers need one saved copy.
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    part = (*keys, "_slice")
-
-    totals = summarise(sliced, part, **{name: f"{fn}({name})" for name, fn in functions.items()})
-    carried = (
-        _fold(totals, keys, ["_slice"], functions)
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in functions))
-        .select(*part, F.struct(*functions).alias("_carried"))
-    )
-    # Only a slice's first group can continue from an earlier slice: at most one row per slice.
-    folded = join_on(_fold(sliced, part, order, functions), F.broadcast(carried), part, "left")
-    merged = {name: _CARRY[fn].format(name, f"_carried.{name}") for name, fn in functions.items()}
-    return derive(folded, **merged).drop("_slice", "_carried")
+    keys: tuple[str, ...]
+    measured: tuple[str, ...]
+    sizes: Mapping[int, int]
+    limit: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """Find the largest groups. This runs a job that shuffles only hashes and counts."""
+        counts = rows.groupBy(F.xxhash64(*keys)).count()
+        sizes = dict(counts.orderBy(F.desc("count")).limit(_TRACKED_GROUPS).collect())
+        return cls(tuple(keys), tuple(keys), sizes, max_group_rows(rows.sparkSession))
+
+    @property
+    def largest(self) -> int:
+        """An upper bound on the rows in any one group."""
+        return max(self.sizes.values(), default=0)
+
+    @property
+    def crowded(self) -> bool:
+        """Whether some group may be too large for one task."""
+        return self.largest > self.limit
+
+    def within(self, *keys: str) -> Groups:
+        """The finer grouping that adds ``keys``; the measured sizes still bound it."""
+        return replace(self, keys=(*self.keys, *keys))
+
+    def grown(self, new_size: Callable[[int], int]) -> Groups:
+        """The same grouping after a step that turns a group's n rows into up to ``new_size(n)``."""
+        return replace(self, sizes={key: new_size(size) for key, size in self.sizes.items()})
+
+    def apply(self, rows: DataFrame, calculation: Callable[[Windows, DataFrame], DataFrame]) -> DataFrame:
+        """Run a per-group ``calculation`` on all rows, each group by the route that suits it."""
+        if not self.crowded:
+            return calculation(Windows(self.keys), rows)
+        oversized = [f"{key}L" for key, size in self.sizes.items() if size > self.limit]
+        if len(oversized) == _TRACKED_GROUPS:
+            return calculation(SlicedWindows(self.keys), checkpoint(rows))
+        hot = f"xxhash64({', '.join(self.measured)}) IN ({', '.join(oversized)})"
+        ordinary = calculation(Windows(self.keys), rows.where(f"NOT {hot}"))
+        return ordinary.unionByName(calculation(SlicedWindows(self.keys), checkpoint(rows.where(hot))))

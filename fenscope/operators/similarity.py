@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from fenscope.functions.plane import z_order
 from fenscope.functions.scores import across, per_species
-from fenscope.geo.nearest import FAN_OUT, box_levels, descend
+from fenscope.geo.nearest import FAN_OUT, box_levels, leaves_in_reach
 from fenscope.operators.frames import derive, project, require, spread, summarise
 from fenscope.operators.groups import Groups
 from fenscope.operators.statistics import tally
@@ -40,7 +40,7 @@ def similar_surveys(visits: DataFrame, n_matches: int = 5, leaf_size: int = 512)
         *SURVEY,
         **per_species("q_{s}", "{s}"),
         home="node",
-        limit="coalesce(radius * radius, double('infinity'))",
+        reach="coalesce(radius * radius, double('infinity'))",
     )
     targets = checkpoint(_without_surplus_twins(surveys, n_matches))
     leaves = summarise(
@@ -52,7 +52,7 @@ def similar_surveys(visits: DataFrame, n_matches: int = 5, leaf_size: int = 512)
     )
     levels = box_levels(leaves, [], SPECIES, n_leaves)
     at_root = derive(queries, node=f"home DIV {FAN_OUT ** len(levels)}")
-    visitors = descend(at_root, levels, [], SPECIES, squared_reach="limit").where("node != home")
+    visitors = leaves_in_reach(at_root, levels, SPECIES).where("node != home")
     visitors = project(visitors, *SURVEY, "node", **per_species("{s}", "q_{s}"))
     hosts = spread(targets.toDF(*targets.columns), "node").groupBy("node")
     abroad = spread(visitors, "node").groupBy("node").cogroup(hosts).applyInPandas(match, _MATCHES)
@@ -73,7 +73,8 @@ def _profiles_in_leaves(visits: DataFrame, leaf_size: int) -> tuple[DataFrame, i
         derive(profiles, pool="0", z=z_order(SPECIES), mix="xxhash64(region, survey_number)")
     )
     everything = Groups.measure(profiles, ["pool"])
-    placed = everything.with_position(profiles, ["z", *SPECIES, "mix"], "place")
+    order = ["z", *SPECIES, "mix"]
+    placed = everything.apply(profiles, lambda pool, rows: pool.with_position(rows, order, "place"))
     leaves = project(placed, *SURVEY, *SPECIES, "place", node=f"(place - 1) DIV {leaf_size}")
     return checkpoint(leaves), -(-everything.largest // leaf_size)
 

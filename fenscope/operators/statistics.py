@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fenscope.functions.dates import DAY_LABEL, ISO_LABEL, MONTH_LABEL, date_label
 from fenscope.functions.scores import is_vegetated, per_species, species_rows

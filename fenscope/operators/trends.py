@@ -121,8 +121,9 @@ def frequency_trend(visits: DataFrame, min_surveys: int = 4) -> DataFrame:
         **per_species("{s}", f"(b.{{s}} - a.{{s}}) / (b.day - a.day) * {DAYS_PER_YEAR}D + 0D"),
     )
 
-    regions = Groups.measure(surveys, ["region"])
-    medians = regions.times(regions.largest // 2).medians(slopes, **per_species("slope_{s}", "{s}"))
+    middles = per_species("slope_{s}", "{s}")
+    pair_counts = Groups.measure(surveys, ["region"]).grown(lambda n: n * (n - 1) // 2)
+    medians = pair_counts.apply(slopes, lambda regions, rows: regions.medians(rows, **middles))
     signs = summarise(slopes, ["region"], **per_species("signs_{s}", "sum(bigint(sign({s})))"))
     trends = (
         surveys.select("region", "n_surveys")

@@ -33,12 +33,13 @@ def tidy_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def species_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish located visits with one row per species, as ``observations`` for lookup by region."""
+    store = Store(spark, out_dir)
     located = tidy.select_observations(tidy.filter_located(read_visits(spark, data_dir)))
-    observations = tidy.species_long(located).select(
-        *("row_id", "species", "species_ord", "cover", "region", "site", "cell", "survey_number"),
-        *("water_year", "season", "lat", "lon", "visit_date"),
-    )
-    return Store(spark, out_dir).write("observations", derive(observations, **date_parts()), by=["region"])
+    observations = tidy.species_long(derive(store.bucketed(located, "region"), **date_parts()))
+    score = ("row_id", "species", "species_ord", "cover")
+    where = ("region", "site", "cell", "survey_number", "water_year", "season", "lat", "lon")
+    when = ("visit_date", "visit_year", "visit_month", "visit_day")
+    return store.write("observations", observations, by=["region"]).select(*score, *where, *when)
 
 
 def species_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

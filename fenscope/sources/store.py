@@ -8,7 +8,8 @@ write goes to a new folder and takes effect when a small commit file is renamed
     <table>/commits/000000003.json              lists the versions that make up the table
 
 Nothing is ever deleted. Versions that the newest commit does not list can be expired by the
-storage's own retention rules. A table supports one writer at a time.
+storage's own retention rules. A table supports one writer at a time, and the column names
+``version`` and ``bucket`` are reserved.
 """
 
 from __future__ import annotations
@@ -59,12 +60,18 @@ class _Commit:
         return [self.base, *(version for version, _ in self.patches)]
 
 
+def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    # Rebalancing merges small buckets into one task and splits a hot one over many.
+    return rows.selectExpr("*", f"pmod(xxhash64({key}), {buckets}) AS bucket").hint("rebalance", "bucket")
+
+
 class Store:
     """The tables below one folder. Without a folder, a fresh one in shared scratch is used."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
+        self.buckets = spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         """The location of a table or other output."""
@@ -87,6 +94,10 @@ class Store:
         wanted = (F.col("bucket") == bucket) & (F.col(commit.by[0]) == value)
         return self._read(name, commit).where(wanted).drop("bucket").orderBy(*commit.by)
 
+    def bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Do the shuffle of a later ``write`` by ``key`` now, before rows are multiplied."""
+        return _in_buckets(rows, key, self.buckets)
+
     def write(
         self, name: str, rows: DataFrame, by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
@@ -98,8 +109,8 @@ class Store:
         if file_format not in _WRITE_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(_WRITE_OPTIONS)}")
         version = self._unused_version(name, self._newest_commit(name))
-        buckets = self.spark.sparkContext.defaultParallelism
-        commit = _Commit(rows.schema.jsonValue(), file_format, list(by), buckets, version)
+        schema = rows.drop("bucket").schema.jsonValue()
+        commit = _Commit(schema, file_format, list(by), self.buckets, version)
         self._write_rows(name, rows, commit, version)
         return self._publish(name, commit)
 
@@ -153,13 +164,9 @@ class Store:
     def _write_rows(self, name: str, rows: DataFrame, commit: _Commit, version: int) -> None:
         writer = rows.write
         if commit.by:
-            # Rebalancing merges small buckets into one task and splits a hot one over many.
-            writer = (
-                rows.selectExpr("*", f"pmod(xxhash64({commit.by[0]}), {commit.buckets}) AS bucket")
-                .hint("rebalance", "bucket")
-                .sortWithinPartitions("bucket", *commit.by)
-                .write.partitionBy("bucket")
-            )
+            if "bucket" not in rows.columns:
+                rows = _in_buckets(rows, commit.by[0], commit.buckets)
+            writer = rows.sortWithinPartitions("bucket", *commit.by).write.partitionBy("bucket")
         options = _WRITE_OPTIONS[commit.file_format]
         writer.save(self._part(name, "rows", version), commit.file_format, **options)
 

@@ -36,8 +36,8 @@ def accepted_visits(arrived: DataFrame) -> DataFrame:
     """
     precedence = "coalesce(~unix_micros(received_ts), 9223372036854775807) AS early, ~row_id AS low"
     latest = ("max", f"struct(visit_ts, {precedence}, row_id, total)")
-    ordered = Groups.measure(arrived, SITE).with_preceding(
-        arrived, ["received_ts", "row_id"], previous=latest
+    ordered = Groups.measure(arrived, SITE).apply(
+        arrived, lambda site, rows: site.with_preceding(rows, ["received_ts", "row_id"], previous=latest)
     )
     return ordered.where("previous IS NULL OR visit_ts > previous.visit_ts").drop("received_ts")
 

@@ -7,6 +7,7 @@ import statistics
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
+from fenscope.operators import groups as groups_module
 from fenscope.operators.groups import Groups
 from tests.builders import rows_of
 
@@ -22,9 +23,10 @@ _ROWS = st.lists(
 @example([(None, None)] * 20 + [(None, 3), (None, None), (None, -1)] * 9 + [("cold", 1)])
 def test_running_aggregates_match_a_loop(spark, either_route, pairs):
     rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, k string, v int")
-    groups = Groups.measure(rows, ["k"])
     folds = {"total": ("sum", "v"), "low": ("min", "v"), "high": ("max", "v")}
-    found = groups.with_totals(groups.with_preceding(rows, ["i"], **folds), size="count(*)")
+    found = Groups.measure(rows, ["k"]).apply(
+        rows, lambda by, part: by.with_totals(by.with_preceding(part, ["i"], **folds), size="count(*)")
+    )
 
     expected = []
     for i, (key, _) in enumerate(pairs):
@@ -38,8 +40,8 @@ def test_medians_are_exact(spark, either_route):
     values = {"odd": [*range(31)], "even": [*range(40)], None: [1] * 9 + [7] * 9, "one": [2.5]}
     rows = [(key, float(v), float(-v * v)) for key, group in values.items() for v in group]
     table = spark.createDataFrame(rows, "k string, a double, b double")
-    found = Groups.measure(table, ["k"]).medians(table, a="a", b="b").collect()
-    assert {row.k: (row.a, row.b) for row in found} == {
+    found = Groups.measure(table, ["k"]).apply(table, lambda by, part: by.medians(part, a="a", b="b"))
+    assert {row.k: (row.a, row.b) for row in found.collect()} == {
         key: (statistics.median(group), statistics.median(-v * v for v in group))
         for key, group in values.items()
     }
@@ -47,4 +49,18 @@ def test_medians_are_exact(spark, either_route):
 
 def test_only_an_oversized_group_counts_as_crowded(spark, tiny_tasks):
     groups = Groups.measure(spark.range(12).selectExpr("id % 2 AS k"), ["k"])
-    assert (groups.largest, groups.crowded, groups.times(2).crowded) == (6, False, True)
+    assert (groups.largest, groups.crowded, groups.grown(lambda n: n + 1).crowded) == (6, False, True)
+
+
+def test_more_oversized_groups_than_are_tracked(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(groups_module, "_TRACKED_GROUPS", 2)
+    rows = spark.range(50).selectExpr("id", "id % 5 AS k")
+    found = Groups.measure(rows, ["k"]).apply(rows, lambda by, part: by.with_position(part, ["id"], "n"))
+    assert rows_of(found, "id", "n") == [(i, i // 5 + 1) for i in range(50)]
+
+
+def test_an_oversized_group_is_shared_by_all_tasks(spark, tiny_tasks):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS k")
+    found = Groups.measure(rows, ["k"]).apply(rows, lambda by, part: by.with_position(part, ["id"], "n"))
+    tasks = found.selectExpr("*", "spark_partition_id() AS task").toPandas().query("k.isna()")
+    assert sorted(tasks.n) == list(range(1, 1001)) and tasks.task.value_counts().max() < 500

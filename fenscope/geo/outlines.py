@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fenscope.functions.sphere import METRES_PER_DEGREE
 from fenscope.geo.projection import DEFAULT_CRS, reproject_to_lonlat, with_crs
 from fenscope.operators.catalog import listed_outline_names
-from fenscope.operators.frames import derive, project, require, summarise
+from fenscope.operators.frames import derive, project, require, spread, summarise
 from fenscope.operators.groups import Groups, Windows
 from fenscope.runtime import checkpoint
 from fenscope.schema import RING, VERTEX
@@ -22,6 +22,8 @@ BOUNDS = {
     "lat_max": "max(lat)",
 }
 
+_SLICE_VERTICES = 4096
+
 
 def catalogued_features(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """The features of the layers that the catalog names."""
@@ -34,10 +36,20 @@ def _rings(features: DataFrame) -> DataFrame:
 
 
 def outline_vertices(features: DataFrame) -> DataFrame:
-    """Flatten ``rings`` into one row per stored vertex, with rings and vertices counted from 0."""
-    vertices = _rings(features).selectExpr("*", "posexplode(ring) AS (vertex_seq, vertex)")
-    flat = derive(vertices, vertex_seq="bigint(vertex_seq)", x="vertex.x", y="vertex.y")
-    return flat.drop("ring", "vertex")
+    """Flatten ``rings`` into one row per stored vertex, with rings and vertices counted from 0.
+
+    Rings are dealt out in slices first, so later work on one huge feature is shared by all tasks.
+    """
+    starts = f"sequence(1, greatest(size(ring), 1), {_SLICE_VERTICES})"
+    slices = f"posexplode(transform({starts}, i -> slice(ring, i, {_SLICE_VERTICES}))) AS (part, slice)"
+    dealt = spread(_rings(features).selectExpr("*", slices).drop("ring"), *RING, "part")
+    flat = derive(
+        dealt.selectExpr("*", "posexplode(slice) AS (place, vertex)"),
+        vertex_seq=f"part * {_SLICE_VERTICES}L + place",
+        x="vertex.x",
+        y="vertex.y",
+    )
+    return flat.drop("part", "slice", "place", "vertex")
 
 
 def build_outlines(features: DataFrame, default_crs: str = DEFAULT_CRS) -> tuple[DataFrame, DataFrame]:

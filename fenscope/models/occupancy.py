@@ -74,7 +74,8 @@ def crew_detection(evidence: DataFrame) -> DataFrame:
     species = derive(
         summarise(evidence, ["species"], **sums),
         in_gaps="(history_finds + 1) / (history_trials + 1)",
-        overall=f"greatest(in_gaps, (revisit_finds + {PRIOR_TRIALS} * in_gaps) / (revisit_trials + {PRIOR_TRIALS}))",
+        on_revisits=f"(revisit_finds + {PRIOR_TRIALS} * in_gaps) / (revisit_trials + {PRIOR_TRIALS})",
+        overall="greatest(in_gaps, on_revisits)",
         persistence="in_gaps / overall",
     )
     # One row per species.

@@ -1,60 +1,51 @@
-"""Unpack xlsx files into rows of raw cells, on the executors.
+"""Workbooks as rows of raw cells, decoded on the executors.
 
-Python only opens the archive and walks the XML. Trimming, typing and dates are Spark
-expressions. A zip member cannot be split, so work is spread by file; the format caps a sheet at
-about a million rows, which bounds what one task holds.
+A first pass opens each archive and cuts its sheet into pieces, which is cheap. After a shuffle a
+second pass parses the pieces, so one very large workbook keeps all tasks busy. Trimming, typing
+and dates are left to Spark expressions.
 """
 
 from __future__ import annotations
 
 import io
-import math
-import posixpath
-import re
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from itertools import chain, islice
-from xml.etree import ElementTree
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fenscope.operators.frames import spread
+from fenscope.operators.frames import broadcast_if_small, join_on, spread, summarise
 from fenscope.runtime import checkpoint
-
-# A cell is a number, a text or an error code such as #N/A.
-Cell = tuple[float | None, str | None, str | None]
-
+from fenscope.sources import ooxml
+
+# What can become of a file. Where several apply, the first one counts.
+OUTCOMES = ("ignored", "unreadable", "no_sheet", "missing_column", "loaded")
+
+# Sheets are parsed in pieces of about this much XML, a thousand rows or so.
+PIECE_BYTES = 2**20
+
+# Both passes emit verdicts, which have an outcome, mixed with their payload, which has none.
+_VERDICT = [
+    ("file_path", pa.string()),
+    ("modified_us", pa.int64()),
+    ("outcome", pa.string()),
+    ("detail", pa.string()),
+    ("n_rows", pa.int64()),
+    ("piece", pa.int32()),
+    ("date1904", pa.bool_()),
+]
 _CELL = pa.struct([("number", pa.float64()), ("text", pa.string()), ("error", pa.string())])
-_SCHEMA = pa.schema(
+_ROWS = pa.schema([*_VERDICT, ("sheet_row", pa.int32()), ("cells", pa.list_(_CELL))])
+_PIECES = pa.schema(
     [
-        ("file_path", pa.string()),
-        ("modified_us", pa.int64()),
-        ("outcome", pa.string()),
-        ("detail", pa.string()),
-        ("n_rows", pa.int64()),
-        ("sheet_row", pa.int32()),
-        ("date1904", pa.bool_()),
-        ("cells", pa.list_(_CELL)),
+        *_VERDICT,
+        ("xml", pa.binary()),
+        ("strings", pa.map_(pa.int32(), pa.string())),
+        ("places", pa.list_(pa.int32())),
     ]
 )
-_BATCH_ROWS = 4096
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 # SQL over one cell, written as {0}. Text loses outer spaces and tabs, and empty text is null.
 _TRIMMED = "nullif(btrim({0}.text, ' \t'), '')"
@@ -69,10 +60,10 @@ CELL_NUMBER = f"coalesce({{0}}.number, try_cast(regexp_substr({_TRIMMED}, {_DECI
 
 @dataclass(frozen=True)
 class SheetRequest:
-    """What to take from each workbook.
+    """What to take from each workbook, below its header row.
 
     ``sheet`` is a sheet name, or ``None`` for the first sheet. Each of ``columns`` is a header
-    in row 1 or a position from 0. A file that lacks a ``required`` header is rejected.
+    or a position from 0. A file that lacks a ``required`` header is rejected.
     """
 
     sheet: str | None
@@ -96,24 +87,22 @@ class Sheets:
 
 
 def read_sheets(files: DataFrame, request: SheetRequest) -> Sheets:
-    """Decode every file once. A file is loaded whole or not at all.
-
-    The outcomes are ``ignored`` (not named .xlsx), ``unreadable``, ``no_sheet``,
-    ``missing_column`` and ``loaded``.
-    """
+    """Decode every file once. A file is loaded whole or not at all."""
+    inputs = files.selectExpr("file_path", "unix_micros(modified_ts) AS modified_us", "file_bytes")
+    pieces = _flat_map(spread(inputs, "file_path"), partial(_cut, request, PIECE_BYTES), _PIECES)
+    decoded = checkpoint(_flat_map(spread(pieces, "file_path", "piece"), _parse, _ROWS))
+    decoded = decoded.selectExpr("*", "timestamp_micros(modified_us) AS modified_ts")
+    source = ("file_path", "modified_ts")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, modified_us, content in zip(*batch.columns):
-                yield from _decode_file(path.as_py(), modified_us.as_py(), content.as_py(), request)
+    rows = decoded.where("outcome IS NULL").select(*source, "sheet_row", "date1904", "cells")
+    spoiled = decoded.where("outcome = 'unreadable' AND piece IS NOT NULL").select("file_path")
+    if not spoiled.isEmpty():
+        rows = join_on(rows, broadcast_if_small(spoiled), ["file_path"], "left_anti")
 
-    inputs = files.selectExpr("file_path", "unix_micros(modified_ts) AS modified_us", "file_bytes")
-    decoded = checkpoint(spread(inputs, "file_path").mapInArrow(decode, from_arrow_schema(_SCHEMA)))
-    source = ("file_path", "timestamp_micros(modified_us) AS modified_ts")
-    return Sheets(
-        decoded.where("outcome IS NOT NULL").selectExpr(*source, "outcome", "detail", "n_rows"),
-        decoded.where("outcome IS NULL").selectExpr(*source, "sheet_row", "date1904", "cells"),
-    )
+    first = f"min(struct(array_position(array{OUTCOMES}, outcome), outcome, detail))"
+    verdicts = summarise(decoded.where("outcome IS NOT NULL"), source, first=first, n="sum(n_rows)")
+    n_rows = "IF(first.outcome = 'loaded', n, 0) AS n_rows"
+    return Sheets(verdicts.selectExpr(*source, "first.outcome", "first.detail", n_rows), rows)
 
 
 def serial_timestamp(serial: str) -> str:
@@ -127,126 +116,58 @@ def serial_timestamp(serial: str) -> str:
     return f"IF({serial} >= 0 AND {before_year_10000}, timestamp_seconds({seconds}), NULL)"
 
 
-def _decode_file(
-    path: str, modified_us: int, content: bytes, request: SheetRequest
-) -> list[pa.RecordBatch]:
-    source = {"file_path": path, "modified_us": modified_us}
+def _flat_map(
+    rows: DataFrame, function: Callable[[dict], Iterable[pa.RecordBatch]], schema: pa.Schema
+) -> DataFrame:
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(batch.num_rows):
+                yield from function(batch.slice(index, 1).to_pylist()[0])
+
+    return rows.mapInArrow(over_batches, from_arrow_schema(schema))
+
 
-    def verdict(outcome: str, detail: str | None, n_rows: int = 0) -> list[pa.RecordBatch]:
-        entry = {**source, "outcome": outcome, "detail": detail, "n_rows": n_rows}
-        return [pa.RecordBatch.from_pylist([entry], _SCHEMA)]
+def _cut(request: SheetRequest, piece_bytes: int, file: dict) -> list[pa.RecordBatch]:
+    """A verdict on what can be told without parsing the sheet, and the sheet's pieces."""
 
-    if not path.endswith(".xlsx"):
-        return verdict("ignored", "not an .xlsx file")
+    def record(**values: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{**file, **values}], _PIECES)
+
+    if not file["file_path"].endswith(".xlsx"):
+        return [record(outcome="ignored", detail="not an .xlsx file")]
     try:
-        book = _Workbook(content)
+        book = ooxml.Workbook(file["file_bytes"])
         member = book.sheet_member(request.sheet)
         if member is None:
-            return verdict("no_sheet", f"no sheet named {request.sheet}")
-        places, rows = _split_header(book.rows(member))
-        wanted = [c if isinstance(c, int) else places.get(c) for c in request.columns]
-        common = {**source, "date1904": book.date1904}
+            return [record(outcome="no_sheet", detail=f"no sheet named {request.sheet}")]
+        headers = book.headers(member)
+        missing = ", ".join(name for name in request.required if name not in headers)
+        places = None if missing else [c if isinstance(c, int) else headers.get(c) for c in request.columns]
+        pieces = [
+            record(piece=number, xml=xml, strings=strings, places=places, date1904=book.date1904)
+            for number, (xml, strings) in enumerate(book.pieces(member, piece_bytes))
+        ]
+    except ooxml.DAMAGE as error:
+        return [record(outcome="unreadable", detail=repr(error))]
+    return [*pieces, record(outcome="missing_column" if missing else "loaded", detail=missing or None)]
+
+
+def _parse(piece: dict) -> list[pa.RecordBatch]:
+    """The rows of a piece and a verdict on it. One without ``places`` is only checked for damage."""
+
+    def batch(*records: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{**piece, **values} for values in records], _ROWS)
+
+    if piece["outcome"]:
+        return [batch({})]
+    try:
+        parsed = ooxml.rows(io.BytesIO(piece["xml"]), dict(piece["strings"]), piece["date1904"])
         records = (
-            {**common, "sheet_row": number, "cells": [cells.get(place) for place in wanted]}
-            for number, cells in rows
-        )
-        batches = []
-        while chunk := list(islice(records, _BATCH_ROWS)):
-            batches.append(pa.RecordBatch.from_pylist(chunk, _SCHEMA))
-    except _DAMAGE as error:
-        return verdict("unreadable", f"{type(error).__name__}: {error}")
-
-    missing = [header for header in request.required if header not in places]
-    if missing:
-        return verdict("missing_column", ", ".join(missing))
-    return batches + verdict("loaded", None, sum(batch.num_rows for batch in batches))
-
-
-def _split_header(rows: Iterator[tuple[int, dict]]) -> tuple[dict[str, int], Iterator]:
-    """Return where each header of row 1 first stands, and the rows after it."""
-    first = next(rows, (1, {}))
-    number, cells = first
-    if number != 1:
-        return {}, chain([first], rows)
-    return {cell[1]: place for place, cell in reversed(cells.items()) if cell}, rows
-
-
-class _Workbook:
-    """The parts of an Office Open XML workbook that hold cell values."""
-
-    def __init__(self, content: bytes) -> None:
-        self.archive = zipfile.ZipFile(io.BytesIO(content))
-        if damaged := self.archive.testzip():
-            raise zipfile.BadZipFile(f"checksum of {damaged} does not match")
-        self.root = ElementTree.fromstring(self.archive.read("xl/workbook.xml"))
-        self.namespace = self.root.tag.removesuffix("workbook")
-        self.date1904 = any(
-            settings.get("date1904") in ("1", "true")
-            for settings in self.root.iter(f"{self.namespace}workbookPr")
+            {"sheet_row": number, "cells": [cells.get(place) for place in piece["places"]]}
+            for number, cells in parsed
+            if number > 1 and piece["places"]
         )
-        self.members: dict[str, str] = {}
-        self.strings: list[str] = []
-        for link in ElementTree.fromstring(self.archive.read("xl/_rels/workbook.xml.rels")):
-            member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-            self.members[link.attrib["Id"]] = member
-            if link.attrib["Type"].endswith("/sharedStrings"):
-                self.strings = [self._text(item) for item in self._elements(member, "si")]
-
-    def sheet_member(self, name: str | None) -> str | None:
-        for sheet in self.root.iter(f"{self.namespace}sheet"):
-            if name is None or sheet.get("name") == name:
-                attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
-                return self.members[attributes["id"]]
-        return None
-
-    def rows(self, member: str) -> Iterator[tuple[int, dict[int, Cell | None]]]:
-        """Yield the number and the cells, by column position, of each row that has any."""
-        places: dict[str, int] = {}
-        number = 0
-        for row in self._elements(member, "row"):
-            number = int(row.get("r", number + 1))
-            cells, place = {}, -1
-            for cell in row.findall(f"{self.namespace}c"):
-                letters = cell.get("r", "").rstrip("0123456789")
-                if letters not in places:
-                    digits = enumerate(reversed(letters))
-                    places[letters] = sum((ord(c) - ord("A") + 1) * 26**i for i, c in digits) - 1
-                place = places[letters] if letters else place + 1
-                cells[place] = self._value(cell)
-            if cells:
-                yield number, cells
-
-    def _elements(self, member: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self.namespace + name
-        with self.archive.open(member) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
-
-    def _text(self, item: ElementTree.Element) -> str:
-        runs = (item, *item.findall(f"{self.namespace}r"))
-        text = "".join(run.findtext(f"{self.namespace}t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-
-    def _value(self, cell: ElementTree.Element) -> Cell | None:
-        kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            item = cell.find(f"{self.namespace}is")
-            return None if item is None else (None, self._text(item), None)
-        raw = cell.findtext(f"{self.namespace}v")
-        if not raw:
-            return None
-        if kind == "n" and math.isfinite(number := float(raw)):
-            return number, None, None
-        if kind == "s":
-            return None, self.strings[int(raw)], None
-        if kind == "str":
-            return None, raw, None
-        if kind == "b":
-            return None, "TRUE" if raw == "1" else "FALSE", None
-        if kind == "d":
-            day_zero = datetime(1904, 1, 1) if self.date1904 else datetime(1899, 12, 30)
-            moment = datetime.fromisoformat(raw).replace(tzinfo=None)
-            return (moment - day_zero) / timedelta(days=1), None, None
-        return None, None, raw
+        rows = batch(*records)
+    except ooxml.DAMAGE as error:
+        return [batch({"outcome": "unreadable", "detail": repr(error)})]
+    return [rows, batch({"outcome": "loaded", "n_rows": rows.num_rows})]

@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fenscope.operators.tidy import tidy_survey
 from fenscope.plans import sql
+from fenscope.runtime import MAX_GROUP_ROWS
 from fenscope.schema import SPECIES, TABLES
 
+TINY_TASKS = {MAX_GROUP_ROWS: "6"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

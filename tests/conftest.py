@@ -6,14 +6,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fenscope.runtime import MAX_GROUP_ROWS, build_session
+from fenscope.runtime import build_session
 from tests.awkward_data import write_awkward_data
-from tests.builders import settings
+from tests.builders import TINY_TASKS, settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # Inputs are tiny, so start-up and compilation are what these settings keep short.
+    """A session tuned for tiny inputs, in which any accidental cross join is an error."""
     session = build_session(
         {
             "spark.master": "local[4]",
@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
@@ -40,7 +41,7 @@ def sample_dir() -> str:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make almost every group too large for one task, so that the splitting routes run."""
-    with settings(spark, {MAX_GROUP_ROWS: "6"}):
+    with settings(spark, TINY_TASKS):
         yield
 
 

@@ -208,7 +208,8 @@ def test_kriging_predicts_a_hidden_field_with_honest_errors(spark):
         for (number, x, y), value in truth.items()
         if x % 2 == 0 and y % 2 == 0
     ]
-    rings = [box(-0.001, -0.001, 0.061, 0.061), box(0.009, 0.009, 0.015, 0.015), box(0.199, 0.001, 0.201, 0.003)]
+    rings = [box(-0.001, -0.001, 0.061, 0.061), box(0.009, 0.009, 0.015, 0.015)]
+    rings.append(box(0.199, 0.001, 0.201, 0.003))
     visits, catalog, outlines = _map_inputs(spark, rows, rings)
     points = checkpoint(support_points(visits))
     variograms = checkpoint(kriging.fit_variograms(points))

@@ -19,8 +19,10 @@ def test_a_report_for_some_regions_leaves_the_others_alone(spark, tmp_path):
         return add_rows(tmp_path / folder, site_visits=visits, region_catalog=catalog, outline_points=outline)
 
     store = Store(spark, str(tmp_path / "out"))
-    report.region_report(spark, data("old", [visit(i, "1", region=r) for i, r in enumerate("ABC")]), store.folder)
-    manifest = report.region_report(spark, data("new", [visit(1, "22", region="A")]), store.folder, ["A", "B"])
+    old = data("old", [visit(i, "1", region=region) for i, region in enumerate("ABC")])
+    new = data("new", [visit(1, "22", region="A")])
+    report.region_report(spark, old, store.folder)
+    manifest = report.region_report(spark, new, store.folder, regions=["A", "B"])
 
     columns = ("region", "row_count", "outline_rows")
     assert rows_of(manifest.where("figure = 'SAV_Over_Time'"), *columns) == [("A", 2, 5), ("B", 0, 0)]
@@ -93,3 +95,12 @@ def test_the_command_line_runs_a_job_with_its_options(spark, awkward_dir, tmp_pa
     assert set(rows_of(spark.read.parquet(target), "region")) == {("Z",), ("qa1_1",)}
     assert cli.build_parser().parse_args(["declining_sites", "d", "--per-region", "3"]).per_region == 3
     assert "region_report" in cli.build_parser().format_help()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["community_types", "depth_response", "frequent_assemblages", "stream_site_status"],
+)
+def test_an_empty_sheet_is_not_an_error(spark, tmp_path, name):
+    result = cli.JOBS[name](spark, add_rows(tmp_path, site_visits=[]))
+    assert result.dropna().isEmpty()

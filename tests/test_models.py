@@ -150,7 +150,8 @@ def test_occupancy_and_detection_are_recovered_from_a_simulation(spark, tmp_path
             for day in range(1, 2 + (random.random() < 0.25)):
                 crew = str(random.choice(list(chances)))
                 scores = [occupied and random.random() < chances[crew]]
-                rows.append(visit(0, scores, f"2023-01-0{day}", site=str(site), survey_number=number, crew=crew))
+                where = {"site": str(site), "survey_number": number, "crew": crew}
+                rows.append(visit(0, scores, f"2023-01-0{day}", **where))
     data = add_rows(tmp_path, site_visits=rows + rows[::2])
     found = modelling.occupancy_detection(spark, data).toPandas()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pytest import approx
 
-from fenscope.geo.outlines import build_outlines
+from fenscope.geo.outlines import build_outlines, outline_vertices
 from fenscope.geo.projection import DEFAULT_CRS
 from fenscope.plans import ingest
 from fenscope.schema import TABLES, check_schema
@@ -48,7 +48,8 @@ def test_features_round_trip(spark, tmp_path):
     ]
     features = check_schema(Store(spark, out).read("polygon_features"), TABLES["boundary_features"], "")
     first = features.where("outline_name = 'marsh' AND feature_id = 1").first()
-    assert ([[tuple(v) for v in ring] for ring in first.rings], first.crs_wkt) == (_RINGS, 'GEOGCS["degrees"]')
+    assert [[tuple(vertex) for vertex in ring] for ring in first.rings] == _RINGS
+    assert first.crs_wkt == 'GEOGCS["degrees"]'
     assert rows_of(Store(spark, out).read("rejected_layers")) == _REJECTED
 
 
@@ -58,12 +59,18 @@ def test_layers_become_outlines_in_drawing_order(spark, tmp_path):
     assert rows_of(result.where("outline_name != 'marsh_11'"), "outline_name", "lon", "lat") == [
         ("feet_11", approx(-80.46788156, abs=1e-8), approx(26.62989162, abs=1e-8))
     ]
-    drawn = [(row.lon, row.lat) for row in Store(spark, out).lookup("shapefile_outlines", "marsh_11").collect()]
-    assert drawn == [*_RINGS[0], *_RINGS[1], (7, 8)]
+    drawn = Store(spark, out).lookup("shapefile_outlines", "marsh_11").collect()
+    assert [(row.lon, row.lat) for row in drawn] == [*_RINGS[0], *_RINGS[1], (7, 8)]
     rejected = rows_of(Store(spark, out).read("rejected_layers"))
     assert rejected == sorted([*_REJECTED, ("other.shp", "unsupported_crs")])
 
 
+def test_a_long_ring_keeps_its_vertex_numbers(spark):
+    feature = {"outline_name": "o", "feature_id": 1, "rings": [[], [(i, -i) for i in range(9000)]]}
+    vertices = outline_vertices(frame(spark, "boundary_features", [feature]))
+    assert rows_of(vertices, "ring_id", "vertex_seq", "x", "y") == [(1, i, i, -i) for i in range(9000)]
+
+
 def _exact_grid_position(lon: float, lat: float, semi_major: float, flattening: float) -> complex:
     """Northing + i easting from the definition: the meridian arc, continued to complex latitude."""
     e = np.sqrt(flattening * (2 - flattening))

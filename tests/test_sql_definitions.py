@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fenscope.cli import JOBS
 from fenscope.plans import sql
-from tests.builders import assert_same_rows, defined_result, settings
+from fenscope.runtime import checkpoint
+from tests.builders import TINY_TASKS, assert_same_rows, defined_result, settings
 
 DEFINED = [name for name in JOBS if sql.has_definition(name)]
 
@@ -26,14 +29,33 @@ SPLITTING = [
 ]
 
 
+def _run_selected(request, test: str) -> dict[str, Future]:
+    """Run the jobs of a test's selected cases side by side; one at a time they leave Spark idle."""
+    spark, data_dir = request.getfixturevalue("spark"), request.getfixturevalue("awkward_dir")
+    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: checkpoint(job(spark, data_dir)), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def whole_runs(request):
+    return _run_selected(request, "test_on_awkward_rows")
+
+
+@pytest.fixture(scope="module")
+def split_runs(request, spark):
+    with settings(spark, TINY_TASKS):
+        return _run_selected(request, "test_with_groups_split_over_tasks")
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), defined_result(name, awkward_dir))
+def test_on_awkward_rows(whole_runs, awkward_dir, name):
+    assert_same_rows(whole_runs[name].result(), defined_result(name, awkward_dir))
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_with_groups_split_over_tasks(spark, awkward_dir, tiny_tasks, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), defined_result(name, awkward_dir))
+def test_with_groups_split_over_tasks(split_runs, awkward_dir, name):
+    assert_same_rows(split_runs[name].result(), defined_result(name, awkward_dir))
 
 
 @pytest.mark.parametrize(

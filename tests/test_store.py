@@ -40,7 +40,8 @@ def test_upserts_replace_add_and_delete_by_key(spark, store):
     first = store.upsert("t", table(("c", 2)), ["region"], by=["region"], start=start)
     store.upsert("t", table(("a", 3), (None, 2), ("d", 1), ("d", 2)), ["region"])
     store.upsert("t", table(), table(("b", 1), ("d", 2)))
-    assert rows_of(store.upsert("t", table(("a", 3)), ["region"])) == [("a", 3), ("c", 2), ("d", 1), (None, 2)]
+    last = store.upsert("t", table(("a", 3)), ["region"])
+    assert rows_of(last) == [("a", 3), ("c", 2), ("d", 1), (None, 2)]
     assert rows_of(store.lookup("t", "d")) == [("d", 1)]
     assert first.count() == 5
     with pytest.raises(ValueError, match="columns"):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from fenscope.plans import ingest, sheet, streams
 from fenscope.schema import SHEET
+from fenscope.sources import xlsx
 from fenscope.sources.store import Store
 from fenscope.sources.survey_workbooks import HEADERS
 from tests.builders import add_rows, assert_same_rows, defined_result, rows_of, utc, visit
@@ -73,6 +74,17 @@ def test_cells_are_typed_and_failures_reported(spark, tmp_path):
     ]
 
 
+def test_a_large_workbook_is_parsed_in_pieces_but_judged_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "PIECE_BYTES", 500)
+    rows = [[45000, f"site {number}", "R", number] for number in range(2, 200)]
+    # The last row of one file deliberately points at a shared string that does not exist.
+    files = {"good.xlsx": survey_workbook(*rows), "bad.xlsx": survey_workbook(*rows, [("s", "<v>999</v>")])}
+    result = ingest.read_survey_workbooks(spark, lay_out(tmp_path, files))
+    assert rows_of(result, "file_path", "sheet_row", "site", "survey_number") == [
+        ("good.xlsx", number, f"site {number}", number) for number in range(2, 200)
+    ]
+
+
 def test_a_sheet_split_into_workbooks_gives_the_same_statistics(spark, sample_dir, tmp_path):
     def as_loaded(value):
         return value.strip(" \t") or None if isinstance(value, str) else value

@@ -8,10 +8,10 @@ that frequency, so no distribution is assumed and off-scale slips stand out by t
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fenscope.functions.scores import CLAMPED, ZERO_FILLED, across, per_species, species_rows
+from fenscope.functions.scores import CLAMPED, ZERO_FILLED, across, per_species, species_name
 from fenscope.functions.sphere import NO_FIX, ON_EARTH
 from fenscope.operators.frames import derive, join_on, project, require, summarise
 from fenscope.operators.succession import SITE_HISTORY, site_surveys
@@ -24,7 +24,9 @@ NEIGHBOUR_CELL_DEGREES = 0.006
 # A species' grades over all contexts count as this many visits in each, which steadies rare ones.
 _PRIOR_VISITS = 5
 
-_CASE = ("species_ord", "history_class", "neighbour_class", "grade")
+# Contexts go by half scores, with a class for unknown; grades by whole scores, with one for off-scale.
+_N_CLASSES = 2 * MAX_SCORE + 2
+_N_GRADES = MAX_SCORE + 2
 
 
 def _site_contexts(visits: DataFrame) -> DataFrame:
@@ -71,32 +73,40 @@ def unusual_visits(visits: DataFrame, check_below: float = 0.001) -> DataFrame:
     ``chance`` in its context is under ``check_below``. A visit without a site or position is
     compared with others that lack the same context.
     """
-    scored = join_on(
+    placed = join_on(
         visits.select("row_id", *SITE_SURVEY, *SPECIES), _site_contexts(visits), SITE_SURVEY, "left"
     )
-    per_row = species_rows(
-        cover=ZERO_FILLED, history_cover="history[{i}]", neighbour_cover="neighbours[{i}]"
-    )
-    scores = derive(
-        checkpoint(scored).select("row_id", *SITE_SURVEY, per_row),
-        history_class="coalesce(ceil(2 * history_cover - 1e-9), -1)",
-        neighbour_class="coalesce(ceil(2 * neighbour_cover - 1e-9), -1)",
-        grade=f"IF(cover BETWEEN 0 AND {MAX_SCORE}, ceil(cover), -1)",
+    history, neighbours = (f"coalesce(ceil(2 * {c}[{{i}}] - 1e-9) + 1, 0)" for c in ("history", "neighbours"))
+    grade = f"IF({ZERO_FILLED} BETWEEN 0 AND {MAX_SCORE}, ceil({ZERO_FILLED}), {MAX_SCORE + 1})"
+    case = f"int((({{i}} * {_N_CLASSES} + {history}) * {_N_CLASSES} + {neighbours}) * {_N_GRADES} + {grade})"
+    placed = checkpoint(derive(placed, cases=f"array({across(case)})"))
+
+    table = f"CAST(split('{','.join(map(repr, _chances(placed)))}', ',') AS ARRAY<DOUBLE>)"
+    scored = derive(
+        placed,
+        chances=f"transform(cases, c -> {table}[c])",
+        worst="int(array_position(chances, array_min(chances))) - 1",
     )
-    counts = derive(
-        summarise(scores, _CASE, n="count(*)").repartition("species_ord"),
-        n_context="sum(n) OVER (PARTITION BY species_ord, history_class, neighbour_class)",
-        n_grade="sum(n) OVER (PARTITION BY species_ord, grade)",
-        n_species="sum(n) OVER (PARTITION BY species_ord)",
+    return project(
+        scored,
+        "row_id",
+        *SITE_SURVEY,
+        surprise_bits=f"-log2({across('chances[{i}]', ' * ')})",
+        chance="chances[worst]",
+        species=species_name("worst + 1"),
+        cover=f"array({across(ZERO_FILLED)})[worst]",
+        history_cover="history[worst]",
+        neighbour_cover="neighbours[worst]",
+        needs_check=f"chances[worst] < {check_below}D",
     )
+
+
+def _chances(placed: DataFrame) -> list[float]:
+    """The chance of each grade in its context, listed by case number."""
+    counts = np.zeros((len(SPECIES), _N_CLASSES**2, _N_GRADES))
+    for case, count in placed.selectExpr("explode(cases) AS case").groupBy("case").count().collect():
+        counts.flat[case] = count
+    overall = counts.sum(axis=1, keepdims=True) / max(counts[0].sum(), 1)
     # Each score is left out of its own count, so that it cannot vouch for itself.
-    chance = f"(n - 1 + {_PRIOR_VISITS} * n_grade / n_species) / (n_context - 1 + {_PRIOR_VISITS})"
-    chances = project(counts, *_CASE, chance=chance)
-    explanation = "struct(chance, species, cover, history_cover, neighbour_cover)"
-    ranked = summarise(
-        scores.join(F.broadcast(chances), list(_CASE)),
-        ("row_id", *SITE_SURVEY),
-        surprise_bits="-sum(log2(chance))",
-        worst=f"min({explanation})",
-    )
-    return derive(ranked.select("*", "worst.*").drop("worst"), needs_check=f"chance < {check_below}D")
+    others = counts.sum(axis=2, keepdims=True) - 1
+    return ((counts - 1 + _PRIOR_VISITS * overall) / (others + _PRIOR_VISITS)).ravel().tolist()

@@ -6,19 +6,20 @@ grows, but only a few surveys a year, so what follows works on short series.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenscope.functions.scores import NON_NEGATIVE, across, per_species, presence_mask, species_rows
-from fenscope.operators.frames import derive, project, require, summarise
-from fenscope.operators.groups import Groups
+from fenscope.functions.scores import NON_NEGATIVE, across, presence_mask, species_rows
+from fenscope.operators.frames import array_udf, derive, project, require, summarise
 from fenscope.operators.statistics import tally
 from fenscope.runtime import checkpoint
 from fenscope.schema import SURVEY, TAXA
 
 DAYS_PER_YEAR = 365.25
 
-_PAIR_BLOCK = 64
+_MATRIX_BLOCK = 64
+_SHORT_SERIES = 256
 
 
 def survey_change(visits: DataFrame, trailing_surveys: int = 4) -> DataFrame:
@@ -66,36 +67,31 @@ def taxon_arrivals(visits: DataFrame) -> DataFrame:
     )
 
 
-def _survey_pairs(surveys: DataFrame) -> DataFrame:
-    """Pair each survey's summary ``a`` with that of each higher-numbered survey ``b``.
+def survey_dissimilarity(visits: DataFrame) -> DataFrame:
+    """The Bray-Curtis dissimilarity between the mean scores of a region's surveys.
 
-    The join key includes a block of surveys, so even one region's pairs spread over many tasks.
+    The result is each region's survey-by-survey matrix. The join key includes a block of surveys,
+    so even one region's matrix is made by many tasks.
     """
-    values = ", ".join(name for name in surveys.columns if name != "region")
-    place = "row_number() OVER (PARTITION BY region ORDER BY survey_number)"
+    profiles = summarise(
+        require(visits, *SURVEY), SURVEY, profile=f"array({across(f'avg({NON_NEGATIVE})')})"
+    )
     blocked = checkpoint(
-        project(
-            surveys,
-            "region",
-            summary=f"struct({values})",
-            block=f"{place} DIV {_PAIR_BLOCK}",
-            last_block=f"count(*) OVER (PARTITION BY region) DIV {_PAIR_BLOCK}",
+        derive(
+            profiles,
+            block=f"row_number() OVER (PARTITION BY region ORDER BY survey_number) DIV {_MATRIX_BLOCK}",
+            last_block=f"count(*) OVER (PARTITION BY region) DIV {_MATRIX_BLOCK}",
         )
     )
-    earlier = project(blocked, "region", a="summary", block="explode(sequence(block, last_block))")
-    later = project(blocked, "region", "block", b="summary")
-    return earlier.join(later, ["region", "block"]).where("a.survey_number < b.survey_number")
-
-
-def survey_dissimilarity(visits: DataFrame) -> DataFrame:
-    """The Bray-Curtis dissimilarity between the mean scores of a region's surveys."""
-    profiles = summarise(require(visits, *SURVEY), SURVEY, **per_species("{s}", f"avg({NON_NEGATIVE})"))
-    unshared, combined = across("abs(a.{s} - b.{s})", " + "), across("(a.{s} + b.{s})", " + ")
+    onwards = "explode(sequence(block, last_block))"
+    earlier = project(blocked, "region", survey_a="survey_number", a="profile", block=onwards)
+    later = project(blocked, "region", "block", survey_b="survey_number", b="profile")
+    unshared, combined = across("abs(a[{i}] - b[{i}])", " + "), across("(a[{i}] + b[{i}])", " + ")
     return project(
-        _survey_pairs(profiles),
+        earlier.join(later, ["region", "block"]).where("survey_a < survey_b"),
         "region",
-        survey_a="a.survey_number",
-        survey_b="b.survey_number",
+        "survey_a",
+        "survey_b",
         dissimilarity=f"try_divide({unshared}, {combined})",
     )
 
@@ -104,34 +100,61 @@ def frequency_trend(visits: DataFrame, min_surveys: int = 4) -> DataFrame:
     """The Mann-Kendall score and Theil-Sen slope of each species' frequency in each region.
 
     Both rest on comparisons between surveys rather than on a fitted line, so a few odd surveys
-    cannot drag them.
+    cannot drag them. Pairs of surveys never become rows.
     """
     tallies = tally(require(visits, *SURVEY), SURVEY, day="unix_date(min(visit_date))")
-    surveys = project(
+    series = summarise(
         require(tallies, "day"),
-        *SURVEY,
-        "day",
-        n_surveys="count(*) OVER (PARTITION BY region)",
-        **per_species("{s}", "n_{s} / n_visits"),
-    )
-    surveys = checkpoint(surveys.where(f"n_surveys >= {min_surveys}"))
-    slopes = project(
-        _survey_pairs(surveys).where("a.day != b.day"),
-        "region",
-        **per_species("{s}", f"(b.{{s}} - a.{{s}}) / (b.day - a.day) * {DAYS_PER_YEAR}D + 0D"),
-    )
-
-    middles = per_species("slope_{s}", "{s}")
-    pair_counts = Groups.measure(surveys, ["region"]).grown(lambda n: n * (n - 1) // 2)
-    medians = pair_counts.apply(slopes, lambda regions, rows: regions.medians(rows, **middles))
-    signs = summarise(slopes, ["region"], **per_species("signs_{s}", "sum(bigint(sign({s})))"))
-    trends = (
-        surveys.select("region", "n_surveys")
-        .distinct()
-        .join(medians, "region", "left")
-        .join(signs, "region", "left")
-    )
-    per_row = species_rows(trend_sign_sum="coalesce(signs_{s}, 0)", slope_per_year="slope_{s}")
-    return trends.select("region", "n_surveys", per_row).select(
+        ["region"],
+        n_surveys="count(*)",
+        surveys=f"collect_list(struct(day, array({across('n_{s} / n_visits')}) AS frequencies))",
+    ).where(f"n_surveys >= {min_surveys}")
+    trends = array_udf(robust_trends, "signs array<long>, slopes array<double>")
+    fitted = derive(series, fit=trends("surveys.day", F.flatten("surveys.frequencies")))
+    per_row = species_rows(trend_sign_sum="fit.signs[{i}]", slope_per_year="fit.slopes[{i}]")
+    return fitted.select("region", "n_surveys", per_row).select(
         "region", "species", "n_surveys", "trend_sign_sum", "slope_per_year"
     )
+
+
+def robust_trends(days: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """Per series, rising less falling pairs and the median slope per year, over pairs on different days.
+
+    ``frequencies`` lists the values of all series day by day. A short series is compared directly.
+    For a long one, pairs are only counted: a slope is below s exactly when the pair falls once
+    the line of slope s is subtracted, so the median is found by bisection.
+    """
+    series = frequencies.reshape(len(days), -1).T
+    if np.ptp(days) == 0:
+        return np.zeros(len(series), int), None
+    if len(days) <= _SHORT_SERIES:
+        a, b = np.nonzero(np.less.outer(days, days))
+        slopes = (series[:, b] - series[:, a]) / (days[b] - days[a]) * DAYS_PER_YEAR
+        return np.sign(slopes).sum(axis=1).astype(int), np.median(slopes, axis=1)
+
+    n_pairs = _falling_pairs(days, -days)
+    years = (days - np.median(days)) / DAYS_PER_YEAR
+
+    def slope_at(rank: int, values: np.ndarray) -> float:
+        low, high = -DAYS_PER_YEAR, DAYS_PER_YEAR
+        for _ in range(60):
+            middle = (low + high) / 2
+            below = _falling_pairs(days, values - middle * years)
+            low, high = (middle, high) if below <= rank else (low, middle)
+        return low
+
+    signs = [_falling_pairs(days, -values) - _falling_pairs(days, values) for values in series]
+    medians = [(slope_at((n_pairs - 1) // 2, v) + slope_at(n_pairs // 2, v)) / 2 for v in series]
+    return np.array(signs), np.array(medians)
+
+
+def _falling_pairs(days: np.ndarray, values: np.ndarray) -> int:
+    """Count the pairs whose later day has the lower value, one bit of the values' ranks at a time."""
+    ranks = values[np.lexsort((values, days))].argsort(kind="stable").argsort()
+    count = 0
+    for bit in range(len(ranks).bit_length()):
+        # Among ranks that agree in all higher bits, a 1 before a 0 in this bit is a fall.
+        prefixes = ranks[(ranks >> (bit + 1)).argsort(kind="stable")] >> bit
+        ones_before = np.cumsum(prefixes & 1) - ((prefixes >> 1) << bit)
+        count += int(ones_before[prefixes & 1 == 0].sum())
+    return count

@@ -105,13 +105,11 @@ def catalog_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_visit_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the log of corrections, additions and deletions to the master sheet.
 
-    Maintains ``revised_visits`` with all sheet columns; later runs write only the revised rows.
+    Writes ``revised_visits`` with all sheet columns. A stop leaves the previous table in place.
     """
     winners = checkpoint(revisions.winning_revisions(read_table(spark, data_dir, "visit_revisions")))
-    change = revisions.revision_change(winners)
-    merged = Store(spark, out_dir).upsert(
-        "revised_visits", change.rows, change.keys, start=revisions.unrevised(read_sheet(spark, data_dir))
-    )
+    revised = revisions.revision_change(winners).apply_to(revisions.unrevised(read_sheet(spark, data_dir)))
+    merged = Store(spark, out_dir).write("revised_visits", revised)
     where = ("site", "region", "survey_number", "lat_dd", "long_dd")
     return merged.select("row_id", "revision_id", "visit_ts", *where, "sav_status", *SPECIES)
 
@@ -122,7 +120,8 @@ def merge_workbook_deliveries(
     """Merge delivered workbooks into the master sheet, so that reissued visits replace old ones.
 
     ``workbooks`` is their folder, by default the data folder. Maintains ``merged_visits`` with all
-    sheet columns, and writes ``rejected_workbooks`` and ``deliveries_without_key``.
+    sheet columns: the first run starts from the sheet, and later runs write only what they deliver.
+    Also writes ``rejected_workbooks`` and ``deliveries_without_key``.
     """
     store = Store(spark, out_dir)
     delivery = read_delivery(read_files(spark, workbooks or data_dir, "survey_workbooks"))

@@ -16,6 +16,7 @@ from fenscope.sources.store import Store
 from fenscope.sources.tables import read_sheet, read_table, read_visits
 
 STATISTICS_TABLE = "survey_statistics"
+REVISED_TABLE = "revised_statistics"
 
 
 def abundance_and_frequency(
@@ -44,18 +45,18 @@ def work_area_statistics(
 
 
 def refresh_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring ``survey_statistics`` up to date with the revisions; return the values that changed.
+    """Bring ``revised_statistics`` up to date with the revisions; return the values that changed.
 
-    The first run stores the statistics of the unrevised sheet. After that, only the surveys that
-    a revised row has ever belonged to are recomputed and written.
+    The first run stores the statistics of the unrevised sheet, which from then on is taken to change
+    only through revisions. Only surveys that a revised row has ever belonged to are recomputed.
     """
     store = Store(spark, out_dir)
     sheet, log = read_sheet(spark, data_dir), read_table(spark, data_dir, "visit_revisions")
 
     def stored_statistics() -> DataFrame:
-        if store.exists(STATISTICS_TABLE):
-            return store.read(STATISTICS_TABLE)
-        return store.write(STATISTICS_TABLE, statistics.survey_statistics(tidy_survey(sheet)), SURVEY)
+        if store.exists(REVISED_TABLE):
+            return store.read(REVISED_TABLE)
+        return store.write(REVISED_TABLE, statistics.survey_statistics(tidy_survey(sheet)), SURVEY)
 
     old, touched = concurrently(
         spark, stored_statistics, lambda: checkpoint(revisions.touched_surveys(sheet, log))
@@ -66,7 +67,7 @@ def refresh_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     change = revisions.revision_change(revisions.winning_revisions(log))
     revised = within_touched(change.apply_to(revisions.unrevised(sheet)))
-    new = store.upsert(STATISTICS_TABLE, statistics.survey_statistics(tidy_survey(revised)), touched)
+    new = store.upsert(REVISED_TABLE, statistics.survey_statistics(tidy_survey(revised)), touched)
     return revisions.statistics_changes(within_touched(old), within_touched(new))
 
 

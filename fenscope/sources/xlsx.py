@@ -89,7 +89,7 @@ class Sheets:
 def read_sheets(files: DataFrame, request: SheetRequest) -> Sheets:
     """Decode every file once. A file is loaded whole or not at all."""
     inputs = files.selectExpr("file_path", "unix_micros(modified_ts) AS modified_us", "file_bytes")
-    pieces = _flat_map(spread(inputs, "file_path"), partial(_cut, request, PIECE_BYTES), _PIECES)
+    pieces = _flat_map(inputs, partial(_cut, request, PIECE_BYTES), _PIECES)
     decoded = checkpoint(_flat_map(spread(pieces, "file_path", "piece"), _parse, _ROWS))
     decoded = decoded.selectExpr("*", "timestamp_micros(modified_us) AS modified_ts")
     source = ("file_path", "modified_ts")

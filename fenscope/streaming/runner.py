@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from fenscope.runtime import path_exists
+from fenscope.runtime import SHUFFLE_PARTITIONS, path_exists, shuffle_partitions
 from fenscope.schema import TABLES, ddl
 from fenscope.sources.store import Store
 from fenscope.sources.tables import scan_folder, table_path
@@ -29,10 +29,11 @@ _STATE_SETTINGS = {
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``_STATE_SETTINGS`` that the session leaves open while a stream starts."""
-    open_keys = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    """While a stream starts, fill in the state settings that the session leaves open."""
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in open_keys:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -1,4 +1,4 @@
-"""Sketches, bootstrap intervals and the similarity search against exact answers."""
+"""Sketches, bootstrap intervals, trends and the similarity search against exact answers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from fenscope.operators import estimates, similarity
+from fenscope.operators import estimates, similarity, trends
 from fenscope.sources.tables import read_visits
 from tests.builders import add_rows, defined_result, rows_of, visit, visits_frame
 
@@ -65,6 +65,20 @@ def test_intervals_agree_with_the_exact_bootstrap_distribution(spark, data_dir):
     assert np.mean(close) >= 0.99
 
 
+@pytest.mark.parametrize("n_surveys", [5, 301])
+def test_trends_equal_those_from_listing_every_pair(n_surveys):
+    random = np.random.default_rng(n_surveys)
+    days = random.integers(16_000, 16_000 + 2 * n_surveys, n_surveys)
+    rising = random.binomial(20, (days - days.min()) / np.ptp(days)) / 20
+    series = np.array([rising, 1 - rising, np.zeros(n_surveys), random.random(n_surveys)])
+    pairs = [(a, b) for a in range(n_surveys) for b in range(n_surveys) if days[a] < days[b]]
+    slopes = np.array([(series[:, b] - series[:, a]) / (days[b] - days[a]) * 365.25 for a, b in pairs])
+
+    signs, medians = trends.robust_trends(days, series.T.ravel())
+    assert signs.tolist() == np.sign(slopes).sum(axis=0).tolist()
+    assert medians == approx(np.median(slopes, axis=0), abs=1e-12)
+
+
 def test_similar_surveys_are_exactly_the_nearest(spark, tmp_path, either_route):
     random = np.random.default_rng(6)
     rows = [

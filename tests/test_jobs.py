@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fenscope import cli
+from fenscope.operators import figures
 from fenscope.plans import ingest, report, sheet, surveys
 from fenscope.schema import SHEET, SchemaError
 from fenscope.sources.store import Store
@@ -32,6 +33,19 @@ def test_a_report_for_some_regions_leaves_the_others_alone(spark, tmp_path):
     assert rows_of(store.read("regions_without_outline"), "region") == [("B",), ("C",)]
 
 
+def test_a_stopped_report_has_no_manifest_and_a_restart_completes_it(spark, awkward_dir, tmp_path):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    store = Store(spark, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(figures, "codominant_map_points", stop)
+        report.region_report(spark, awkward_dir, store.folder)
+    assert store.exists("figures/Abundance") and not store.exists("manifest")
+    manifest = report.region_report(spark, awkward_dir, store.folder)
+    assert_same_rows(manifest, defined_result("region_report", awkward_dir))
+
+
 def test_one_work_area_is_recomputed_in_place(spark, tmp_path):
     out = str(tmp_path / "out")
     data = add_rows(tmp_path, site_visits=[visit(1, "1", region="A"), visit(2, "1", region="a")])
@@ -48,7 +62,7 @@ def test_refreshed_statistics_equal_a_full_recomputation(spark, awkward_dir, tmp
     surveys.refresh_statistics(spark, awkward_dir, out)
     assert surveys.refresh_statistics(spark, awkward_dir, out).isEmpty()
     revised = add_rows(tmp_path, site_visits=defined_result("merge_visit_revisions", awkward_dir).to_pylist())
-    stored = Store(spark, out).read(surveys.STATISTICS_TABLE)
+    stored = Store(spark, out).read(surveys.REVISED_TABLE)
     assert_same_rows(stored, defined_result("survey_statistics", revised))
 
 

@@ -9,7 +9,7 @@ from pytest import approx
 
 from fenscope.models import communities, depth, plausibility
 from fenscope.plans import modelling
-from fenscope.schema import SITE_SURVEY, SPECIES
+from fenscope.schema import SITE_SURVEY, SPECIES, SURVEY
 from fenscope.sources.store import Store
 from tests.builders import add_rows, defined_result, rows_of, utc, visit, visits_frame
 
@@ -174,3 +174,22 @@ def test_planted_slips_are_the_most_unusual_visits(spark):
     assert len(found) == len(rows)
     assert set(found.surprise_bits.nlargest(3).index) == set(found.query("needs_check").index) == set(slips)
     assert (found.species[1205], found.cover[1205], found.history_cover[1205]) == ("CHARA", 33, 3)
+
+
+@pytest.mark.parametrize(
+    ("name", "definition", "wanted", "key", "column", "highest"),
+    [
+        ("community_types", "observations", "cover > 0", ["row_id"], "community", 5),
+        ("unusual_visits", "visited", "row_id.notna()", ["row_id"], "chance", 1),
+        ("presence_forecast", "site_observations", "visit_ts.dt.year >= 2023", ["row_id"], "probability", 1),
+        ("occupancy_detection", "site_observations", "row_id.notna()", ["region", "crew"], "occupancy", 1),
+        ("estimate_skipped_sites", "survey_completeness", "n_listed > 0", [*SURVEY], "estimate", 24),
+    ],
+)
+def test_models_answer_for_every_awkward_row(
+    spark, awkward_dir, name, definition, wanted, key, column, highest
+):
+    found = getattr(modelling, name)(spark, awkward_dir).toPandas()
+    expected = defined_result(definition, awkward_dir).to_pandas().query(wanted)
+    assert set(found[key].itertuples(index=False)) == set(expected[key].itertuples(index=False))
+    assert found[column].between(0, highest).all()

@@ -20,7 +20,6 @@ SPLITTING = [
     "map_outline_paths",
     "fill_missing_coordinates",
     "site_position_drift",
-    "frequency_trend",
     "vegetated_area",
     "distance_to_outline",
     "colonisation_distance",

@@ -15,6 +15,7 @@ from fenscope.schema import MAX_SCORE, SPECIES
 
 # Formulas for one species, where {s} stands for its column.
 PRESENT = "coalesce({s} != 0, false)"
+RECORDED = "IF({s} != 0, {s}, NULL)"
 ZERO_FILLED = "coalesce({s}, 0D)"
 NON_NEGATIVE = "greatest({s}, 0D)"
 CLAMPED = f"least({NON_NEGATIVE}, {MAX_SCORE}D)"
@@ -25,6 +26,11 @@ def across(formula: str, separator: str = ", ", species: Sequence[str] = SPECIES
     return separator.join(formula.format(s=s, i=i) for i, s in enumerate(species))
 
 
+def species_array(formula: str, species: Sequence[str] = SPECIES) -> str:
+    """SQL for an array that holds ``formula`` for each species."""
+    return f"array({across(formula, species=species)})"
+
+
 def per_species(name: str, formula: str, species: Sequence[str] = SPECIES) -> dict[str, str]:
     """One named formula per species, such as ``per_species("sum_{s}", "sum({s})")``."""
     return {name.format(s=s, i=i): formula.format(s=s, i=i) for i, s in enumerate(species)}
@@ -34,7 +40,7 @@ def species_rows(species: Sequence[str] = SPECIES, /, **formulas: str) -> Column
     """A generator of one row per species: ``species``, ``species_ord`` and the given formulas."""
     fields = "".join(f", {formula} AS {name}" for name, formula in formulas.items())
     row = "struct(upper('{s}') AS species, {i} + 1 AS species_ord" + fields + ")"
-    return F.expr(f"inline(array({across(row, species=species)}))")
+    return F.expr(f"inline({species_array(row, species)})")
 
 
 def species_name(ordinal: str, species: Sequence[str] = SPECIES) -> Column:
@@ -55,9 +61,9 @@ def is_vegetated(species: Sequence[str] = SPECIES) -> Column:
 
 def recorded_scores(species: Sequence[str] = SPECIES) -> Column:
     """A visit's scores as an array in which absence, blank or 0, is null."""
-    return F.expr(f"array({across('IF({s} != 0, {s}, NULL)', species=species)})")
+    return F.expr(species_array(RECORDED, species))
 
 
 def presence_mask(species: Sequence[str] = SPECIES) -> Column:
     """The species present at a visit as bits, the first species in the lowest one."""
-    return F.expr(across("IF({s} != 0, shiftleft(1L, {i}), 0L)", " + ", species))
+    return F.expr(across("IF({s} != 0, shiftleft(1L, {i}), 0L)", " | ", species))

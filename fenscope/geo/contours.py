@@ -139,23 +139,22 @@ def _trace(margins: np.ndarray, room: np.ndarray) -> Iterator[np.ndarray]:
     Each lattice edge that leaves the area has one vertex, where the first margin reaches zero or
     the outline is met. From there the border turns left, runs on or turns right.
     """
+    height = room.shape[2]
+    margins, room = margins.reshape(len(margins), -1), room.reshape(4, -1)
     member = (margins > 0).all(axis=0) & (room >= 0).all(axis=0)
-    leaving = np.stack([member & ~np.roll(member, -step, (0, 1)) for step in _COMPASS])
-    direction, x, y = np.nonzero(leaving)
-    (out_x, out_y), (on_x, on_y) = _COMPASS[direction].T, _COMPASS[(direction + 1) % 4].T
-
-    here, there = margins[:, x, y], margins[:, x + out_x, y + out_y]
-    reach = np.minimum((here / (here - np.minimum(there, 0))).min(axis=0), room[direction, x, y])
-    vertices = np.stack([x - 1 + reach * out_x, y - 1 + reach * out_y], axis=1)
-
-    ahead = member[x + on_x, y + on_y]
-    right = ahead & member[x + on_x + out_x, y + on_y + out_y]
-    numbers = np.cumsum(leaving).reshape(leaving.shape) - 1
-    successor = numbers[
-        (direction + 1 - ahead - right) % 4,
-        x + ahead * on_x + right * out_x,
-        y + ahead * on_y + right * out_y,
-    ]
+    strides = _COMPASS @ (height, 1)
+    leaving = [np.flatnonzero(member & ~np.roll(member, -stride)) for stride in strides]
+    node, direction = np.concatenate(leaving), np.repeat(range(4), [len(nodes) for nodes in leaving])
+    outwards, onwards = strides[direction], strides[(direction + 1) % 4]
+
+    here, there = margins[:, node], margins[:, node + outwards]
+    reach = np.minimum((here / (here - np.minimum(there, 0))).min(axis=0), room[direction, node])
+    vertices = np.stack(np.divmod(node, height), axis=1) - 1 + reach[:, None] * _COMPASS[direction]
+
+    ahead = member[node + onwards]
+    right = ahead & member[node + onwards + outwards]
+    next_edge = (direction + 1 - ahead - right) % 4 * len(member) + node + ahead * onwards + right * outwards
+    successor = np.searchsorted(direction * len(member) + node, next_edge)
     unvisited = dict(enumerate(successor.tolist()))
     while unvisited:
         ring = [next(iter(unvisited))]

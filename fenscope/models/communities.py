@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from fenscope.functions.scores import CLAMPED, across, per_species
+from fenscope.functions.scores import CLAMPED, across, per_species, species_array
 from fenscope.models.regression import parameter_table
 from fenscope.operators.frames import derive, project, summarise
 from fenscope.runtime import checkpoint
@@ -82,7 +82,7 @@ def classify(visits: DataFrame, communities: Communities) -> DataFrame:
 def learn_communities(visits: DataFrame, n_types: int = 6) -> Communities:
     """Find ``n_types`` communities, or fewer if there are fewer different score vectors."""
     vectors = checkpoint(summarise(_score_vectors(visits), SPECIES, n="count(*)"))
-    weighted_mean = {"weight": "sum(n)", "mean": f"array({across('sum(n * {s}) / sum(n)')})"}
+    weighted_mean = {"weight": "sum(n)", "mean": species_array("sum(n * {s}) / sum(n)")}
 
     cell = across(f"rint({{s}}) * pow({MAX_SCORE + 1}, {{i}})", " + ")
     cells = summarise(derive(vectors, cell=cell), ["cell"], **weighted_mean).toArrow().sort_by("cell")
@@ -91,7 +91,7 @@ def learn_communities(visits: DataFrame, n_types: int = 6) -> Communities:
         return Communities(points, points, np.zeros(0))
     centres = _best_start(points.round(9), cells["weight"].to_numpy(), n_types)
 
-    outlier = f"max(struct(least, array({across('{s}')}) AS scores))"
+    outlier = f"max(struct(least, {species_array('{s}')} AS scores))"
     for _ in range(_MAX_STEPS):
         members = summarise(_assign(vectors, centres), ["community"], **weighted_mean, outlier=outlier)
         rows = sorted(members.collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fenscope.functions.scores import CLAMPED, ZERO_FILLED, across, per_species, species_name
+from fenscope.functions.scores import CLAMPED, ZERO_FILLED, across, per_species, species_array, species_name
 from fenscope.functions.sphere import NO_FIX, ON_EARTH
 from fenscope.operators.frames import derive, join_on, project, require, summarise
 from fenscope.operators.succession import SITE_HISTORY, site_surveys
@@ -31,11 +31,12 @@ _N_GRADES = MAX_SCORE + 2
 
 def _site_contexts(visits: DataFrame) -> DataFrame:
     """Per site and survey, arrays of each species' ``history`` and ``neighbours`` score."""
-    position = f"struct(long_dd / {NEIGHBOUR_CELL_DEGREES}D AS x, lat_dd / {NEIGHBOUR_CELL_DEGREES}D AS y)"
+    first_fix = f"min_by({{}}, row_id) FILTER (WHERE {ON_EARTH} AND NOT {NO_FIX}) / {NEIGHBOUR_CELL_DEGREES}D"
     sites = site_surveys(
         visits,
-        scores=f"array({across(f'avg({CLAMPED})')})",
-        position=f"min_by({position}, row_id) FILTER (WHERE {ON_EARTH} AND NOT {NO_FIX})",
+        scores=species_array(f"avg({CLAMPED})"),
+        x=first_fix.format("long_dd"),
+        y=first_fix.format("lat_dd"),
     )
     sites = derive(
         sites,
@@ -43,9 +44,7 @@ def _site_contexts(visits: DataFrame) -> DataFrame:
         after=f"lead(scores) OVER ({SITE_HISTORY})",
     )
     between = "coalesce((before[{i}] + after[{i}]) / 2, before[{i}], after[{i}])"
-    sites = checkpoint(
-        project(sites, *SITE_SURVEY, "scores", "position.*", history=f"array({across(between)})")
-    )
+    sites = checkpoint(project(sites, *SITE_SURVEY, "scores", "x", "y", history=species_array(between)))
 
     cells = summarise(
         derive(require(sites, "x"), cell_x="floor(x)", cell_y="floor(y)"),
@@ -62,7 +61,7 @@ def _site_contexts(visits: DataFrame) -> DataFrame:
         join_on(centred, blocks, block, "left"),
         *SITE_SURVEY,
         "history",
-        neighbours=f"array({across('try_divide({s} - scores[{i}], n - 1)')})",
+        neighbours=species_array("try_divide({s} - scores[{i}], n - 1)"),
     )
 
 
@@ -73,13 +72,12 @@ def unusual_visits(visits: DataFrame, check_below: float = 0.001) -> DataFrame:
     ``chance`` in its context is under ``check_below``. A visit without a site or position is
     compared with others that lack the same context.
     """
-    placed = join_on(
-        visits.select("row_id", *SITE_SURVEY, *SPECIES), _site_contexts(visits), SITE_SURVEY, "left"
-    )
-    history, neighbours = (f"coalesce(ceil(2 * {c}[{{i}}] - 1e-9) + 1, 0)" for c in ("history", "neighbours"))
-    grade = f"IF({ZERO_FILLED} BETWEEN 0 AND {MAX_SCORE}, ceil({ZERO_FILLED}), {MAX_SCORE + 1})"
-    case = f"int((({{i}} * {_N_CLASSES} + {history}) * {_N_CLASSES} + {neighbours}) * {_N_GRADES} + {grade})"
-    placed = checkpoint(derive(placed, cases=f"array({across(case)})"))
+    scores = project(visits, "row_id", *SITE_SURVEY, covers=species_array(ZERO_FILLED))
+    placed = join_on(scores, _site_contexts(visits), SITE_SURVEY, "left")
+    history, neighbours = (f"coalesce(ceil(2 * {c}[i] - 1e-9) + 1, 0)" for c in ("history", "neighbours"))
+    grade = f"IF(cover BETWEEN 0 AND {MAX_SCORE}, ceil(cover), {MAX_SCORE + 1})"
+    case = f"int(((i * {_N_CLASSES} + {history}) * {_N_CLASSES} + {neighbours}) * {_N_GRADES} + {grade})"
+    placed = checkpoint(derive(placed, cases=f"transform(covers, (cover, i) -> {case})"))
 
     table = f"CAST(split('{','.join(map(repr, _chances(placed)))}', ',') AS ARRAY<DOUBLE>)"
     scored = derive(
@@ -94,7 +92,7 @@ def unusual_visits(visits: DataFrame, check_below: float = 0.001) -> DataFrame:
         surprise_bits=f"-log2({across('chances[{i}]', ' * ')})",
         chance="chances[worst]",
         species=species_name("worst + 1"),
-        cover=f"array({across(ZERO_FILLED)})[worst]",
+        cover="covers[worst]",
         history_cover="history[worst]",
         neighbour_cover="neighbours[worst]",
         needs_check=f"chances[worst] < {check_below}D",

@@ -6,13 +6,15 @@ collapse into at most 77,440 counted cells.
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenscope.functions.scores import PRESENT, across, presence_mask, species_rows
+from fenscope.functions.scores import PRESENT, ZERO_FILLED, presence_mask, species_array, species_name
 from fenscope.models.regression import logistic, parameter_table
-from fenscope.operators.frames import derive, join_on, project, require, summarise
+from fenscope.operators.frames import Expression, derive, join_on, project, require, summarise
 from fenscope.operators.succession import SITE_HISTORY, site_surveys
 from fenscope.schema import MAX_SCORE, SITE_SURVEY, SPECIES, SURVEY
 
@@ -34,69 +36,60 @@ TERMS = {
 }
 _INPUTS = ("last_score", "score_before", "site_tenths", "region_tenths", "depth_m")
 
+_RATES = species_array(f"avg(int({PRESENT}))")
+_UNKNOWN_RATE = 0.2
+_RIDGE = 0.5
+
 
 def _eligible(visits: DataFrame) -> DataFrame:
     return require(visits, *SITE_SURVEY, "visit_date")
 
 
-def _with_inputs(targets: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per target visit and species, with inputs from lower-numbered ``known`` surveys.
-
-    A site without a history takes its region's latest frequency as its own rate.
-    """
-    graded = f"max(IF({PRESENT}, int(least(ceil(abs({{s}})), {MAX_SCORE})), 0))"
+def _histories(known: DataFrame, **extra: Expression) -> DataFrame:
+    """Per site and survey, what the lower-numbered surveys of the site and its region showed."""
+    graded = f"max(least(ceil(abs({ZERO_FILLED})), {MAX_SCORE}))"
     earlier = f"({SITE_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    sites = project(
-        site_surveys(known, scores=f"array({across(graded)})"),
-        *SITE_SURVEY,
+    sites = derive(
+        site_surveys(known, scores=species_array(graded), **extra),
         last_scores=f"lag(scores) OVER ({SITE_HISTORY})",
         scores_before=f"lag(scores, 2) OVER ({SITE_HISTORY})",
-        site_rates=f"array({across(f'avg(sign(scores[{{i}}])) OVER {earlier}')})",
-    )
-    surveys = summarise(known, SURVEY, rates=f"array({across(f'avg(int({PRESENT}))')})")
-    regions = project(
-        surveys, *SURVEY, region_rates="lag(rates) OVER (PARTITION BY region ORDER BY survey_number)"
+        site_rates=species_array("avg(sign(scores[{i}])) OVER " + earlier),
     )
-    visits = project(
-        targets,
-        "row_id",
-        *SITE_SURVEY,
-        mask=presence_mask(),
+    surveys = summarise(known, SURVEY, rates=_RATES)
+    previous = "lag(rates) OVER (PARTITION BY region ORDER BY survey_number)"
+    return join_on(sites, project(surveys, *SURVEY, region_rates=previous), SURVEY)
+
+
+def _per_species_inputs(rows: DataFrame) -> DataFrame:
+    """One row of ``_INPUTS`` per species index ``i``. A new site takes its region's rate."""
+    return derive(
+        rows.selectExpr("*", f"explode(sequence(0, {len(SPECIES) - 1})) AS i"),
+        last_score="coalesce(last_scores[i], 0)",
+        score_before="least(coalesce(scores_before[i], last_scores[i], 0), 1)",
+        site_tenths=f"ceil(10 * coalesce(site_rates[i], region_rates[i], {_UNKNOWN_RATE}D))",
+        region_tenths=f"ceil(10 * coalesce(region_rates[i], {_UNKNOWN_RATE}D))",
         depth_m="IF(water_depth_cm >= 0, least(rint(water_depth_cm / 20), 8) / 5, NULL)",
     )
-    inputs = species_rows(
-        observed="getbit(mask, {i}) = 1",
-        last_score="coalesce(last_scores[{i}], 0)",
-        score_before="least(coalesce(scores_before[{i}], last_scores[{i}], 0), 1)",
-        site_tenths="ceil(10 * coalesce(site_rates[{i}], region_rates[{i}], 0.2D))",
-        region_tenths="ceil(10 * coalesce(region_rates[{i}], 0.2D))",
-    )
-    joined = join_on(join_on(visits, sites, SITE_SURVEY), regions, SURVEY)
-    return joined.select("row_id", "depth_m", inputs)
 
 
 def fit_presence_model(visits: DataFrame, first_test_date: str = FIRST_TEST_DATE) -> DataFrame:
     """One row per species with a weight for each of ``TERMS`` and its plain ``base_rate``.
 
-    Visits from ``first_test_date`` on are left out entirely, also as other visits' history.
+    Each site counts once per survey, so a much-copied row cannot bend the fit. Visits from
+    ``first_test_date`` on are left out entirely, also as other visits' history.
     """
-    training = _eligible(visits).where(F.col("visit_date") < F.to_date(F.lit(first_test_date)))
-    cells = summarise(
-        _with_inputs(training, training),
-        ("species_ord", *_INPUTS),
-        n="count(*)",
-        found="count_if(observed)",
-    )
+    training = _eligible(visits).where(F.col("visit_date") < date.fromisoformat(first_test_date))
+    cases = _per_species_inputs(_histories(training, water_depth_cm="max(water_depth_cm)"))
+    counted = summarise(cases, ("i", *_INPUTS), n="count(*)", found="count_if(scores[i] > 0)")
     terms = {name: f"double({formula})" for name, formula in TERMS.items()}
-    cells = project(cells, "species_ord", "n", "found", **terms).toArrow().to_pandas()
+    cells = project(counted, "i", "n", "found", **terms).toArrow().to_pandas()
+    base_rates = training.selectExpr(_RATES).first()[0]
 
     rows = []
-    for ordinal, name in enumerate(SPECIES, start=1):
-        own = cells[cells["species_ord"] == ordinal].sort_values(list(TERMS))
-        found, n = own["found"].to_numpy(), own["n"].to_numpy()
-        weights = logistic(own[list(TERMS)].to_numpy(), found, n, ridge=0.5)
-        rate = found.sum() / n.sum() if len(own) else None
-        rows.append((name.upper(), rate, *np.round(weights, 8)))
+    for index, name in enumerate(SPECIES):
+        own = cells[cells["i"] == index].sort_values(list(TERMS))
+        weights = logistic(own[list(TERMS)].to_numpy(), own["found"].to_numpy(), own["n"].to_numpy(), _RIDGE)
+        rows.append((name.upper(), base_rates[index], *np.round(weights, 8)))
     schema = ", ".join(["species string", "base_rate double", *(f"{name} double" for name in TERMS)])
     return parameter_table(visits.sparkSession, rows, schema)
 
@@ -106,11 +99,19 @@ def predict_presence(
 ) -> DataFrame:
     """The predicted and observed presence of each species at every visit from that date on."""
     known = _eligible(visits)
-    targets = known.where(F.col("visit_date") >= F.to_date(F.lit(first_test_date)))
+    recent = known.where(F.col("visit_date") >= date.fromisoformat(first_test_date))
+    targets = project(recent, "row_id", *SITE_SURVEY, "water_depth_cm", mask=presence_mask())
+    cases = _per_species_inputs(join_on(targets, _histories(known), SITE_SURVEY))
     # The model has one row per species.
-    weighted = _with_inputs(targets, known).join(F.broadcast(model), "species")
+    weighted = derive(cases, species=species_name("i + 1")).join(F.broadcast(model), "species")
     logit = " + ".join(f"{name} * ({formula})" for name, formula in TERMS.items())
-    return project(weighted, "row_id", "species", "observed", probability=f"1 / (1 + exp(-({logit})))")
+    return project(
+        weighted,
+        "row_id",
+        "species",
+        observed="getbit(mask, i) = 1",
+        probability=f"1 / (1 + exp(-({logit})))",
+    )
 
 
 def presence_errors(predictions: DataFrame, model: DataFrame) -> DataFrame:

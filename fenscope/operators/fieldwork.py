@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenscope.functions.scores import CLAMPED, across, presence_mask
+from fenscope.functions.scores import CLAMPED, across, presence_mask, species_array
 from fenscope.operators.frames import derive, project, require, summarise
 from fenscope.operators.succession import site_surveys
 from fenscope.schema import MAX_SCORE, SURVEY, TAXA
@@ -70,7 +70,7 @@ def sampling_sufficiency(visits: DataFrame) -> DataFrame:
         site_surveys(visits, mask=F.bit_or(presence_mask(TAXA))),
         SURVEY,
         n_sites="count(*)",
-        incidence=f"array({across('sum(getbit(mask, {i}))', species=TAXA)})",
+        incidence=species_array("sum(getbit(mask, {i}))", TAXA),
     )
     return project(
         surveys,

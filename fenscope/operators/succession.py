@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenscope.functions.scores import (
+    RECORDED,
     across,
     is_vegetated,
     per_species,
     presence_mask,
+    species_array,
     species_rows,
     total_cover,
 )
@@ -53,7 +55,7 @@ def declining_sites(visits: DataFrame, per_region: int = 10) -> DataFrame:
 
 
 def _top_scores(visits: DataFrame) -> DataFrame:
-    sites = site_surveys(visits, scores=f"array({across('max(IF({s} != 0, {s}, NULL))')})")
+    sites = site_surveys(visits, scores=species_array(f"max({RECORDED})"))
     return derive(sites, top="array_max(scores)")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenscope.functions.scores import NON_NEGATIVE, across, presence_mask, species_rows
+from fenscope.functions.scores import NON_NEGATIVE, across, presence_mask, species_array, species_rows
 from fenscope.operators.frames import array_udf, derive, project, require, summarise
 from fenscope.operators.statistics import tally
 from fenscope.runtime import checkpoint
@@ -73,9 +73,7 @@ def survey_dissimilarity(visits: DataFrame) -> DataFrame:
     The result is each region's survey-by-survey matrix. The join key includes a block of surveys,
     so even one region's matrix is made by many tasks.
     """
-    profiles = summarise(
-        require(visits, *SURVEY), SURVEY, profile=f"array({across(f'avg({NON_NEGATIVE})')})"
-    )
+    profiles = summarise(require(visits, *SURVEY), SURVEY, profile=species_array(f"avg({NON_NEGATIVE})"))
     blocked = checkpoint(
         derive(
             profiles,
@@ -107,7 +105,7 @@ def frequency_trend(visits: DataFrame, min_surveys: int = 4) -> DataFrame:
         require(tallies, "day"),
         ["region"],
         n_surveys="count(*)",
-        surveys=f"collect_list(struct(day, array({across('n_{s} / n_visits')}) AS frequencies))",
+        surveys=f"collect_list(struct(day, {species_array('n_{s} / n_visits')} AS frequencies))",
     ).where(f"n_surveys >= {min_surveys}")
     trends = array_udf(robust_trends, "signs array<long>, slopes array<double>")
     fitted = derive(series, fit=trends("surveys.day", F.flatten("surveys.frequencies")))

@@ -86,7 +86,7 @@ def typed_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crew_scoring_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which crews judge overall cover higher or lower than their peers."""
+    """Show which crews score overall cover higher or lower than their peers."""
     return fieldwork.crew_scoring_bias(read_visits(spark, data_dir))
 
 

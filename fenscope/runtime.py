@@ -26,7 +26,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
             ("spark.sql.adaptive.enabled", "true"),
             ("spark.sql.adaptive.skewJoin.enabled", "true"),
             ("spark.sql.adaptive.forceOptimizeSkewedJoin", "true"),
+            ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"),
+            # The JVM never compiles larger methods, which rows as wide as the sheet can produce.
+            ("spark.sql.codegen.hugeMethodLimit", "8000"),
             ("spark.cleaner.referenceTracking.cleanCheckpoints", "true"),
+            ("spark.python.sql.dataFrameDebugging.enabled", "false"),
             ("spark.ui.enabled", "false"),
             *(settings or {}).items(),
         ]
@@ -58,6 +62,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified_folder(spark: SparkSession, folder: str) -> str:
+    """A folder with its scheme and a closing slash, as it starts the paths that Spark reports."""
+    fs, path = hadoop_path(spark, folder)
+    return fs.makeQualified(path).toString().rstrip("/") + "/"
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists on any file system that Spark can read."""
     fs, path = hadoop_path(spark, location)
@@ -70,13 +80,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not _is_local(spark):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="fenscope-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and not (current and current.startswith(qualified_folder(spark, named))):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fenscope-"))
     return context.getCheckpointDir()
 
 

@@ -28,6 +28,9 @@ from fenscope.runtime import hadoop_path, path_exists, scratch_folder
 # Readers merge patches as they read, so a table is rewritten once it has this many.
 MAX_PATCHES = 100
 
+# Patches are usually small. They go unshuffled into one extra bucket that every lookup reads.
+_PATCH_BUCKET = -1
+
 # The CSV options keep outer spaces, line breaks and the difference between empty text and null.
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -60,11 +63,6 @@ class _Commit:
         return [self.base, *(version for version, _ in self.patches)]
 
 
-def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    # Rebalancing merges small buckets into one task and splits a hot one over many.
-    return rows.selectExpr("*", f"pmod(xxhash64({key}), {buckets}) AS bucket").hint("rebalance", "bucket")
-
-
 class Store:
     """The tables below one folder. Without a folder, a fresh one in shared scratch is used."""
 
@@ -86,17 +84,21 @@ class Store:
         return self._read(name, self._require_commit(name)).drop("bucket")
 
     def lookup(self, name: str, value: str) -> DataFrame:
-        """The rows of one region or outline in stored order, read from a single bucket."""
+        """The rows of one region or outline in stored order, read from its own bucket and patches."""
         commit = self._require_commit(name)
         if not commit.by:
             raise ValueError(f"{name} was not written for lookups")
         bucket = F.pmod(F.xxhash64(F.lit(value)), F.lit(commit.buckets))
-        wanted = (F.col("bucket") == bucket) & (F.col(commit.by[0]) == value)
+        wanted = F.col("bucket").isin(bucket, _PATCH_BUCKET) & (F.col(commit.by[0]) == value)
         return self._read(name, commit).where(wanted).drop("bucket").orderBy(*commit.by)
 
     def bucketed(self, rows: DataFrame, key: str) -> DataFrame:
-        """Do the shuffle of a later ``write`` by ``key`` now, before rows are multiplied."""
-        return _in_buckets(rows, key, self.buckets)
+        """The shuffle of a ``write`` by ``key``, which a caller can do before multiplying rows.
+
+        Rebalancing merges small buckets into one task and splits a hot one over many.
+        """
+        bucket = f"pmod(xxhash64({key}), {self.buckets}) AS bucket"
+        return rows.selectExpr("*", bucket).hint("rebalance", "bucket")
 
     def write(
         self, name: str, rows: DataFrame, by: Sequence[str] = (), file_format: str = "parquet"
@@ -164,8 +166,10 @@ class Store:
     def _write_rows(self, name: str, rows: DataFrame, commit: _Commit, version: int) -> None:
         writer = rows.write
         if commit.by:
-            if "bucket" not in rows.columns:
-                rows = _in_buckets(rows, commit.by[0], commit.buckets)
+            if version != commit.base:
+                rows = rows.withColumn("bucket", F.lit(_PATCH_BUCKET))
+            elif "bucket" not in rows.columns:
+                rows = self.bucketed(rows, commit.by[0])
             writer = rows.sortWithinPartitions("bucket", *commit.by).write.partitionBy("bucket")
         options = _WRITE_OPTIONS[commit.file_format]
         writer.save(self._part(name, "rows", version), commit.file_format, **options)

@@ -7,7 +7,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from fenscope.operators.tidy import tidy_survey
-from fenscope.runtime import hadoop_path, path_exists
+from fenscope.runtime import path_exists, qualified_folder
 from fenscope.schema import TABLES, check_schema
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -47,8 +47,7 @@ def scan_folder(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     """One row per file anywhere below ``folder``, with its path relative to the folder."""
-    fs, path = hadoop_path(spark, folder)
-    prefix = fs.makeQualified(path).toString().rstrip("/") + "/"
+    prefix = qualified_folder(spark, folder)
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return files.load(folder, recursiveFileLookup=True).selectExpr(
         f"substr(path, {len(prefix) + 1}) AS file_path",

@@ -19,7 +19,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "3",

@@ -99,6 +99,14 @@ def test_similar_surveys_are_exactly_the_nearest(spark, tmp_path, either_route):
         assert matches.distance.tolist() == approx(named.tolist())
 
 
+def test_a_crowd_of_bare_surveys_can_still_be_found(spark):
+    rows = [visit(0, "0", region=f"bare {number}") for number in range(240)]
+    rows += [visit(0, "1", survey_number=number) for number in range(12)]
+    rows += [visit(0, "1111", region=f"rich {number}") for number in range(12)]
+    result = similarity.similar_surveys(visits_frame(spark, rows), leaf_size=12)
+    assert rows_of(result.where("region = 'QA1_1'"), "distance") == [(1,)] * 60
+
+
 def test_fewer_candidates_give_fewer_matches(spark):
     rows = [visit(1, "1"), visit(2, "11", survey_number=2), visit(3, "1", region="Z")]
     result = similarity.similar_surveys(visits_frame(spark, rows))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -29,7 +31,7 @@ def test_awkward_keys_survive_and_can_be_looked_up(spark, store, file_format):
 def test_a_lookup_reads_one_bucket(spark, store, capsys):
     store.write("t", spark.range(100).selectExpr("string(id) AS region"), by=["region"])
     store.lookup("t", "42").explain("formatted")
-    assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[bucket#\w+ IN \(\d+,-1\)\]", capsys.readouterr().out)
 
 
 def test_upserts_replace_add_and_delete_by_key(spark, store):

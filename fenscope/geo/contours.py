@@ -8,6 +8,7 @@ the lattice lines. Polygons of a region larger than one tile meet along the tile
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from fenscope.geo.scanlines import EdgeIndex
 from fenscope.operators.frames import array_udf, derive, join_on, project, spread, summarise
 from fenscope.operators.groups import Groups
 from fenscope.runtime import checkpoint
+from fenscope.schema import SURVEY
 
 # The least total cover of each class. Below the first, ground counts as bare and is not mapped.
 COVER_CLASSES = {"sparse": 0.5, "moderate": 1.5, "dense": 2.5}
@@ -26,6 +28,9 @@ COVER_CLASSES = {"sparse": 0.5, "moderate": 1.5, "dense": 2.5}
 # Standard deviation of the Gaussian smoother, under half the usual spacing of sites.
 SMOOTHING_M = 175
 
+_ABOVE_ANY_COVER = 1e9
+_POLYGON_FIELDS = "survey_number int, cover_class string, polygon_id int, area_ha double, polygon_wkt string"
+
 # Steps in x and y towards east, north, west and south.
 _COMPASS = np.array([(1, 0), (0, 1), (-1, 0), (0, -1)])
 
@@ -52,29 +57,11 @@ def cover_contours(
         corner=f"array(tile_x * {lattice.tile_nodes}, tile_y * {lattice.tile_nodes})",
         origin="array(origin_x, origin_y)",
     )
-    levels = [*classes.values(), np.inf]
-
-    def polygons_of_tile(survey, x, y, cover, runs, corner, origin, east_m, north_m) -> tuple[list]:
-        room = _room_to_outline(runs.reshape(-1, 4), lattice.tile_nodes)
-        found = []
-        for number in np.unique(survey):
-            own = survey == number
-            surface, support = _smooth(
-                x[own] - corner[0], y[own] - corner[1], cover[own], room.shape[1:], east_m, north_m
-            )
-            for name, low, high in zip(classes, levels, levels[1:]):
-                margins = np.stack([surface - low, np.minimum(high - surface, 1e9), support])
-                for area, rings in _polygons(list(_trace(margins, room))):
-                    text = _wkt([(ring + corner + origin) * lattice.step for ring in rings])
-                    found.append((number, name, area * east_m * north_m / 10_000, text))
-        return (found,)
-
-    fields = "survey_number: int, cover_class: string, area_ha: double, polygon_wkt: string"
-    draw = array_udf(polygons_of_tile, f"polygons array<struct<{fields}>>")
+    draw = array_udf(partial(_draw_tile, classes, lattice), f"polygons array<struct<{_POLYGON_FIELDS}>>")
     inputs = [f"points.{name}" for name in ("survey_number", "lon", "lat", "cover")]
     drawn = derive(tiles, found=draw(*inputs, "runs", "corner", "origin", "east_m", "north_m"))
-    return drawn.selectExpr("region", *TILE, "posexplode(found.polygons) AS (polygon_id, p)").select(
-        "region", "p.survey_number", "p.cover_class", *TILE, "polygon_id", "p.area_ha", "p.polygon_wkt"
+    return drawn.selectExpr("region", *TILE, "inline(found.polygons)").select(
+        *SURVEY, "cover_class", *TILE, "polygon_id", "area_ha", "polygon_wkt"
     )
 
 
@@ -104,6 +91,35 @@ def _tile_runs(outlines: DataFrame, lattice: Lattice) -> DataFrame:
     return summarise(tiled, (*OUTLINE, *TILE), runs="flatten(collect_list(run))")
 
 
+def _draw_tile(
+    classes: Mapping[str, float],
+    lattice: Lattice,
+    survey: np.ndarray,
+    x: np.ndarray,
+    y: np.ndarray,
+    cover: np.ndarray,
+    runs: np.ndarray,
+    corner: np.ndarray,
+    origin: np.ndarray,
+    east_m: float,
+    north_m: float,
+) -> tuple[list[tuple]]:
+    """The polygons of all surveys and classes in one tile, as rows of ``_POLYGON_FIELDS``."""
+    room = _room_to_outline(runs.reshape(-1, 4), lattice.tile_nodes)
+    # The nudge keeps rounding noise from shredding a plateau that lies exactly on a class limit.
+    levels = np.array([*classes.values(), _ABOVE_ANY_COVER]) - 1e-9
+    x, y, found = x - corner[0], y - corner[1], []
+    for number in np.unique(survey):
+        own = survey == number
+        surface, support = _smooth(x[own], y[own], cover[own], room.shape[1:], east_m, north_m)
+        for name, low, high in zip(classes, levels, levels[1:]):
+            borders = _trace(np.stack([surface - low, high - surface, support]), room)
+            for place, (area, rings) in enumerate(_polygons(list(borders))):
+                text = _wkt([(ring + corner + origin) * lattice.step for ring in rings])
+                found.append((number, name, place, area * east_m * north_m / 10_000, text))
+    return (found,)
+
+
 def _room_to_outline(runs: np.ndarray, tile_nodes: int) -> np.ndarray:
     """Steps from each node to the outline or tile border, by compass direction; -1 outside.
 

@@ -33,12 +33,15 @@ def distance_to_outline(visits: DataFrame, catalog: DataFrame, outlines: DataFra
         shrink="cos(radians(lat_dd))",
     )
     sizes = Groups.measure(outlines, OUTLINE)
+    # Copies of an edge would all tie for nearest, so only the first one drawn is kept.
+    first_drawn = f"min(struct({', '.join(VERTEX[1:])}))"
+    edges = summarise(ring_edges(outlines, sizes), (*OUTLINE, *EDGE_ENDS), drawn=first_drawn)
     candidates = nearest_candidates(
         require(queries, "outline_name"),
         ["row_id"],
-        ring_edges(outlines, sizes).select(*VERTEX, *EDGE_ENDS),
+        edges,
         sizes,
-        order=VERTEX[1:],
+        order=["drawn"],
         axes=("lon", "lat"),
         weights={"lon": "shrink * shrink"},
     )

@@ -21,8 +21,9 @@ from fenscope.schema import MAX_SCORE, SPECIES, SURVEY
 MAX_LAG_M = 1300
 LAG_BIN_M = 100
 
-# The correlation lengths that the fit chooses from, in metres.
-RANGES_M = (100, 150, 220, 330, 500, 750, 1100, 1700, 2500, 4000)
+# The correlation lengths that the fit chooses from, in metres. Anything under half the spacing of
+# sites could not be told from noise.
+RANGES_M = (220, 330, 500, 750, 1100, 1700, 2500, 4000)
 
 # At least this share of the variance counts as noise, which keeps the equations well posed.
 MIN_NUGGET_SHARE = 0.02

@@ -18,10 +18,15 @@ from fenscope.schema import RING
 _CHAIN = (*RING, "chain")
 _POINT = "struct(vertex_seq, lon, lat)"
 
+# A spiral sheds only a few vertices per split. To finish in few passes anyway, the length that a
+# task accepts doubles with each pass up to this factor, by default 75 MB of vertices.
+_LIMIT_GROWTH = 64
+
 
 def simplify_outlines(outlines: DataFrame, tolerance_degrees: float = 0.0002) -> DataFrame:
     """Keep the vertices needed for every ring to stay within the tolerance of its full shape."""
     limit = max(max_group_rows(outlines.sparkSession), 2)
+    ceiling = _LIMIT_GROWTH * limit
     chains = outlines.selectExpr(*RING, "vertex_seq", "lon", "lat", "0L AS chain")
     short = []
     while Groups.measure(chains, _CHAIN).largest > limit:
@@ -30,6 +35,7 @@ def simplify_outlines(outlines: DataFrame, tolerance_degrees: float = 0.0002) ->
         short.append(join_on(chains, long, _CHAIN, "left_anti"))
         halves = _split(join_on(chains, long, _CHAIN), tolerance_degrees)
         chains = checkpoint(halves.select(*chains.columns))
+        limit = min(2 * limit, ceiling)
 
     packed = summarise(
         spread(union_all([*short, chains]), *_CHAIN),

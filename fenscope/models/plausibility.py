@@ -68,9 +68,9 @@ def _site_contexts(visits: DataFrame) -> DataFrame:
 def unusual_visits(visits: DataFrame, check_below: float = 0.001) -> DataFrame:
     """Score every visit, and explain the score by its least likely species.
 
-    ``surprise_bits`` sums over the species. ``needs_check`` marks the visits with a score whose
-    ``chance`` in its context is under ``check_below``. A visit without a site or position is
-    compared with others that lack the same context.
+    ``surprise_bits`` sums over the species. ``needs_check`` marks the visits with a score that is
+    off the scale or whose ``chance`` in its context is under ``check_below``. A visit without a
+    site or position is compared with others that lack the same context.
     """
     scores = project(visits, "row_id", *SITE_SURVEY, covers=species_array(ZERO_FILLED))
     placed = join_on(scores, _site_contexts(visits), SITE_SURVEY, "left")
@@ -95,7 +95,7 @@ def unusual_visits(visits: DataFrame, check_below: float = 0.001) -> DataFrame:
         cover="covers[worst]",
         history_cover="history[worst]",
         neighbour_cover="neighbours[worst]",
-        needs_check=f"chances[worst] < {check_below}D",
+        needs_check=f"chances[worst] < {check_below}D OR exists(covers, c -> c < 0 OR c > {MAX_SCORE})",
     )
 
 

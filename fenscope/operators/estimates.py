@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,10 @@ from fenscope.operators.frames import array_udf, derive, project, require, sprea
 from fenscope.operators.tidy import cover_null_to_zero, species_long
 from fenscope.schema import MAX_SCORE, SPECIES, SURVEY
 
+# A bootstrap distribution over fewer sums than this is computed exactly, any other is simulated.
+_EXACT_SUMS = 8192
+_RESAMPLES = 2000
+
 
 def approx_occupied_sites(visits: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Distinct sites occupied by each species per water year and to date, within about 1%.
@@ -43,23 +49,13 @@ def approx_depth_quantiles(visits: DataFrame, rank_error: float = 0.001) -> Data
     return derive(depths, depth_p10="q[0]", depth_p50="q[1]", depth_p90="q[2]").drop("q")
 
 
-def coverage_intervals(visits: DataFrame, level: float = 0.95, resamples: int = 599) -> DataFrame:
+def coverage_intervals(visits: DataFrame, level: float = 0.95) -> DataFrame:
     """Relative coverage per survey and species with a percentile bootstrap interval.
 
-    Drawing a survey's rows with replacement is the same as drawing multinomial counts from the
-    histogram of its scores, so only histograms reach Python. Their bins are under a hundredth of
-    a score wide on the usual scale and logarithmic beyond it. Seeds depend only on the key.
+    Drawing a survey's rows with replacement depends only on the histogram of its scores, so only
+    histograms reach Python. Their bins are under a hundredth of a score wide on the usual scale
+    and logarithmic beyond it, which bounds their number.
     """
-    tail = max(round((resamples + 1) * (1 - level) / 2), 1)
-
-    def mean_bounds(scores: np.ndarray, counts: np.ndarray, seed: int) -> tuple[float, float]:
-        if len(scores) == 1:
-            return scores[0], scores[0]
-        n = counts.sum()
-        draws = np.random.default_rng(seed).multinomial(n, counts / n, resamples)
-        means = np.sort(draws @ scores / n)
-        return means[tail - 1], means[-tail]
-
     key = (*SURVEY, "species")
     scores = cover_null_to_zero(species_long(require(visits, *SURVEY).select(*SURVEY, *SPECIES)))
     bins = summarise(
@@ -75,9 +71,10 @@ def coverage_intervals(visits: DataFrame, level: float = 0.95, resamples: int =
         mean="sum(total) / sum(n)",
         bins="sort_array(collect_list(struct(total / n AS score, n)))",
     )
+    interval = array_udf(partial(bootstrap_interval, level), "low double, high double")
     bounded = derive(
         derive(histograms, seed=f"shiftrightunsigned(xxhash64({', '.join(key)}), 1)"),
-        bounds=array_udf(mean_bounds, "low double, high double")("bins.score", "bins.n", "seed"),
+        bounds=interval("bins.score", "bins.n", "seed"),
     )
     percent = f"/ {MAX_SCORE} * 100"
     return project(
@@ -88,3 +85,18 @@ def coverage_intervals(visits: DataFrame, level: float = 0.95, resamples: int =
         ci_low=f"bounds.low {percent}",
         ci_high=f"bounds.high {percent}",
     )
+
+
+def bootstrap_interval(level: float, scores: np.ndarray, counts: np.ndarray, seed: int) -> tuple:
+    """The central range of the mean when ``counts`` of ascending ``scores`` are drawn anew."""
+    if len(scores) == 1:
+        return scores[0], scores[0]
+    n, tails = int(counts.sum()), [(1 - level) / 2, (1 + level) / 2]
+    halves = 2 * (scores - scores[0])
+    if n * halves[-1] >= _EXACT_SUMS or (halves % 1).any():
+        sums = np.random.default_rng(seed).multinomial(n, counts / n, _RESAMPLES) @ scores
+        return tuple(np.quantile(sums, tails, method="inverted_cdf") / n)
+    # Whole and half scores lie on a lattice, where the sum of n draws is an n-fold convolution.
+    one_draw = np.bincount(halves.astype(int), counts / n)
+    chances = np.fft.irfft(np.fft.rfft(one_draw, 2 ** int(n * halves[-1]).bit_length()) ** n)
+    return tuple((n * scores[0] + chances.cumsum().searchsorted(tails) / 2) / n)

@@ -42,7 +42,7 @@ def project(rows: DataFrame, /, *kept: Column | str, **columns: Expression) -> D
     return rows.select(*kept, *_named(columns))
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: Expression) -> DataFrame:
+def summarise(rows: DataFrame, keys: Sequence[Column | str], /, **aggregates: Expression) -> DataFrame:
     """One row of aggregates per value of ``keys``."""
     return rows.groupBy(*keys).agg(*_named(aggregates))
 

@@ -88,14 +88,14 @@ def _without_surplus_twins(surveys: DataFrame, n_matches: int) -> DataFrame:
 
 
 def _closest(queries: pd.DataFrame, targets: pd.DataFrame, n_matches: int) -> pd.DataFrame:
-    squared = np.zeros((len(queries), len(targets)))
-    for species in SPECIES:
-        squared += np.subtract.outer(queries[species].to_numpy(), targets[species].to_numpy()) ** 2
-    codes, _ = pd.factorize(pd.concat([queries["region"], targets["region"]]))
-    squared[np.equal.outer(codes[: len(queries)], codes[len(queries) :])] = np.inf
-
-    best = np.argsort(squared, axis=1)[:, :n_matches]
-    query, slot = np.nonzero(np.isfinite(np.take_along_axis(squared, best, axis=1)))
+    here, there = (rows[list(SPECIES)].to_numpy(float) for rows in (queries, targets))
+    # This differs from the squared distance by a constant per query, and is one matrix product.
+    remoteness = (there**2).sum(axis=1) - 2 * here @ there.T
+    codes, _ = pd.factorize(np.concatenate([queries["region"], targets["region"]]))
+    remoteness[np.equal.outer(codes[: len(here)], codes[len(here) :])] = np.inf
+
+    best = remoteness.argpartition(min(n_matches, len(there)) - 1, axis=1)[:, :n_matches]
+    query, slot = np.nonzero(np.isfinite(np.take_along_axis(remoteness, best, axis=1)))
     target = best[query, slot]
     return pd.DataFrame(
         {
@@ -103,6 +103,6 @@ def _closest(queries: pd.DataFrame, targets: pd.DataFrame, n_matches: int) -> pd
             "survey_number": queries["survey_number"].to_numpy()[query],
             "match_region": targets["region"].to_numpy()[target],
             "match_survey": targets["survey_number"].to_numpy()[target],
-            "distance": np.sqrt(squared[query, target]),
+            "distance": np.linalg.norm(here[query] - there[target], axis=1),
         }
     )

@@ -134,7 +134,7 @@ def build_outlines(
     store = Store(spark, out_dir)
     features, catalog = read_table(spark, data_dir, "boundary_features"), read_catalog(spark, data_dir)
     vertices, unsupported = outlines.build_outlines(outlines.catalogued_features(features, catalog))
-    missing = listed_outline_names(catalog).join(features, "outline_name", "left_anti")
+    missing = listed_outline_names(catalog).exceptAll(features.select("outline_name").distinct())
     stored, *_ = concurrently(
         spark,
         lambda: store.write("built_outlines", vertices, VERTEX, file_format),

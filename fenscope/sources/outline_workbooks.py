@@ -39,7 +39,7 @@ def load_outlines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     Files that no list mentions are never opened.
     """
     listed_as = f"coalesce(nullif(trim(cells[1].text), ''), {xlsx.NUMBER_AS_TEXT.format('cells[1]')})"
-    names = require(project(_read_lists(files).rows, outline_name=listed_as), "outline_name")
+    names = project(_read_lists(files).rows, outline_name=listed_as).dropna().distinct()
 
     workbooks = derive(files.where("endswith(file_path, '.xlsx')"), outline_name=_OUTLINE_OF_FILE)
     sheets = xlsx.read_sheets(
@@ -63,5 +63,5 @@ def load_outlines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     outlines = require(vertices, "lon", "lat").join(chosen, "file_path")
     return (
         outlines.select("outline_name", "vertex_seq", "lon", "lat", "file_path"),
-        names.distinct().join(readable, "outline_name", "left_anti"),
+        names.join(chosen, "outline_name", "left_anti"),
     )

@@ -11,6 +11,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -127,7 +128,7 @@ def _flat_map(
     return rows.mapInArrow(over_batches, from_arrow_schema(schema))
 
 
-def _cut(request: SheetRequest, piece_bytes: int, file: dict) -> list[pa.RecordBatch]:
+def _cut(request: SheetRequest, piece_bytes: int, file: dict) -> Iterable[pa.RecordBatch]:
     """A verdict on what can be told without parsing the sheet, and the sheet's pieces."""
 
     def record(**values: object) -> pa.RecordBatch:
@@ -141,15 +142,16 @@ def _cut(request: SheetRequest, piece_bytes: int, file: dict) -> list[pa.RecordB
         if member is None:
             return [record(outcome="no_sheet", detail=f"no sheet named {request.sheet}")]
         headers = book.headers(member)
-        missing = ", ".join(name for name in request.required if name not in headers)
-        places = None if missing else [c if isinstance(c, int) else headers.get(c) for c in request.columns]
-        pieces = [
-            record(piece=number, xml=xml, strings=strings, places=places, date1904=book.date1904)
-            for number, (xml, strings) in enumerate(book.pieces(member, piece_bytes))
-        ]
     except ooxml.DAMAGE as error:
         return [record(outcome="unreadable", detail=repr(error))]
-    return [*pieces, record(outcome="missing_column" if missing else "loaded", detail=missing or None)]
+
+    missing = ", ".join(name for name in request.required if name not in headers)
+    places = None if missing else [c if isinstance(c, int) else headers.get(c) for c in request.columns]
+    pieces = (
+        record(piece=number, xml=xml, strings=strings, places=places, date1904=book.date1904)
+        for number, (xml, strings) in enumerate(book.pieces(member, piece_bytes))
+    )
+    return chain([record(outcome="missing_column" if missing else "loaded", detail=missing or None)], pieces)
 
 
 def _parse(piece: dict) -> list[pa.RecordBatch]:

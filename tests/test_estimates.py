@@ -65,6 +65,13 @@ def test_intervals_agree_with_the_exact_bootstrap_distribution(spark, data_dir):
     assert np.mean(close) >= 0.99
 
 
+@pytest.mark.parametrize(("scores", "counts"), [([0, 3], [10**9, 10**9]), ([0.1, 0.37], [200, 200])])
+def test_huge_or_fractional_histograms_are_simulated(scores, counts):
+    low, high = estimates.bootstrap_interval(0.95, np.array(scores, float), np.array(counts), seed=1)
+    error = np.std(scores) / np.sqrt(sum(counts))
+    assert (np.array([low, high]) - np.mean(scores)) / error == approx([-1.96, 1.96], abs=0.2)
+
+
 @pytest.mark.parametrize("n_surveys", [5, 301])
 def test_trends_equal_those_from_listing_every_pair(n_surveys):
     random = np.random.default_rng(n_surveys)

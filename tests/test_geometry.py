@@ -71,7 +71,8 @@ def test_searches_through_several_tree_levels(spark, tmp_path, name):
         | {"lat_dd": 60 + random.normal(0, 0.3), "long_dd": random.normal(0, 0.3)}
         for i in range(1400)
     ]
-    outlines = ring("o", blob(0, 60, 0.4, 700)) + ring("o", blob(0, 60, 0.1, 9), number=1)
+    outlines = ring("o", blob(0, 60, 0.4, 700)) + ring("o", blob(0, 60, 0.1, 9) * 3, number=1)
+    outlines += ring("o", blob(0.2, 60, 0.05, 7) * 2, number=2)
     data = add_rows(
         tmp_path, site_visits=rows, region_catalog=[entry(1, "QA1_1", "o")], outline_points=outlines
     )
@@ -93,6 +94,7 @@ def test_simplification_matches_the_recursive_definition(spark, either_route):
     ragged = blob(-80, 26, 0.002, 30)
     plateau = [(0, 0), (1, 2**-12), (2, 2**-12), (3, 0)]
     shapes = [ragged, [*ragged, ragged[0]], [(1, 1)], [(1, 1)] * 9, [(i, 0) for i in range(20)], plateau]
+    shapes.append(ragged[::4] * 12)
     vertices = [v for n, points in enumerate(shapes) for v in ring("o", points, number=n, stride=3)]
     kept = simplify.simplify_outlines(frame(spark, "outline_points", vertices[::-1]))
     assert rows_of(kept, "ring_id", "vertex_seq", "lon", "lat") == [
@@ -170,6 +172,7 @@ def test_contours_tile_the_outline_by_class(spark, tile_nodes):
     rings.append(box(0.0042, 0.0042, 0.0082, 0.0082))
     area = (0.022 * 0.018 - 0.004**2) * _HECTARES_PER_SQUARE_DEGREE
     scores = {1: lambda column: 3, 2: lambda column: 0, 3: lambda column: 1 + (column > 2)}
+    scores[5] = lambda column: contours.COVER_CLASSES["moderate"]
     rows = [
         visit(0, [score(column)], survey_number=number, long_dd=0.004 * column, lat_dd=0.004 * line)
         for number, score in scores.items()
@@ -186,6 +189,7 @@ def test_contours_tile_the_outline_by_class(spark, tile_nodes):
         (3, "sparse"): approx(west, rel=0.01),
         (3, "moderate"): approx(area - west, rel=0.01),
         (4, "dense"): approx(np.pi * 500**2 / 10_000, rel=0.01),
+        (5, "moderate"): approx(area, rel=0.003),
     }
     x, y = np.array(re.findall(r"[-\d.]+", " ".join(polygons["polygon_wkt"])), float).reshape(-1, 2).T
     nudges = [(dx, dy) for dx in (-2e-7, 2e-7) for dy in (-2e-7, 2e-7)]

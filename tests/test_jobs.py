@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from fenscope import cli
@@ -118,3 +120,8 @@ def test_the_command_line_runs_a_job_with_its_options(spark, awkward_dir, tmp_pa
 def test_an_empty_sheet_is_not_an_error(spark, tmp_path, name):
     result = cli.JOBS[name](spark, add_rows(tmp_path, site_visits=[]))
     assert result.dropna().isEmpty()
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in cli.JOBS if f"`{name}`" not in listing] == []

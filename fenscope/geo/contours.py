@@ -46,12 +46,13 @@ def cover_contours(
 
     Ground that is more than about 500 m from every visit of the survey is left unclassified.
     """
-    regions = checkpoint(lattice.regions(catalog, outlines))
-    points = join_on(support_points(visits), regions, ["region"])
-    nearby = lattice.points_by_tile(points, regions.columns, 6 * SMOOTHING_M)
+    points = checkpoint(support_points(visits))
+    regions = checkpoint(lattice.regions(points, catalog, outlines))
+    nearby = lattice.points_by_tile(join_on(points, regions, ["region"]), regions.columns, 6 * SMOOTHING_M)
+    runs = _tile_runs(lattice.local_outlines(outlines, regions), lattice)
     east_m, north_m = lattice.metres_per_step
     tiles = derive(
-        spread(join_on(nearby, _tile_runs(outlines, lattice), (*OUTLINE, *TILE)), "region", *TILE),
+        spread(join_on(nearby, runs, (*OUTLINE, *TILE)), "region", *TILE),
         east_m=east_m,
         north_m=north_m,
         corner=f"array(tile_x * {lattice.tile_nodes}, tile_y * {lattice.tile_nodes})",
@@ -72,7 +73,7 @@ def _tile_runs(outlines: DataFrame, lattice: Lattice) -> DataFrame:
     tile, which bounds their number. Neighbouring tiles share the nodes on their border.
     """
     sizes = Groups.measure(outlines, OUTLINE)
-    mirrored = ring_edges(lattice.local_outlines(outlines), sizes).selectExpr(
+    mirrored = ring_edges(outlines, sizes).selectExpr(
         "outline_name",
         "stack(2, 0, lon, lat, lon_end, lat_end, 1, lat, lon, lat_end, lon_end)"
         " AS (axis, lon, lat, lon_end, lat_end)",

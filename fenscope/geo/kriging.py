@@ -88,8 +88,8 @@ def kriged_cover(
     through the survey's mean. The error is that of predicting a new visit there; it is null for
     a region that never had two points in one survey.
     """
-    regions = checkpoint(lattice.regions(catalog, outlines))
-    runs = lattice.runs(EdgeIndex.of_outlines(lattice.local_outlines(outlines)))
+    regions = checkpoint(lattice.regions(points, catalog, outlines))
+    runs = lattice.runs(EdgeIndex.of_outlines(lattice.local_outlines(outlines, regions)))
     nodes = derive(
         runs.selectExpr("*", "explode(sequence(ceil(west), ceil(east) - 1)) AS x"),
         tile_x=f"x DIV {lattice.tile_nodes}",

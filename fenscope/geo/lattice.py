@@ -16,7 +16,7 @@ from fenscope.functions.sphere import METRES_PER_DEGREE, NO_FIX
 from fenscope.geo.outlines import OUTLINE
 from fenscope.geo.patterns import ON_GRID
 from fenscope.geo.scanlines import EdgeIndex
-from fenscope.operators.catalog import current_entries
+from fenscope.operators.catalog import attach_catalog
 from fenscope.operators.frames import derive, join_on, project, require, summarise
 from fenscope.schema import SURVEY
 
@@ -57,27 +57,24 @@ class Lattice:
     step: float
     tile_nodes: int
 
-    def origins(self, outlines: DataFrame) -> DataFrame:
-        """Each outline's origin, as the node numbers ``origin_x`` and ``origin_y``."""
-        return summarise(
+    def regions(self, points: DataFrame, catalog: DataFrame, outlines: DataFrame) -> DataFrame:
+        """The regions with points and an outline, whose origin is node ``origin_x``, ``origin_y``."""
+        origins = summarise(
             outlines,
             OUTLINE,
             origin_x=f"floor(min(lon) / {self.step}D) - 1",
             origin_y=f"floor(min(lat) / {self.step}D) - 1",
         )
-
-    def regions(self, catalog: DataFrame, outlines: DataFrame) -> DataFrame:
-        """The regions that have an outline, with its name and origin."""
-        entries = current_entries(catalog).select("region", "outline_name")
-        return entries.join(self.origins(outlines), "outline_name")
+        surveyed = attach_catalog(points.select("region").distinct(), catalog).drop("display_name")
+        return join_on(surveyed, origins, OUTLINE)
 
     def localise(self, rows: DataFrame) -> DataFrame:
         """Express ``lon`` and ``lat`` in local coordinates; the rows carry their origin."""
         return derive(rows, lon=f"lon / {self.step}D - origin_x", lat=f"lat / {self.step}D - origin_y")
 
-    def local_outlines(self, outlines: DataFrame) -> DataFrame:
-        """An outline table in local coordinates."""
-        return self.localise(join_on(outlines, self.origins(outlines), OUTLINE))
+    def local_outlines(self, outlines: DataFrame, regions: DataFrame) -> DataFrame:
+        """The outlines of those regions, and no others, in local coordinates."""
+        return self.localise(join_on(outlines, regions.drop("region").distinct(), OUTLINE))
 
     def runs(self, index: EdgeIndex) -> DataFrame:
         """The inside spans of every lattice row ``y`` that hold a node, for local outlines."""

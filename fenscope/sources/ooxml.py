@@ -98,14 +98,19 @@ def rows(
         for cell in row.findall(f"{namespace}c"):
             letters = cell.get("r", "").rstrip("0123456789")
             if letters not in places:
-                digits = enumerate(reversed(letters))
-                places[letters] = sum((ord(c) - ord("A") + 1) * 26**i for i, c in digits) - 1
+                places[letters] = _column_position(letters)
             place = places[letters] if letters else place + 1
             cells[place] = _value(cell, namespace, strings, date1904)
         if cells:
             yield number, cells
 
 
+def _column_position(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{0,3}", letters):
+        raise ValueError(f"{letters!r} is not a column")
+    return sum((ord(letter) - ord("A") + 1) * 26**i for i, letter in enumerate(reversed(letters))) - 1
+
+
 def _elements(stream: IO[bytes], name: str) -> Iterator[tuple[ElementTree.Element, str]]:
     ending = "}" + name
     for _, element in ElementTree.iterparse(stream):

@@ -6,6 +6,7 @@ folder resumes where it stopped. Sinks replace rows by key, which makes a replay
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -26,6 +27,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a stream touches state of the whole session, so jobs in several threads take turns.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -103,14 +107,16 @@ class Streams:
         def on_batch(batch: DataFrame, _: int) -> None:
             action(batch)
 
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(on_batch))
+        with _STARTING:
+            writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+        self._start(name, writer)
         if not self.every and not self.store.exists(name):
             action(self.store.spark.createDataFrame([], rows.schema))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.store.path(f"progress/{name}"))
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_defaults(self.store.spark):
+        with _STARTING, _state_defaults(self.store.spark):
             query = writer.trigger(**pace).start()
         self.running.append(query)
         if not self.every:

@@ -227,3 +227,10 @@ def test_kriging_predicts_a_hidden_field_with_honest_errors(spark):
     assert errors.std() < 0.7 * np.std(list(truth.values()))
     assert np.std(errors / [row.standard_error for row in held_out]) == approx(1, abs=0.15)
     assert all(row.standard_error**2 > fit.sill for row in mapped if row.node_x == 100)
+
+
+@pytest.mark.parametrize("name", ["cover_contours", "kriged_cover", "area_weighted_presence"])
+def test_awkward_rows_are_mapped_only_in_their_own_outlines(spark, awkward_dir, name):
+    mapped = getattr(spatial, name)(spark, awkward_dir).toPandas()
+    assert set(mapped.region) == {"QA1_1", "QA5_1_B", "Z"}
+    assert np.isfinite(mapped.select_dtypes("number")).all(axis=None)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import io
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from fenscope.plans import ingest, sheet, streams
 from fenscope.schema import SHEET
-from fenscope.sources import xlsx
+from fenscope.sources import ooxml, xlsx
 from fenscope.sources.store import Store
 from fenscope.sources.survey_workbooks import HEADERS
 from tests.builders import add_rows, assert_same_rows, defined_result, rows_of, utc, visit
@@ -169,3 +171,10 @@ def test_lists_and_vertex_files_resolve_to_their_latest_version(spark, tmp_path)
     store = Store(spark, out)
     assert rows_of(store.read("unreadable_lists"), "file_path") == [("b/Outline Names.xlsx",)]
     assert rows_of(store.read("outlines_without_file")) == [("gone",), ("x",)]
+
+
+def test_an_impossible_cell_address_counts_as_damage():
+    # A deliberately corrupted sheet.
+    sheet_xml = b'<worksheet xmlns="x"><row r="1"><c r="AAAAAAAAAAAA1"><v>1</v></c></row></worksheet>'
+    with pytest.raises(ooxml.DAMAGE):
+        list(ooxml.rows(io.BytesIO(sheet_xml), {}, date1904=False))

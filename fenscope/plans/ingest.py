@@ -77,7 +77,7 @@ def load_outlines(spark: SparkSession, source: str, out_dir: str | None = None)
     Writes ``workbook_outlines``, for lookup by name, and ``outlines_without_file``.
     """
     store = Store(spark, out_dir)
-    vertices, missing = outline_workbooks.load_outlines(read_files(spark, source, "outline_workbooks"))
+    vertices, missing, _ = outline_workbooks.load_outlines(read_files(spark, source, "outline_workbooks"))
     stored, _ = concurrently(
         spark,
         lambda: store.write("workbook_outlines", vertices, by=("outline_name", "vertex_seq")),
@@ -108,6 +108,7 @@ def shapefile_outlines(spark: SparkSession, source: str, out_dir: str | None = N
     """Turn shapefiles into outlines in longitude and latitude.
 
     Writes ``shapefile_outlines``, for lookup by name in drawing order, and ``rejected_layers``.
+    A run replaces the outlines that it builds, each as a whole, and keeps all others.
     """
     store = Store(spark, out_dir)
     features, rejected = shapefiles.read_polygon_layers(read_files(spark, source, "shape_files"))
@@ -117,7 +118,7 @@ def shapefile_outlines(spark: SparkSession, source: str, out_dir: str | None = N
     drawing_order = ("outline_name", "file_path", *VERTEX[1:])
     stored, _ = concurrently(
         spark,
-        lambda: store.write("shapefile_outlines", vertices, by=drawing_order),
+        lambda: store.upsert("shapefile_outlines", vertices, ["outline_name"], by=drawing_order),
         lambda: store.write("rejected_layers", rejected),
     )
     return stored

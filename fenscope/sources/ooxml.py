@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
@@ -20,6 +22,8 @@ Cell = tuple[float | None, str | None, str | None]
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -29,7 +33,7 @@ DAMAGE = (
     ValueError,
 )
 
-_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_ESCAPED_RUN = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 _ROWS_START = re.compile(rb"<(\w+:|)sheetData>")
 _NUMBERED_ROW = re.compile(rb'<(?:\w+:)?row r="')
 _WHOLE_VALUE = re.compile(rb"v>\s*(\d{1,9})\s*<")
@@ -122,7 +126,12 @@ def _elements(stream: IO[bytes], name: str) -> Iterator[tuple[ElementTree.Elemen
 def _text(item: ElementTree.Element, namespace: str) -> str:
     runs = (item, *item.findall(f"{namespace}r"))
     text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return _ESCAPED_RUN.sub(_unescape, text)
+
+
+def _unescape(run: re.Match) -> str:
+    """Escapes are UTF-16 code units, so two may make one character. Half of such a pair becomes U+FFFD."""
+    return bytes.fromhex(run[0].replace("_x", "").replace("_", "")).decode("utf-16-be", errors="replace")
 
 
 def _value(

@@ -33,8 +33,8 @@ def read_region_catalog(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest.select(*_LIST_COLUMNS, "file_path", "sheet_row"), lists.rejected
 
 
-def load_outlines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the vertices of every listed outline, and the names that have no readable file.
+def load_outlines(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the vertices of every listed outline, the names without a readable file, and the unreadable files.
 
     Files that no list mentions are never opened.
     """
@@ -64,4 +64,5 @@ def load_outlines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
         outlines.select("outline_name", "vertex_seq", "lon", "lat", "file_path"),
         names.join(chosen, "outline_name", "left_anti"),
+        sheets.rejected,
     )

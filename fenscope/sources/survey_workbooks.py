@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fenscope.operators.frames import derive, project
+from fenscope.operators.frames import derive, join_on, project
+from fenscope.operators.groups import SlicedWindows
 from fenscope.schema import SHEET, SPECIES
 from fenscope.sources import xlsx
 
@@ -32,6 +33,16 @@ class Delivery:
     rejected: DataFrame
     bad_cells: DataFrame
 
+    def numbered_visits(self) -> DataFrame:
+        """The visits with a ``row_id`` that follows ``file_path`` and then ``sheet_row``.
+
+        Only the files are numbered, in sorted slices, so the same files always give the same ids.
+        """
+        files = project(self.log.where("n_rows > 0"), "file_path", delivery="0")
+        places = SlicedWindows(("delivery",)).with_position(files, ["file_path"], "place").drop("delivery")
+        placed = join_on(self.visits, places, ["file_path"])
+        return project(placed, *self.visits.columns, row_id="shiftleft(place, 31) + sheet_row")
+
 
 def _typed(place: int, kind: str) -> str:
     cell, number = f"cells[{place}]", f"numbers[{place}]"
@@ -46,20 +57,17 @@ def _typed(place: int, kind: str) -> str:
 def read_delivery(files: DataFrame, sheet: str = DATA_SHEET) -> Delivery:
     """Read the data sheet of every workbook, binding columns by header and applying their types."""
     request = xlsx.SheetRequest(sheet, list(HEADERS.values()), [HEADERS[c] for c in REQUIRED])
-    sheets = xlsx.read_sheets(files, request)
-    rows = derive(sheets.rows, numbers=f"transform(cells, c -> {xlsx.CELL_NUMBER.format('c')})")
-    columns = {name: _typed(place, kind) for place, (name, kind) in enumerate(SHEET.items())}
-    typed = project(rows, "file_path", "modified_ts", "sheet_row", "cells", **columns)
-    return Delivery(typed.drop("cells"), sheets.log, sheets.rejected, _bad_cells(typed))
+    sheets = xlsx.read_sheets(files, request, _apply_types)
+    bad_cells = sheets.rows.selectExpr("file_path", "sheet_row", "inline(bad_cells)")
+    return Delivery(sheets.rows.drop("bad_cells"), sheets.log, sheets.rejected, bad_cells)
 
 
-def _bad_cells(typed: DataFrame) -> DataFrame:
+def _apply_types(rows: DataFrame) -> DataFrame:
+    """Replace ``cells`` by the sheet columns, and the array of ``bad_cells`` that these leave out."""
+    rows = derive(rows, numbers=f"transform(cells, c -> {xlsx.CELL_NUMBER.format('c')})")
+    typed = derive(rows, **{name: _typed(place, kind) for place, (name, kind) in enumerate(SHEET.items())})
     null_names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in SHEET)
-    cells = derive(typed, null_names=f"array({null_names})").selectExpr(
-        "file_path", "sheet_row", "inline(arrays_zip(null_names, cells)) AS (column_name, raw)"
-    )
-    emptied = derive(
-        cells.where("column_name IS NOT NULL AND raw IS NOT NULL"),
-        content=f"coalesce(raw.error, {xlsx.CELL_TEXT.format('raw')})",
-    )
-    return emptied.where("content IS NOT NULL").drop("raw")
+    content = f"coalesce(raw.error, {xlsx.CELL_TEXT.format('raw')})"
+    emptied = f"""zip_with(array({null_names}), cells, (column_name, raw) ->
+        IF(column_name IS NULL OR raw IS NULL, NULL, struct(column_name AS column_name, {content} AS content)))"""
+    return derive(typed, bad_cells=f"filter({emptied}, c -> c.content IS NOT NULL)").drop("cells", "numbers")

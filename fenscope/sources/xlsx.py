@@ -11,7 +11,6 @@ import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +26,8 @@ OUTCOMES = ("ignored", "unreadable", "no_sheet", "missing_column", "loaded")
 # Sheets are parsed in pieces of about this much XML, a thousand rows or so.
 PIECE_BYTES = 2**20
 
+_DAMAGE = (*ooxml.DAMAGE, pa.ArrowCapacityError)
+
 # Both passes emit verdicts, which have an outcome, mixed with their payload, which has none.
 _VERDICT = [
     ("file_path", pa.string()),
@@ -87,15 +88,22 @@ class Sheets:
         )
 
 
-def read_sheets(files: DataFrame, request: SheetRequest) -> Sheets:
-    """Decode every file once. A file is loaded whole or not at all."""
+def read_sheets(
+    files: DataFrame, request: SheetRequest, convert: Callable[[DataFrame], DataFrame] | None = None
+) -> Sheets:
+    """Decode every file once. A file is loaded whole or not at all.
+
+    ``convert`` may replace the column ``cells`` by what it makes of them, before anything is saved.
+    """
     inputs = files.selectExpr("file_path", "unix_micros(modified_ts) AS modified_us", "file_bytes")
     pieces = _flat_map(inputs, partial(_cut, request, PIECE_BYTES), _PIECES)
-    decoded = checkpoint(_flat_map(spread(pieces, "file_path", "piece"), _parse, _ROWS))
+    parsed = _flat_map(spread(pieces, "file_path", "piece"), _parse, _ROWS)
+    decoded = checkpoint(convert(parsed) if convert else parsed)
+    content = [name for name in decoded.columns if name not in dict(_VERDICT)]
     decoded = decoded.selectExpr("*", "timestamp_micros(modified_us) AS modified_ts")
     source = ("file_path", "modified_ts")
 
-    rows = decoded.where("outcome IS NULL").select(*source, "sheet_row", "date1904", "cells")
+    rows = decoded.where("outcome IS NULL").select(*source, *content)
     spoiled = decoded.where("outcome = 'unreadable' AND piece IS NOT NULL").select("file_path")
     if not spoiled.isEmpty():
         rows = join_on(rows, broadcast_if_small(spoiled), ["file_path"], "left_anti")
@@ -128,30 +136,31 @@ def _flat_map(
     return rows.mapInArrow(over_batches, from_arrow_schema(schema))
 
 
-def _cut(request: SheetRequest, piece_bytes: int, file: dict) -> Iterable[pa.RecordBatch]:
+def _cut(request: SheetRequest, piece_bytes: int, file: dict) -> Iterator[pa.RecordBatch]:
     """A verdict on what can be told without parsing the sheet, and the sheet's pieces."""
 
     def record(**values: object) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{**file, **values}], _PIECES)
 
     if not file["file_path"].endswith(".xlsx"):
-        return [record(outcome="ignored", detail="not an .xlsx file")]
+        yield record(outcome="ignored", detail="not an .xlsx file")
+        return
+    piece = None
     try:
         book = ooxml.Workbook(file["file_bytes"])
         member = book.sheet_member(request.sheet)
         if member is None:
-            return [record(outcome="no_sheet", detail=f"no sheet named {request.sheet}")]
+            yield record(outcome="no_sheet", detail=f"no sheet named {request.sheet}")
+            return
         headers = book.headers(member)
-    except ooxml.DAMAGE as error:
-        return [record(outcome="unreadable", detail=repr(error))]
-
-    missing = ", ".join(name for name in request.required if name not in headers)
-    places = None if missing else [c if isinstance(c, int) else headers.get(c) for c in request.columns]
-    pieces = (
-        record(piece=number, xml=xml, strings=strings, places=places, date1904=book.date1904)
-        for number, (xml, strings) in enumerate(book.pieces(member, piece_bytes))
-    )
-    return chain([record(outcome="missing_column" if missing else "loaded", detail=missing or None)], pieces)
+        missing = ", ".join(name for name in request.required if name not in headers)
+        places = None if missing else [c if isinstance(c, int) else headers.get(c) for c in request.columns]
+        yield record(outcome="missing_column" if missing else "loaded", detail=missing or None)
+        for piece, (xml, strings) in enumerate(book.pieces(member, piece_bytes)):
+            yield record(piece=piece, xml=xml, strings=strings, places=places, date1904=book.date1904)
+    except _DAMAGE as error:
+        # A verdict that names a piece also withdraws the rows of the pieces before it.
+        yield record(outcome="unreadable", detail=repr(error), piece=piece)
 
 
 def _parse(piece: dict) -> list[pa.RecordBatch]:
@@ -170,6 +179,6 @@ def _parse(piece: dict) -> list[pa.RecordBatch]:
             if number > 1 and piece["places"]
         )
         rows = batch(*records)
-    except ooxml.DAMAGE as error:
+    except _DAMAGE as error:
         return [batch({"outcome": "unreadable", "detail": repr(error)})]
     return [rows, batch({"outcome": "loaded", "n_rows": rows.num_rows})]

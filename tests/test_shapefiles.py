@@ -7,10 +7,10 @@ from pytest import approx
 
 from fenscope.geo.outlines import build_outlines, outline_vertices
 from fenscope.geo.projection import DEFAULT_CRS
-from fenscope.plans import ingest
+from fenscope.plans import ingest, steps
 from fenscope.schema import TABLES, check_schema
 from fenscope.sources.store import Store
-from tests.builders import box, frame, rows_of
+from tests.builders import add_rows, box, frame, rows_of
 from tests.file_builders import lay_out, shapefile
 
 _RINGS = [box(0, 0, 4, 3), box(1, 1, 2, 2)[:-1]]
@@ -64,6 +64,21 @@ def test_layers_become_outlines_in_drawing_order(spark, tmp_path):
     rejected = rows_of(Store(spark, out).read("rejected_layers"))
     assert rejected == sorted([*_REJECTED, ("other.shp", "unsupported_crs")])
 
+    redrawn = {"marsh.shp": shapefile([[[(1, 2)]]]), "marsh.prj": _FILES["a b/marsh.prj"]}
+    again = ingest.shapefile_outlines(spark, lay_out(tmp_path / "later", redrawn), out)
+    assert rows_of(again, "outline_name", "file_path") == [("feet_11", "feet.shp"), ("marsh_11", "marsh.shp")]
+
+
+def test_vertices_are_shown_with_their_system_and_unit(spark, tmp_path):
+    systems = enumerate([None, 'GEOGCS["degrees"]', "unknown"])
+    features = [{"outline_name": "o", "feature_id": n, "rings": [[(n, 5)]], "crs_wkt": crs} for n, crs in systems]
+    points = steps.vertex_points(spark, add_rows(tmp_path, boundary_features=features))
+    assert rows_of(points, "x", "y", "crs_kind", "central_meridian", "unit_m") == [
+        (0, 5, "transverse_mercator", -81, approx(1200 / 3937)),
+        (1, 5, "geographic", None, None),
+        (2, 5, None, None, None),
+    ]
+
 
 def test_a_long_ring_keeps_its_vertex_numbers(spark):
     feature = {"outline_name": "o", "feature_id": 1, "rings": [[], [(i, -i) for i in range(9000)]]}

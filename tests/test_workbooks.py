@@ -126,6 +126,44 @@ def test_reissued_visits_replace_stored_ones(spark, tmp_path):
     assert rows_of(Store(spark, out).read("deliveries_without_key"), "sheet_row") == [(4,)]
 
 
+def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_path):
+    data, out = add_rows(tmp_path, site_visits=[visit(1, "1", region="R", site="B")]), str(tmp_path / "out")
+    newer = lay_out(tmp_path / "first", {"a.xlsx": survey_workbook([45000, "A", "R", 1, 3])}, modified=2000)
+    both_sites = survey_workbook([45000, "A", "R", 1, 2], [45000, "B", "R", 1, 2])
+    older = lay_out(tmp_path / "second", {"z.xlsx": both_sites}, modified=1000)
+    sheet.merge_workbook_deliveries(spark, data, out, newer)
+    merged = sheet.merge_workbook_deliveries(spark, data, out, older)
+    assert rows_of(merged, "site", "file_path", "chara") == [("A", "a.xlsx", 3), ("B", "z.xlsx", 2)]
+
+
+def test_escaped_pairs_are_one_character_and_halves_are_replaced(spark, tmp_path):
+    sites = {
+        "_xD83D__xDC0A_!": "\U0001f40a!",
+        "a_xD83D_b": "a\ufffdb",
+        "_xDC0A__x0041_": "\ufffdA",
+        "_x005F_x0041_": "_x0041_",
+    }
+    sheets = {"Data": [REQUIRED_HEADERS, *([45000, site, "R", 1] for site in sites)]}
+    files = {"shared.xlsx": workbook(sheets), "inline.xlsx": workbook(sheets, shared=False)}
+    loaded = ingest.read_survey_workbooks(spark, lay_out(tmp_path, files))
+    assert [row[-1] for row in rows_of(loaded, "file_path", "sheet_row", "site")] == [*sites.values()] * 2
+
+
+def test_a_file_that_fails_while_being_cut_is_set_aside_whole(spark, tmp_path, monkeypatch):
+    cut = ooxml.Workbook.pieces
+
+    def cut_then_fail(book, member, size):
+        yield from cut(book, member, size)
+        if "doomed" in book.strings.values():
+            raise ValueError("made-up damage")
+
+    monkeypatch.setattr(ooxml.Workbook, "pieces", cut_then_fail)
+    source = lay_out(tmp_path / "in", {"good.xlsx": _GOOD, "bad.xlsx": survey_workbook([45000, "doomed", "R", 1])})
+    store = Store(spark, str(tmp_path / "out"))
+    assert rows_of(ingest.read_survey_workbooks(spark, source, store.folder), "file_path") == [("good.xlsx",)]
+    assert rows_of(store.read("rejected_workbooks"), "file_path", "reason") == [("bad.xlsx", "unreadable")]
+
+
 def test_intake_loads_each_file_once_across_restarts(spark, tmp_path):
     out = str(tmp_path / "out")
     source = lay_out(tmp_path / "in", {"one.xlsx": _GOOD, **_REJECTS})

@@ -108,7 +108,7 @@ def stream_weekly_progress(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each region's ``weekly_progress`` current from a feed in order of entry.
+    """Keep each region's ``weekly_progress`` current, in whatever order rows arrive.
 
     Rows that are late or cannot be placed are appended to the Parquet folder ``set_aside``.
     """

@@ -2,7 +2,8 @@
 
 Each site's state, its last accepted visit, is a row in a stored table. A batch is judged against
 that row with running aggregates, which unlike a per-key state function stay in the JVM and can
-split a site that floods the stream.
+split a site that floods the stream. All arrivals are stored too, and a site whose rows come out of
+their order of entry is judged again from the start.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fenscope.functions.scores import total_cover
-from fenscope.operators.frames import derive, greatest_per_key, project, require
+from fenscope.operators.frames import derive, greatest_per_key, join_on, project, require, summarise, union_all
 from fenscope.operators.groups import Groups
 from fenscope.runtime import checkpoint
 from fenscope.schema import SITE
@@ -20,6 +21,7 @@ from fenscope.sources.store import Store
 WELL_VEGETATED = 3
 
 ALERTS = "vegetation_loss_alerts"
+ARRIVALS = "vegetation_arrivals"
 LAST_ACCEPTED = "last_accepted_visits"
 
 
@@ -54,16 +56,30 @@ def loss_alerts(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _with_past(store: Store, batch: DataFrame) -> DataFrame:
+    """A batch along with what it follows: a site's state, or all its arrivals if the batch is out of order."""
+    firsts = summarise(batch, SITE, first_entry="min(entry)")
+    states = derive(store.read(LAST_ACCEPTED).join(firsts, list(SITE)), in_order="entry < first_entry")
+    states = checkpoint(states.drop("first_entry"))
+    judged, disordered = union_all([batch, states.drop("in_order")]), states.where("NOT in_order")
+    if disordered.isEmpty():
+        return judged
+    from_the_start = join_on(store.read(ARRIVALS), disordered, SITE, "left_semi")
+    return join_on(judged, disordered, SITE, "left_anti").unionByName(from_the_start)
+
+
 def update_alerts(store: Store, batch: DataFrame) -> None:
-    """Add a batch's alerts, then advance its sites' state.
+    """Store a batch, bring its sites' alerts up to date, then advance their state.
 
-    In that order a replay is safe: before the state moves it rewrites the same alerts, and
-    afterwards it accepts no visit at all.
+    In that order a replay is safe: before the state moves it rewrites the same alerts, and afterwards it
+    counts as out of order, which leads to them too. An alert that an earlier entry disproves is withdrawn.
     """
-    arrived = checkpoint(batch)
+    judged = checkpoint(derive(batch, entry="struct(received_ts, row_id)"))
+    store.upsert(ARRIVALS, judged, ["row_id"])
     if store.exists(LAST_ACCEPTED):
-        carried = store.read(LAST_ACCEPTED).join(arrived.select(*SITE).distinct(), list(SITE))
-        arrived = checkpoint(arrived.unionByName(derive(carried, received_ts="timestamp(NULL)")))
-    accepted = checkpoint(accepted_visits(arrived))
-    store.upsert(ALERTS, loss_alerts(accepted), ["row_id"])
-    store.upsert(LAST_ACCEPTED, greatest_per_key(accepted.drop("previous"), SITE, ["visit_ts"]), SITE)
+        judged = checkpoint(_with_past(store, judged))
+    accepted = checkpoint(accepted_visits(judged.drop("entry")))
+    bare = judged.where("total <= 0 AND received_ts IS NOT NULL").select("row_id")
+    store.upsert(ALERTS, loss_alerts(accepted), bare)
+    latest = greatest_per_key(accepted.drop("previous"), SITE, ["visit_ts"])
+    store.upsert(LAST_ACCEPTED, latest.join(summarise(judged, SITE, entry="max(entry)"), list(SITE)), SITE)

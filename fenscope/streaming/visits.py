@@ -5,7 +5,6 @@ so a region or site that floods the stream costs one row of state and little tra
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fenscope.functions.dates import visit_date
 from fenscope.functions.scores import is_vegetated, recorded_scores, species_name, total_cover
@@ -69,18 +68,14 @@ def split_by_punctuality(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def weekly_progress(on_time: DataFrame) -> DataFrame:
     """Rows entered, sites skipped and vegetated visits per region and week, from Monday in UTC.
 
-    In a feed ordered by entry time no on-time row can fall behind the watermark, so it frees the
-    state of finished weeks without ever dropping a row.
+    Whether a row is late is decided from its own times, so there is no watermark that could drop it for
+    the order in which files arrive. State is one small row per region and week.
     """
-    flags = project(on_time, "region", "visit_ts", visited=was_visited(), vegetated=is_vegetated())
-    # Windows count from a Thursday, 1 January 1970.
-    week = F.window("visit_ts", "7 days", "7 days", "4 days")
-    counts = summarise(
-        flags.withWatermark("visit_ts", f"{ON_TIME_HOURS} hours"),
-        ("region", week),
+    flags = project(on_time, "region", day=visit_date(), visited=was_visited(), vegetated=is_vegetated())
+    return summarise(
+        derive(flags, week_start="date_sub(day, weekday(day))"),
+        ("region", "week_start"),
         n_rows="count(*)",
         n_skipped="count_if(NOT visited)",
         n_vegetated="count_if(visited AND vegetated)",
     )
-    week_start = visit_date("window.start").alias("week_start")
-    return counts.select("region", week_start, "n_rows", "n_skipped", "n_vegetated")

@@ -35,21 +35,19 @@ def _run_with_a_crash(spark, monkeypatch, job, folder, table, first, second):
 
 
 @pytest.mark.parametrize(
-    ("name", "in_order_of_entry"),
+    "name",
     [
-        ("stream_survey_statistics", False),
-        ("stream_presence_frequency", False),
-        ("stream_site_status", False),
-        ("stream_survey_campaigns", False),
-        ("stream_weekly_progress", True),
-        ("stream_vegetation_loss", True),
+        "stream_survey_statistics",
+        "stream_presence_frequency",
+        "stream_site_status",
+        "stream_survey_campaigns",
+        "stream_weekly_progress",
+        "stream_vegetation_loss",
     ],
 )
-def test_visit_streams_survive_a_crash(spark, sample_dir, tmp_path, monkeypatch, name, in_order_of_entry):
+def test_visit_streams_survive_a_crash(spark, sample_dir, tmp_path, monkeypatch, name):
     rows = pq.read_table(f"{sample_dir}/site_visits.parquet").to_pylist()
     random.Random(0).shuffle(rows)
-    if in_order_of_entry:
-        rows.sort(key=lambda row: (row["received_ts"], row["row_id"]))
     job = getattr(streams, name)
     result = _run_with_a_crash(spark, monkeypatch, job, tmp_path, "site_visits", rows[:900], rows[900:])
     expected = defined_result(name, sample_dir)
@@ -63,6 +61,29 @@ def test_visit_streams_survive_a_crash(spark, sample_dir, tmp_path, monkeypatch,
         assert set_aside.count() + sum(expected["n_rows"].to_pylist()) == len(rows)
 
 
+@pytest.mark.parametrize("name", ["stream_weekly_progress", "stream_vegetation_loss"])
+def test_the_order_of_files_does_not_matter(spark, sample_dir, tmp_path, name):
+    rows = pq.read_table(f"{sample_dir}/site_visits.parquet").to_pylist()
+    rows.sort(key=lambda row: (row["received_ts"], row["row_id"]))
+    for quarter in (2, 3, 0, 1):
+        add_rows(tmp_path, site_visits=rows[quarter * len(rows) // 4 : (quarter + 1) * len(rows) // 4])
+    result = getattr(streams, name)(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_same_rows(result, defined_result(name, sample_dir))
+    if name == "stream_weekly_progress":
+        set_aside = spark.read.parquet(str(tmp_path / "out/set_aside"))
+        assert set_aside.count() + result.selectExpr("sum(n_rows)").first()[0] == len(rows)
+
+
+def test_an_earlier_entry_can_raise_or_withdraw_an_alert(spark, tmp_path):
+    def alerts_after(row):
+        data = add_rows(tmp_path, site_visits=[row])
+        return rows_of(streams.stream_vegetation_loss(spark, data, str(tmp_path / "out")), "row_id", "previous_row_id")
+
+    assert alerts_after(visit(3, "0", "2023-03-01")) == []
+    assert alerts_after(visit(1, "3", "2023-01-01")) == [(3, 1)]
+    assert alerts_after(visit(2, "1", "2023-02-01")) == []
+
+
 def test_deletions_are_remembered_across_restarts(spark, tmp_path, monkeypatch):
     def revision(revision_id, row_id, kind, day):
         stamp = {"revision_id": revision_id, "change_kind": kind, "revised_ts": utc(f"2024-01-0{day}")}

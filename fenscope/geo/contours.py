@@ -1,7 +1,7 @@
 """Polygons of sparse, moderate and dense cover, clipped to the region's outline.
 
-Cover is smoothed onto a fine lattice and each class's border is traced between the nodes, a tile
-at a time. Where the border is the outline, its vertices are the outline's exact crossings with
+Cover is smoothed onto a fine lattice and each class's border is traced between the nodes, for one
+survey and tile at a time. Where the border is the outline, its vertices are the outline's exact crossings with
 the lattice lines. Polygons of a region larger than one tile meet along the tile borders.
 """
 
@@ -17,7 +17,7 @@ from fenscope.geo.lattice import TILE, Lattice, support_points
 from fenscope.geo.outlines import OUTLINE, ring_edges
 from fenscope.geo.patterns import NEIGHBOUR_RADIUS_M
 from fenscope.geo.scanlines import EdgeIndex
-from fenscope.operators.frames import array_udf, derive, join_on, project, spread, summarise
+from fenscope.operators.frames import array_udf, derive, join_on, project, spread, summarise, union_all
 from fenscope.operators.groups import Groups
 from fenscope.runtime import checkpoint
 from fenscope.schema import SURVEY
@@ -29,7 +29,8 @@ COVER_CLASSES = {"sparse": 0.5, "moderate": 1.5, "dense": 2.5}
 SMOOTHING_M = 175
 
 _ABOVE_ANY_COVER = 1e9
-_POLYGON_FIELDS = "survey_number int, cover_class string, polygon_id int, area_ha double, polygon_wkt string"
+_BLOCK = ("east_m", "north_m", "corner", "points.lon", "points.lat", "points.cover", "points.n_visits")
+_POLYGON_FIELDS = "cover_class string, polygon_id int, area_ha double, polygon_wkt string"
 
 # Steps in x and y towards east, north, west and south.
 _COMPASS = np.array([(1, 0), (0, 1), (-1, 0), (0, -1)])
@@ -48,24 +49,39 @@ def cover_contours(
     """
     points = checkpoint(support_points(visits))
     regions = checkpoint(lattice.regions(points, catalog, outlines))
-    nearby = lattice.points_by_tile(join_on(points, regions, ["region"]), regions.columns, 6 * SMOOTHING_M)
-    runs = _tile_runs(lattice.local_outlines(outlines, regions), lattice)
+    nearby = lattice.points_by_tile(join_on(points, regions, ["region"]), str(6 * SMOOTHING_M))
     east_m, north_m = lattice.metres_per_step
-    tiles = derive(
-        spread(join_on(nearby, runs, (*OUTLINE, *TILE)), "region", *TILE),
+    blocks = derive(
+        join_on(nearby, regions, ["region"]),
         east_m=east_m,
         north_m=north_m,
         corner=f"array(tile_x * {lattice.tile_nodes}, tile_y * {lattice.tile_nodes})",
         origin="array(origin_x, origin_y)",
     )
+    runs = _tile_runs(lattice.local_outlines(outlines, regions), lattice)
+    tiles = spread(join_on(_merge_blocks(checkpoint(blocks), lattice), runs, (*OUTLINE, *TILE)), *SURVEY, *TILE)
     draw = array_udf(partial(_draw_tile, classes, lattice), f"polygons array<struct<{_POLYGON_FIELDS}>>")
-    inputs = [f"points.{name}" for name in ("survey_number", "lon", "lat", "cover")]
-    drawn = derive(tiles, found=draw(*inputs, "runs", "corner", "origin", "east_m", "north_m"))
-    return drawn.selectExpr("region", *TILE, "inline(found.polygons)").select(
+    drawn = derive(tiles, found=draw("runs", "origin", "summed", *_BLOCK))
+    return drawn.selectExpr(*SURVEY, *TILE, "inline(found.polygons)").select(
         *SURVEY, "cover_class", *TILE, "polygon_id", "area_ha", "polygon_wkt"
     )
 
 
+def _merge_blocks(blocks: DataFrame, lattice: Lattice) -> DataFrame:
+    """One row per survey and tile, with either its ``points`` or, if it is crowded, their ``summed`` grids.
+
+    The smoother is a ratio of two sums over points, so adding up blocks gives exactly the same surface.
+    """
+    tile = [name for name in blocks.columns if name not in ("points", "block")]
+    shape = (lattice.tile_nodes + 3,) * 2
+    grids = array_udf(lambda *block: (_gaussian_sums(shape, *block).ravel(),), "sums array<double>")
+    crowded = derive(spread(blocks.where("n_blocks > 1"), *SURVEY, *TILE, "block"), found=grids(*_BLOCK))
+    nodes = summarise(crowded.selectExpr(*tile, "posexplode(found.sums)"), (*tile, "pos"), total="sum(col)")
+    merged = summarise(nodes, tile, summed="sort_array(collect_list(struct(pos, total))).total")
+    both = union_all([blocks.where("n_blocks = 1"), merged])
+    return derive(both, points="coalesce(points, array())", summed="coalesce(summed, array())")
+
+
 def _tile_runs(outlines: DataFrame, lattice: Lattice) -> DataFrame:
     """Per tile, the inside runs of lattice rows (axis 0) and columns (axis 1), four numbers each.
 
@@ -95,29 +111,29 @@ def _tile_runs(outlines: DataFrame, lattice: Lattice) -> DataFrame:
 def _draw_tile(
     classes: Mapping[str, float],
     lattice: Lattice,
-    survey: np.ndarray,
-    x: np.ndarray,
-    y: np.ndarray,
-    cover: np.ndarray,
     runs: np.ndarray,
-    corner: np.ndarray,
     origin: np.ndarray,
+    summed: np.ndarray,
     east_m: float,
     north_m: float,
+    corner: np.ndarray,
+    *points: np.ndarray,
 ) -> tuple[list[tuple]]:
-    """The polygons of all surveys and classes in one tile, as rows of ``_POLYGON_FIELDS``."""
+    """The polygons of all classes of one survey in one tile, as rows of ``_POLYGON_FIELDS``."""
     room = _room_to_outline(runs.reshape(-1, 4), lattice.tile_nodes)
+    width, height = room.shape[1:]
+    if len(summed):
+        weight, weighted_cover = summed.reshape(2, lattice.tile_nodes + 3, -1)[:, :width, :height]
+    else:
+        weight, weighted_cover = _gaussian_sums((width, height), east_m, north_m, corner, *points)
+    surface, support = weighted_cover / weight, np.log(weight) + 0.5 * (NEIGHBOUR_RADIUS_M / SMOOTHING_M) ** 2
     # The nudge keeps rounding noise from shredding a plateau that lies exactly on a class limit.
-    levels = np.array([*classes.values(), _ABOVE_ANY_COVER]) - 1e-9
-    x, y, found = x - corner[0], y - corner[1], []
-    for number in np.unique(survey):
-        own = survey == number
-        surface, support = _smooth(x[own], y[own], cover[own], room.shape[1:], east_m, north_m)
-        for name, low, high in zip(classes, levels, levels[1:]):
-            borders = _trace(np.stack([surface - low, high - surface, support]), room)
-            for place, (area, rings) in enumerate(_polygons(list(borders))):
-                text = _wkt([(ring + corner + origin) * lattice.step for ring in rings])
-                found.append((number, name, place, area * east_m * north_m / 10_000, text))
+    levels, found = np.array([*classes.values(), _ABOVE_ANY_COVER]) - 1e-9, []
+    for name, low, high in zip(classes, levels, levels[1:]):
+        borders = _trace(np.stack([surface - low, high - surface, support]), room)
+        for place, (area, rings) in enumerate(_polygons(list(borders))):
+            text = _wkt([(ring + corner + origin) * lattice.step for ring in rings])
+            found.append((name, place, area * east_m * north_m / 10_000, text))
     return (found,)
 
 
@@ -136,18 +152,24 @@ def _room_to_outline(runs: np.ndarray, tile_nodes: int) -> np.ndarray:
     return room[:, : last_x + 2, : last_y + 2]
 
 
-def _smooth(
-    x: np.ndarray, y: np.ndarray, cover: np.ndarray, shape: tuple, east_m: float, north_m: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Gaussian-weighted mean cover at each node, and a support that is positive near visits."""
+def _gaussian_sums(
+    shape: tuple[int, int],
+    east_m: float,
+    north_m: float,
+    corner: np.ndarray,
+    x: np.ndarray,
+    y: np.ndarray,
+    cover: np.ndarray,
+    n_visits: np.ndarray,
+) -> np.ndarray:
+    """Two grids over a tile and its rim: the Gaussian weight of all visits, and their weighted cover."""
 
     def weights(size: int, centres: np.ndarray, step_m: float) -> np.ndarray:
         offsets = np.subtract.outer(np.arange(size) - 1, centres) * step_m / SMOOTHING_M
         return np.exp(-0.5 * np.minimum(offsets**2, 200))
 
-    by_x, by_y = weights(shape[0], x, east_m), weights(shape[1], y, north_m).T
-    total = by_x @ by_y
-    return (by_x * cover) @ by_y / total, np.log(total) + 0.5 * (NEIGHBOUR_RADIUS_M / SMOOTHING_M) ** 2
+    by_x, by_y = weights(shape[0], x - corner[0], east_m), weights(shape[1], y - corner[1], north_m)
+    return np.stack([by_x * n_visits, by_x * n_visits * cover]) @ by_y.T
 
 
 def _trace(margins: np.ndarray, room: np.ndarray) -> Iterator[np.ndarray]:

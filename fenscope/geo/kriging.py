@@ -6,21 +6,19 @@ is then kriged around its own mean onto the lattice nodes inside the outline, a
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fenscope.functions.sphere import cartesian
+from fenscope.functions.sphere import METRES_PER_DEGREE, cartesian
 from fenscope.geo.lattice import TILE, Lattice
-from fenscope.geo.neighbours import point_pairs
 from fenscope.geo.outlines import OUTLINE
 from fenscope.geo.scanlines import EdgeIndex
 from fenscope.operators.frames import array_udf, derive, join_on, project, spread, summarise
 from fenscope.runtime import checkpoint
 from fenscope.schema import MAX_SCORE, SPECIES, SURVEY
 
-MAX_LAG_M = 1300
-LAG_BIN_M = 100
-
 # The correlation lengths that the fit chooses from, in metres. Anything under half the spacing of
 # sites could not be told from noise.
 RANGES_M = (220, 330, 500, 750, 1100, 1700, 2500, 4000)
@@ -28,36 +26,60 @@ RANGES_M = (220, 330, 500, 750, 1100, 1700, 2500, 4000)
 # At least this share of the variance counts as noise, which keeps the equations well posed.
 MIN_NUGGET_SHARE = 0.02
 
+# A tile takes in the points up to this many of its region's ranges around it.
+MARGIN_RANGES = 2
+
+
+def _lags(points: DataFrame) -> DataFrame:
+    """Per region and scale: the number ``n`` of pairs within surveys, their ``lag_m`` and ``semivariance``.
+
+    Scales are nested grids, from half the shortest candidate range to three times the longest. A pair
+    belongs to the finest in which it shares a cell. Sums over a cell's pairs follow from its variances,
+    so no pair is ever listed.
+    """
+    finest, coarsest = (math.log2(metres / METRES_PER_DEGREE) for metres in (min(RANGES_M) / 2, 3 * max(RANGES_M)))
+    scales = f"explode(sequence({math.floor(finest)}, {math.ceil(coarsest)}))"
+    nested = derive(
+        derive(points, **cartesian("lat", "lon"), level=scales),
+        cell_x="floor(lon / pow(2, level))",
+        cell_y="floor(lat / pow(2, level))",
+    )
+    cells = summarise(
+        nested,
+        (*SURVEY, "level", "cell_x", "cell_y"),
+        size="double(count(*))",
+        in_space="var_pop(x) + var_pop(y) + var_pop(z)",
+        in_cover="var_pop(cover)",
+    )
+    totals = {"n": "size * (size - 1) / 2", "in_space": "size * size * in_space", "in_cover": "size * size * in_cover"}
+    levels = summarise(cells, ("region", "level"), **{name: f"sum({value})" for name, value in totals.items()})
+    added = {name: f"{name} - lag({name}, 1, 0) OVER (PARTITION BY region ORDER BY level)" for name in totals}
+    new_pairs = derive(levels, **added).where("n >= 1")
+    return project(new_pairs, "region", "n", lag_m="sqrt(greatest(in_space, 0) / n)", semivariance="in_cover / n / 2")
+
 
 def fit_variograms(points: DataFrame) -> DataFrame:
     """Per region, ``sill``, ``nugget`` and ``range_m`` of the variogram of support points.
 
     The sill is the variance of cover within surveys. For each candidate range the nugget follows
-    by least squares over the lag bins, weighted by their pairs; the closest fit wins. Without
-    any close pairs all variance is nugget.
+    by least squares over the lags, weighted towards short ones with many pairs; the closest fit
+    wins. Without any close pairs all variance is nugget.
     """
     surveys = summarise(points, SURVEY, n="count(*)", variance="var_pop(cover)")
     sills = summarise(surveys, ["region"], sill="try_divide(sum(n * variance), sum(n - 1))")
 
-    pairs = point_pairs(project(points, *SURVEY, "cover", **cartesian("lat", "lon")), SURVEY, MAX_LAG_M)
-    lags = summarise(
-        derive(pairs, lag_bin=f"floor(distance_m / {LAG_BIN_M} + 0.5D)"),
-        ("region", "lag_bin"),
-        n="count(*)",
-        lag_m="avg(distance_m)",
-        semivariance="avg((a.cover - b.cover) * (a.cover - b.cover)) / 2",
-    )
     candidates = derive(
-        lags.join(sills, "region").selectExpr("*", f"explode(array{RANGES_M}) AS range_m"),
+        _lags(points).join(sills, "region").selectExpr("*", f"explode(array{RANGES_M}) AS range_m"),
+        weight=f"n / (lag_m * lag_m + {min(RANGES_M) ** 2})",
         shape="exp(-lag_m / range_m)",
         covariance="sill - semivariance",
     )
     fits = summarise(
         candidates,
         ("region", "sill", "range_m"),
-        n_pairs="sum(n)",
-        shared="sum(n * shape * covariance)",
-        norm="sum(n * shape * shape)",
+        n_pairs="bigint(sum(n))",
+        shared="sum(weight * shape * covariance)",
+        norm="sum(weight * shape * shape)",
     )
     fits = derive(
         fits,
@@ -84,9 +106,10 @@ def kriged_cover(
 ) -> DataFrame:
     """Predicted total ``cover`` and its ``standard_error`` per survey and node inside the outline.
 
-    A node draws on the points in its tile and within ``MAX_LAG_M`` around it, and on all others
-    through the survey's mean. The error is that of predicting a new visit there; it is null for
-    a region that never had two points in one survey.
+    A node draws on the points in its tile and within ``MARGIN_RANGES`` around it, and on all others
+    through the survey's mean. Each block of a tile's points predicts the node, and counts by how much
+    it knows of that place. The error is that of predicting a new visit there, or with several blocks
+    an upper bound on it; it is null for a region that never had two points in one survey.
     """
     regions = checkpoint(lattice.regions(points, catalog, outlines))
     runs = lattice.runs(EdgeIndex.of_outlines(lattice.local_outlines(outlines, regions)))
@@ -97,31 +120,38 @@ def kriged_cover(
     )
     tiles = summarise(nodes, (*OUTLINE, *TILE), nodes="sort_array(collect_list(struct(x, y)))")
     surveys = summarise(points, SURVEY, n_points="count(*)", mean="avg(cover)")
-    jobs = join_on(tiles, surveys.join(regions, "region").join(variograms, "region"), OUTLINE)
-    nearby = lattice.points_by_tile(join_on(points, regions, ["region"]), SURVEY, MAX_LAG_M)
+    regions = regions.join(variograms, "region")
+    jobs = join_on(tiles, surveys.join(regions, "region"), OUTLINE)
+    nearby = lattice.points_by_tile(join_on(points, regions, ["region"]), f"{MARGIN_RANGES} * coalesce(range_m, 0)")
 
     east_m, north_m = lattice.metres_per_step
     jobs = derive(
-        spread(join_on(jobs, nearby, (*SURVEY, *TILE), "left"), *SURVEY, *TILE),
+        spread(join_on(jobs, nearby, (*SURVEY, *TILE), "left"), *SURVEY, *TILE, "block"),
         points="coalesce(points, array())",
         east=f"{east_m} / coalesce(range_m, 1D)",
         north=f"{north_m} / coalesce(range_m, 1D)",
         share="coalesce(1 - try_divide(nugget, sill), 0D)",
     )
-    predict = array_udf(_krige, "cover array<double>, variance array<double>")
-    inputs = ("points.lon", "points.lat", "points.cover", "nodes.x", "nodes.y", "east", "north")
-    predicted = derive(jobs, found=predict(*inputs, "share", "mean", "n_points")).selectExpr(
-        "*", "inline(arrays_zip(nodes, found.cover, found.variance)) AS (node, estimate, variance)"
+    predict = array_udf(_krige, "cover array<double>, variance array<double>, weight array<double>")
+    inputs = ("points.lon", "points.lat", "points.cover", "points.n_visits", "nodes.x", "nodes.y")
+    by_block = derive(jobs, found=predict(*inputs, "east", "north", "share", "mean", "n_points")).selectExpr(
+        "*", "inline(arrays_zip(nodes, found.cover, found.variance, found.weight)) AS (node, value, error, weight)"
+    )
+    predicted = summarise(
+        by_block,
+        (*SURVEY, "origin_x", "origin_y", "node.x", "node.y"),
+        estimate="sum(weight * value) / sum(weight)",
+        variance="sum(weight * error * sill) / sum(weight)",
     )
     return project(
         predicted,
         *SURVEY,
-        node_x="int(origin_x + node.x)",
-        node_y="int(origin_y + node.y)",
+        node_x="int(origin_x + x)",
+        node_y="int(origin_y + y)",
         lon=f"node_x * {lattice.step}D",
         lat=f"node_y * {lattice.step}D",
         cover=f"least(greatest(estimate, 0D), {MAX_SCORE * len(SPECIES)}D)",
-        standard_error="sqrt(sill * variance)",
+        standard_error="sqrt(variance)",
     )
 
 
@@ -129,6 +159,7 @@ def _krige(
     x: np.ndarray,
     y: np.ndarray,
     cover: np.ndarray,
+    n_visits: np.ndarray,
     node_x: np.ndarray,
     node_y: np.ndarray,
     east: float,
@@ -136,8 +167,8 @@ def _krige(
     share: float,
     mean: float,
     n_points: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Predictions at the nodes, and their variances in sills, allowing for an estimated mean.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Predictions at the nodes, their variances in sills allowing for an estimated mean, and their weights.
 
     ``east`` and ``north`` are the length of a step in ranges; ``share`` of the sill is spatial.
     """
@@ -147,6 +178,7 @@ def _krige(
         return share * np.exp(-np.sqrt(dx * dx + dy * dy))
 
     to_nodes = correlation(node_x, node_y)
-    weights = np.linalg.solve(correlation(x, y) + (1 - share) * np.eye(len(x)), to_nodes)
-    variance = 1 - (weights * to_nodes).sum(axis=0) + (1 - weights.sum(axis=0)) ** 2 / n_points
-    return mean + (cover - mean) @ weights, variance
+    weights = np.linalg.solve(correlation(x, y) + np.diag((1 - share) / n_visits), to_nodes)
+    explained = (weights * to_nodes).sum(axis=0)
+    variance = 1 - explained + (1 - weights.sum(axis=0)) ** 2 / n_points
+    return mean + (cover - mean) @ weights, variance, (explained / (1 - explained)) ** 2 + 1e-12

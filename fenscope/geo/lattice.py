@@ -1,49 +1,50 @@
-"""What the mapped surfaces share: thinned visits and a tiled lattice over each outline.
+"""What the mapped surfaces share: one point per visited site, and a tiled lattice over each outline.
 
-Surfaces are computed a tile at a time. Visits are averaged within small cells first, so the
-points that reach a tile are bounded by its area however crowded the survey is.
+Surfaces are computed for one survey and tile at a time. The points of a crowded tile are dealt into
+blocks, whose results are then combined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from fenscope.functions.scores import CLAMPED, across
-from fenscope.functions.sphere import METRES_PER_DEGREE, NO_FIX
+from fenscope.functions.sphere import METRES_PER_DEGREE, NO_FIX, ON_EARTH
 from fenscope.geo.outlines import OUTLINE
-from fenscope.geo.patterns import ON_GRID
 from fenscope.geo.scanlines import EdgeIndex
 from fenscope.operators.catalog import attach_catalog
 from fenscope.operators.frames import derive, join_on, project, require, summarise
-from fenscope.schema import SURVEY
+from fenscope.runtime import max_group_rows
+from fenscope.schema import SITE_SURVEY, SURVEY
 
 TILE = ("tile_x", "tile_y")
 
-# Half the usual spacing of sites, so that thinning merges repeats but never neighbours.
-SUPPORT_CELL_DEGREES = 0.002
+# Visits under one site name are repeats only if they also round to the same cell of about 50 m.
+_REPEAT_DEGREES = 0.0005
+_BLOCK_POINTS = 1024
 
 
 def support_points(visits: DataFrame) -> DataFrame:
-    """Mean position (``lon``, ``lat``) and total ``cover`` of each survey's visits per small cell.
+    """Per survey and site: ``n_visits``, and their mean position (``lon``, ``lat``) and total ``cover``.
 
-    Scores are clamped to their scale, as one slip would otherwise distort a whole map.
+    Different sites stay apart however close they are, and visits without a site are merged only at the
+    very same position. Scores are clamped to their scale, as one slip would otherwise distort a map.
     """
-    located = require(visits, *SURVEY).where(f"{ON_GRID} AND NOT {NO_FIX}")
-    cells = derive(
-        located,
-        cell_x=f"floor(long_dd / {SUPPORT_CELL_DEGREES}D)",
-        cell_y=f"floor(lat_dd / {SUPPORT_CELL_DEGREES}D)",
-    )
+    located = require(visits, *SURVEY).where(f"{ON_EARTH} AND NOT {NO_FIX}")
+    place = {
+        f"place_{name}": f"IF(site IS NULL, {name}, rint({name} / {_REPEAT_DEGREES}D))"
+        for name in ("long_dd", "lat_dd")
+    }
     return summarise(
-        cells,
-        (*SURVEY, "cell_x", "cell_y"),
+        derive(located, **place),
+        (*SITE_SURVEY, *place),
+        n_visits="count(*)",
         lon="avg(long_dd)",
         lat="avg(lat_dd)",
         cover=f"avg({across(CLAMPED, ' + ')})",
-    ).drop("cell_x", "cell_y")
+    ).drop(*place)
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,14 @@ class Lattice:
     tile_nodes: int
 
     def regions(self, points: DataFrame, catalog: DataFrame, outlines: DataFrame) -> DataFrame:
-        """The regions with points and an outline, whose origin is node ``origin_x``, ``origin_y``."""
+        """The regions with points and an outline, its ``origin_`` node and its ``last_`` local one per axis."""
         origins = summarise(
             outlines,
             OUTLINE,
             origin_x=f"floor(min(lon) / {self.step}D) - 1",
             origin_y=f"floor(min(lat) / {self.step}D) - 1",
+            last_x=f"ceil((max(lon) - min(lon)) / {self.step}D) + 2",
+            last_y=f"ceil((max(lat) - min(lat)) / {self.step}D) + 2",
         )
         surveyed = attach_catalog(points.select("region").distinct(), catalog).drop("display_name")
         return join_on(surveyed, origins, OUTLINE)
@@ -90,14 +93,21 @@ class Lattice:
         """A generator of the tile numbers that a range of local coordinates touches."""
         return f"explode(sequence(floor(({low}) / {self.tile_nodes}), floor(({high}) / {self.tile_nodes})))"
 
-    def points_by_tile(self, points: DataFrame, keys: Sequence[str], margin_m: float) -> DataFrame:
-        """Per key and tile, the array ``points`` of support points in it or within the margin."""
-        margin = margin_m / METRES_PER_DEGREE / self.step
-        local = self.localise(derive(points, margin_x=f"{margin}D / cos(radians(lat))"))
-        local = derive(local, tile_x=self.tiles_between("lon - margin_x", "lon + margin_x"))
-        local = derive(local, tile_y=self.tiles_between(f"lat - {margin}D", f"lat + {margin}D"))
-        packed = "sort_array(collect_list(struct(survey_number, lon, lat, cover)))"
-        return summarise(local, (*keys, *TILE), points=packed)
+    def points_by_tile(self, points: DataFrame, margin_m: str) -> DataFrame:
+        """Per survey and tile, the support points in it or within the margin, which is given as SQL.
+
+        A row holds an array ``points`` of bounded length, and is one of the tile's ``n_blocks`` rows.
+        """
+        margins = {"margin_y": f"({margin_m}) / {METRES_PER_DEGREE * self.step}D"}
+        local = self.localise(derive(points, **margins, margin_x="margin_y / cos(radians(lat))"))
+        for axis, name in (("x", "lon"), ("y", "lat")):
+            low, high = f"greatest({name} - margin_{axis}, 0)", f"least({name} + margin_{axis}, last_{axis})"
+            local = derive(local.where(f"{low} <= {high}"), **{f"tile_{axis}": self.tiles_between(low, high)})
+        key, size = (*SURVEY, *TILE), min(_BLOCK_POINTS, max_group_rows(points.sparkSession))
+        counted = join_on(local, summarise(local, key, n_blocks=f"ceil(count(*) / {size})"), key)
+        dealt = derive(counted, block="pmod(xxhash64(site, lon, lat), n_blocks)")
+        packed = "sort_array(collect_list(struct(lon, lat, cover, n_visits)))"
+        return summarise(dealt, (*key, "n_blocks", "block"), points=packed)
 
     @property
     def metres_per_step(self) -> tuple[str, str]:

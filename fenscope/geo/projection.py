@@ -83,7 +83,7 @@ def with_crs(features: DataFrame, default: str = DEFAULT_CRS) -> DataFrame:
         startswith(wkt, 'PROJCS') AND wkt RLIKE r'(?i)PROJECTION\["Transverse_Mercator"'
         AND {" + ".join(parameters)} IS NOT NULL AND least(semi_major, scale_factor, unit_m) > 0)"""
     constants = f"""struct(
-        startswith(wkt, 'GEOGCS') AS geographic, false_easting, false_northing, central_meridian, n,
+        startswith(wkt, 'GEOGCS') AS geographic, false_easting, false_northing, central_meridian, n, unit_m,
         try_divide(unit_m * (1 + n), scale_factor * semi_major * (1 + n * n / 4 + pow(n, 4) / 64))
             AS radians_per_unit,
         radians(origin_lat) + {origin} AS origin)"""

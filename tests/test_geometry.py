@@ -13,6 +13,7 @@ from fenscope.geo.lattice import Lattice, support_points
 from fenscope.plans import spatial
 from fenscope.runtime import checkpoint
 from tests.builders import (
+    TINY_TASKS,
     add_rows,
     assert_same_rows,
     blob,
@@ -23,6 +24,7 @@ from tests.builders import (
     inside,
     ring,
     rows_of,
+    settings,
     visit,
     visits_frame,
 )
@@ -141,6 +143,15 @@ def test_outline_change_of_known_shapes(spark, either_route):
     ]
 
 
+def test_a_stray_vertex_far_away_does_not_hide_a_thin_arm(spark):
+    arm = [(0.004, 0.00031), (0.06, 0.00031), (0.06, 0.000365), (0.004, 0.000365)]
+    shapes = [box(0, 0, 0.004, 0.002), [(0, 0), (0.004, 0), *arm, (0.004, 0.002), (0, 0.002)]]
+    old, new = (ring("o", [(x - 80.4, y + 26.6) for x, y in shape]) for shape in shapes)
+    tables = (frame(spark, "outline_points", rows) for rows in (old, new + ring("o", [(0, 0)], feature=1)))
+    gained = 0.056 * 0.000055 / (0.056 * 0.000055 + 0.004 * 0.002)
+    assert rows_of(overlay.outline_change(*tables), "gained_share", "lost_share") == [(approx(gained), 0)]
+
+
 def test_area_weights_match_a_fine_raster(spark, either_route):
     random = np.random.default_rng(4)
     rings = [blob(0, 60, 1, 25), box(-0.3, 59.8, 0.2, 60.1), box(1.2, 60, 1.25, 61)]
@@ -197,6 +208,28 @@ def test_contours_tile_the_outline_by_class(spark, tile_nodes):
     assert polygons.query("survey_number == 1")["polygon_wkt"].str.count(r"\), \(").sum() == 1
 
 
+def test_close_sites_keep_their_own_values_and_repeats_are_counted(spark):
+    rows = [visit(n, [3 * (n % 2)], site=f"S{n}", long_dd=179.5 + 0.0005 * n, lat_dd=85.0) for n in range(4)]
+    rows += [rows[0] | {"chara": 1.0, "lat_dd": 85.00002}, rows[1] | {"site": None}]
+    points = rows_of(support_points(visits_frame(spark, rows)), "site", "n_visits", "cover")
+    assert points == [("S0", 2, 0.5), ("S1", 1, 3), ("S2", 1, 0), ("S3", 1, 3), (None, 1, 3)]
+
+
+def test_a_crowded_tile_is_split_without_losing_any_site(spark):
+    crowd = np.random.default_rng(9).normal(0.003, 0.0002, (40, 2)).tolist()
+    rows = [visit(0, "1", site=None, long_dd=lon, lat_dd=lat) for lon, lat in crowd]
+    rows += [visit(0, "3", long_dd=0.016, lat_dd=0.016), visit(0, "3", site="pole", lat_dd=90.0)]
+    visits, *shapes = _map_inputs(spark, rows, [box(0.0001, 0.0001, 0.0201, 0.0201)])
+    variogram = spark.createDataFrame([("QA1_1", 1.0, 0.02, 500.0)], ["region", "sill", "nugget", "range_m"])
+    whole = rows_of(contours.cover_contours(visits, *shapes), "cover_class", "area_ha")
+    with settings(spark, TINY_TASKS):
+        split = rows_of(contours.cover_contours(visits, *shapes), "cover_class", "area_ha")
+        kriged = kriging.kriged_cover(support_points(visits), variogram, *shapes)
+    assert split == [(name, approx(area)) for name, area in whole] and len(whole) == 2
+    at_sites = kriged.where("node_x = node_y AND node_x IN (2, 8)")
+    assert rows_of(at_sites, "cover") == [(approx(1, abs=0.05),), (approx(3, abs=0.05),)]
+
+
 def test_kriging_predicts_a_hidden_field_with_honest_errors(spark):
     random = np.random.default_rng(5)
     nodes = np.array([(x, y) for x in range(31) for y in range(31)])

@@ -4,45 +4,43 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fenscope.functions.scores import PRESENT, per_species
-from fenscope.models.regression import logistic, parameter_table
+from fenscope.functions.scores import PRESENT, per_species, species_array, species_rows
+from fenscope.models.regression import parameter_table
 from fenscope.operators.frames import derive, project, summarise
+from fenscope.runtime import checkpoint
 from fenscope.schema import SPECIES
 
 MAX_DEPTH_CM = 500
 REPORTED_DEPTHS_CM = (20, 40, 60, 80, 100, 120)
 
-_BINS_PER_CM = 100
+# Newton's method needs under ten steps, unless depth separates presence from absence and no fit is finite.
+_MAX_STEPS = 60
 
 
 def fit_depth_response(visits: DataFrame) -> DataFrame:
     """Per species, the logistic regression of presence on depth and its square, in centimetres.
 
-    Visits are counted in at most 50,001 bins a tenth of a millimetre wide, far finer than any
-    sounding. Presences and absences each keep their exact mean depth within a bin. Coefficients
-    are null for a species that is always or never present.
+    Visits are counted per exact depth, and each step of the fit is one aggregate over those counts for
+    all species. Coefficients are null for a species that is always or never present.
     """
-    measured = visits.where(f"water_depth_cm BETWEEN 0 AND {MAX_DEPTH_CM}")
-    bins = summarise(
-        derive(measured, bin=f"rint(water_depth_cm * {_BINS_PER_CM})"),
-        ["bin"],
-        n="count(*)",
-        **per_species("n_{s}", f"count_if({PRESENT})"),
-        **per_species("with_{s}", f"coalesce(avg(IF({PRESENT}, water_depth_cm, NULL)), 0D)"),
-        **per_species("without_{s}", f"coalesce(avg(IF({PRESENT}, NULL, water_depth_cm)), 0D)"),
-    )
-    bins = bins.toArrow().sort_by("bin").to_pandas()
-
-    rows = []
-    for name in SPECIES:
-        present, absent = bins[f"n_{name}"], bins["n"] - bins[f"n_{name}"]
-        coefficients = [None] * 3
-        if present.any() and absent.any():
-            depths = np.concatenate([bins[f"with_{name}"], bins[f"without_{name}"]])
-            successes = np.concatenate([present, 0 * absent])
-            coefficients = _quadratic_logit(depths, successes, np.concatenate([present, absent]))
-        rows.append((name.upper(), int(bins["n"].sum()), int(present.sum()), *coefficients))
+    measured = derive(visits.where(f"water_depth_cm BETWEEN 0 AND {MAX_DEPTH_CM}"), depth="water_depth_cm")
+    counts = checkpoint(summarise(measured, ["depth"], n="count(*)", **per_species("n_{s}", f"count_if({PRESENT})")))
+    n_visits, n_present, centre, variance = counts.selectExpr(
+        "coalesce(sum(n), 0)",
+        species_array("coalesce(sum(n_{s}), 0)"),
+        "coalesce(sum(n * depth) / sum(n), 0)",
+        "greatest(sum(n * depth * depth) / sum(n) - pow(sum(n * depth) / sum(n), 2), 1e-8)",
+    ).first()
+    scale, fitted = variance**0.5, [i for i, count in enumerate(n_present) if 0 < count < n_visits]
+    standardised = project(counts, "n", species_rows(k="n_{s}"), u=f"(depth - {centre!r}D) / {scale!r}D")
+    a, b, c = (_maximise_likelihood(standardised, fitted) / [1, scale, scale**2]).T
+    in_cm = np.column_stack([a - b * centre + c * centre**2, b - 2 * c * centre, c]).tolist()
+    rows = [
+        (name.upper(), n_visits, n_present[i], *(in_cm[i] if i in fitted else [None] * 3))
+        for i, name in enumerate(SPECIES)
+    ]
     schema = (
         "species string, n_visits bigint, n_present bigint,"
         " intercept double, per_cm double, per_cm_squared double"
@@ -50,12 +48,38 @@ def fit_depth_response(visits: DataFrame) -> DataFrame:
     return parameter_table(visits.sparkSession, rows, schema)
 
 
-def _quadratic_logit(depths: np.ndarray, successes: np.ndarray, trials: np.ndarray) -> list[float]:
-    centre = np.average(depths, weights=trials)
-    scale = max(np.sqrt(np.average((depths - centre) ** 2, weights=trials)), 1 / _BINS_PER_CM)
-    a, b, c = logistic(np.vander((depths - centre) / scale, 3, increasing=True), successes, trials)
-    b, c = b / scale, c / scale**2
-    return [float(a - b * centre + c * centre**2), float(b - 2 * c * centre), float(c)]
+def _newton_sums(counts: DataFrame, weights: np.ndarray) -> dict[int, np.ndarray]:
+    """Per species at its ``weights``: the loss, three terms of its gradient and five of its curvature."""
+    rows = derive(
+        derive(counts, w=F.lit(weights.ravel().tolist()), at="3 * (species_ord - 1)"),
+        logit="w[at] + u * (w[at + 1] + u * w[at + 2])",
+        chance="1 / (1 + exp(-logit))",
+    )
+    terms = ["n * (greatest(logit, 0) + log1p(exp(-abs(logit)))) - k * logit"]
+    terms += [f"(k - n * chance) * pow(u, {power})" for power in range(3)]
+    terms += [f"n * chance * (1 - chance) * pow(u, {power})" for power in range(5)]
+    sums = summarise(rows, ["species_ord"], sums=f"array({', '.join(f'sum({term})' for term in terms)})")
+    return {row.species_ord - 1: np.array(row.sums) for row in sums.collect()}
+
+
+def _maximise_likelihood(counts: DataFrame, species: list[int]) -> np.ndarray:
+    """Weights of 1, ``u`` and its square for ``k`` presences in ``n``, by Newton's method with step halving."""
+    weights, steps = np.zeros((2, len(SPECIES), 3))
+    losses = dict.fromkeys(species, np.inf)
+    for _ in range(_MAX_STEPS):
+        if not losses:
+            break
+        sums = _newton_sums(counts, weights + steps)
+        for i in list(losses):
+            (loss,), gradient, moments = np.split(sums[i], [1, 4])
+            if loss > losses[i] * (1 + 1e-12):
+                steps[i] /= 2
+                continue
+            weights[i] += steps[i]
+            losses[i], steps[i] = loss, np.linalg.lstsq([moments[:3], moments[1:4], moments[2:]], gradient)[0]
+            if gradient @ steps[i] < 1e-8:
+                del losses[i]
+    return weights + steps
 
 
 def response_curves(fits: DataFrame, depths_cm: tuple[int, ...] = REPORTED_DEPTHS_CM) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
+import zlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from fenscope.operators.frames import array_udf, derive, project, require, spread, summarise
+from fenscope.operators.frames import derive, join_on, project, require, spread, summarise
 from fenscope.operators.tidy import cover_null_to_zero, species_long
+from fenscope.runtime import checkpoint
 from fenscope.schema import MAX_SCORE, SPECIES, SURVEY
 
-# A bootstrap distribution over fewer sums than this is computed exactly, any other is simulated.
-_EXACT_SUMS = 8192
-_RESAMPLES = 2000
+_SERIES = [*SURVEY, "species"]
+_SURVEYS_PER_BATCH = 64
 
 
 def approx_occupied_sites(visits: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -49,54 +50,50 @@ def approx_depth_quantiles(visits: DataFrame, rank_error: float = 0.001) -> Data
     return derive(depths, depth_p10="q[0]", depth_p50="q[1]", depth_p90="q[2]").drop("q")
 
 
-def coverage_intervals(visits: DataFrame, level: float = 0.95) -> DataFrame:
+def coverage_intervals(visits: DataFrame, level: float = 0.95, resamples: int = 1000) -> DataFrame:
     """Relative coverage per survey and species with a percentile bootstrap interval.
 
-    Drawing a survey's rows with replacement depends only on the histogram of its scores, so only
-    histograms reach Python. Their bins are under a hundredth of a score wide on the usual scale
-    and logarithmic beyond it, which bounds their number.
+    Drawing a survey's rows with replacement depends only on how often each score occurs, so only those
+    counts reach Python, and only where scores differ. Batches and their seeds follow from the data, so
+    reruns agree however it is partitioned.
     """
-    key = (*SURVEY, "species")
     scores = cover_null_to_zero(species_long(require(visits, *SURVEY).select(*SURVEY, *SPECIES)))
-    bins = summarise(
-        derive(scores, bin="rint(128 * IF(abs(cover) <= 4, cover, 2 * asinh(cover)))"),
-        (*key, "bin"),
-        n="count(*)",
-        total="sum(cover)",
-    )
-    histograms = summarise(
-        spread(bins, *key),
-        key,
-        n_visits="sum(n)",
-        mean="sum(total) / sum(n)",
-        bins="sort_array(collect_list(struct(total / n AS score, n)))",
-    )
-    interval = array_udf(partial(bootstrap_interval, level), "low double, high double")
-    bounded = derive(
-        derive(histograms, seed=f"shiftrightunsigned(xxhash64({', '.join(key)}), 1)"),
-        bounds=interval("bins.score", "bins.n", "seed"),
+    counts = checkpoint(summarise(scores, (*_SERIES, "cover"), n="count(*)"))
+    series = summarise(counts, _SERIES, n_visits="sum(n)", mean="sum(n * cover) / sum(n)", n_scores="count(*)")
+    varying = join_on(counts, series.where("n_scores > 1"), _SERIES, "left_semi")
+    batches = spread(derive(varying, batch=f"survey_number DIV {_SURVEYS_PER_BATCH}"), "region", "batch")
+    bounds = batches.groupBy("region", "batch").applyInPandas(
+        lambda batch: bootstrap_intervals(batch, level, resamples),
+        "region string, survey_number int, species string, low double, high double",
     )
     percent = f"/ {MAX_SCORE} * 100"
     return project(
-        bounded,
-        *key,
+        series.join(bounds, _SERIES, "left"),
+        *_SERIES,
         "n_visits",
         relative_coverage=f"mean {percent}",
-        ci_low=f"bounds.low {percent}",
-        ci_high=f"bounds.high {percent}",
+        ci_low=f"coalesce(low, mean) {percent}",
+        ci_high=f"coalesce(high, mean) {percent}",
     )
 
 
-def bootstrap_interval(level: float, scores: np.ndarray, counts: np.ndarray, seed: int) -> tuple:
-    """The central range of the mean when ``counts`` of ascending ``scores`` are drawn anew."""
-    if len(scores) == 1:
-        return scores[0], scores[0]
-    n, tails = int(counts.sum()), [(1 - level) / 2, (1 + level) / 2]
-    halves = 2 * (scores - scores[0])
-    if n * halves[-1] >= _EXACT_SUMS or (halves % 1).any():
-        sums = np.random.default_rng(seed).multinomial(n, counts / n, _RESAMPLES) @ scores
-        return tuple(np.quantile(sums, tails, method="inverted_cdf") / n)
-    # Whole and half scores lie on a lattice, where the sum of n draws is an n-fold convolution.
-    one_draw = np.bincount(halves.astype(int), counts / n)
-    chances = np.fft.irfft(np.fft.rfft(one_draw, 2 ** int(n * halves[-1]).bit_length()) ** n)
-    return tuple((n * scores[0] + chances.cumsum().searchsorted(tails) / 2) / n)
+def bootstrap_intervals(counts: pd.DataFrame, level: float, resamples: int) -> pd.DataFrame:
+    """The central range of each series' mean when its rows are drawn anew; ``n`` rows have each ``cover``.
+
+    A multinomial draw is a chain of binomial ones, so all series take their first score together, then
+    their second, and so on. The work does not depend on the number of rows.
+    """
+    counts = counts.sort_values([*_SERIES, "cover"])
+    random = np.random.default_rng(zlib.crc32(counts["region"].iloc[0].encode()))
+    groups, n, cover = counts.groupby(_SERIES), counts["n"].to_numpy(), counts["cover"].to_numpy()
+    sizes, series = groups["n"].sum(), groups.ngroup().to_numpy()
+    unused = sizes.to_numpy().copy()
+    undrawn, sums = np.repeat(unused[:, None], resamples, axis=1), np.zeros((len(sizes), resamples))
+    for rows in counts.groupby(groups.cumcount()).indices.values():
+        own = series[rows]
+        drawn = random.binomial(undrawn[own], (n[rows] / unused[own])[:, None])
+        sums[own] += drawn * cover[rows, None]
+        undrawn[own] -= drawn
+        unused[own] -= n[rows]
+    low, high = np.quantile(sums, [(1 - level) / 2, (1 + level) / 2], axis=1, method="inverted_cdf")
+    return pd.DataFrame({"low": low / sizes, "high": high / sizes}).reset_index()

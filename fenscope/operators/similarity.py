@@ -2,7 +2,8 @@
 
 The search is exact. Surveys are sorted along a Z-order curve and cut into leaves. A first pass
 finds matches within each leaf, which tells every survey how far it has to look. A second pass
-visits only the other leaves whose bounding box lies within that distance.
+visits only the other leaves whose bounding box lies within that distance. A leaf with many visitors
+meets them in blocks, each in a task of its own.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame
 from fenscope.functions.plane import z_order
 from fenscope.functions.scores import across, per_species
 from fenscope.geo.nearest import FAN_OUT, box_levels, leaves_in_reach
-from fenscope.operators.frames import derive, project, require, spread, summarise
-from fenscope.operators.groups import Groups
+from fenscope.operators.frames import derive, join_on, project, require, spread, summarise
+from fenscope.operators.groups import Groups, Windows
 from fenscope.operators.statistics import tally
 from fenscope.runtime import checkpoint
 from fenscope.schema import SPECIES, SURVEY
 
+_MEETING = ("node", "block")
 _MATCHES = "region string, survey_number int, match_region string, match_survey int, distance double"
 
 
@@ -54,8 +56,8 @@ def similar_surveys(visits: DataFrame, n_matches: int = 5, leaf_size: int = 512)
     at_root = derive(queries, node=f"home DIV {FAN_OUT ** len(levels)}")
     visitors = leaves_in_reach(at_root, levels, SPECIES).where("node != home")
     visitors = project(visitors, *SURVEY, "node", **per_species("{s}", "q_{s}"))
-    hosts = spread(targets.toDF(*targets.columns), "node").groupBy("node")
-    abroad = spread(visitors, "node").groupBy("node").cogroup(hosts).applyInPandas(match, _MATCHES)
+    guests, hosts = (spread(side, *_MEETING).groupBy(*_MEETING) for side in _meetings(visitors, targets, 4 * leaf_size))
+    abroad = guests.cogroup(hosts).applyInPandas(match, _MATCHES)
 
     rank = """row_number() OVER (
         PARTITION BY region, survey_number ORDER BY distance, match_region, match_survey)"""
@@ -65,7 +67,21 @@ def similar_surveys(visits: DataFrame, n_matches: int = 5, leaf_size: int = 512)
     return ranked.where(f"match_rank <= {n_matches}")
 
 
+def _meetings(visitors: DataFrame, targets: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each leaf's visitors into a ``block`` of about ``block_size``, and repeat the leaf for each."""
+    visitors = checkpoint(visitors)
+    counts = checkpoint(summarise(visitors, ["node"], n_blocks=f"ceil(count(*) / {block_size})"))
+    guests = derive(join_on(visitors, counts, ["node"]), block="pmod(xxhash64(region, survey_number, node), n_blocks)")
+    hosts = derive(join_on(targets, counts, ["node"]), block="explode(sequence(0, n_blocks - 1))")
+    return guests, hosts.toDF(*hosts.columns)
+
+
 def _profiles_in_leaves(visits: DataFrame, leaf_size: int) -> tuple[DataFrame, int]:
+    """Each survey's profile with its ``place`` on the curve and its leaf ``node``, and the number of leaves.
+
+    The curve is cut once in every stretch of half a leaf, where it crosses the border of the largest cell.
+    A leaf that spanned such a jump would have a box so wide that nearly every survey visited it.
+    """
     tallies = tally(require(visits, *SURVEY), SURVEY)
     profiles = project(tallies, *SURVEY, **per_species("{s}", "n_{s} / n_visits"))
     # The hash mixes regions among equal profiles, so that they find their matches at home.
@@ -73,10 +89,15 @@ def _profiles_in_leaves(visits: DataFrame, leaf_size: int) -> tuple[DataFrame, i
         derive(profiles, pool="0", z=z_order(SPECIES), mix="xxhash64(region, survey_number)")
     )
     everything = Groups.measure(profiles, ["pool"])
-    order = ["z", *SPECIES, "mix"]
-    placed = everything.apply(profiles, lambda pool, rows: pool.with_position(rows, order, "place"))
-    leaves = project(placed, *SURVEY, *SPECIES, "place", node=f"(place - 1) DIV {leaf_size}")
-    return checkpoint(leaves), -(-everything.largest // leaf_size)
+    stretch = max(leaf_size // 2, 1)
+
+    def along_curve(pool: Windows, rows: DataFrame) -> DataFrame:
+        return pool.with_preceding(rows, ["z", *SPECIES, "mix"], n_before=("sum", "1L"), z_before=("max", "z"))
+
+    placed = derive(everything.apply(profiles, along_curve), place="coalesce(n_before, 0)")
+    cut = f"max_by(place, struct(z_before IS NULL, z ^ z_before, -place)) OVER (PARTITION BY place DIV {stretch})"
+    leaves = project(placed, *SURVEY, *SPECIES, "place", node=f"place DIV {stretch} - int(place < {cut})")
+    return checkpoint(leaves), -(-everything.largest // stretch)
 
 
 def _without_surplus_twins(surveys: DataFrame, n_matches: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
@@ -65,13 +66,21 @@ def test_intervals_agree_with_the_exact_bootstrap_distribution(spark, data_dir):
     assert np.mean(close) >= 0.99
 
 
-@pytest.mark.parametrize(("scores", "counts"), [([0, 3], [10**9, 10**9]), ([0.1, 0.37], [200, 200])])
+@pytest.mark.parametrize(
+    ("scores", "counts"), [([0, 3], [10**9, 10**9]), ([0.1, 0.37], [200, 200]), ([1.001, 1.002], [200, 200])]
+)
 def test_huge_or_fractional_histograms_are_simulated(scores, counts):
-    low, high = estimates.bootstrap_interval(0.95, np.array(scores, float), np.array(counts), seed=1)
+    series = pd.DataFrame({"region": "R", "survey_number": 1, "species": "CHARA", "cover": scores, "n": counts})
+    low, high = estimates.bootstrap_intervals(series, 0.95, 2000).loc[0, ["low", "high"]]
     error = np.std(scores) / np.sqrt(sum(counts))
     assert (np.array([low, high]) - np.mean(scores)) / error == approx([-1.96, 1.96], abs=0.2)
 
 
+def test_close_fractional_scores_keep_their_own_values(spark):
+    intervals = estimates.coverage_intervals(visits_frame(spark, [visit(1, [0.003]), visit(2, [0.0003])]))
+    assert rows_of(intervals.where("species = 'CHARA'"), "ci_low", "ci_high") == [(approx(0.01), approx(0.1))]
+
+
 @pytest.mark.parametrize("n_surveys", [5, 301])
 def test_trends_equal_those_from_listing_every_pair(n_surveys):
     random = np.random.default_rng(n_surveys)
@@ -106,6 +115,22 @@ def test_similar_surveys_are_exactly_the_nearest(spark, tmp_path, either_route):
         assert matches.distance.tolist() == approx(named.tolist())
 
 
+def test_no_task_of_the_search_grows_with_the_number_of_surveys(spark, monkeypatch):
+    largest, arrange = [], similarity._meetings
+
+    def measured(*arguments):
+        sides = arrange(*arguments)
+        largest.append([max(rows_of(side.groupBy("node", "block").count(), "count"))[0] for side in sides])
+        return sides
+
+    monkeypatch.setattr(similarity, "_meetings", measured)
+    random = np.random.default_rng(7)
+    for size in (200, 2000):
+        rows = [visit(0, random.random(8) < 0.5, region=f"R{n % size}") for n in range(4 * size)]
+        similarity.similar_surveys(visits_frame(spark, rows), leaf_size=16)
+    assert all(visitors <= 100 and hosts <= 16 for visitors, hosts in largest)
+
+
 def test_a_crowd_of_bare_surveys_can_still_be_found(spark):
     rows = [visit(0, "0", region=f"bare {number}") for number in range(240)]
     rows += [visit(0, "1", survey_number=number) for number in range(12)]

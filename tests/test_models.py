@@ -86,6 +86,13 @@ def test_depth_response_solves_the_likelihood_equations(spark):
     assert at_60.pop("CHARA") == approx(1 / (1 + np.exp(-curve(60)))) and set(at_60.values()) == {None}
 
 
+def test_depths_that_differ_by_a_hair_are_fitted_exactly(spark):
+    shares = {50.001: 1, 50.002: 3, 50.003: 2}
+    rows = [visit(0, [n < found], water_depth_cm=cm) for cm, found in shares.items() for n in range(4)]
+    fit = depth.fit_depth_response(visits_frame(spark, rows)).where("species = 'CHARA'").first()
+    assert np.polynomial.Polynomial(fit[3:])(np.array([*shares])) == approx(np.log([1 / 3, 3, 1]), abs=1e-4)
+
+
 def test_presence_forecast_beats_the_base_rate_without_looking_ahead(spark, sample_dir, sheet, tmp_path):
     found = modelling.presence_forecast(spark, sample_dir, str(tmp_path / "out")).toPandas()
     found = found.set_index(["row_id", "species"]).sort_index()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,19 +22,27 @@ from fenscope.plans import (
 )
 from fenscope.runtime import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (ingest, sheet, surveys, report, ecology, spatial, modelling, streams, steps)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(ingest, sheet, surveys, report, ecology, spatial, modelling, streams, steps)
+
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser of all jobs and their options."""
-    parser = argparse.ArgumentParser(prog="fenscope", description="Run a vegetation survey job.")
+    parser = argparse.ArgumentParser(prog="fenscope", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -50,10 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the named job, then save its result as Parquet or print its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, target = JOBS[arguments.pop("job")], arguments.pop("save")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, target = jobs[arguments.pop("job")], arguments.pop("save")
     result = job(build_session(), **arguments)
     if target:
         result.write.parquet(target)

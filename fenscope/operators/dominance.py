@@ -30,6 +30,9 @@ Pick = Literal["highest", "lowest"]
 SITE_MONTH = ("region", "site", "display_date")
 MARKER = (*SITE_MONTH, "row_id", "species", "cover", "total_cover", *VISIT_DETAILS, "x", "y")
 
+# All that the two maps need of a labelled visit.
+MAP_INPUT = (*SITE_MONTH, "row_id", "survey_number", "lat", "lon", *SPECIES)
+
 MAP_DIGITS = 3
 TIE_STEP_DEGREES = 0.002
 
@@ -53,7 +56,12 @@ def survey_months(visits: DataFrame, **extra: Expression) -> DataFrame:
 
 
 def display_date(visits: DataFrame, species: Sequence[str] = SPECIES) -> DataFrame:
-    """Label every mapped visit with its survey's month, such as "2023 Jan"."""
+    """Label every mapped visit with its survey's month, such as "2023 Jan".
+
+    Labelled visits are returned as they are, so one saved copy can feed several operators here.
+    """
+    if "display_date" in visits.columns:
+        return visits
     observed = select_observations(mapped_visits(visits), species)
     return join_on(observed, survey_months(visits), SURVEY)
 
@@ -127,7 +135,7 @@ def dominant_species(
 
 
 def _site_months(visits: DataFrame, species: Sequence[str]) -> Groups:
-    sites = Groups.measure(mapped_visits(visits), SITE)
+    sites = Groups.measure(require(visits, "region"), SITE)
     return sites.within("display_date").grown(lambda n: n * len(species))
 
 

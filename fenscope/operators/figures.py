@@ -6,18 +6,19 @@ draw a figure straight from its rows. Windows run over a region's surveys, never
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from fenscope.functions.dates import ISO_LABEL, date_label
 from fenscope.functions.labels import legend_position, species_colour, species_label
-from fenscope.functions.scores import PRESENT, across, species_rows
+from fenscope.functions.scores import PRESENT, across
 from fenscope.geo.outlines import ring_segments
 from fenscope.operators import dominance
 from fenscope.operators.catalog import attach_catalog, current_entries
 from fenscope.operators.frames import Expression, derive, join_on, project, require, summarise
-from fenscope.operators.statistics import tally
+from fenscope.operators.statistics import abundance_and_frequency, survey_statistics
 from fenscope.runtime import checkpoint
 from fenscope.schema import SURVEY, VERTEX
 
@@ -26,12 +27,18 @@ PANEL = ("region", "display_date")
 
 @dataclass(frozen=True)
 class Figure:
-    """One of a region's figures: its name, its heading and, for bar charts, what is stacked."""
+    """One of a region's figures: its name, its heading, and the ``value`` that it is about.
+
+    ``key`` tells its rows apart within a region. Bar charts also say what is ``stacked``, and have
+    titles for their ``axes``.
+    """
 
     name: str
     heading: str
+    value: str
     stacked: str | None = None
-    overlay: tuple[str, ...] = ()
+    axes: tuple[str, str] | None = None
+    key: tuple[str, ...] = ("survey_number", "species")
     titled_by: str = "display_name"
 
     @property
@@ -39,33 +46,75 @@ class Figure:
         """SQL for the figure's title in a row that has the region's catalog columns."""
         return f"concat('{self.heading} ', {self.titled_by})"
 
+    @property
+    def axis_titles(self) -> dict[str, str]:
+        """SQL for ``x_title`` and ``y_title``."""
+        titles = [f"'{title}'" for title in self.axes] if self.axes else ["string(NULL)"] * 2
+        return dict(zip(("x_title", "y_title"), titles))
+
+    @property
+    def overlay(self) -> tuple[str, ...]:
+        """What a bar chart draws on top of its bars."""
+        return () if self.value == self.stacked else (self.value,)
+
+    @property
+    def table(self) -> str:
+        """Where a report keeps the figure's rows."""
+        return f"figures/{self.name}"
+
+    @property
+    def order(self) -> tuple[str, str]:
+        """The order in which they are stored."""
+        return "region", "x_position" if self.stacked else "facet_position"
+
 
-# Output names and headings of the six figures.
-ABUNDANCE = Figure("Abundance", "SAV Abundance by Species in", "abundance")
-FREQUENCY = Figure("Frequency", "SAV Frequency by Species in", "frequency")
-FREQUENCY_WITH_PRESENCE = Figure(
-    "Frequency_with_total_SAV",
-    "SAV Frequency by Species in",
-    "frequency",
-    overlay=("presence_frequency",),
-    titled_by="region",
+# Output names, headings and axis titles of the six figures.
+ABUNDANCE = Figure(
+    "Abundance", "SAV Abundance by Species in", "abundance", "abundance", ("Survey Date", "Abundance")
+)
+FREQUENCY = Figure(
+    "Frequency", "SAV Frequency by Species in", "frequency", "frequency", ("Date", "Frequency of SAV Occurrence")
+)
+FREQUENCY_WITH_PRESENCE = replace(
+    FREQUENCY, name="Frequency_with_total_SAV", value="presence_frequency", titled_by="region"
+)
+RELATIVE_COVERAGE = Figure(
+    "Relative_SAV",
+    "Relative SAV Coverage by Species in",
+    "relative_coverage",
+    "relative_coverage",
+    ("Survey Date", "Relative SAV Coverage (%)"),
+)
+DOMINANCE_MAP = Figure("SAV_Over_Time", "Dominant SAV Over Time in", "cover", key=("row_id", "species"))
+TOTAL_COVER_MAP = Figure(
+    "Total_SAV_Over_Time", "Vegetation Over Time in", "total_cover", key=("site", "display_date")
 )
-RELATIVE_COVERAGE = Figure("Relative_SAV", "Relative SAV Coverage by Species in", "relative_coverage")
-DOMINANCE_MAP = Figure("SAV_Over_Time", "Dominant SAV Over Time in")
-TOTAL_COVER_MAP = Figure("Total_SAV_Over_Time", "Vegetation Over Time in")
 
 BAR_CHARTS = (ABUNDANCE, FREQUENCY, FREQUENCY_WITH_PRESENCE, RELATIVE_COVERAGE)
 MAPS = (DOMINANCE_MAP, TOTAL_COVER_MAP)
+FIGURES = (*BAR_CHARTS, *MAPS)
 
 
-def artifact_names(catalog: DataFrame) -> DataFrame:
-    """The output name and title of each figure of each listed region."""
-    figures = ", ".join(
-        f"struct('{figure.name}' AS figure, {figure.title} AS title)"
-        for figure in (*BAR_CHARTS, *MAPS)
+def figure_named(name: str) -> Figure:
+    """The figure with this output name."""
+    for figure in FIGURES:
+        if figure.name == name:
+            return figure
+    raise ValueError(f"no figure is named {name!r}; choose from {', '.join(f.name for f in FIGURES)}")
+
+
+def figure_titles(catalog: DataFrame, figures: Sequence[Figure] = FIGURES) -> DataFrame:
+    """The output name, title and axis titles of each figure of each listed region."""
+    rows = (
+        f"'{f.name}', concat(region, '_{f.name}'), {f.title}, {', '.join(f.axis_titles.values())}" for f in figures
     )
-    named = current_entries(catalog).selectExpr("region", f"inline(array({figures}))")
-    return named.selectExpr("region", "figure", "concat(region, '_', figure) AS artifact", "title")
+    stacked = f"stack({len(figures)}, {', '.join(rows)}) AS (figure, artifact, title, x_title, y_title)"
+    return current_entries(catalog).selectExpr("region", stacked)
+
+
+def artifact_names(catalog: DataFrame, figures: Sequence[Figure] = FIGURES) -> DataFrame:
+    """The output name and title of each figure of each listed region."""
+    return figure_titles(catalog, figures).drop("x_title", "y_title")
 
 
 def survey_axis_order(statistics: DataFrame, pattern: str = ISO_LABEL) -> DataFrame:
@@ -107,7 +156,8 @@ def facet_order(markers: DataFrame, **extra: Expression) -> DataFrame:
 def codominant_map_points(visits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Markers of each site's leading species. Bare sites order the panels but are not drawn."""
     drawn = ("site", "row_id", "species", "cover", "x", "y")
-    markers = checkpoint(dominance.codominant_species(visits).select(*PANEL, "survey_number", *drawn))
+    tied = dominance.tie_offsets(dominance.snap_coordinates(dominance.top_species_with_ties(visits)))
+    markers = checkpoint(tied.select(*PANEL, "survey_number", *drawn))
     panels = derive(attach_catalog(facet_order(markers), catalog), title=DOMINANCE_MAP.title)
     placed = join_on(require(markers, "cover"), panels, PANEL)
     return placed.select(*PANEL, "facet_position", *drawn, "title")
@@ -136,6 +186,16 @@ def total_cover_map_points(markers: DataFrame, catalog: DataFrame) -> DataFrame:
     return scaled.select(*PANEL, "facet_position", *drawn, "title")
 
 
+def figure_data(figure: Figure, visits: DataFrame, catalog: DataFrame, pattern: str = ISO_LABEL) -> DataFrame:
+    """The rows of any one figure, from tidy visits. Bars are labelled with the date ``pattern``."""
+    if figure == DOMINANCE_MAP:
+        return codominant_map_points(visits, catalog)
+    if figure == TOTAL_COVER_MAP:
+        return total_cover_map_points(checkpoint(site_markers(visits)), catalog)
+    summarised = abundance_and_frequency if figure.overlay else survey_statistics
+    return bar_series(summarised(visits), catalog, figure, pattern)
+
+
 def survey_facets(markers: DataFrame) -> DataFrame:
     """The surveys that have a marker, each with its panel label."""
     return markers.select(*SURVEY, "display_date").distinct()
@@ -148,29 +208,35 @@ def facet_outlines(markers: DataFrame, catalog: DataFrame, outlines: DataFrame)
     return repeated.select(*SURVEY, "display_date", *VERTEX, "lon", "lat")
 
 
-def map_outline_paths(visits: DataFrame, catalog: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Outline segments for every panel that shows vegetation.
+def vegetated_surveys(visits: DataFrame) -> DataFrame:
+    """The mapped surveys that found any species, each with its panel label."""
+    return dominance.survey_months(visits, vegetated=f"bool_or({across(PRESENT, ' OR ')})").where("vegetated")
+
+
+def outline_segments(outlines: DataFrame) -> DataFrame:
+    """The line segments of each outline.
 
-    ``aspect`` is the height-to-width ratio of a degree that keeps shapes true at that latitude.
+    ``aspect`` is the height-to-width ratio of a degree that keeps shapes true at its latitude.
     """
-    surveys = dominance.survey_months(visits, vegetated=f"bool_or({across(PRESENT, ' OR ')})")
-    panels = attach_catalog(surveys.where("vegetated").select(*PANEL).distinct(), catalog)
-    aspects = summarise(
-        outlines, ["outline_name"], aspect="1 / cos(radians((min(lat) + max(lat)) / 2))"
-    )
-    paths = join_on(ring_segments(outlines), panels.join(aspects, "outline_name"), ["outline_name"])
+    aspects = summarise(outlines, ["outline_name"], aspect="1 / cos(radians((min(lat) + max(lat)) / 2))")
+    return join_on(ring_segments(outlines), aspects, ["outline_name"])
+
+
+def map_outline_paths(markers: DataFrame, catalog: DataFrame, segments: DataFrame) -> DataFrame:
+    """Repeat each region's :func:`outline_segments` for every panel that ``markers`` fall in."""
+    panels = attach_catalog(markers.select(*PANEL).distinct(), catalog)
+    paths = join_on(segments, panels, ["outline_name"])
     return paths.select(*PANEL, *VERTEX[1:], "lon", "lat", "lon_end", "lat_end", "aspect")
 
 
-def species_legend(visits: DataFrame) -> DataFrame:
-    """Each region's legend entries, and whether the species was ever recorded there."""
-    regions = tally(require(visits, "region"), ["region"])
+def species_legend(statistics: DataFrame) -> DataFrame:
+    """Each region's legend entries, and whether its survey statistics ever record the species."""
     return project(
-        regions.select("region", species_rows(n_present="n_{s}")),
+        summarise(statistics, ("region", "species"), found="max(n_present) > 0"),
         "region",
         "species",
         legend_position=legend_position(),
         label=species_label(),
         colour=species_colour(),
-        recorded="n_present > 0",
+        recorded="found",
     )

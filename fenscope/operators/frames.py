@@ -9,10 +9,10 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenscope.runtime import checkpoint, shuffle_partitions
+from fenscope.runtime import SPLIT_SKEWED_JOINS, checkpoint, set_default, shuffle_partitions
 
 Expression = Column | str
 
@@ -69,12 +69,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     of a null-safe join get an exchange of their own, which is the only plan shape in which
     adaptive execution can split a hot key over several tasks.
     """
+    set_default(left.sparkSession, SPLIT_SKEWED_JOINS, "true")
     renamed = {key: f"_right_{key}" for key in keys}
     matches = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
 
 
+def key_table(
+    spark: SparkSession, column: str, values: Iterable[str | None], for_each: DataFrame | None = None
+) -> DataFrame:
+    """A few text ``values`` as the rows of a ``column``, on their own or ``for_each`` row of a table."""
+    rows = spark.range(1, numPartitions=1).select() if for_each is None else for_each
+    return rows.withColumn(column, F.explode(F.lit(list(values)).cast("array<string>")))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a narrow table now, and mark it for broadcast only if its row count allows."""
     saved = checkpoint(rows)

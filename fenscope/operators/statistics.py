@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fenscope.functions.dates import DAY_LABEL, ISO_LABEL, MONTH_LABEL, date_label
 from fenscope.functions.scores import is_vegetated, per_species, species_rows
@@ -94,10 +95,22 @@ def abundance_and_frequency(
 ) -> DataFrame:
     """The table behind all bar charts: survey statistics plus the frequency of any vegetation.
 
-    Only the latter ignores re-entered visits, so a species' frequency can exceed it.
+    Only the latter ignores re-entered visits, so a species' frequency can exceed it. Copies of a
+    visit are counted first, and both kinds of statistics follow from those counts in one scan.
     """
-    statistics = survey_statistics(visits, species, max_score)
-    return attach_presence(statistics, presence_frequency(visits, species))
+    filled = cover_null_to_zero(require(visits, "region"), species)
+    prints = project(filled, *SURVEY, "visit_date", *species, **fingerprint(VISIT_IDENTITY))
+    tallies = summarise(
+        summarise(prints, prints.columns, copies="count(*)"),
+        SURVEY,
+        n_visits="sum(copies)",
+        **per_species("n_{s}", "sum(IF({s} != 0, copies, 0))", species),
+        **per_species("sum_{s}", "sum({s} * copies)", species),
+        survey_date="min(visit_date)",
+        presence_frequency=F.count_if(is_vegetated(species)) / F.count("*"),
+    )
+    measures = species_measures(tallies, (*SURVEY, "survey_date", "presence_frequency"), species, max_score)
+    return measures.select(*STATISTICS, "presence_frequency")
 
 
 def survey_audit(visits: DataFrame) -> DataFrame:

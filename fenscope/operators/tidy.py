@@ -43,6 +43,12 @@ def filter_region(rows: DataFrame, regions: Sequence[str] | None) -> DataFrame:
     return rows if regions is None else rows.where(F.col("region").isin(list(regions)))
 
 
+def busiest_region(rows: DataFrame) -> str | None:
+    """The region with the most rows, the first by name in a tie, or ``None`` if there is none."""
+    sizes = require(rows, "region").groupBy("region").count()
+    return sizes.selectExpr("min(struct(-count, region)).region").first()[0]
+
+
 def filter_located(visits: DataFrame) -> DataFrame:
     """Keep the visits that have a latitude, which is what puts a visit on the maps."""
     return visits.where("try_cast(lat_dd AS DOUBLE) IS NOT NULL")

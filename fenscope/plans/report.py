@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fenscope.operators import dominance, figures, statistics
-from fenscope.operators.catalog import outline_sizes
+from fenscope.functions.dates import DAY_LABEL, ISO_LABEL, MONTH_LABEL
+from fenscope.operators import dominance, figures, manifests, revisions, statistics
 from fenscope.operators.figures import Figure
-from fenscope.operators.frames import project, summarise, union_all
-from fenscope.operators.tidy import filter_region
+from fenscope.operators.frames import broadcast_if_small, derive, key_table
+from fenscope.operators.tidy import filter_region, tidy_survey
+from fenscope.reporting import MANIFEST, MAP_OUTLINES, OUTLINE_PATHS, Report
 from fenscope.runtime import checkpoint, concurrently
-from fenscope.schema import SURVEY, VERTEX
+from fenscope.sources import outline_workbooks
 from fenscope.sources.store import Store
-from fenscope.sources.tables import read_catalog, read_outlines, read_visits
+from fenscope.sources.survey_workbooks import read_delivery
+from fenscope.sources.tables import (
+    read_catalog,
+    read_files,
+    read_outlines,
+    read_sheet,
+    read_table,
+    read_visits,
+)
 
-_BAR_ORDER = ("region", "x_position")
-_PANEL_ORDER = ("region", "facet_position")
 
+def _inputs(spark: SparkSession, data_dir: str, regions: Sequence[str] | None) -> list[DataFrame]:
+    by_region = (filter_region(read(spark, data_dir), regions) for read in (read_visits, read_catalog))
+    return [*by_region, read_outlines(spark, data_dir)]
 
-def _table(figure: Figure) -> str:
-    return f"figures/{figure.name}"
+
+def _scope(spark: SparkSession, regions: Sequence[str] | None) -> DataFrame | None:
+    return None if regions is None else key_table(spark, "region", regions)
 
 
 def region_report(
@@ -31,127 +40,160 @@ def region_report(
     data_dir: str,
     out_dir: str | None = None,
     regions: Sequence[str] | None = None,
+    pattern: str = ISO_LABEL,
 ) -> DataFrame:
     """Write all six figures of every catalogued region, or of ``regions``; return the manifest.
 
-    Also writes ``figures/map_outlines`` and ``regions_without_outline``. A run replaces the earlier
-    output of its regions and no others. The ``manifest`` counts the rows as stored and is written
-    last, so after a stop it still describes the previous run, and a restart completes the work.
+    Also writes their titles, legend and outlines, and ``regions_without_outline``. Bars are labelled
+    with the date ``pattern``. A run replaces the earlier output of its regions and no others. All
+    tables change at once, so after a stop they still hold the previous report.
     """
-    store = Store(spark, out_dir)
-    visits = filter_region(read_visits(spark, data_dir), regions)
-    catalog = filter_region(read_catalog(spark, data_dir), regions)
-    outlines = read_outlines(spark, data_dir)
-
-    def publish(name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        if regions is None:
-            return store.write(name, rows, by)
-        codes = F.explode(F.lit(list(regions)).cast("array<string>")).alias("region")
-        keys = spark.range(1, numPartitions=1).select(codes)
-        return filter_region(store.upsert(name, rows, keys, by), regions)
-
-    def bar_charts() -> list[DataFrame]:
-        shared = checkpoint(statistics.abundance_and_frequency(visits))
-        writes = [
-            partial(publish, _table(figure), figures.bar_series(shared, catalog, figure), _BAR_ORDER)
-            for figure in figures.BAR_CHARTS
-        ]
-        return concurrently(spark, *writes)
-
-    def dominance_map() -> DataFrame:
-        points = figures.codominant_map_points(visits, catalog)
-        return publish(_table(figures.DOMINANCE_MAP), points, _PANEL_ORDER)
-
-    def cover_map_and_outlines() -> list[DataFrame]:
-        markers = checkpoint(figures.site_markers(visits))
-        points = figures.total_cover_map_points(markers, catalog)
-        repeated = figures.facet_outlines(markers, catalog, outlines)
-        return concurrently(
-            spark,
-            partial(publish, _table(figures.TOTAL_COVER_MAP), points, _PANEL_ORDER),
-            partial(publish, "figures/map_outlines", repeated, (*SURVEY, *VERTEX[1:])),
-        )
-
-    unmapped = outline_sizes(catalog, outlines).where("n_vertices = 0").select("region", "outline_name")
-    bars, dominant, (cover, map_outlines), _ = concurrently(
-        spark,
-        bar_charts,
-        dominance_map,
-        cover_map_and_outlines,
-        partial(publish, "regions_without_outline", unmapped),
-    )
-    written = dict(zip((*figures.BAR_CHARTS, *figures.MAPS), (*bars, dominant, cover)))
-    return publish("manifest", _manifest(catalog, written, map_outlines))
+    with Store(spark, out_dir).transaction() as store:
+        report = Report(store, _scope(spark, regions), labels=dict.fromkeys(figures.BAR_CHARTS, pattern))
+        return report.write(*_inputs(spark, data_dir, regions))
 
 
-def _manifest(catalog: DataFrame, written: dict[Figure, DataFrame], outlines: DataFrame) -> DataFrame:
-    tagged = union_all(
-        project(rows, "region", figure=f"'{figure.name}'") for figure, rows in written.items()
-    )
-    counted = (
-        figures.artifact_names(catalog)
-        .join(summarise(tagged, tagged.columns, n_rows="count(*)"), tagged.columns, "left")
-        .join(summarise(outlines, ["region"], n_vertices="count(*)"), "region", "left")
+def drawable_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    regions: Sequence[str] | None = None,
+    figure_names: Sequence[str] | None = None,
+    abundance_pattern: str = ISO_LABEL,
+    frequency_pattern: str = DAY_LABEL,
+    presence_pattern: str = DAY_LABEL,
+    coverage_pattern: str = MONTH_LABEL,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Export a report for a plotting tool, and list every bar and map panel in it.
+
+    Writes the tables of ``region_report`` as Parquet or CSV, with a date pattern of its own for each bar
+    chart, and the list as ``bars_and_panels``. A run replaces only the regions and figures that it names.
+    """
+    chosen = [figures.figure_named(name) for name in dict.fromkeys(figure_names or ())] or figures.FIGURES
+    patterns = (abundance_pattern, frequency_pattern, presence_pattern, coverage_pattern)
+    with Store(spark, out_dir).transaction() as store:
+        report = Report(store, _scope(spark, regions), chosen, dict(zip(figures.BAR_CHARTS, patterns)), file_format)
+        report.write(*_inputs(spark, data_dir, regions))
+        paths = report.read(OUTLINE_PATHS) if set(chosen) & set(figures.MAPS) else None
+        return report.publish("bars_and_panels", manifests.bars_and_panels(report.marks(), paths))
+
+
+def refresh_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring a stored report up to date with the revisions, and say which figures must be redrawn.
+
+    Unless ``out_dir`` holds the whole ``region_report`` of the sheet, the first run stores it. Only regions
+    that a revised row has ever belonged to are recomputed, and all their tables change at once. Changes
+    are counted against what was stored, so a second run finds none.
+    """
+    folder, (visits, catalog, outlines) = Store(spark, out_dir), _inputs(spark, data_dir, None)
+    listed = figures.artifact_names(catalog)
+    if not folder.exists(MANIFEST) or not listed.subtract(folder.read(MANIFEST).select(listed.columns)).isEmpty():
+        with folder.transaction() as store:
+            Report(store).write(visits, catalog, outlines)
+
+    sheet, log = read_sheet(spark, data_dir), read_table(spark, data_dir, "visit_revisions")
+    touched, winners = concurrently(
+        spark,
+        lambda: broadcast_if_small(revisions.touched_surveys(sheet, log).select("region").distinct()),
+        lambda: checkpoint(revisions.winning_revisions(log)),
     )
-    maps = tuple(figure.name for figure in figures.MAPS)
-    return project(
-        counted,
-        *("region", "figure", "artifact", "title"),
-        row_count="coalesce(n_rows, 0)",
-        outline_rows=f"IF(figure IN {maps}, coalesce(n_vertices, 0), 0)",
+    revised = tidy_survey(revisions.revision_change(winners).apply_to(revisions.unrevised(sheet)))
+    with folder.transaction() as store:
+        report = Report(store, touched)
+        old_marks, old_outlines = report.marks(), report.read(MAP_OUTLINES)
+        report.write(report.within(revised), report.within(catalog), outlines)
+    return manifests.figure_changes(
+        folder.read(MANIFEST), old_marks, report.marks(), old_outlines, report.read(MAP_OUTLINES)
     )
 
 
-def _bar_chart(spark: SparkSession, data_dir: str, out_dir: str | None, figure: Figure) -> DataFrame:
-    summarised = statistics.abundance_and_frequency if figure.overlay else statistics.survey_statistics
-    rows = summarised(read_visits(spark, data_dir))
-    series = figures.bar_series(rows, read_catalog(spark, data_dir), figure)
-    return Store(spark, out_dir).write(_table(figure), series, _BAR_ORDER)
+def workbooks_to_report(
+    spark: SparkSession, source: str, out_dir: str | None = None, outline_source: str | None = None
+) -> DataFrame:
+    """Go from survey, catalog and outline workbooks to all figures; return the manifest with control totals.
+
+    ``outline_source`` is the folder of the lists and vertex workbooks, by default ``source``. Besides the
+    report it writes ``delivered_tidy_visits``, ``rejected_workbooks``, ``unreadable_lists``,
+    ``unreadable_outlines`` and ``outlines_without_file``, all at once. An unusable file never stops the run.
+    """
+    outline_files = read_files(spark, outline_source or source, "outline_workbooks")
+    with Store(spark, out_dir).transaction() as store:
+
+        def visits() -> DataFrame:
+            delivery = read_delivery(read_files(spark, source, "survey_workbooks"))
+            store.write("rejected_workbooks", delivery.rejected)
+            return store.write("delivered_tidy_visits", tidy_survey(delivery.numbered_visits()))
+
+        def catalog() -> DataFrame:
+            entries, unreadable = outline_workbooks.read_region_catalog(outline_files)
+            store.write("unreadable_lists", unreadable)
+            return checkpoint(derive(entries, entry_id="0L"))
+
+        def outlines() -> DataFrame:
+            vertices, missing, unreadable = outline_workbooks.load_outlines(outline_files)
+            store.write("outlines_without_file", missing)
+            store.write("unreadable_outlines", unreadable)
+            return checkpoint(derive(vertices, feature_id="0L", ring_id="0L"))
+
+        report = Report(store)
+        manifest = report.write(*concurrently(spark, visits, catalog, outlines))
+    return manifests.with_value_sums(manifest, report.marks())
 
 
-def abundance_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _bar_chart(spark: SparkSession, data_dir: str, out_dir: str | None, figure: Figure, pattern: str) -> DataFrame:
+    series = figures.figure_data(figure, read_visits(spark, data_dir), read_catalog(spark, data_dir), pattern)
+    return Store(spark, out_dir).write(figure.table, series, figure.order)
+
+
+def _map(spark: SparkSession, data_dir: str, out_dir: str | None, figure: Figure) -> DataFrame:
+    points = figures.figure_data(figure, read_visits(spark, data_dir), read_catalog(spark, data_dir))
+    return Store(spark, out_dir).write(figure.table, points, figure.order)
+
+
+def abundance_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = ISO_LABEL
+) -> DataFrame:
     """Write the bars of abundance, stacked by species for each survey date."""
-    return _bar_chart(spark, data_dir, out_dir, figures.ABUNDANCE)
+    return _bar_chart(spark, data_dir, out_dir, figures.ABUNDANCE, pattern)
 
 
-def frequency_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def frequency_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = ISO_LABEL
+) -> DataFrame:
     """Write the bars of frequency of occurrence, stacked by species for each survey date."""
-    return _bar_chart(spark, data_dir, out_dir, figures.FREQUENCY)
+    return _bar_chart(spark, data_dir, out_dir, figures.FREQUENCY, pattern)
 
 
 def frequency_with_presence_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = ISO_LABEL
 ) -> DataFrame:
     """Write the stacked frequency bars with a marker at the frequency of any vegetation."""
-    return _bar_chart(spark, data_dir, out_dir, figures.FREQUENCY_WITH_PRESENCE)
+    return _bar_chart(spark, data_dir, out_dir, figures.FREQUENCY_WITH_PRESENCE, pattern)
 
 
 def relative_coverage_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = ISO_LABEL
 ) -> DataFrame:
     """Write the bars of cover as a percentage of the highest possible, stacked by species."""
-    return _bar_chart(spark, data_dir, out_dir, figures.RELATIVE_COVERAGE)
+    return _bar_chart(spark, data_dir, out_dir, figures.RELATIVE_COVERAGE, pattern)
 
 
 def codominant_map_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the map markers of each site's leading species, one panel per survey month."""
-    points = figures.codominant_map_points(read_visits(spark, data_dir), read_catalog(spark, data_dir))
-    return Store(spark, out_dir).write(_table(figures.DOMINANCE_MAP), points, _PANEL_ORDER)
+    return _map(spark, data_dir, out_dir, figures.DOMINANCE_MAP)
 
 
 def total_cover_map_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the map markers of total cover, on one scale per region."""
-    markers = checkpoint(figures.site_markers(read_visits(spark, data_dir)))
-    points = figures.total_cover_map_points(markers, read_catalog(spark, data_dir))
-    return Store(spark, out_dir).write(_table(figures.TOTAL_COVER_MAP), points, _PANEL_ORDER)
+    return _map(spark, data_dir, out_dir, figures.TOTAL_COVER_MAP)
 
 
 def map_outline_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the outline layer of both maps as line segments for each panel."""
-    paths = figures.map_outline_paths(
-        read_visits(spark, data_dir), read_catalog(spark, data_dir), read_outlines(spark, data_dir)
-    )
-    return Store(spark, out_dir).write("figures/outline_paths", paths, ["region"])
+    visits, catalog, outlines = _inputs(spark, data_dir, None)
+    paths = figures.map_outline_paths(figures.vegetated_surveys(visits), catalog, figures.outline_segments(outlines))
+    return Store(spark, out_dir).write(OUTLINE_PATHS, paths, ["region"])
 
 
 def facet_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +204,7 @@ def facet_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the legend of each region's charts, marking the species ever recorded there."""
-    return figures.species_legend(read_visits(spark, data_dir))
+    return figures.species_legend(statistics.survey_statistics(read_visits(spark, data_dir)))
 
 
 def dominant_species(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fenscope.functions.dates import date_parts
-from fenscope.operators import catalog, fieldwork, quality, revisions, tidy
+from fenscope.operators import catalog, fieldwork, history, quality, revisions, tidy
 from fenscope.operators.frames import derive
 from fenscope.runtime import checkpoint, concurrently
 from fenscope.schema import SITE_SURVEY, SPECIES, SURVEY
@@ -114,6 +116,31 @@ def merge_visit_revisions(spark: SparkSession, data_dir: str, out_dir: str | Non
     return merged.select("row_id", "revision_id", "visit_ts", *where, "sav_status", *SPECIES)
 
 
+def visit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every version of every row of the master sheet, with its period of validity.
+
+    Writes ``visit_history`` with all sheet columns, in which the version is called ``row_version``.
+    It is rebuilt from the sheet and the log, so applying the same revisions again adds nothing.
+    """
+    versions = history.visit_history(read_sheet(spark, data_dir), read_table(spark, data_dir, "visit_revisions"))
+    stored = Store(spark, out_dir).write("visit_history", versions.withColumnRenamed("version", "row_version"))
+    return stored.withColumnRenamed("row_version", "version").select(*history.VERSION, *SITE_SURVEY)
+
+
+def visits_as_of(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, moment: str = "2024-01-01"
+) -> DataFrame:
+    """Give the master sheet as it stood at a ``moment``, to reproduce the figures of that time.
+
+    The moment is an ISO date or time, in UTC unless it names an offset. Reads the stored
+    ``visit_history``, which is written first if ``out_dir`` has none.
+    """
+    store, when = Store(spark, out_dir), datetime.fromisoformat(moment)
+    if not store.exists("visit_history"):
+        visit_history(spark, data_dir, store.folder)
+    return history.sheet_as_of(store.read("visit_history"), when if when.tzinfo else when.replace(tzinfo=UTC))
+
+
 def merge_workbook_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workbooks: str | None = None
 ) -> DataFrame:
@@ -125,8 +152,9 @@ def merge_workbook_deliveries(
     """
     store = Store(spark, out_dir)
     delivery = read_delivery(read_files(spark, workbooks or data_dir, "survey_workbooks"))
-    change, keyless = revisions.delivery_change(checkpoint(delivery.visits))
     start = revisions.undelivered(read_sheet(spark, data_dir))
+    stored = store.read("merged_visits") if store.exists("merged_visits") else start
+    change, keyless = revisions.delivery_change(delivery.visits, stored)
     merged, *_ = concurrently(
         spark,
         lambda: store.upsert("merged_visits", change.rows, change.keys, start=start),

@@ -1 +1 @@
-SELECT row_id, region, survey_number, site FROM {visited} WHERE region IS NOT NULL
+SELECT row_id, region, survey_number, site FROM {visited} WHERE region = {busiest_region}

@@ -14,7 +14,7 @@ from fenscope.functions import dates
 from fenscope.geo import outlines, projection
 from fenscope.operators import catalog, dominance, figures, statistics, tidy
 from fenscope.operators.dominance import SITE_MONTH
-from fenscope.operators.frames import project, require
+from fenscope.operators.frames import project
 from fenscope.schema import SITE_SURVEY, SPECIES, SURVEY, VERTEX
 from fenscope.sources.store import Store
 from fenscope.sources.tables import read_catalog, read_outlines, read_sheet, read_table, read_visits
@@ -66,8 +66,10 @@ def cell_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_region(
     spark: SparkSession, data_dir: str, regions: Sequence[str] | None = None
 ) -> DataFrame:
-    """Show the visits filed under ``regions``, by default under any region."""
-    return tidy.filter_region(require(read_visits(spark, data_dir), "region"), regions).select(*_VISIT)
+    """Show the visits filed under ``regions``, by default the region with the most rows in the sheet."""
+    sheet = read_sheet(spark, data_dir)
+    wanted = [tidy.busiest_region(sheet)] if regions is None else regions
+    return tidy.filter_region(tidy.drop_unvisited(sheet), wanted).select(*_VISIT)
 
 
 def attach_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +231,7 @@ def vertex_points(spark: SparkSession, data_dir: str) -> DataFrame:
         "y",
         crs_kind="CASE crs.geographic WHEN true THEN 'geographic' WHEN false THEN 'transverse_mercator' END",
         central_meridian="crs.central_meridian",
+        unit_m="crs.unit_m",
     )
 
 
@@ -257,9 +260,9 @@ def write_figure_data(
     out_dir: str | None = None,
     chart: str = figures.ABUNDANCE.name,
     file_format: str = "csv",
+    pattern: str = dates.ISO_LABEL,
 ) -> DataFrame:
-    """Export the bar chart named ``chart`` for a spreadsheet, as ``exports/<chart>``."""
-    figure = {figure.name: figure for figure in figures.BAR_CHARTS}[chart]
-    rows = statistics.abundance_and_frequency(read_visits(spark, data_dir))
-    series = figures.bar_series(rows, read_catalog(spark, data_dir), figure)
-    return Store(spark, out_dir).write(f"exports/{chart}", series, SURVEY, file_format)
+    """Export any of the six figures for a spreadsheet, as ``exports/<chart>``."""
+    figure = figures.figure_named(chart)
+    rows = figures.figure_data(figure, read_visits(spark, data_dir), read_catalog(spark, data_dir), pattern)
+    return Store(spark, out_dir).write(f"exports/{chart}", rows, figure.order, file_format)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fenscope.operators import estimates, revisions, statistics
-from fenscope.operators.frames import join_on, require
-from fenscope.operators.tidy import filter_region, tidy_survey
+from fenscope.operators.frames import join_on, key_table
+from fenscope.operators.tidy import busiest_region, filter_region, tidy_survey
 from fenscope.runtime import checkpoint, concurrently
 from fenscope.schema import SURVEY
 from fenscope.sources.store import Store
@@ -35,12 +34,10 @@ def work_area_statistics(
     """
     sheet = read_sheet(spark, data_dir)
     if region is None:
-        sizes = require(sheet, "region").groupBy("region").count()
-        region = sizes.selectExpr("min(struct(-count, region)).region").first()[0]
+        region = busiest_region(sheet)
     rows = statistics.survey_statistics(tidy_survey(filter_region(sheet, [region])))
-    key = spark.range(1, numPartitions=1).select(F.lit(region).cast("string").alias("region"))
     store = Store(spark, out_dir)
-    store.upsert(STATISTICS_TABLE, rows, key, by=SURVEY)
+    store.upsert(STATISTICS_TABLE, rows, key_table(spark, "region", [region]), by=SURVEY)
     return store.lookup(STATISTICS_TABLE, region)
 
 

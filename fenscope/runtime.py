@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +15,8 @@ T = TypeVar("T")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = "spark.fenscope.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
+TABLE_BUCKETS = "spark.fenscope.tableBuckets"
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,7 +26,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
             ("spark.sql.session.timeZone", "UTC"),
             ("spark.sql.adaptive.enabled", "true"),
             ("spark.sql.adaptive.skewJoin.enabled", "true"),
-            ("spark.sql.adaptive.forceOptimizeSkewedJoin", "true"),
+            (SPLIT_SKEWED_JOINS, "true"),
             ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"),
             # The JVM never compiles larger methods, which rows as wide as the sheet can produce.
             ("spark.sql.codegen.hugeMethodLimit", "8000"),
@@ -38,6 +39,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("fenscope").config(conf=conf).getOrCreate()
 
 
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Give a setting the value that jobs rely on, unless the session has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The number of folders that a table for lookups is hashed into."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or min(shuffle_partitions(spark), 256))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that may meet in one task; larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -77,7 +89,8 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then uses the scratch area of its default
+    file system.
     """
     context = spark.sparkContext
     named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -86,7 +99,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fenscope-"))
+        scratch = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        context.setCheckpointDir(qualified_folder(spark, f"{scratch}/fenscope"))
     return context.getCheckpointDir()
 
 

@@ -6,6 +6,7 @@ write goes to a new folder and takes effect when a small commit file is renamed
     <table>/rows/version=3/bucket=17/part-*.parquet
     <table>/keys/version=3/part-*.parquet       only for a patch: the keys it replaces
     <table>/commits/000000003.json              lists the versions that make up the table
+    transactions/<id>                           makes the commits of several tables count at once
 
 Nothing is ever deleted. Versions that the newest commit does not list can be expired by the
 storage's own retention rules. A table supports one writer at a time, and the column names
@@ -15,7 +16,9 @@ storage's own retention rules. A table supports one writer at a time, and the co
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fenscope.operators.frames import join_on
-from fenscope.runtime import hadoop_path, path_exists, scratch_folder
+from fenscope.runtime import hadoop_path, path_exists, scratch_folder, table_buckets
 
 # Readers merge patches as they read, so a table is rewritten once it has this many.
 MAX_PATCHES = 100
@@ -57,6 +60,7 @@ class _Commit:
     buckets: int
     base: int
     patches: list[tuple[int, list[str]]] = field(default_factory=list)
+    transaction: str | None = None
 
     @property
     def versions(self) -> list[int]:
@@ -69,7 +73,17 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
-        self.buckets = spark.sparkContext.defaultParallelism
+        self.buckets = table_buckets(spark)
+        self._transaction: str | None = None
+
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """This folder as a store whose writes others see only once the block has ended well."""
+        pending = Store(self.spark, self.folder)
+        pending._transaction = f"transactions/{uuid.uuid4().hex}"
+        yield pending
+        fs, marker = hadoop_path(self.spark, self.path(pending._transaction))
+        fs.create(marker, False).close()
 
     def path(self, name: str) -> str:
         """The location of a table or other output."""
@@ -123,20 +137,21 @@ class Store:
         keys: DataFrame | Sequence[str],
         by: Sequence[str] = (),
         start: DataFrame | None = None,
+        file_format: str = "parquet",
     ) -> DataFrame:
         """Swap the stored rows that have one of ``keys`` for ``rows``; return the whole table.
 
         ``keys`` names the key columns of ``rows``, or is a table of keys, in which a key without
         new rows is a deletion. Only the change is written, and repeating it changes nothing. A
-        table that does not exist yet is laid out ``by`` those columns, and is taken to have
-        held the rows of ``start``.
+        table that does not exist yet is laid out ``by`` those columns in ``file_format``, and is
+        taken to have held the rows of ``start``.
         """
         commit = self._newest_commit(name)
         if commit is None:
             if start is not None:
                 keys = keys if isinstance(keys, DataFrame) else rows.select(*keys).distinct()
                 rows = join_on(start, keys, keys.columns, "left_anti").unionByName(rows)
-            return self.write(name, rows, by)
+            return self.write(name, rows, by, file_format)
 
         schema = StructType.fromJson(commit.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
@@ -205,7 +220,7 @@ class Store:
         draft = final.suffix(".draft")
         stream = fs.create(draft, False)
         try:
-            stream.write(json.dumps(asdict(commit)).encode())
+            stream.write(json.dumps(asdict(replace(commit, transaction=self._transaction))).encode())
         finally:
             stream.close()
         if not fs.rename(draft, final):
@@ -214,14 +229,17 @@ class Store:
 
     def _newest_commit(self, name: str) -> _Commit | None:
         fs, pattern = hadoop_path(self.spark, f"{self.path(name)}/commits/*.json")
-        in_name_order = fs.globStatus(pattern)
-        if not in_name_order:
-            return None
-        stream = fs.open(in_name_order[len(in_name_order) - 1].getPath())
-        try:
-            return _Commit(**json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        in_name_order = fs.globStatus(pattern) or []
+        for place in reversed(range(len(in_name_order))):
+            stream = fs.open(in_name_order[place].getPath())
+            try:
+                commit = _Commit(**json.loads(stream.readAllBytes()))
+            finally:
+                stream.close()
+            awaited = commit.transaction
+            if awaited in (None, self._transaction) or path_exists(self.spark, self.path(awaited)):
+                return commit
+        return None
 
     def _require_commit(self, name: str) -> _Commit:
         commit = self._newest_commit(name)

@@ -8,7 +8,7 @@ import pytest
 
 from fenscope import cli
 from fenscope.operators import figures
-from fenscope.plans import ingest, report, sheet, surveys
+from fenscope.plans import ingest, report, sheet, steps, surveys
 from fenscope.schema import SHEET, SchemaError
 from fenscope.sources.store import Store
 from fenscope.sources.tables import read_sheet
@@ -35,7 +35,7 @@ def test_a_report_for_some_regions_leaves_the_others_alone(spark, tmp_path):
     assert rows_of(store.read("regions_without_outline"), "region") == [("B",), ("C",)]
 
 
-def test_a_stopped_report_has_no_manifest_and_a_restart_completes_it(spark, awkward_dir, tmp_path):
+def test_a_stopped_report_shows_nothing_and_a_restart_completes_it(spark, awkward_dir, tmp_path):
     def stop(*_):
         raise RuntimeError("stopped")
 
@@ -43,7 +43,8 @@ def test_a_stopped_report_has_no_manifest_and_a_restart_completes_it(spark, awkw
     with pytest.MonkeyPatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(figures, "codominant_map_points", stop)
         report.region_report(spark, awkward_dir, store.folder)
-    assert store.exists("figures/Abundance") and not store.exists("manifest")
+    assert (tmp_path / "figures/Abundance").is_dir()
+    assert not store.exists("figures/Abundance") and not store.exists("manifest")
     manifest = report.region_report(spark, awkward_dir, store.folder)
     assert_same_rows(manifest, defined_result("region_report", awkward_dir))
 
@@ -59,6 +60,12 @@ def test_one_work_area_is_recomputed_in_place(spark, tmp_path):
     assert rows_of(stored, "region", "abundance") == [("A", 3), ("a", 1)]
 
 
+def test_the_region_filter_defaults_to_the_busiest_region(spark, tmp_path):
+    data = add_rows(tmp_path, site_visits=[visit(i, region=region) for i, region in enumerate("ABBb")])
+    assert rows_of(steps.filter_region(spark, data), "row_id") == [(1,), (2,)]
+    assert rows_of(steps.filter_region(spark, data, ["A", "b"]), "row_id") == [(0,), (3,)]
+
+
 def test_refreshed_statistics_equal_a_full_recomputation(spark, awkward_dir, tmp_path):
     out = str(tmp_path / "out")
     surveys.refresh_statistics(spark, awkward_dir, out)

@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from fenscope.operators import frames
+from fenscope.operators import dominance, frames
 from fenscope.operators.frames import join_on, summarise
-from fenscope.plans import ecology, report, steps
-from fenscope.runtime import checkpoint, shared_folder
+from fenscope.plans import ecology, report, steps, surveys
+from fenscope.runtime import TABLE_BUCKETS, checkpoint, shared_folder
+from fenscope.sources.store import Store
 from tests.builders import settings
 
 
@@ -29,6 +30,24 @@ def test_statistics_read_few_columns_and_shuffle_once(spark, sample_dir, plan_of
     assert "field_notes" not in plan and "Python" not in plan
 
 
+def test_the_table_behind_the_bar_charts_takes_one_scan_and_no_join(spark, sample_dir, plan_of):
+    plan = plan_of(surveys.abundance_and_frequency(spark, sample_dir))
+    assert [len(re.findall(rf"\(\d+\) \w*{node}", plan)) for node in ("Scan", "Exchange", "Join")] == [1, 2, 0]
+
+
+def test_both_maps_of_a_report_share_one_labelled_table(spark, awkward_dir, monkeypatch):
+    calls, label = [], dominance.survey_months
+    monkeypatch.setattr(dominance, "survey_months", lambda visits: calls.append(visits) or label(visits))
+    report.region_report(spark, awkward_dir)
+    assert len(calls) == 1
+
+
+def test_the_number_of_buckets_is_a_setting(spark, tmp_path):
+    with settings(spark, {TABLE_BUCKETS: "5"}):
+        Store(spark, str(tmp_path)).write("numbers", spark.range(100), ["id"])
+    assert len(list(tmp_path.glob("numbers/rows/*/bucket=*"))) == 5
+
+
 def test_a_region_filter_reaches_every_scan(spark, sample_dir, plan_of):
     plan = plan_of(report.dominant_species(spark, sample_dir, regions=["QA1_1"]))
     pushed = re.findall(r"PushedFilters: .*", plan)

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pytest import approx
 
+from fenscope.functions.dates import date_parts
 from fenscope.functions.labels import cell_name
 from fenscope.operators import dominance, figures, statistics, tidy
 from fenscope.schema import SPECIES
@@ -114,6 +115,105 @@ def test_a_bare_survey_gets_no_outline(spark, visits, catalog):
     assert rows_of(repeated.groupBy("survey_number").count()) == [(1, 5), (2, 5), (3, 5)]
 
 
+def test_frequency_and_coverage_bars_of_the_first_survey(visits, catalog):
+    def first_bar(figure, *columns):
+        bars = figures.figure_data(figure, visits, catalog).where("x_position = 1 AND ymax > ymin")
+        return rows_of(bars, "ymax", "species", *columns)
+
+    assert first_bar(figures.FREQUENCY) == [(0.25, "HYDRILLA"), (0.75, "CHARA"), (1.25, "CERATOPHYLLUM")]
+    assert first_bar(figures.FREQUENCY_WITH_PRESENCE, "presence_frequency", "title")[-1] == (
+        (1.25, "CERATOPHYLLUM", 0.75, "SAV Frequency by Species in QA1_1")
+    )
+    assert [top for top, _ in first_bar(figures.RELATIVE_COVERAGE)] == approx([100 / 12, 50, 75])
+
+
+def test_the_dominance_map_omits_bare_sites(visits, catalog):
+    points = figures.codominant_map_points(visits, catalog)
+    panels = points.groupBy("facet_position", "display_date").count()
+    assert rows_of(panels) == [(1, "2023 Jan", 1 + 2), (2, "2023 Jul", 3 + 4 + 5), (3, "2024 Jan", 2)]
+
+
+def test_total_cover_is_scaled_over_the_whole_region(visits, catalog):
+    points = figures.figure_data(figures.TOTAL_COVER_MAP, visits, catalog)
+    assert rows_of(points, "facet_position", "site", "total_cover", "scaled_cover", "y") == [
+        (1, "A", 4, 0.2, 26.65),
+        (1, "B", 4, 0.2, 26.654),
+        (2, "A", 3, 0, 26.65),
+        (2, "B", 8, 1, 26.654),
+        (2, "C", 5, 0.4, 26.658),
+        (3, "A", 6, 0.6, 26.65),
+    ]
+
+
+def test_panels_are_ordered_by_mean_survey_number_not_by_date(spark):
+    numbers = {"2020 Jan": [1, 9, 9], "2021 Mar": [5], "2021 Apr": [4, 6], "2019 Dec": [None], None: [0]}
+    rows = [("R", label, number) for label in numbers for number in numbers[label]]
+    panels = figures.facet_order(spark.createDataFrame(rows, "region string, display_date string, survey_number int"))
+    in_order = [label for _, label in rows_of(panels, "facet_position", "display_date")]
+    assert in_order == ["2021 Apr", "2021 Mar", "2020 Jan", "2019 Dec", None]
+
+
+def test_outline_paths_stay_open_and_within_their_rings(spark, visits, catalog):
+    vertices = ring("marsh", [(0, 59), (1, 59), (1, 61)]) + ring("marsh", [(2, 60), (3, 60)], number=1)
+    segments = figures.outline_segments(frame(spark, "outline_points", vertices))
+    paths = figures.map_outline_paths(figures.vegetated_surveys(visits), catalog, segments)
+    assert rows_of(paths, "display_date", "lon", "lat", "lon_end", "lat_end", "aspect") == [
+        (panel, *segment, approx(2))
+        for panel in ("2023 Jan", "2023 Jul", "2024 Jan")
+        for segment in [(0, 59, 1, 59), (1, 59, 1, 61), (2, 60, 3, 60)]
+    ]
+
+
+def test_ties_share_a_rank_and_absent_species_trail(spark):
+    ranks = dominance.site_cover_ranks(visits_frame(spark, [visit(1, "130"), visit(2, "3-1")]), SPECIES[:3])
+    assert rows_of(ranks, "cover_rank", "cover_order", "row_id", "species") == [
+        (1, 1, 2, "CHARA"),
+        (1, 2, 1, "CERATOPHYLLUM"),
+        (3, 3, 1, "CHARA"),
+        (3, 4, 2, "HYDRILLA"),
+        (5, None, 2, "CERATOPHYLLUM"),
+        (6, None, 1, "HYDRILLA"),
+    ]
+
+
+def test_the_audit_exposes_a_day_filed_under_two_surveys(spark):
+    rows = [visit(1, "1"), visit(2, "0", "2023-01-11"), visit(3, "3", "2023-01-11", survey_number=4)]
+    audit = statistics.survey_audit(visits_frame(spark, rows)).where("species = 'CHARA'")
+    assert rows_of(audit, "grain", "first_date", "survey_mismatch", "n_visits", "frequency", "abundance") == [
+        ("day", date(2023, 1, 10), 0, 1, 1, 1),
+        ("day", date(2023, 1, 11), 3, 2, 0.5, 3),
+        ("survey", date(2023, 1, 10), 0, 2, 0.5, 1),
+        ("survey", date(2023, 1, 11), 0, 1, 1, 3),
+    ]
+
+
+def test_a_copy_with_blanks_for_zeros_is_the_same_visit(visits):
+    distinct = dict(rows_of(tidy.distinct_visits(visits), "row_id", "n_copies"))
+    assert distinct == dict.fromkeys([1, 2, 3, 5, 6, 7, 8, 11, 12], 1) | {9: 2}
+
+
+def test_the_overall_score_is_not_a_species(spark):
+    scores = tidy.species_long(visits_frame(spark, [visit(1, "2", total_sav=3.0)]), ["total_sav", "chara"])
+    assert rows_of(tidy.exclude_species(scores), "species", "cover") == [("CHARA", 2)]
+
+
+def test_date_parts(visits):
+    parts = visits.where("row_id = 1").withColumns(date_parts())
+    assert rows_of(parts, "visit_year", "visit_month", "visit_day") == [(2023, 1, 31)]
+
+
+def test_names_and_legend(visits, catalog):
+    assert rows_of(figures.artifact_names(catalog, figures.MAPS), "artifact", "title") == [
+        ("QA1_1_SAV_Over_Time", "Dominant SAV Over Time in Marsh 1"),
+        ("QA1_1_Total_SAV_Over_Time", "Vegetation Over Time in Marsh 1"),
+    ]
+    legend = figures.species_legend(statistics.survey_statistics(visits))
+    assert rows_of(legend, "legend_position", "label", "colour", "recorded")[4:6] == [
+        (5, "Najas marina", "#0072B2", True),
+        (6, "Potamogeton", "#D55E00", False),
+    ]
+
+
 def test_wide_inverts_long_and_refuses_disagreement(spark):
     rows = [visit(1, "1-2"), visit(2, "102"), visit(3, "11", site="B"), visit(4, "12", site="B")]
     observations = tidy.species_long(visits_frame(spark, [*rows, visit(5, "3", site="C")]))

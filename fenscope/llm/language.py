@@ -104,8 +104,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` by stochastic gradient descent; rows that lack either are ignored.
 
-    It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, drawn from
-    each language in turn, of which a fifth is held back for calibration. Without any example the
+    It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, drawn evenly
+    from all languages, of which a fifth is held back for calibration. Without any example the
     model knows only ``und``.
     """
     examples = project(docs, **row_key(docs), size="octet_length(text)", label="string(lang)")

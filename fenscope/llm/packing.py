@@ -10,14 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fenscope.llm import bins
 from fenscope.llm import texts as tx
 from fenscope.llm.tables import Columns, map_batches, save
 from fenscope.llm.tokens import WordEncoder, pack_ids, unpack_ids
-from fenscope.operators.frames import project, summarise
+from fenscope.operators.frames import derive, project, summarise
 
 _WORDS_PER_CALL = 256
 _PIECE_FIELDS = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -107,9 +106,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 25_00
     half a sequence per shard. A null length counts as 0, and a length above ``capacity`` is an error.
     """
     columns = pieces.drop("sequence_id", "offset")
-    saved = save(project(columns, length="bigint(coalesce(length, 0))", piece="struct(*)"))
+    boxed = project(columns, length="bigint(coalesce(length, 0))", piece="struct(*)")
+    saved = save(derive(boxed, tie_break="xxhash64(to_json(piece))"))
     # A full sort makes a repeated task place every piece exactly as the lost one did.
-    shards = saved.repartition(saved.count() // shard_rows + 1).sortWithinPartitions("length", F.to_json("piece"))
+    shards = saved.repartition(saved.count() // shard_rows + 1).sortWithinPartitions("length", "tie_break")
     fields = f"{saved.select('piece').schema.toDDL()}, sequence_id long, offset long"
     return map_batches(shards, _place, fields, capacity).select("piece.*", "sequence_id", "offset")
 

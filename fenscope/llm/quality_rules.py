@@ -13,6 +13,7 @@ from fenscope.llm import texts as tx
 from fenscope.llm import training
 from fenscope.llm.features import Subwords, to_buckets
 from fenscope.llm.tables import Columns, annotate
+from fenscope.models.regression import logistic, sigmoid
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -51,7 +52,8 @@ class _Ngrams:
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
         parts = [*(self.subwords.occurrences(*view) for view in self.views), (tx.owners(self.pair_bounds), self.pairs)]
-        every, distinct, pairs = (np.bincount(bucket, (errors * self.scale)[text], 1 << _BITS) for text, bucket in parts)
+        scaled = errors * self.scale
+        every, distinct, pairs = (np.bincount(bucket, scaled[text], 1 << _BITS) for text, bucket in parts)
         return np.array([every, distinct + pairs], np.float32)
 
 
@@ -65,7 +67,7 @@ class NgramModel:
 
     def probabilities(self, words: tx.Words) -> np.ndarray:
         """The probability that each text is good."""
-        return training.sigmoid(self.slope * _Ngrams(words).dot(self.weights) + self.intercept)
+        return sigmoid(self.slope * _Ngrams(words).dot(self.weights) + self.intercept)
 
 
 def _ngrams(texts: pa.Array) -> _Ngrams:
@@ -73,15 +75,11 @@ def _ngrams(texts: pa.Array) -> _Ngrams:
 
 
 def _calibrate(model: NgramModel, texts: pa.Array, good: np.ndarray) -> NgramModel:
-    """Platt scaling: refit slope and intercept on unseen texts, against smoothed labels."""
+    """Platt scaling: refit slope and intercept on unseen texts. A light ridge keeps them finite."""
     margins = np.concatenate([_ngrams(texts[part]).dot(model.weights) for part in tx.slices(texts)])
-    targets = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    design, line = np.column_stack([margins, np.ones(len(good))]), np.zeros(2)
-    # The curvature of the loss never exceeds this, so no step can overshoot.
-    inverse_curvature = np.linalg.pinv(design.T @ design / 4)
-    for _ in range(2000):
-        line -= inverse_curvature @ (design.T @ (training.sigmoid(design @ line) - targets))
-    return replace(model, slope=line[0], intercept=line[1])
+    ones = np.ones(len(good))
+    slope, shift = logistic(np.column_stack([margins + model.intercept, ones]), good, ones, ridge=0.5)
+    return replace(model, slope=slope, intercept=slope * model.intercept + shift)
 
 
 def train_ngram_model(
@@ -101,7 +99,7 @@ def train_ngram_model(
     bias = training.Adagrad(np.zeros(1), rate=1.0, damping=1e-4)
     for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, np.random.default_rng(0)):
         ngrams = _ngrams(texts.take(rows))
-        errors = (training.sigmoid(ngrams.dot(weights.values) + bias.values) - good[rows]) / len(rows)
+        errors = (sigmoid(ngrams.dot(weights.values) + bias.values) - good[rows]) / len(rows)
         weights.step(ngrams.gradient(errors))
         bias.step(errors.sum())
     model = NgramModel(weights.values, 1.0, bias.values[0])

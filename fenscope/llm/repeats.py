@@ -138,11 +138,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[Colu
         text = data.tobytes()
         for first, stop, anchor, _ in _elect(data, *_other_windows(bounds, batch["runs"], shape.window), shape):
             doc, end = np.searchsorted(bounds, first, "right") - 1, stop + shape.window - 1
-            strings = {
+            columns = {
+                "anchor": anchor - bounds[doc],
                 "suffix": [text[a:b] for a, b in zip(anchor.tolist(), end.tolist())],
                 "flank": [text[a:b][::-1] for a, b in zip(first.tolist(), anchor.tolist())],
+                "copies": np.ones_like(doc),
             }
-            yield pa.table({**_keys(batch, doc), "anchor": anchor - bounds[doc], **strings, "copies": np.ones_like(doc)})
+            yield pa.table({**_keys(batch, doc), **columns})
 
     return _merged_blocks(part for batch in batches for part in cut_out(batch))
 

@@ -6,7 +6,7 @@ weighs a few of them, and those become one column expression. Scoring never leav
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -18,29 +18,54 @@ from pyspark.sql import functions as F
 
 from fenscope.llm import training
 from fenscope.llm.tables import add_fields
-from fenscope.operators.frames import project
+from fenscope.models.regression import sigmoid
 
 
-def _share_of(characters: str) -> str:
-    return f"1 - length(regexp_replace(text, r'[{characters}]+', '')) / length(text)"
+def _count_of(characters: str) -> str:
+    return f"length(text) - length(regexp_replace(text, r'[{characters}]+', ''))"
 
 
-_WORDS = r"array_remove(split(text, r'\s+'), '')"
+_WORDS = r"array_remove(split(text, r'\s'), '')"
 _LINES = r"split(text, '\n')"
+_COUNTS = {
+    "texts": "1",
+    "characters": "length(text)",
+    "words": f"size({_WORDS})",
+    "distinct_words": f"size(array_distinct({_WORDS}))",
+    "lines": f"size({_LINES})",
+    "distinct_lines": f"size(array_distinct({_LINES}))",
+    "capitals": _count_of(r"\p{Lu}"),
+    "digits": _count_of("0-9"),
+    "symbols": _count_of("#*$%&|<>"),
+    "stops": _count_of(".,"),
+    "exclamations": _count_of("!?"),
+}
+
+
+class Ratio(NamedTuple):
+    """A statistic: one of a text's counts, divided by a power of another that is taken as at least 1."""
+
+    of: str
+    per: str
+    power: float = 1.0
+
+    def column(self, counts: Column) -> Column:
+        """The statistic, given a struct of counts."""
+        return counts[self.of] / F.greatest(counts[self.per], F.lit(1)) ** self.power
+
 
-# Each is taken as 0 for a null or empty text.
 STATISTICS = {
-    "n_words": f"size({_WORDS})",
-    "chars_per_word": f"length(text) / greatest(size({_WORDS}), 1)",
-    "distinct_word_share": f"size(array_distinct({_WORDS})) / greatest(size({_WORDS}), 1)",
-    "vocabulary_growth": f"ln(1 + size(array_distinct({_WORDS}))) / ln(1 + greatest(size({_WORDS}), 1))",
-    "chars_per_line": f"length(text) / size({_LINES})",
-    "distinct_line_share": f"size(array_distinct({_LINES})) / size({_LINES})",
-    "capital_share": _share_of(r"\p{Lu}"),
-    "digit_share": _share_of("0-9"),
-    "symbol_share": _share_of("#*$%&|<>"),
-    "stop_share": _share_of(".,"),
-    "exclamation_share": _share_of("!?"),
+    "n_words": Ratio("words", "texts"),
+    "chars_per_word": Ratio("characters", "words"),
+    # Vocabulary grows more slowly than a text does, so a plain share would count against long ones.
+    "vocabulary_richness": Ratio("distinct_words", "words", 0.8),
+    "chars_per_line": Ratio("characters", "lines"),
+    "distinct_line_share": Ratio("distinct_lines", "lines"),
+    "capital_share": Ratio("capitals", "characters"),
+    "digit_share": Ratio("digits", "characters"),
+    "symbol_share": Ratio("symbols", "characters"),
+    "stop_share": Ratio("stops", "characters"),
+    "exclamation_share": Ratio("exclamations", "characters"),
 }
 
 _TREE_ROWS = 4000
@@ -71,8 +96,11 @@ def _fires(rule: Rule, statistics):
     return reduce(and_, (condition.holds(statistics) for condition in rule))
 
 
-def _statistic(name: str) -> Column:
-    return F.expr(f"double(IF(text <> '', {STATISTICS[name]}, 0))")
+def _from_statistics(names: Collection[str], formula: Callable[[dict[str, Column]], Column]) -> Column:
+    """A ``formula`` of some statistics of ``text``. Each count behind them is taken once per row."""
+    needed = sorted({count for name in names for count in STATISTICS[name][:2]})
+    counts = F.struct(*(F.expr(f"IF(text <> '', {_COUNTS[count]}, 0)").alias(count) for count in needed))
+    return F.transform(F.array(counts), lambda row: formula({name: STATISTICS[name].column(row) for name in names}))[0]
 
 
 @dataclass(frozen=True)
@@ -83,14 +111,13 @@ class RuleEnsemble:
     weights: dict[Rule, float]
 
     def probability(self) -> Column:
-        """The model as an expression over ``text`` that computes each statistic it needs once."""
+        """The model as an expression over ``text``, which measures only what its rules ask about."""
 
-        def from_statistics(statistics: Column) -> Column:
+        def formula(statistics: dict[str, Column]) -> Column:
             terms = (_fires(rule, statistics).cast("double") * weight for rule, weight in self.weights.items())
             return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
-        needed = sorted({condition.statistic for rule in self.weights for condition in rule})
-        return F.transform(F.array(F.struct(*(_statistic(name).alias(name) for name in needed))), from_statistics)[0]
+        return _from_statistics({condition.statistic for rule in self.weights for condition in rule}, formula)
 
     def __str__(self) -> str:
         rules = [f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in self.weights.items()]
@@ -126,7 +153,7 @@ def _candidate_rules(statistics: dict, good: np.ndarray, trees: int, depth: int)
     """The paths to all nodes of boosted trees; of those that fire on the same rows, the shortest."""
     rng, margins, paths = np.random.default_rng(0), np.zeros(len(good)), set()
     for _ in range(trees):
-        residuals = good - training.sigmoid(margins)
+        residuals = good - sigmoid(margins)
         rows = rng.permutation(len(good))[: min(_TREE_ROWS, len(good) * 3 // 4)]
         for path in filter(None, _leaves(statistics, residuals, rows, depth, rng)):
             inside = _fires(path, statistics)
@@ -149,7 +176,7 @@ def _lasso_logistic(fired: np.ndarray, good: np.ndarray, penalty: float) -> tupl
     share, good_share = np.bincount(pattern) / len(good), np.bincount(pattern, good) / len(good)
     intercept, weights = 0.0, np.zeros(fired.shape[1])
     for _ in range(_LASSO_STEPS):
-        fitted = training.sigmoid(intercept + design @ weights)
+        fitted = sigmoid(intercept + design @ weights)
         errors, variances = share * fitted - good_share, share * np.maximum(fitted * (1 - fitted), 1e-6)
         means = variances @ design / variances.sum()
         slopes = errors @ design - errors.sum() * means
@@ -180,8 +207,8 @@ def train_rule_ensemble(
     labels, the model is their smoothed share, which is one half without any.
     """
     sample = training.sample_texts(docs, training.quality_examples(docs, labels), max_rows)
-    measured = project(sample, "key_hash", "label", **{name: _statistic(name) for name in STATISTICS})
-    table = training.collect_sample(measured)
+    measures = _from_statistics(STATISTICS, lambda found: F.struct(*(found[name].alias(name) for name in found)))
+    table = training.collect_sample(add_fields(sample, measures).drop("text"))
     statistics, good = {name: table[name].to_numpy() for name in STATISTICS}, table["label"].to_numpy()
     rules = _candidate_rules(statistics, good, trees, depth)
     if not rules:

@@ -5,33 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fenscope.llm.texts import slices
-from fenscope.runtime import scratch_folder
+from fenscope.runtime import SPLIT_SKEWED_JOINS, scratch_folder, set_default
 
 Columns = Mapping[str, object]
 
 ROW_KEY = ["key_id", "key_hash"]
 ROW_KEY_FIELDS = "key_id long, key_hash long"
 
-_DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
-}
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _apply_defaults(spark: SparkSession) -> None:
-    """Have hot join keys split and Arrow batches kept small, unless the session says otherwise."""
-    for name, value in _DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` as a table, by default in the shared folder, and read them from there.
 
@@ -62,7 +52,7 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, how: s
     The match is null-safe, which gives either side an exchange of its own. In that shape adaptive
     execution deals the rows of a hot key over many tasks.
     """
-    _apply_defaults(rows.sparkSession)
+    set_default(rows.sparkSession, SPLIT_SKEWED_JOINS, "true")
     added = [name for name in table.columns if name not in keys]
     other = table.select(*(F.col(name).alias(name) for name in table.columns)).alias("added")
     matches = [value.eqNullSafe(F.col(f"added.{name}")) for name, value in keys.items()]
@@ -94,7 +84,7 @@ def annotate(rows: DataFrame, make_kernel: Callable[[], Callable], fields: str,
     Each task calls ``make_kernel`` once. The kernel gets about a megabyte of the first input at a
     time, or one longer value, and returns its results by name. Other columns stay in the JVM.
     """
-    _apply_defaults(rows.sparkSession)
+    set_default(rows.sparkSession, *_SMALL_BATCHES)
     schema = arrow_schema(fields)
 
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -108,7 +98,7 @@ def annotate(rows: DataFrame, make_kernel: Callable[[], Callable], fields: str,
 
 def map_batches(rows: DataFrame, step: Callable[..., Iterator[Columns]], fields: str, *arguments) -> DataFrame:
     """Run ``step(batches, *arguments)`` on each partition; it yields the columns ``fields`` by name."""
-    _apply_defaults(rows.sparkSession)
+    set_default(rows.sparkSession, *_SMALL_BATCHES)
     schema = arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,7 +81,7 @@ def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) ->
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, shard_rows: int = 16_384, block_rows: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int = 10, shard_rows: int = 16_384, block_rows: int = 16_384
 ) -> DataFrame:
     """Each query's ``k`` candidates of highest inner product; both inputs come from ``quantise``.
 

@@ -7,7 +7,7 @@ from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenscope.llm.tables import ROW_KEY, attach, row_key
@@ -32,14 +32,17 @@ def sample_texts(
     """The ``text`` and ``label`` of at most ``max_rows`` examples with at most ``max_bytes`` in all.
 
     ``examples`` holds the key, ``size`` and ``label`` of documents. They are drawn by a hash, so
-    the sample does not depend on partitioning; ``balanced`` draws from each label in turn. Texts
+    the sample does not depend on partitioning; ``balanced`` draws evenly from all labels. Texts
     are whole: one that no longer fits is passed over. Repeated rows count once. Only keys are
     shuffled to make the choice, and only the chosen ones are broadcast.
     """
     examples = examples.select(*ROW_KEY, "size", "label").distinct()
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("key_hash")) if balanced else F.lit(0)
-    ranked = examples.withColumn("turn", turn).where(F.col("turn") <= max_rows)
-    drawn = ranked.orderBy("turn", "key_hash", "label").limit(max_rows).toArrow()
+    order = [F.col("key_hash"), F.col("label")]
+    if balanced:
+        examples = attach(examples, {"label": examples["label"]}, summarise(examples, ["label"], n="count(*)"))
+        # This is about the example's rank within its label, without gathering the label in one task.
+        order.insert(0, (F.col("key_hash") / 2.0**64 + 0.5) * F.col("n"))
+    drawn = examples.orderBy(*order).limit(max_rows).toArrow()
     fits = np.zeros(len(drawn), bool)
     for row, size in enumerate(drawn["size"].to_pylist()):
         if size <= max_bytes:
@@ -80,8 +83,3 @@ class Adagrad:
         """Move ``rows`` of the values against their gradient."""
         self.squares[rows] += gradient**2
         self.values[rows] -= self.rate * gradient / np.sqrt(self.squares[rows])
-
-
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return np.exp(-np.logaddexp(0, -margins))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
-from itertools import count, pairwise
+from itertools import count
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,9 @@ from fenscope.operators.frames import derive, project, summarise
 # Common suffixes of several labels under which domains are registered. Pass a fuller list if you have one.
 PUBLIC_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
 
-_LEVELS = ("host", "domain", "suffix", "everything")
-_STRENGTHS = (1.0, 10.0, 200.0)
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_LEVELS = ("host", "domain", "suffix")
+# The least and the most labels that a prior may be worth, and its worth where the data cannot tell.
+_WEAKEST, _STRONGEST, _USUAL_STRENGTH = 1.0, 200.0, 10.0
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)"
 
 
@@ -49,7 +50,7 @@ class UrlRule(NamedTuple):
 def split_url(url: Column) -> dict[str, Column]:
     """The ``host``, with A to Z in lower case, and the ``path``; both are empty without a ``://``."""
     host, path = (F.coalesce(F.regexp_extract(url, _AFTER_SCHEME, group), F.lit("")) for group in (1, 2))
-    return {"host": F.translate(host, _UPPER, _LOWER), "path": path}
+    return {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
 
 
 def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
@@ -59,25 +60,19 @@ def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     for size in sorted({suffix.count(".") + 1 for suffix in suffixes}):
         labels = F.when(F.substring_index(name, ".", -size).isin(*suffixes), size).otherwise(labels)
     domain, suffix = (F.call_function("substring_index", name, F.lit("."), -labels - more) for more in (1, 0))
-    return derive(
-        hosts,
-        domain=F.when(numeric, name).otherwise(domain),
-        suffix=F.when(numeric, "").otherwise(suffix),
-        everything="true",
-    )
+    return derive(hosts, domain=F.when(numeric, name).otherwise(domain), suffix=F.when(numeric, "").otherwise(suffix))
 
 
-def _prior_strength(children: DataFrame, parent: str) -> float:
+def _prior_strength(children: DataFrame, parent: Sequence[str]) -> float:
     """How many labels a parent's share is worth to its children, by the method of moments.
 
     Under a beta-binomial of strength m, two pages of one child disagree m / (m + 1) times as often as
     pages of two siblings. Weights level off, so that no large child decides alone.
     """
-    weakest, fallback, strongest = _STRENGTHS
     rated = derive(children.where("good + bad > 1.5"), n="good + bad", p="good / n", w="(n - 1) / (n + 9)")
     families = summarise(
         rated,
-        [parent],
+        parent,
         size="count(*)",
         within="sum(w * p * (1 - p) * n / (n - 1))",
         across="""sum(w) * try_divide(sum(w * p) * sum(w * (1 - p)) - sum(w * w * p * (1 - p)),
@@ -85,8 +80,8 @@ def _prior_strength(children: DataFrame, parent: str) -> float:
     )
     within, across = families.where("size > 1").selectExpr("sum(within)", "sum(across)").first()
     if not across or across < 1e-9:
-        return fallback
-    return max(weakest, within / max(across - within, within / strongest))
+        return _USUAL_STRENGTH
+    return max(_WEAKEST, within / max(across - within, within / _STRONGEST))
 
 
 def _beta_cdf(x: np.ndarray, a: np.ndarray, b: np.ndarray, log_beta: np.ndarray) -> np.ndarray:
@@ -129,17 +124,23 @@ def host_reputation(
     counts = {"good": "count_if(outcome AND host <> '') + 0d", "bad": "count_if(NOT outcome AND host <> '') + 0d"}
     children = save(_with_ancestors(summarise(pages, ["host"], **counts), suffixes))
     levels = []
-    for depth, (level, parent) in enumerate(pairwise(_LEVELS), start=1):
-        strength = _prior_strength(children, parent)
+    for depth, level in enumerate(_LEVELS):
+        ancestors = _LEVELS[depth + 1 :]
+        strength = _prior_strength(children, ancestors)
         # Pages of one child are correlated, so together they tell its parent less than their number.
         weighed = derive(children, weight=f"least(1d, ({strength}d + 1) / ({strength}d + good + bad))")
-        levels.append((level, parent, weighed, strength))
-        children = save(summarise(weighed, _LEVELS[depth:], good="sum(weight * good)", bad="sum(weight * bad)"))
-    posterior = project(children, "everything", a="1 + good", b="1 + bad")
-    for level, parent, weighed, strength in reversed(levels):
+        levels.append((level, ancestors, weighed, strength))
+        children = save(summarise(weighed, ancestors, good="sum(weight * good)", bad="sum(weight * bad)"))
+    good, bad = children.fillna(0).first()
+    posterior = None
+    for level, ancestors, weighed, strength in reversed(levels):
+        if ancestors:
+            with_parent = attach(weighed, {ancestors[0]: weighed[ancestors[0]]}, posterior)
+        else:
+            with_parent = derive(weighed, a=F.lit(1 + good), b=F.lit(1 + bad))
         # A child's prior is what its parent's posterior would be without it, widened by their spread.
         others = derive(
-            attach(weighed, {parent: weighed[parent]}, posterior),
+            with_parent,
             other_a="a - weight * good",
             other_b="b - weight * bad",
             shrink=f"{strength}d / ({strength}d + other_a + other_b + 1)",

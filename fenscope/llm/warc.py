@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenscope.llm.tables import Columns, attach, map_batches, save
-from fenscope.operators.frames import broadcast_if_small, project, summarise
+from fenscope.operators.frames import broadcast_if_small, greatest_per_key, project, summarise
 from fenscope.runtime import qualified_folder, shuffle_partitions
 
 _SUMMARY_FIELDS = "page_id long, url string, record_type string, payload_digest string, payload_bytes long"
@@ -202,6 +202,7 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     """Add the ``html`` to some rows of an archive's index, revisits included, reading each payload once."""
     responses = read_index(selected.sparkSession, folder).where("record_type = 'response'")
-    needed = responses.dropDuplicates(["payload_digest"]).join(selected, "payload_digest", "left_semi")
+    one_each = greatest_per_key(responses, ["payload_digest"], ["file", "offset"])
+    needed = one_each.join(selected.select("payload_digest").distinct(), "payload_digest")
     payloads = project(read_records(needed, folder), "payload_digest", html="string(payload)")
     return attach(selected, {"payload_digest": selected["payload_digest"]}, payloads)

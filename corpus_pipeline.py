@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenscope import cli
 from fenscope.llm.language import identify_language, train_language_model
 from fenscope.llm.near_duplicates import drop_near_duplicates
 from fenscope.llm.packing import cut_documents, pack_pieces
@@ -71,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

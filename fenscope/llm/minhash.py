@@ -16,9 +16,15 @@ from fenscope.llm import texts as tx
 from fenscope.llm.tables import Columns
 
 HASHES = 256
+PARITY_BITS = 2048
 SKETCH_FIELDS = "n_shingles long, signature array<long>, bands array<long>"
 
 
+def least_difference(left: str, right: str) -> Column:
+    """From two parity columns, a lower bound on the number of shingles that only one of the sets holds."""
+    return F.expr(" + ".join(f"bit_count({left}[{word}] ^ {right}[{word}])" for word in range(PARITY_BITS // 64)))
+
+
 @dataclass(frozen=True)
 class MinHash:
     """Texts are linked if their sets of shingles have a Jaccard similarity of ``percent`` or more.
@@ -68,7 +74,7 @@ class MinHash:
         return self._corrected(HASHES - F.expr(" + ".join(counts)))
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A 32-bit hash of each distinct shingle, and the bounds of the texts among them."""
+        """A 64-bit hash of each distinct shingle, and the bounds of the texts among them."""
         data, bounds = tx.flatten(texts)
         words = tx.split_words(np.frombuffer(data.tobytes().lower(), np.uint8), bounds)
         lengths = np.diff(words.bounds)
@@ -81,11 +87,12 @@ class MinHash:
         word_hashes, hashes = tx.hash_each([*words.vocabulary, b""]), np.uint64(0)
         for column in columns:
             hashes = tx.mix(hashes + word_hashes[column[distinct]])
-        return (hashes >> 32).astype(np.uint32), np.searchsorted(owner[distinct], np.arange(len(bounds)))
+        return hashes, np.searchsorted(owner[distinct], np.arange(len(bounds)))
 
     def sketch(self, texts: pa.Array) -> Columns:
         """The columns ``SKETCH_FIELDS``: the size of each set, its packed signature and its band keys."""
         hashes, bounds = self._shingles(texts)
+        hashes = hashes.astype(np.uint32)
         seeds, filled = tx.mix(np.arange(1, HASHES + 1, dtype=np.uint64)), np.diff(bounds) > 0
         minima, permuted = np.zeros((len(texts), HASHES), np.uint64), np.empty_like(hashes)
         for column, multiplier in enumerate(seeds.astype(np.uint32) | 1):
@@ -103,16 +110,20 @@ class MinHash:
             "bands": list(keys.view(np.int64)),
         }
 
+    def parity(self, texts: pa.Array) -> Columns:
+        """A ``parity`` bitmap of each set, in which every shingle flips one bit."""
+        hashes, bounds = self._shingles(texts)
+        bitmaps, bits = np.zeros((len(texts), PARITY_BITS // 64), np.uint64), hashes % PARITY_BITS
+        np.bitwise_xor.at(bitmaps, (tx.owners(bounds), bits // 64), np.uint64(1) << bits % 64)
+        return {"parity": list(bitmaps.view(np.int64))}
+
     def shingle_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """For rows of ``node`` and ``text``, a row for each distinct ``shingle``, as a 64-bit hash."""
+        """For rows of ``node`` and ``text``, a row for each distinct ``shingle``, as a hash."""
         for rows in (batch[part] for batch in batches for part in tx.slices(batch["text"])):
-            sets = [self.shingle_set(text) for text in tx.as_objects(rows["text"])]
-            yield {
-                "node": np.repeat(rows["node"], list(map(len, sets))),
-                "shingle": tx.hash_each(b" ".join(shingle) for shingles in sets for shingle in shingles).view(np.int64),
-            }
+            hashes, bounds = self._shingles(rows["text"])
+            yield {"node": rows["node"].take(tx.owners(bounds)), "shingle": hashes.view(np.int64)}
 
-    def shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def _shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The full set of a text that has words."""
         words = text.lower().split()
         return set(zip(*(words[offset:] for offset in range(self.shingle_words)))) or {tuple(words)}
@@ -120,6 +131,6 @@ class MinHash:
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The rows whose ``text_a`` and ``text_b`` are linked, judged on their full sets."""
         for batch in batches:
-            sets = zip(*(map(self.shingle_set, tx.as_objects(batch[name])) for name in ("text_a", "text_b")))
+            sets = zip(*(map(self._shingle_set, tx.as_objects(batch[name])) for name in ("text_a", "text_b")))
             linked = [(100 + self.percent) * len(a & b) >= self.percent * (len(a) + len(b)) for a, b in sets]
             yield batch.filter(pa.array(linked, pa.bool_()))

@@ -3,26 +3,25 @@
 1. Identical texts become one *node*. Nodes that share a MinHash band fall in one *bucket*.
 2. Each node is compared with the most central nodes of its buckets. That joins up a group of near
    copies with work in proportion to its size.
-3. Whatever shares a bucket but not yet a component is compared as well, so no link is lost. Among nodes
-   of crowded buckets, those pairs are narrowed down by an exact filter on their rarest shingles.
+3. Whatever shares a bucket but not yet a component is compared as well, so no link is lost. Exact bounds
+   narrow those pairs down: rare shingles among the nodes of crowded buckets, then parity bitmaps.
 
 A comparison first estimates the similarity from b-bit signatures, then confirms it on the full sets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenscope.llm.components import connected_components, relabel
-from fenscope.llm.minhash import SKETCH_FIELDS, MinHash
+from fenscope.llm.minhash import SKETCH_FIELDS, MinHash, least_difference
 from fenscope.llm.tables import ROW_KEY, annotate, attach, map_batches, row_key, save
 from fenscope.operators.frames import derive, project, summarise
 
 CROWDED_NODES = 16
 
 _BLOCK_NODES = 512
-_SKETCH = ["node", "n_shingles", "signature"]
 
 
 def _distinct_rows(docs: DataFrame, **columns: str) -> DataFrame:
@@ -31,14 +30,15 @@ def _distinct_rows(docs: DataFrame, **columns: str) -> DataFrame:
     return summarise(docs, keys, **{name: f"first({value})" for name, value in columns.items()})
 
 
-def _candidates(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes that share a band: their ``buckets``, the total and the largest size of those, and ``text``."""
+def _candidates(docs: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
+    """The nodes that share a band: their ``buckets``, those buckets' sizes, ``text`` and ``parity``."""
     banded = project(nodes, "node", bucket="explode(bands)")
     shared = summarise(banded, ["bucket"], size="count(*)").where("size > 1")
     members = attach(banded, {"bucket": banded["bucket"]}, shared, "inner")
     crowds = summarise(members, ["node"], buckets="collect_list(bucket)", centrality="sum(size)", crowd="max(size)")
-    described = crowds.join(nodes.select(*_SKETCH, "example.key_id", "example.key_hash"), "node")
-    return save(described.join(_distinct_rows(docs, text="binary(text)"), ROW_KEY).drop(*ROW_KEY))
+    described = crowds.join(nodes.select("node", "n_shingles", "signature", "example.*"), "node")
+    with_text = described.join(_distinct_rows(docs, text="binary(text)"), ROW_KEY).drop("no_id", *ROW_KEY)
+    return save(annotate(with_text, lambda: scheme.parity, "parity array<long>", "text"))
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
@@ -70,19 +70,22 @@ def _by_rare_shingles(crowded: DataFrame, scheme: MinHash) -> DataFrame:
     shared = attach(shingles, {"shingle": shingles["shingle"]}, counts, "inner")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     ranked = project(shared, "node", bucket="shingle", remaining=F.row_number().over(commonest_first))
-    described = ranked.join(crowded.select(*_SKETCH, "component"), "node")
-    return described.where(f"100 * remaining >= {scheme.percent} * n_shingles")
+    described = ranked.join(crowded.select("node", "n_shingles", "component"), "node")
+    return described.where(f"100L * remaining >= {scheme.percent} * n_shingles")
 
 
-def _pairs_across_components(members: DataFrame, scheme: MinHash) -> DataFrame:
+def _pairs_across_components(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
     """The likely pairs that share a ``bucket`` but not a ``component``.
 
     One of such a pair lies outside the bucket's largest component, so only those outsiders search. A large
     bucket is split into blocks, each of which meets them in a task of its own.
     """
 
-    def can_link(overlap: str, sizes: str) -> str:
-        return f"{100 + scheme.percent} * {overlap} >= {scheme.percent} * ({sizes})"
+    def can_link(overlap: Column, sizes: Column) -> Column:
+        return (100 + scheme.percent) * overlap.cast("long") >= scheme.percent * sizes
+
+    def with_sketches(rows: DataFrame) -> DataFrame:
+        return rows.join(candidates.select("node", "signature", "parity"), "node")
 
     parts = summarise(members, ["bucket", "component"], size="count(*)", smallest="min(n_shingles)")
     buckets = summarise(
@@ -93,13 +96,17 @@ def _pairs_across_components(members: DataFrame, scheme: MinHash) -> DataFrame:
         smallest="min(smallest)",
         blocks=f"ceil(sum(size) / {_BLOCK_NODES})",
     )
-    mixed = save(attach(members, {"bucket": members["bucket"]}, buckets.where("parts > 1"), "inner"))
-    mixed = mixed.where(can_link("remaining", "n_shingles + smallest"))
-    outsiders = derive(mixed.where("component <> main"), block="explode(sequence(0, blocks - 1))")
-    others = derive(mixed, block="pmod(xxhash64(node), blocks)")
-    pairs = outsiders.alias("x").join(others.alias("y"), F.expr("x.bucket <=> y.bucket AND x.block <=> y.block"))
+    mixed = attach(members, {"bucket": members["bucket"]}, buckets.where("parts > 1"), "inner")
+    mixed = save(mixed.where(can_link(F.col("remaining"), F.expr("n_shingles + smallest"))))
+    outsiders = mixed.where("component <> main")
+    others = attach(mixed, {"bucket": mixed["bucket"]}, outsiders.select("bucket").distinct(), "inner")
+    x = derive(with_sketches(outsiders), block="explode(sequence(0, blocks - 1))").alias("x")
+    y = derive(with_sketches(others), block="pmod(xxhash64(node), blocks)").alias("y")
+    sizes = F.expr("x.n_shingles + y.n_shingles")
+    pairs = x.join(y, F.expr("x.bucket <=> y.bucket AND x.block <=> y.block"))
     pairs = pairs.where("y.component = y.main OR x.component < y.component")
-    pairs = pairs.where(can_link("least(x.remaining, y.remaining)", "x.n_shingles + y.n_shingles"))
+    pairs = pairs.where(can_link(F.least("x.remaining", "y.remaining"), sizes))
+    pairs = pairs.where(can_link((sizes - least_difference("x.parity", "y.parity")) / 2, sizes))
     pairs = pairs.where(scheme.estimate("x.signature", "y.signature") >= scheme.cutoff())
     return project(pairs, a="least(x.node, y.node)", b="greatest(x.node, y.node)").distinct()
 
@@ -112,12 +119,13 @@ def _components(candidates: DataFrame, scheme: MinHash, crowded_nodes: int) -> D
     # Two crowded nodes meet by their rare shingles, so in a band they count as one component.
     by_band = project(
         labelled,
-        *_SKETCH,
+        "node",
+        "n_shingles",
         component=f"IF(crowd > {crowded_nodes}, -1, component)",
         remaining="n_shingles",
         bucket="explode(buckets)",
     )
-    pairs = _pairs_across_components(save(by_band.unionByName(by_shingle)), scheme)
+    pairs = _pairs_across_components(save(by_band.unionByName(by_shingle)), candidates, scheme)
     return connected_components(_confirmed(pairs, candidates, scheme).union(first))
 
 
@@ -130,7 +138,7 @@ def _with_keepers(docs: DataFrame, scheme: MinHash, crowded_nodes: int) -> DataF
     nodes = summarise(sketches.where("n_shingles > 0"), ["content"], example="min(own)", **same)
     nodes = save(derive(nodes, node="monotonically_increasing_id()"))
 
-    labels = _components(_candidates(docs, nodes), scheme, crowded_nodes)
+    labels = _components(_candidates(docs, nodes, scheme), scheme, crowded_nodes)
     linked = relabel(project(nodes, "content", "example", component="node"), "component", labels)
     keepers = summarise(linked, ["component"], leader="min(example)")
     by_content = attach(linked, {"component": linked["component"]}, keepers).select("content", "leader")

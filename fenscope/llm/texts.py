@@ -15,6 +15,9 @@ import xxhash
 
 SLICE_BYTES = 1 << 20
 
+# What a row counts for besides its text, so that a slice of very short texts has a bounded number of rows.
+_ROW_BYTES = 128
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of values of these sizes."""
@@ -56,7 +59,7 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts that are small enough to be expanded into several numbers per byte."""
-    return runs_within(byte_lengths(texts), SLICE_BYTES)
+    return runs_within(byte_lengths(texts) + _ROW_BYTES, SLICE_BYTES)
 
 
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

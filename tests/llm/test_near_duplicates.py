@@ -63,7 +63,8 @@ def test_the_threshold_is_exact_and_long_texts_are_whole(spark):
     assert rows_of(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
-def test_confirmations_grow_in_proportion_to_a_hot_group(spark, monkeypatch):
+@pytest.mark.parametrize("fewest_edits", [0, 1], ids=["with its original", "without"])
+def test_a_hot_group_needs_few_confirmations(spark, monkeypatch, fewest_edits):
     counted, confirm = [], module._confirmed
 
     def counting(pairs, *rest):
@@ -71,7 +72,7 @@ def test_confirmations_grow_in_proportion_to_a_hot_group(spark, monkeypatch):
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(module, "_confirmed", counting)
-    texts = [edited(prose(1, 150), n % 8, n) for n in range(2000)]
+    texts = [edited(prose(1, 150), fewest_edits + n % 8, n) for n in range(2000)]
     near_duplicates(documents(spark, texts), MinHash(3, 85))
     assert sum(counted) < 3 * len(texts)
 

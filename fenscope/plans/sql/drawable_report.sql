@@ -1,10 +1,11 @@
-WITH charts(figure, form, x_title, y_title) AS (
-    VALUES ('Abundance', '%Y-%m-%d', 'Survey Date', 'Abundance'),
-           ('Frequency', '%Y %b %d', 'Date', 'Frequency of SAV Occurrence'),
-           ('Frequency_with_total_SAV', '%Y %b %d', 'Date', 'Frequency of SAV Occurrence'),
-           ('Relative_SAV', '%Y %b', 'Survey Date', 'Relative SAV Coverage (%)')),
+WITH charts(figure, x_title, y_title) AS (
+    VALUES ('Abundance', 'Survey Date', 'Abundance'),
+           ('Frequency', 'Date', 'Frequency of SAV Occurrence'),
+           ('Frequency_with_total_SAV', 'Date', 'Frequency of SAV Occurrence'),
+           ('Relative_SAV', 'Survey Date', 'Relative SAV Coverage (%)')),
 segments AS (
-    SELECT *, strftime(survey_date, form) AS label,
+    SELECT *, CASE figure WHEN 'Abundance' THEN date_label WHEN 'Relative_SAV' THEN strftime(survey_date, '%Y %b')
+                          ELSE strftime(survey_date, '%Y %b %d') END AS label,
            CASE figure WHEN 'Abundance' THEN abundance WHEN 'Relative_SAV' THEN relative_coverage ELSE frequency END AS height,
            sum(height) OVER (PARTITION BY region, figure, label ORDER BY layer) AS top
     FROM {bars}, charts),

@@ -29,6 +29,14 @@ def attach_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_on(rows, current_entries(catalog).drop("n_entries"), ["region"])
 
 
+def with_entries(summaries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`attach_catalog` for rows per survey or panel, in which no region is hot.
+
+    A plain join then reuses the catalog's partitioning, and hands it on to windows over regions.
+    """
+    return summaries.join(current_entries(catalog).drop("n_entries"), "region")
+
+
 def listed_outline_names(catalog: DataFrame) -> DataFrame:
     """Every outline name that any entry mentions, superseded entries included."""
     return project(require(catalog, "outline_name"), outline_name="trim(outline_name)").distinct()

@@ -16,7 +16,7 @@ from fenscope.functions.labels import legend_position, species_colour, species_l
 from fenscope.functions.scores import PRESENT, across
 from fenscope.geo.outlines import ring_segments
 from fenscope.operators import dominance
-from fenscope.operators.catalog import attach_catalog, current_entries
+from fenscope.operators.catalog import current_entries, with_entries
 from fenscope.operators.frames import Expression, derive, join_on, project, require, summarise
 from fenscope.operators.statistics import abundance_and_frequency, survey_statistics
 from fenscope.runtime import checkpoint
@@ -139,7 +139,7 @@ def bar_series(
     statistics: DataFrame, catalog: DataFrame, figure: Figure, pattern: str = ISO_LABEL
 ) -> DataFrame:
     """One bar segment per survey and species. Surveys with the same label share a bar."""
-    bars = survey_axis_order(attach_catalog(statistics, catalog), pattern)
+    bars = survey_axis_order(with_entries(statistics, catalog), pattern)
     segments = derive(stack_offsets(bars, figure.stacked), title=figure.title)
     shape = ("date_label", "x_position", figure.stacked, "ymin", "ymax")
     return segments.select(*SURVEY, "species", *shape, "title", *figure.overlay)
@@ -158,7 +158,7 @@ def codominant_map_points(visits: DataFrame, catalog: DataFrame) -> DataFrame:
     drawn = ("site", "row_id", "species", "cover", "x", "y")
     tied = dominance.tie_offsets(dominance.snap_coordinates(dominance.top_species_with_ties(visits)))
     markers = checkpoint(tied.select(*PANEL, "survey_number", *drawn))
-    panels = derive(attach_catalog(facet_order(markers), catalog), title=DOMINANCE_MAP.title)
+    panels = derive(with_entries(facet_order(markers), catalog), title=DOMINANCE_MAP.title)
     placed = join_on(require(markers, "cover"), panels, PANEL)
     return placed.select(*PANEL, "facet_position", *drawn, "title")
 
@@ -177,7 +177,7 @@ def total_cover_map_points(markers: DataFrame, catalog: DataFrame) -> DataFrame:
         low="min(low) OVER (PARTITION BY region)",
         high="max(high) OVER (PARTITION BY region)",
     )
-    panels = derive(attach_catalog(panels, catalog), title=TOTAL_COVER_MAP.title)
+    panels = derive(with_entries(panels, catalog), title=TOTAL_COVER_MAP.title)
     scaled = derive(
         join_on(markers, panels, PANEL),
         scaled_cover="coalesce(try_divide(total_cover - low, high - low), 0.5D)",
@@ -203,7 +203,7 @@ def survey_facets(markers: DataFrame) -> DataFrame:
 
 def facet_outlines(markers: DataFrame, catalog: DataFrame, outlines: DataFrame) -> DataFrame:
     """Repeat each region's outline vertices for every survey on its maps."""
-    facets = require(attach_catalog(survey_facets(markers), catalog), "outline_name")
+    facets = require(with_entries(survey_facets(markers), catalog), "outline_name")
     repeated = join_on(outlines, facets, ["outline_name"])
     return repeated.select(*SURVEY, "display_date", *VERTEX, "lon", "lat")
 
@@ -224,7 +224,7 @@ def outline_segments(outlines: DataFrame) -> DataFrame:
 
 def map_outline_paths(markers: DataFrame, catalog: DataFrame, segments: DataFrame) -> DataFrame:
     """Repeat each region's :func:`outline_segments` for every panel that ``markers`` fall in."""
-    panels = attach_catalog(markers.select(*PANEL).distinct(), catalog)
+    panels = with_entries(markers.select(*PANEL).distinct(), catalog)
     paths = join_on(segments, panels, ["outline_name"])
     return paths.select(*PANEL, *VERTEX[1:], "lon", "lat", "lon_end", "lat_end", "aspect")
 

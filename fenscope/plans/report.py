@@ -79,18 +79,19 @@ def drawable_report(
         return report.publish("bars_and_panels", manifests.bars_and_panels(report.marks(), paths))
 
 
-def refresh_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = ISO_LABEL
+) -> DataFrame:
     """Bring a stored report up to date with the revisions, and say which figures must be redrawn.
 
     Unless ``out_dir`` holds the whole ``region_report`` of the sheet, the first run stores it. Only regions
     that a revised row has ever belonged to are recomputed, and all their tables change at once. Changes
-    are counted against what was stored, so a second run finds none.
+    are counted against what was stored, so a second run finds none. ``pattern`` is as in that report.
     """
-    folder, (visits, catalog, outlines) = Store(spark, out_dir), _inputs(spark, data_dir, None)
+    folder, catalog = Store(spark, out_dir), read_catalog(spark, data_dir)
     listed = figures.artifact_names(catalog)
     if not folder.exists(MANIFEST) or not listed.subtract(folder.read(MANIFEST).select(listed.columns)).isEmpty():
-        with folder.transaction() as store:
-            Report(store).write(visits, catalog, outlines)
+        region_report(spark, data_dir, folder.folder, pattern=pattern)
 
     sheet, log = read_sheet(spark, data_dir), read_table(spark, data_dir, "visit_revisions")
     touched, winners = concurrently(
@@ -100,9 +101,9 @@ def refresh_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     revised = tidy_survey(revisions.revision_change(winners).apply_to(revisions.unrevised(sheet)))
     with folder.transaction() as store:
-        report = Report(store, touched)
+        report = Report(store, touched, labels=dict.fromkeys(figures.BAR_CHARTS, pattern))
         old_marks, old_outlines = report.marks(), report.read(MAP_OUTLINES)
-        report.write(report.within(revised), report.within(catalog), outlines)
+        report.write(report.within(revised), report.within(catalog), read_outlines(spark, data_dir))
     return manifests.figure_changes(
         folder.read(MANIFEST), old_marks, report.marks(), old_outlines, report.read(MAP_OUTLINES)
     )

@@ -5,7 +5,9 @@ WITH versions AS (
     FROM (FROM site_visits UNION ALL BY NAME SELECT DISTINCT * FROM visit_revisions)
     WINDOW by_age AS (PARTITION BY row_id ORDER BY revised_ts NULLS FIRST, revision_id)),
 cells AS (
-    SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY row_id, name ORDER BY version) AS differs
+    -- Values are compared as text, in which the number zero has two spellings.
+    SELECT *, IF(value = '-0.0', '0.0', value) AS spelt,
+           spelt IS DISTINCT FROM lag(spelt) OVER (PARTITION BY row_id, name ORDER BY version) AS differs
     FROM (SELECT row_id, version,
                  COLUMNS(* EXCLUDE (row_id, version, valid_from, deleted, received_ts, revision_id,
                                     change_kind, revised_ts))::VARCHAR

@@ -149,7 +149,7 @@ def _value(
     if kind == "s":
         return None, strings[int(raw)], None
     if kind == "str":
-        return None, raw, None
+        return None, _ESCAPED_RUN.sub(_unescape, raw), None
     if kind == "b":
         return None, "TRUE" if raw == "1" else "FALSE", None
     if kind == "d":

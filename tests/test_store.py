@@ -73,3 +73,16 @@ def test_a_missing_table_is_an_error(store):
     assert not store.exists("t")
     with pytest.raises(FileNotFoundError):
         store.read("t")
+
+
+def test_a_transaction_shows_all_its_tables_or_none(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.write("old", spark.range(1))
+    with pytest.raises(RuntimeError), store.transaction() as pending:
+        pending.upsert("old", spark.range(5, 6), ["id"])
+        raise RuntimeError("stopped")
+    with store.transaction() as pending:
+        pending.write("new", spark.range(2))
+        assert pending.upsert("old", spark.range(7, 8), ["id"]).count() == 2
+        assert not store.exists("new") and store.read("old").count() == 1
+    assert rows_of(store.read("old")) == [(0,), (7,)] and store.read("new").count() == 2

@@ -8,7 +8,7 @@ import numpy as np
 
 from fenscope.llm import texts as tx
 
-_PATIENCE = 30
+_PATIENCE = 60
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -40,9 +40,7 @@ def _bundles(bins: np.ndarray, underfull: np.ndarray, rng: np.random.Generator)
     return np.concatenate([np.column_stack(np.broadcast_arrays(*offer)) for offer in offers])
 
 
-def exchange_once(
-    sizes: np.ndarray, bins: np.ndarray, capacity: int, rng: np.random.Generator
-) -> bool:
+def exchange_once(sizes: np.ndarray, bins: np.ndarray, capacity: int, rng: np.random.Generator) -> bool:
     """Make a set of exchanges, in place, that each raise the sum of squared fills; say if any was found.
 
     Trading bundles covers moves, one-for-one and two-for-one swaps alike. The gain is twice the
@@ -73,10 +71,12 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each item, numbered from 0, using as few bins as the search can find.
 
     Raising the squared fills gathers the free space in ever fewer bins, until some are empty. The
-    search ends at the fewest bins that could hold the total, or when it stops finding exchanges.
+    search ends when one underfull bin is left, or when bins have stopped becoming full or empty.
     """
-    bins, rng, idle = best_fit_decreasing(sizes, capacity), np.random.default_rng(0), 0
-    fewest = -(-sizes.sum() // capacity)
-    while idle < _PATIENCE and np.count_nonzero(np.bincount(bins, sizes)) > fewest:
-        idle = 0 if exchange_once(sizes, bins, capacity, rng) else idle + 1
+    bins, rng = best_fit_decreasing(sizes, capacity), np.random.default_rng(0)
+    underfull, idle = len(sizes), 0
+    while underfull > 1 and idle < _PATIENCE:
+        exchange_once(sizes, bins, capacity, rng)
+        before, underfull = underfull, np.count_nonzero(np.bincount(bins, sizes) % capacity)
+        idle = 0 if underfull < before else idle + 1
     return np.unique(bins, return_inverse=True)[1]

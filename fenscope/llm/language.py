@@ -119,7 +119,7 @@ def train_language_model(
     start = rng.normal(0, 0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
     output = training.Adagrad(start, rate=0.1, damping=1e-8)
     for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, rng):
-        used, shares = _shares(_with_excerpts(texts.take(rows), rng))
+        used, shares = _shares(_with_excerpts(training.passages(texts, rows, rng), rng))
         hidden = shares @ embeddings.values[used]
         errors = np.exp(_log_softmax(hidden @ output.values))
         errors[np.arange(len(errors)), np.tile(truth[rows], 2)] -= 1

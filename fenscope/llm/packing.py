@@ -16,10 +16,11 @@ from fenscope.llm import bins
 from fenscope.llm import texts as tx
 from fenscope.llm.tables import Columns, map_batches, save
 from fenscope.llm.tokens import WordEncoder, pack_ids, unpack_ids
-from fenscope.operators.frames import derive, project, summarise
+from fenscope.operators.frames import project, summarise
 
 _WORDS_PER_CALL = 256
 _PIECE_FIELDS = "doc_id long, piece int, start long, length long, token_ids binary"
+_PLACE_FIELDS = "piece_id long, length long, sequence_id long, offset long, emptiest boolean"
 
 
 def _read_tokenizer(path: str) -> str:
@@ -83,35 +84,47 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
     return map_batches(texts, _cut, _PIECE_FIELDS, _read_tokenizer(tokenizer_path), capacity, end_id)
 
 
-def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[Columns]:
-    held = list(batches)
-    lengths = np.concatenate([np.zeros(0, np.int64), *(batch["length"].to_numpy() for batch in held)])
-    if lengths.max(initial=0) > capacity:
+def _place(batches: Iterator[pa.RecordBatch], capacity: int, first_shard: int) -> Iterator[Columns]:
+    if not (held := list(batches)):
+        return
+    shard = pa.Table.from_batches(held).sort_by("piece_id")
+    lengths = shard["length"].to_numpy()
+    if lengths.max() > capacity:
         raise ValueError(f"a piece of {lengths.max()} tokens does not fit in {capacity}")
     sequences = bins.pack(lengths, capacity)
     order, offsets = np.argsort(sequences, kind="stable"), np.zeros_like(lengths)
     before = tx.bounds_of(lengths[order])
     offsets[order] = before[:-1] - before[np.searchsorted(sequences[order], sequences[order])]
-    sequences += TaskContext.get().partitionId() << 32
-    for batch, start in zip(held, tx.bounds_of(list(map(len, held)))):
-        rows = slice(start, start + len(batch))
-        yield {"piece": batch["piece"], "sequence_id": sequences[rows], "offset": offsets[rows]}
+    yield {
+        "piece_id": shard["piece_id"],
+        "length": lengths,
+        "sequence_id": sequences + 2**32 * (first_shard + TaskContext.get().partitionId()),
+        "offset": offsets,
+        "emptiest": sequences == np.bincount(sequences, lengths).argmin(),
+    }
+
+
+def _places(sizes: DataFrame, capacity: int, shard_rows: int, first_shard: int = 0) -> DataFrame:
+    """Pack each shard, and then the pieces of every shard's emptiest sequence once more."""
+    shards = sizes.count() // shard_rows + 1
+    dealt = sizes.select("piece_id", "length").repartition(shards)
+    placed = save(map_batches(dealt, _place, _PLACE_FIELDS, capacity, first_shard))
+    if shards == 1 or first_shard:
+        return placed
+    return placed.where("NOT emptiest").union(_places(placed.where("emptiest"), capacity, shard_rows, shards))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 25_000) -> DataFrame:
     """Give each piece, by its ``length``, a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
-    Pieces are dealt evenly into shards of about ``shard_rows``, so that each shard has the same mix of
-    lengths whatever the order or skew of the input, and is packed on its own. Sharding costs about
-    half a sequence per shard. A null length counts as 0, and a length above ``capacity`` is an error.
+    Lengths are dealt evenly into shards of about ``shard_rows``, so that each shard has the same mix
+    whatever the order or skew of the input. The search gathers a shard's free space in few sequences, and
+    the emptiest of all shards are then merged. A null length counts as 0; one above ``capacity`` is an error.
     """
-    columns = pieces.drop("sequence_id", "offset")
-    boxed = project(columns, length="bigint(coalesce(length, 0))", piece="struct(*)")
-    saved = save(derive(boxed, tie_break="xxhash64(to_json(piece))"))
-    # A full sort makes a repeated task place every piece exactly as the lost one did.
-    shards = saved.repartition(saved.count() // shard_rows + 1).sortWithinPartitions("length", "tie_break")
-    fields = f"{saved.select('piece').schema.toDDL()}, sequence_id long, offset long"
-    return map_batches(shards, _place, fields, capacity).select("piece.*", "sequence_id", "offset")
+    columns = {"piece_id": "monotonically_increasing_id()", "length": "bigint(coalesce(length, 0))"}
+    saved = save(project(pieces.drop("sequence_id", "offset"), **columns, piece="struct(*)"))
+    places = _places(saved, capacity, shard_rows).select("piece_id", "sequence_id", "offset")
+    return saved.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

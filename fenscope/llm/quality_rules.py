@@ -94,11 +94,11 @@ def train_ngram_model(
     examples = training.quality_examples(docs, labels)
     sample = training.collect_sample(training.sample_texts(docs, examples, max_rows, max_bytes))
     texts, good = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
-    unseen = training.held_back(good)
+    unseen, rng = training.held_back(good), np.random.default_rng(0)
     weights = training.Adagrad(np.zeros((2, 1 << _BITS), np.float32), rate=1.0, damping=1e-4)
     bias = training.Adagrad(np.zeros(1), rate=1.0, damping=1e-4)
-    for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, np.random.default_rng(0)):
-        ngrams = _ngrams(texts.take(rows))
+    for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, rng):
+        ngrams = _ngrams(training.passages(texts, rows, rng))
         errors = (sigmoid(ngrams.dot(weights.values) + bias.values) - good[rows]) / len(rows)
         weights.step(ngrams.gradient(errors))
         bias.step(errors.sum())

@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fenscope.llm import texts as tx
 from fenscope.llm.tables import ROW_KEY, attach, row_key
 from fenscope.operators.frames import project, summarise
 
+_PASSAGE_BYTES = 8 << 10
+
 
 def quality_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``, from a ``quality`` of 0 or 1. Ids whose labels disagree are left out."""
@@ -73,6 +76,14 @@ def minibatches(rows: np.ndarray, size: int, steps: int, rng: np.random.Generato
         yield np.fromiter(islice(stream, min(size, len(rows))), np.int64)
 
 
+def passages(texts: pa.Array, rows: np.ndarray, rng: np.random.Generator) -> pa.Array:
+    """The texts ``rows`` for one step. A long one gives a different passage each time, which bounds the step."""
+    data, bounds = tx.flatten(texts)
+    sizes = np.minimum(np.diff(bounds)[rows], _PASSAGE_BYTES)
+    starts = rng.integers(bounds[rows], bounds[rows + 1] - sizes, endpoint=True)
+    return tx.unflatten(data[tx.ranges(starts, sizes)], tx.bounds_of(sizes))
+
+
 class Adagrad:
     """Gradient steps on ``values``, in place, that shrink where gradients have been large."""
 

@@ -18,7 +18,8 @@ def multilingual(spark, first: int, size: int, words: int):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = multilingual(spark, 0, 450, 50)
-    odd = spark.createDataFrame([(None, None, "dd"), (1, prose(1), None), (None, "12 34", "aa")], docs.schema)
+    rows = [(None, None, "dd"), (1, prose(1), None), (None, "12 34", "aa"), (2, prose(2, 200_000), "aa")]
+    odd = spark.createDataFrame(rows, docs.schema)
     return train_language_model(with_extras(docs.union(odd), "label", "size"), steps=80)
 
 

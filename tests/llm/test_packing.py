@@ -41,12 +41,17 @@ def test_repeated_rows_are_spread_over_shards_and_all_packed(spark):
     assert sum(sizes) == 120 and max(sizes) <= 40 and packed.first().other == "other"
 
 
+def test_the_leftovers_of_shards_are_merged(spark):
+    packed = pack_pieces(spark.range(35, numPartitions=1).selectExpr("2 AS length"), 10, shard_rows=8)
+    assert [offset for _, offset in rows_of(packed, "sequence_id", "offset")] == [0, 2, 4, 6, 8] * 7
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert assemble_sequences(pack_pieces(cut_documents(documents(spark, []), TOKENIZER))).isEmpty()
 
 
 def test_a_null_length_takes_no_room(spark):
-    packed = pack_pieces(spark.createDataFrame([(None,), (8,), (0,)], "length int"), 9)
+    packed = pack_pieces(spark.createDataFrame([(None,), (0,), (8,)], "length int"), 9)
     assert rows_of(packed, "sequence_id", "offset") == [(0, 0)] * 3
 
 

@@ -14,7 +14,12 @@ from fenscope.operators.tidy import was_visited
 
 
 def current_entries(catalog: DataFrame) -> DataFrame:
-    """One row per listed region from its last entry. A blank display name becomes the code."""
+    """One row per listed region from its last entry. A blank display name becomes the code.
+
+    The result can stand in for the catalog wherever superseded entries do not matter.
+    """
+    if "entry_id" not in catalog.columns:
+        return catalog
     return summarise(
         require(catalog, "region"),
         ["region"],

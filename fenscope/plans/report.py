@@ -129,7 +129,7 @@ def workbooks_to_report(
         def catalog() -> DataFrame:
             entries, unreadable = outline_workbooks.read_region_catalog(outline_files)
             store.write("unreadable_lists", unreadable)
-            return checkpoint(derive(entries, entry_id="0L"))
+            return derive(entries, entry_id="0L")
 
         def outlines() -> DataFrame:
             vertices, missing, unreadable = outline_workbooks.load_outlines(outline_files)

@@ -32,6 +32,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
             ("spark.sql.codegen.hugeMethodLimit", "8000"),
             ("spark.cleaner.referenceTracking.cleanCheckpoints", "true"),
             ("spark.python.sql.dataFrameDebugging.enabled", "false"),
+            # Reports run many short stages, for which compiling code and describing plans dominate.
+            ("spark.sql.codegen.cache.maxEntries", "2000"),
+            ("spark.sql.artifact.isolation.enabled", "false"),
+            ("spark.sql.ui.explainMode", "simple"),
             ("spark.ui.enabled", "false"),
             *(settings or {}).items(),
         ]

@@ -22,7 +22,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -29,17 +30,20 @@ def _read_tokenizer(path: str) -> str:
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added = any(not token["special"] for token in parts.get("added_tokens", []))
-    if not plain or splitter.get("add_prefix_space") or parts.get("normalizer") or added:
+    added_fit = all(
+        re.fullmatch(r"[\w<|>/\[\]]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
+        for token in parts.get("added_tokens", [])
+    )
+    if not (plain and added_fit) or splitter.get("add_prefix_space") or parts.get("normalizer"):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return definition
 
 
-def _word_encoder(definition: str) -> WordEncoder:
+def _word_encoder(definition: str, special_tokens: bool) -> WordEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -54,8 +58,10 @@ def _word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(encode_words)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[Columns]:
-    encoder = _word_encoder(definition)
+def _cut(
+    batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int, special_tokens: bool
+) -> Iterator[Columns]:
+    encoder = _word_encoder(definition, special_tokens)
     for docs in (batch[part] for batch in batches for part in tx.slices(batch["text"])):
         ids, bounds = unpack_ids(encoder(docs["text"]))
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -72,16 +78,18 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_
         }
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, special_tokens: bool = False
+) -> DataFrame:
     """Tokenise each whole ``text``, append ``end_id``, and cut what is longer than ``capacity``.
 
     Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length``
     and packed ``token_ids``. All pieces but a document's first are full. A null or empty text is just
-    ``end_id``, and the spelling of a special token is ordinary text. Every row is a document of its
-    own, even with a null or repeated ``doc_id``.
+    ``end_id``. The spelling of a special token is ordinary text, unless ``special_tokens`` has it read as
+    that token. Every row is a document of its own, even with a null or repeated ``doc_id``.
     """
-    texts = project(docs, doc_id="bigint(doc_id)", text="text")
-    return map_batches(texts, _cut, _PIECE_FIELDS, _read_tokenizer(tokenizer_path), capacity, end_id)
+    texts, definition = project(docs, doc_id="bigint(doc_id)", text="text"), _read_tokenizer(tokenizer_path)
+    return map_batches(texts, _cut, _PIECE_FIELDS, definition, capacity, end_id, special_tokens)
 
 
 def _place(batches: Iterator[pa.RecordBatch], capacity: int, first_shard: int) -> Iterator[Columns]:

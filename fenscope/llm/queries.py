@@ -59,7 +59,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The place and checksum of each piece of each document in sequences of up to 2,048 tokens."""
     docs = _read(spark, data_dir, "documents")
-    pieces = packing.cut_documents(docs, tokenizer or tokenizer_file(PACKING_TOKENIZER))
+    pieces = packing.cut_documents(docs, tokenizer or tokenizer_file(PACKING_TOKENIZER), special_tokens=True)
     return packing.pack_pieces(project(pieces, "doc_id", "piece", "start", "length", ids_crc32="crc32(token_ids)"))
 
 

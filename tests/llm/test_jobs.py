@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fenscope import cli
 from fenscope.llm import definitions, queries
 from fenscope.llm.tables import save
 from tests.builders import assert_same_rows, rows_of
@@ -69,6 +70,11 @@ def test_jobs_return_every_row(spark, sample_dir, job, table, key):
     assert rows_of(save(job(spark, sample_dir)), key) == rows_of(given, key)
 
 
+def test_the_command_line_runs_a_job_with_its_options(spark, sample_dir, tmp_path):
+    cli.main(["archived_pages", sample_dir, "--out-dir", str(tmp_path)], cli.jobs_in(queries))
+    assert list(tmp_path.glob("records/*.warc.gz")) and list(tmp_path.glob("index/*.parquet"))
+
+
 def test_the_sample_is_packed_without_a_spare_sequence(spark, sample_dir):
     packed = queries.packed_pieces(spark, sample_dir)
     used, needed = packed.selectExpr("count(DISTINCT sequence_id)", "ceil(sum(length) / 2048)").first()

@@ -18,11 +18,14 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 TOKENIZER = tokenizer_file(PACKING_TOKENIZER)
 
 
-def test_sequences_hold_every_token_of_every_document(spark):
+@pytest.mark.parametrize("special_tokens", [False, True])
+def test_sequences_hold_every_token_of_every_document(spark, special_tokens):
     texts = [*ODD_TEXTS, *(" a" * n for n in (63, 64, 127)), prose(0, 160_000), *(prose(n, n) for n in range(40))]
+    texts.append("a  <|endoftext|>  b<|endoftext|>'s.<|endoftext")
     library = Tokenizer.from_file(TOKENIZER)
-    library.encode_special_tokens = True
-    packed = pack_pieces(cut_documents(documents(spark, texts), TOKENIZER, 64), 64, shard_rows=3000)
+    library.encode_special_tokens = not special_tokens
+    pieces = cut_documents(documents(spark, texts), TOKENIZER, 64, special_tokens=special_tokens)
+    packed = pack_pieces(pieces, 64, shard_rows=3000)
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "token_ids"))
     rebuilt = [[] for _ in texts]
     for doc, piece, start, length, sequence, offset in rows_of(packed.drop("token_ids")):

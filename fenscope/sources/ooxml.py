@@ -36,6 +36,7 @@ DAMAGE = (
 _ESCAPED_RUN = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 _ROWS_START = re.compile(rb"<(\w+:|)sheetData>")
 _NUMBERED_ROW = re.compile(rb'<(?:\w+:)?row r="')
+_COMMENT_OR_CDATA = re.compile(rb"<!--.*?-->|<!\[CDATA\[(.*?)\]\]>", re.DOTALL)
 _WHOLE_VALUE = re.compile(rb"v>\s*(\d{1,9})\s*<")
 
 
@@ -73,10 +74,10 @@ class Workbook:
     def pieces(self, member: str, size: int) -> Iterator[tuple[bytes, dict[int, str]]]:
         """Cut a sheet between rows into documents of about ``size`` bytes, without parsing it.
 
-        Each comes with the shared strings that it may use. A sheet with comments or CDATA, in
-        which a tag may not be one, is left whole.
+        Each comes with the shared strings that it may use. Comments are dropped and CDATA is escaped
+        first, so that whatever looks like a tag is one. A sheet that declares entities is left whole.
         """
-        xml = self.archive.read(member)
+        xml = _COMMENT_OR_CDATA.sub(_as_plain_text, self.archive.read(member))
         opening = None if b"<!" in xml else _ROWS_START.search(xml)
         head, start = b"", 0
         while opening and (cut := _NUMBERED_ROW.search(xml, max(start, opening.end()) + size)):
@@ -109,6 +110,10 @@ def rows(
             yield number, cells
 
 
+def _as_plain_text(section: re.Match) -> bytes:
+    return (section[1] or b"").replace(b"&", b"&amp;").replace(b"<", b"&lt;").replace(b">", b"&gt;")
+
+
 def _column_position(letters: str) -> int:
     if not re.fullmatch("[A-Z]{0,3}", letters):
         raise ValueError(f"{letters!r} is not a column")

@@ -211,6 +211,13 @@ def test_lists_and_vertex_files_resolve_to_their_latest_version(spark, tmp_path)
     assert rows_of(store.read("outlines_without_file")) == [("gone",), ("x",)]
 
 
+def test_a_sheet_with_comments_and_cdata_is_still_cut_between_rows():
+    tricky = ("inlineStr", '<!-- <row r="9"> --><is><t><![CDATA[<row r="9"> & <!-- -->]]></t></is>')
+    book = ooxml.Workbook(workbook({"Data": [[tricky]] * 3}))
+    pieces = [list(ooxml.rows(io.BytesIO(xml), {}, False)) for xml, _ in book.pieces(book.sheet_member(None), 1)]
+    assert pieces == [[(number, {0: (None, '<row r="9"> & <!-- -->', None)})] for number in (1, 2, 3)]
+
+
 def test_an_impossible_cell_address_counts_as_damage():
     # A deliberately corrupted sheet.
     sheet_xml = b'<worksheet xmlns="x"><row r="1"><c r="AAAAAAAAAAAA1"><v>1</v></c></row></worksheet>'

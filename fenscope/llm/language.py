@@ -41,7 +41,7 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An embedding per bucket, 8 MB in all, an output column per language, and the calibration.
+    """The ``embeddings`` of all buckets, a row per dimension and 8 MB at most, and the layers above them.
 
     A mean says nothing of how much evidence is behind it. Logits are therefore scaled by a factor
     that grows with the number of subwords: it tends to ``sharpness``, and is half that at ``half_at``.
@@ -57,10 +57,8 @@ class LanguageModel:
         """Each text's raw score per language, and its number of subwords."""
         subwords, codes, bounds = _subwords(texts)
         counts = tx.sums(np.diff(subwords.bounds)[codes], bounds)
-        # Only the directions that the output layer looks at need to be averaged.
-        basis, output = np.linalg.qr(self.output)
-        totals = np.column_stack([subwords.totals(row, codes, bounds) for row in basis.T @ self.embeddings.T])
-        return totals / np.maximum(counts, 1)[:, None] @ output, counts
+        totals = np.column_stack([subwords.totals(row, codes, bounds) for row in self.embeddings])
+        return totals / np.maximum(counts, 1)[:, None] @ self.output, counts
 
     def log_probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Calibrate the result of ``logits``."""
@@ -99,18 +97,7 @@ def _calibrate(model: LanguageModel, texts: pa.Array, truth: np.ndarray) -> Lang
     return max((replace(model, sharpness=a, half_at=b) for a, b in grid), key=likelihood)
 
 
-def train_language_model(
-    docs: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
-) -> LanguageModel:
-    """Learn ``lang`` from ``text`` by stochastic gradient descent; rows that lack either are ignored.
-
-    It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, drawn evenly
-    from all languages, of which a fifth is held back for calibration. Without any example the
-    model knows only ``und``.
-    """
-    examples = project(docs, **row_key(docs), size="octet_length(text)", label="string(lang)")
-    examples = examples.where("label IS NOT NULL AND size > 0")
-    sample = training.collect_sample(training.sample_texts(docs, examples, max_rows, max_bytes, balanced=True))
+def _fit(sample: pa.Table, steps: int) -> LanguageModel:
     texts = sample["text"].combine_chunks()
     names, truth = np.unique(sample["label"].to_numpy(), return_inverse=True)
     languages, unseen, rng = tuple(names) or (UNDETERMINED,), training.held_back(truth), np.random.default_rng(0)
@@ -126,12 +113,29 @@ def train_language_model(
         errors /= len(errors)
         embeddings.step(shares.T @ (errors @ output.values.T), used)
         output.step(hidden.T @ errors)
-    model = LanguageModel(languages, embeddings.values, output.values)
+    # Only the directions that the output layer looks at need to be kept.
+    basis, reduced = np.linalg.qr(output.values)
+    model = LanguageModel(languages, basis.T @ embeddings.values.T, reduced)
     if unseen.any():
         return _calibrate(model, _with_excerpts(texts.filter(unseen), rng), np.tile(truth[unseen], 2))
     return model
 
 
+def train_language_model(
+    docs: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
+) -> LanguageModel:
+    """Learn ``lang`` from ``text`` by stochastic gradient descent; rows that lack either are ignored.
+
+    It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, drawn evenly
+    from all languages, of which a fifth is held back for calibration. Without any example the
+    model knows only ``und``.
+    """
+    examples = project(docs, **row_key(docs), size="octet_length(text)", label="string(lang)")
+    examples = examples.where("label IS NOT NULL AND size > 0")
+    sample = training.sample_texts(docs, examples, max_rows, max_bytes, balanced=True)
+    return LanguageModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps))))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
     """Predict the language of each whole ``text``, in one pass without a shuffle.
 

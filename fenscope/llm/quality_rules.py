@@ -82,17 +82,7 @@ def _calibrate(model: NgramModel, texts: pa.Array, good: np.ndarray) -> NgramMod
     return replace(model, slope=slope, intercept=slope * model.intercept + shift)
 
 
-def train_ngram_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
-) -> NgramModel:
-    """Fit and calibrate the regression on ``labels`` (``doc_id``, ``quality`` 0 or 1).
-
-    It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, of which a
-    fifth is held back for calibration. With under five examples of either label the model stays
-    uncalibrated; with none at all it gives every text a probability of one half.
-    """
-    examples = training.quality_examples(docs, labels)
-    sample = training.collect_sample(training.sample_texts(docs, examples, max_rows, max_bytes))
+def _fit(sample: pa.Table, steps: int) -> NgramModel:
     texts, good = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
     unseen, rng = training.held_back(good), np.random.default_rng(0)
     weights = training.Adagrad(np.zeros((2, 1 << _BITS), np.float32), rate=1.0, damping=1e-4)
@@ -106,6 +96,19 @@ def train_ngram_model(
     return _calibrate(model, texts.filter(unseen), good[unseen]) if len(set(good[unseen])) == 2 else model
 
 
+def train_ngram_model(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
+) -> NgramModel:
+    """Fit and calibrate the regression on ``labels`` (``doc_id``, ``quality`` 0 or 1).
+
+    It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, of which a
+    fifth is held back for calibration. With under five examples of either label the model stays
+    uncalibrated; with none at all it gives every text a probability of one half.
+    """
+    sample = training.sample_texts(docs, training.quality_examples(docs, labels), max_rows, max_bytes)
+    return NgramModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps))))
+
+
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     """Per text, the lines that hold a word and equal an earlier line."""
     split = pc.split_pattern(texts.cast(pa.large_binary()).fill_null(b""), b"\n")

@@ -13,6 +13,7 @@ from operator import and_
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -192,6 +193,16 @@ def _lasso_logistic(fired: np.ndarray, good: np.ndarray, penalty: float) -> tupl
     return float(intercept), weights
 
 
+def _fit(sample: pa.Table, trees: int, depth: int, penalty: float) -> tuple[float, list[tuple]]:
+    """The intercept, and each rule that the lasso keeps, as plain tuples, with its weight."""
+    statistics, good = {name: sample[name].to_numpy() for name in STATISTICS}, sample["label"].to_numpy()
+    rules = _candidate_rules(statistics, good, trees, depth)
+    if not rules:
+        return float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1))), []
+    intercept, weights = _lasso_logistic(np.column_stack([_fires(rule, statistics) for rule in rules]), good, penalty)
+    return intercept, [([*map(tuple, rule)], float(weight)) for rule, weight in zip(rules, weights) if weight]
+
+
 def train_rule_ensemble(
     docs: DataFrame,
     labels: DataFrame,
@@ -202,20 +213,15 @@ def train_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn rules that predict ``labels`` (``doc_id``, ``quality`` 0 or 1) from ``text`` alone.
 
-    Spark computes the statistics of a sample of at most ``max_rows`` documents, and only those
-    numbers are collected. A higher ``penalty`` keeps fewer rules. Where nothing separates the
+    Spark computes the statistics of a sample of at most ``max_rows`` documents, and the rules are
+    fitted to those. A higher ``penalty`` keeps fewer rules. Where nothing separates the
     labels, the model is their smoothed share, which is one half without any.
     """
     sample = training.sample_texts(docs, training.quality_examples(docs, labels), max_rows)
     measures = _from_statistics(STATISTICS, lambda found: F.struct(*(found[name].alias(name) for name in found)))
-    table = training.collect_sample(add_fields(sample, measures).drop("text"))
-    statistics, good = {name: table[name].to_numpy() for name in STATISTICS}, table["label"].to_numpy()
-    rules = _candidate_rules(statistics, good, trees, depth)
-    if not rules:
-        return RuleEnsemble(float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1))), {})
-    fired = np.column_stack([_fires(rule, statistics) for rule in rules])
-    intercept, weights = _lasso_logistic(fired, good, penalty)
-    return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
+    measured = add_fields(sample, measures).drop("text")
+    intercept, rules = training.fit_in_task(measured, lambda table: _fit(table, trees, depth, penalty))
+    return RuleEnsemble(intercept, {tuple(map(Condition._make, rule)): weight for rule, weight in rules})
 
 
 def classify_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = 0.3) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from itertools import chain, count, islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fenscope.llm import texts as tx
-from fenscope.llm.tables import ROW_KEY, attach, row_key
+from fenscope.llm.tables import ROW_KEY, Columns, attach, map_batches, row_key, save
 from fenscope.operators.frames import project, summarise
 
 _PASSAGE_BYTES = 8 << 10
@@ -29,6 +32,16 @@ def quality_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(sized, {"doc_id": sized["doc_id"]}, quality_labels(labels), "inner").drop("doc_id")
 
 
+def _within_budget(batches: Iterator[pa.RecordBatch], budget: float) -> Iterator[Columns]:
+    """The examples, in order, whose ``size`` still fits."""
+    for batch in batches:
+        fits = np.zeros(len(batch), bool)
+        for row, size in enumerate(batch["size"].to_pylist()):
+            if size <= budget:
+                fits[row], budget = True, budget - size
+        yield batch.filter(fits)
+
+
 def sample_texts(
     docs: DataFrame, examples: DataFrame, max_rows: int, max_bytes: float = np.inf, balanced: bool = False
 ) -> DataFrame:
@@ -45,20 +58,25 @@ def sample_texts(
         examples = attach(examples, {"label": examples["label"]}, summarise(examples, ["label"], n="count(*)"))
         # This is about the example's rank within its label, without gathering the label in one task.
         order.insert(0, (F.col("key_hash") / 2.0**64 + 0.5) * F.col("n"))
-    drawn = examples.orderBy(*order).limit(max_rows).toArrow()
-    fits = np.zeros(len(drawn), bool)
-    for row, size in enumerate(drawn["size"].to_pylist()):
-        if size <= max_bytes:
-            fits[row], max_bytes = True, max_bytes - size
-    keys = examples.select(*ROW_KEY, "label")
-    chosen = docs.sparkSession.createDataFrame(drawn.filter(fits).select(keys.columns).to_pylist(), keys.schema)
+    drawn = examples.orderBy(*order).limit(max_rows)
+    chosen = map_batches(drawn, _within_budget, drawn.select(*ROW_KEY, "label").schema.toDDL(), max_bytes)
     texts = project(docs, **row_key(docs), text="coalesce(text, '')")
     return texts.join(F.broadcast(chosen), ROW_KEY).distinct()
 
 
-def collect_sample(sample: DataFrame) -> pa.Table:
-    """Fetch what was derived from ``sample_texts``, in a fixed but arbitrary order."""
-    return sample.toArrow().sort_by([("key_hash", "ascending"), ("label", "ascending")])
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """Apply ``fit`` to what was derived from ``sample_texts``, in a fixed order, and fetch its plain result.
+
+    The sample is bounded, so one task can hold it. Only the fitted numbers leave the executors.
+    """
+    schema = to_arrow_schema(sample.schema)
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        table = pa.concat_tables([*map(pa.table, batches)] or [schema.empty_table()])
+        yield {"fitted": [pickle.dumps(fit(table.sort_by([("key_hash", "ascending"), ("label", "ascending")])))]}
+
+    fitted = map_batches(save(sample).coalesce(1), fit_sample, "fitted binary").collect()
+    return pickle.loads(fitted[0].fitted) if fitted else fit(schema.empty_table())
 
 
 def held_back(labels: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fenscope.llm import quality_rules, rule_ensemble, training
@@ -130,7 +131,7 @@ def test_null_and_conflicting_labels_are_ignored(spark):
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     docs, labels = labelled(spark)
     samples = [
-        training.collect_sample(training.sample_texts(rows, training.quality_examples(rows, labels), 30, 20_000))
+        training.fit_in_task(training.sample_texts(rows, training.quality_examples(rows, labels), 30, 20_000), pa.table)
         for rows in (docs, docs.union(docs).repartition(7))
     ]
     assert samples[0].equals(samples[1]) and 5 < len(samples[0]) <= 30

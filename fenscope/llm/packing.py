@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +21,14 @@ from fenscope.llm.tables import Columns, map_batches, save
 from fenscope.llm.tokens import WordEncoder, pack_ids, unpack_ids
 from fenscope.operators.frames import project, summarise
 
-_WORDS_PER_CALL = 256
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 onwards.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_ALPHABET = "".join(chr(0x100 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256))
+# No UTF-8 text holds this byte, so no merge reaches across it.
+_BARRIER = 0xFF
+
+_WORDS_PER_CALL = 64
+_SLICE_BYTES = 4 << 20
 _PIECE_FIELDS = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACE_FIELDS = "piece_id long, length long, sequence_id long, offset long, emptiest boolean"
 
@@ -31,7 +40,7 @@ def _read_tokenizer(path: str) -> str:
     splitter = parts.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     added_fit = all(
-        re.fullmatch(r"[\w<|>/\[\]]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"[<\[][\w|/]+[>\]]", token["content"]) and not (token["lstrip"] or token["rstrip"])
         for token in parts.get("added_tokens", [])
     )
     if not (plain and added_fit) or splitter.get("add_prefix_space") or parts.get("normalizer"):
@@ -47,13 +56,27 @@ def _word_encoder(definition: str, special_tokens: bool) -> WordEncoder:
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    merges_only, barrier = Tokenizer(tokenizer.model), vocabulary[_ALPHABET[_BARRIER]]
+
+    def any_words(words: np.ndarray) -> list[int]:
+        return tokenizer.encode_batch_fast([[word.decode() for word in words]], True, add_special_tokens=False)[0].ids
+
+    def runs_of_letters(words: np.ndarray) -> list[int]:
+        """Each is a single pre-token, so the costly splitting can be left out."""
+        spelled, _ = codecs.charmap_decode(bytes([_BARRIER]).join(words), "strict", _ALPHABET)
+        return merges_only.encode_batch_fast([spelled], add_special_tokens=False)[0].ids
 
     def encode_words(words: Sequence[str]) -> np.ndarray:
-        calls = ([words[start : start + _WORDS_PER_CALL]] for start in range(0, len(words), _WORDS_PER_CALL))
-        encodings = (tokenizer.encode_batch_fast(call, True, add_special_tokens=False) for call in calls)
-        ids = np.concatenate([encoding.ids for (encoding,) in encodings])
-        word_bounds = tx.bounds_of([len(word.encode()) for word in words])
-        return tx.as_objects(pack_ids(ids, np.searchsorted(tx.bounds_of(token_bytes[ids]), word_bounds)))
+        encoded, packed = np.fromiter(map(str.encode, words), object), np.empty(len(words), object)
+        letters = np.fromiter((word.removeprefix(" ").isalpha() for word in words), bool)
+        for chosen, encode in ((letters, runs_of_letters), (~letters, any_words)):
+            if len(some := encoded[chosen]):
+                calls = (some[start : start + _WORDS_PER_CALL] for start in range(0, len(some), _WORDS_PER_CALL))
+                ids = np.fromiter(chain.from_iterable(map(encode, calls)), np.int64)
+                ids = ids[ids != barrier]
+                bounds = np.searchsorted(tx.bounds_of(token_bytes[ids]), tx.bounds_of(list(map(len, some))))
+                packed[chosen] = tx.as_objects(pack_ids(ids, bounds))
+        return packed
 
     return WordEncoder(encode_words)
 
@@ -62,7 +85,8 @@ def _cut(
     batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int, special_tokens: bool
 ) -> Iterator[Columns]:
     encoder = _word_encoder(definition, special_tokens)
-    for docs in (batch[part] for batch in batches for part in tx.slices(batch["text"])):
+    parts = (batch[part] for batch in batches for part in tx.runs_within(tx.byte_lengths(batch["text"]), _SLICE_BYTES))
+    for docs in parts:
         ids, bounds = unpack_ids(encoder(docs["text"]))
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-totals // capacity)

@@ -14,16 +14,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from fenscope.llm import texts as tx
 from fenscope.llm.tables import Columns, annotate
 from fenscope.llm.tokens import WordEncoder, pack_ids, unpack_ids
 
 # The pre-tokens of a text; no token spans two of them.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b stands as the character U+0100 + b, none of which means anything to sentencepiece.
 _FIRST_CHARACTER = 0x100
@@ -75,6 +76,8 @@ class Codec:
 
     def __init__(self, model: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=model)
+        # This engine has the same letters and digits as tiktoken; the regex module knows newer ones too.
+        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
         numbers = list(range(1, self._processor.get_piece_size()))
         pieces = self._processor.id_to_piece(numbers)
         self._whole = dict(zip(pieces, numbers))
@@ -85,9 +88,14 @@ class Codec:
             tokens[rank] = piece.translate(inverse).encode("latin-1")
         self._tokens = pa.array(tokens, pa.large_binary())
 
+    def _pre_tokens(self, word: str) -> list[str]:
+        if word.removeprefix(" ").isalpha():
+            return [word]
+        return [match for match, _ in self._splitter.pre_tokenize_str(word)]
+
     def encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
         """The packed ids of each word. A pre-token that is itself a token is never split."""
-        matches = list(map(SPLIT_PATTERN.findall, words))
+        matches = list(map(self._pre_tokens, words))
         pieces = [_as_piece(match.encode()) for match in chain.from_iterable(matches)]
         merged = self._processor.encode(pieces, num_threads=1)
         merged = [[self._whole[piece]] if piece in self._whole else ids for piece, ids in zip(pieces, merged)]

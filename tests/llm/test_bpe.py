@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 RANKS = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
 MODEL = bpe.serialise_model(RANKS)
 CODEC = bpe.Codec(MODEL)
-LIBRARY = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN.pattern, mergeable_ranks=RANKS, special_tokens={})
+LIBRARY = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 
 
 def expected_ids(text: str | None) -> bytes:
@@ -45,6 +45,13 @@ def test_every_token_that_is_text_is_encoded_as_the_library_does():
     assert WordEncoder(CODEC.encode_words)(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_character_is_split_as_the_library_splits_it():
+    # The apostrophe stays with a character before it only if that is neither letter, digit nor space.
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s" for point in points[at : at + 64]) for at in range(0, len(points), 64)]
+    assert WordEncoder(CODEC.encode_words)(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_token_that_no_merge_reaches_is_still_used_whole():
     codec = bpe.Codec(bpe.serialise_model({bytes([n]): n for n in range(256)} | {b"abc": 300}))
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in codec.encode_words(["abc", "abcd"])] == [

@@ -97,7 +97,7 @@ def _calibrate(model: LanguageModel, texts: pa.Array, truth: np.ndarray) -> Lang
     return max((replace(model, sharpness=a, half_at=b) for a, b in grid), key=likelihood)
 
 
-def _fit(sample: pa.Table, steps: int) -> LanguageModel:
+def _fit(sample: pa.Table, steps: int, passage_bytes: int) -> LanguageModel:
     texts = sample["text"].combine_chunks()
     names, truth = np.unique(sample["label"].to_numpy(), return_inverse=True)
     languages, unseen, rng = tuple(names) or (UNDETERMINED,), training.held_back(truth), np.random.default_rng(0)
@@ -106,7 +106,7 @@ def _fit(sample: pa.Table, steps: int) -> LanguageModel:
     start = rng.normal(0, 0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
     output = training.Adagrad(start, rate=0.1, damping=1e-8)
     for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, rng):
-        used, shares = _shares(_with_excerpts(training.passages(texts, rows, rng), rng))
+        used, shares = _shares(_with_excerpts(training.passages(texts, rows, passage_bytes, rng), rng))
         hidden = shares @ embeddings.values[used]
         errors = np.exp(_log_softmax(hidden @ output.values))
         errors[np.arange(len(errors)), np.tile(truth[rows], 2)] -= 1
@@ -122,18 +122,19 @@ def _fit(sample: pa.Table, steps: int) -> LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
+    docs: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250, passage_bytes: int = 8 << 10
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` by stochastic gradient descent; rows that lack either are ignored.
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, drawn evenly
-    from all languages, of which a fifth is held back for calibration. Without any example the
-    model knows only ``und``.
+    from all languages, of which a fifth is held back for calibration. A text longer than
+    ``passage_bytes`` enters each gradient step as a new random passage of that size; calibration and
+    prediction read it whole. Without any example the model knows only ``und``.
     """
     examples = project(docs, **row_key(docs), size="octet_length(text)", label="string(lang)")
     examples = examples.where("label IS NOT NULL AND size > 0")
     sample = training.sample_texts(docs, examples, max_rows, max_bytes, balanced=True)
-    return LanguageModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps))))
+    return LanguageModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps, passage_bytes))))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:

@@ -82,13 +82,13 @@ def _calibrate(model: NgramModel, texts: pa.Array, good: np.ndarray) -> NgramMod
     return replace(model, slope=slope, intercept=slope * model.intercept + shift)
 
 
-def _fit(sample: pa.Table, steps: int) -> NgramModel:
+def _fit(sample: pa.Table, steps: int, passage_bytes: int) -> NgramModel:
     texts, good = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
     unseen, rng = training.held_back(good), np.random.default_rng(0)
     weights = training.Adagrad(np.zeros((2, 1 << _BITS), np.float32), rate=1.0, damping=1e-4)
     bias = training.Adagrad(np.zeros(1), rate=1.0, damping=1e-4)
     for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, rng):
-        ngrams = _ngrams(training.passages(texts, rows, rng))
+        ngrams = _ngrams(training.passages(texts, rows, passage_bytes, rng))
         errors = (sigmoid(ngrams.dot(weights.values) + bias.values) - good[rows]) / len(rows)
         weights.step(ngrams.gradient(errors))
         bias.step(errors.sum())
@@ -97,16 +97,22 @@ def _fit(sample: pa.Table, steps: int) -> NgramModel:
 
 
 def train_ngram_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 5000,
+    max_bytes: int = 16 << 20,
+    steps: int = 250,
+    passage_bytes: int = 8 << 10,
 ) -> NgramModel:
     """Fit and calibrate the regression on ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, of which a
-    fifth is held back for calibration. With under five examples of either label the model stays
-    uncalibrated; with none at all it gives every text a probability of one half.
+    fifth is held back for calibration. A text longer than ``passage_bytes`` enters each gradient step as
+    a new random passage of that size; calibration and scoring read it whole. With under five examples of
+    either label the model stays uncalibrated; with none at all it gives every text a probability of one half.
     """
     sample = training.sample_texts(docs, training.quality_examples(docs, labels), max_rows, max_bytes)
-    return NgramModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps))))
+    return NgramModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps, passage_bytes))))
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from fenscope.llm.tables import arrow_schema, as_batch, save
 from fenscope.operators.frames import project, spread
 
-_FIRST_STEP = 16
+# Queries that read the lists together, and the vectors scored for them at a time: 4 MB of scores.
+_GROUP_QUERIES = 256
+_STEP_VECTORS = 2048
 _HIT_FIELDS = "query_id long, query_hash long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 
@@ -27,51 +29,84 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return project(usable, vec_id="bigint(vec_id)", vector=f"transform(embedding, x -> floor({scale} * double(x)))")
 
 
+class Leaders:
+    """Per query, the best ``k`` ids so far with their scores, and how many vectors it has ``looked_at``."""
+
+    def __init__(self, own_ids: np.ndarray, k: int, score_type: np.dtype) -> None:
+        self.own_ids, self.vacant = own_ids, -_LONG.max if score_type == np.int64 else -np.inf
+        self.ids = np.zeros((len(own_ids), k), np.int64)
+        self.scores = np.full(self.ids.shape, self.vacant, score_type)
+        self.looked_at = np.zeros(len(own_ids), np.int64)
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let the vectors ``ids`` compete, given a row of their ``scores`` for each of the queries ``askers``."""
+        last_score, last_id, k = self.scores[askers, -1], self.ids[askers, -1], self.ids.shape[1]
+        self.looked_at[askers] += len(ids)
+        rows, columns = np.divmod(np.flatnonzero(scores >= last_score[:, None]), len(ids))
+        ids, scores = ids[columns], scores[rows, columns]
+        better = (ids != self.own_ids[askers[rows]]) & ((scores > last_score[rows]) | (ids < last_id[rows]))
+        rows = np.append(np.arange(len(askers)).repeat(k), rows[better])
+        ids, scores = np.append(self.ids[askers], ids[better]), np.append(self.scores[askers], scores[better])
+        order = np.lexsort((ids, -scores, rows))
+        best = order[np.searchsorted(rows[order], np.arange(len(askers)))[:, None] + np.arange(k)]
+        self.ids[askers], self.scores[askers] = ids[best], scores[best]
+
+    def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, id and score of every place that is filled."""
+        filled = self.scores > self.vacant
+        return np.nonzero(filled)[0], self.ids[filled], self.scores[filled].clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
 class SortedLists:
     """Some vectors, and for each dimension the list of them in rising order of that component."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors, self.lists = ids, vectors, np.argsort(vectors.T, axis=1)
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ``k`` ids other than ``own_id``, their scores, and how many vectors were looked at.
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> Leaders:
+        """The best ``k`` vectors for each query, other than those with its own id.
 
         The lists are read in step, each from the end that favours the query, and every vector met is
         scored in full. No other vector can score more than the components last read would together,
-        so the search stops once that bound is below the k-th score; a tie could still win by its id.
+        so a query stops once that bound is below its k-th score; a tie could still win by its id.
+        Queries with like signs share their reading, which makes the scoring a matrix product.
         """
+        leaders, by_signs = Leaders(own_ids, k, self.vectors.dtype), np.lexsort(queries.T > 0)
+        for start in range(0, len(queries), _GROUP_QUERIES):
+            self._read_for(by_signs[start : start + _GROUP_QUERIES], queries, leaders)
+        return leaders
+
+    def _components_at(self, place: int) -> np.ndarray:
+        """The value at one place of every list."""
+        return self.vectors[self.lists[:, place], np.arange(len(self.lists))]
+
+    def _read_for(self, askers: np.ndarray, queries: np.ndarray, leaders: Leaders) -> None:
         size = len(self.ids)
-        falling, rising = np.flatnonzero(query > 0) if query.any() else [0], np.flatnonzero(query < 0)
-        seen, ids, scores = self.ids == own_id, self.ids[:0], query[:0]
-        depth = 0
-        while not seen.all():
-            start, depth = depth, min(size, 2 * depth + _FIRST_STEP)
-            met = np.zeros(size, bool)
-            met[self.lists[falling, size - depth : size - start]] = met[self.lists[rising, start:depth]] = True
-            rows = np.flatnonzero(met & ~seen)
+        seen, depth = np.zeros(size, bool), 0
+        while len(askers) and not seen.all():
+            start, depth = depth, min(size, 2 * depth + 1)
+            asking, met = queries[askers], np.zeros(size, bool)
+            met[self.lists[(asking > 0).any(axis=0), size - depth : size - start]] = True
+            met[self.lists[(asking <= 0).any(axis=0), start:depth]] = True
+            new = np.flatnonzero(met & ~seen)
             seen |= met
-            ids, scores = np.append(ids, self.ids[rows]), np.append(scores, self.vectors[rows] @ query)
-            if len(ids) > k:
-                contenders = scores >= np.partition(scores, -k)[-k]
-                ids, scores = ids[contenders], scores[contenders]
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            dimensions = np.arange(len(query))
-            last_read = self.lists[dimensions, np.where(query > 0, size - depth, depth - 1)]
-            if len(ids) == k and self.vectors[last_read, dimensions] @ query < scores[-1]:
-                break
-        return ids, scores, int(seen.sum())
+            for at in range(0, len(new), _STEP_VECTORS):
+                rows = new[at : at + _STEP_VECTORS]
+                leaders.offer(askers, self.ids[rows], asking @ self.vectors[rows].T)
+            last_read = np.where(asking > 0, self._components_at(size - depth), self._components_at(depth - 1))
+            askers = askers[(asking * last_read).sum(axis=1) >= leaders.scores[askers, -1]]
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vectors as matrices of one width, padded with zeros, of a type in which no score overflows."""
+    """Vectors as matrices of one width, padded with zeros, of the fastest type in which all scores are exact."""
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]
     width = max(int(length.max(initial=1)) for length in lengths)
     matrices, largest_score = [np.zeros((len(length), width), np.int64) for length in lengths], width
     for matrix, column, length in zip(matrices, columns, lengths):
         matrix[np.arange(width) < length[:, None]] = pc.list_flatten(column).to_numpy()
-        largest_score *= max(int(matrix.max()), -int(matrix.min()))
-    return matrices if largest_score <= _LONG.max else [matrix.astype(object) for matrix in matrices]
+        largest_score *= max(int(matrix.max()), -int(matrix.min()), 1)
+    exact_type = np.float64 if largest_score <= 2**53 else np.int64 if largest_score < _LONG.max else object
+    return [matrix.astype(exact_type, copy=False) for matrix in matrices]
 
 
 def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
@@ -91,6 +126,8 @@ def top_k(
     Repeated rows count once. Components that a shorter vector lacks are 0, and a score beyond 64 bits
     is reported as the nearest that fits. With fewer than ``k`` candidates all are returned.
     """
+    if k < 1:
+        raise ValueError("k must be positive")
     schema = arrow_schema(_HIT_FIELDS)
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -98,13 +135,12 @@ def top_k(
             return schema.empty_table()
         questions, vectors = _matrices(asked["vector"], offered["vector"])
         lists = SortedLists(offered["vec_id"].to_numpy(), vectors)
-        ids, scores, _ = zip(*(lists.search(*query, k) for query in zip(questions, asked["vec_id"].to_numpy())))
-        asker = np.repeat(np.arange(len(asked)), list(map(len, ids)))
+        asker, ids, scores = lists.search(questions, asked["vec_id"].to_numpy(), k).hits()
         hits = {
             "query_id": asked["vec_id"].take(asker),
             "query_hash": asked["row_hash"].take(asker),
-            "vec_id": np.concatenate(ids),
-            "score": np.concatenate(scores).clip(_LONG.min, _LONG.max).astype(np.int64),
+            "vec_id": ids,
+            "score": scores,
         }
         return pa.table(as_batch(hits, schema))
 

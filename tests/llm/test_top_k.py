@@ -32,9 +32,27 @@ def test_results_equal_brute_force_despite_ties(spark, tiles):
 
 def test_the_threshold_ends_the_search_early():
     vectors, query = np.random.default_rng(0).integers(-1000, 1000, (50_000, 3)), np.array([5, -3, 0])
-    ids, _, looked_at = SortedLists(np.arange(50_000), vectors).search(query, -1, 10)
-    assert ids.tolist() == np.argsort(-vectors @ query, kind="stable")[:10].tolist()
-    assert looked_at < 5000
+    found = SortedLists(np.arange(50_000), vectors).search(query[None], np.array([-1]), 10)
+    assert found.ids[0].tolist() == np.argsort(-vectors @ query, kind="stable")[:10].tolist()
+    assert found.looked_at[0] < 5000
+
+
+@pytest.mark.parametrize("score_type", [np.float64, np.int64, object])
+def test_queries_that_read_together_get_their_own_results(score_type):
+    rng = np.random.default_rng(1)
+    vectors, ids = rng.integers(-9, 10, (7000, 6)), rng.permutation(7000) - 3000
+    vectors[::3], vectors[1] = vectors[0], 0
+    typed = vectors.astype(score_type)
+    found = SortedLists(ids, typed).search(typed[:300], ids[:300], 10)
+    for query, scores in enumerate(vectors[:300] @ vectors.T):
+        best = [row for row in np.lexsort((ids, -scores))[:11] if row != query][:10]
+        assert (found.ids[query].tolist(), found.scores[query].tolist()) == (ids[best].tolist(), scores[best].tolist())
+
+
+def test_scores_too_large_for_a_double_stay_exact(spark):
+    large, step = 2.0**19, 2.0**-10
+    rows = [(0, [large, step]), (1, [large, 0.0]), (2, [large, step])]
+    assert search(spark, rows, "vec_id = 0") == [(0, 1, 2, 2**58 + 1), (0, 2, 1, 2**58)]
 
 
 def test_odd_rows(spark):

@@ -103,6 +103,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def spread_scan(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread``, but a scan that already has a split for every core is not shuffled."""
+    enough = rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if enough else spread(rows, *keys)
+
+
 def array_udf(kernel: Callable[..., tuple], fields: str) -> Callable[..., Column]:
     """Wrap a numpy function of one row's values, usually bounded arrays, as a Pandas UDF.
 

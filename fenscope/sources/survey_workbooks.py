@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fenscope.operators.frames import derive, join_on, project
+from fenscope.operators.frames import derive, join_on, project, spread_scan
 from fenscope.operators.groups import SlicedWindows
 from fenscope.schema import SHEET, SPECIES
 from fenscope.sources import xlsx
@@ -57,7 +57,7 @@ def _typed(place: int, kind: str) -> str:
 def read_delivery(files: DataFrame, sheet: str = DATA_SHEET) -> Delivery:
     """Read the data sheet of every workbook, binding columns by header and applying their types."""
     request = xlsx.SheetRequest(sheet, list(HEADERS.values()), [HEADERS[c] for c in REQUIRED])
-    sheets = xlsx.read_sheets(files, request, _apply_types)
+    sheets = xlsx.read_sheets(spread_scan(files, "file_path"), request, _apply_types)
     bad_cells = sheets.rows.selectExpr("file_path", "sheet_row", "inline(bad_cells)")
     return Delivery(sheets.rows.drop("bad_cells"), sheets.log, sheets.rejected, bad_cells)
 

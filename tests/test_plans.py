@@ -80,6 +80,12 @@ def test_only_a_counted_small_table_is_broadcast(spark, plan_of, monkeypatch):
         assert ["Broadcast" in plan_of(join) for join in joins] == [True, False]
 
 
+def test_only_a_scan_with_too_few_splits_is_spread(spark):
+    narrow, wide = (spark.range(100, numPartitions=n) for n in (1, spark.sparkContext.defaultParallelism))
+    assert frames.spread_scan(narrow, "id").rdd.getNumPartitions() > 1
+    assert frames.spread_scan(wide, "id") is wide
+
+
 def test_checkpoints_are_files_in_the_shared_folder(spark):
     lineage = checkpoint(spark.range(3)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenscope.llm import bpe, language, packing, quality_rules, rule_ensemble, top_k, warc
+from fenscope.llm import bpe, language, packing, quality_rules, rule_ensemble, top_k, warc, word_model
+from fenscope.llm.conversations import repair_conversations, repaired_turns
 from fenscope.llm.minhash import MinHash
 from fenscope.llm.near_duplicates import near_duplicates
+from fenscope.llm.periodic import collapse_runs
 from fenscope.llm.repeats import find_repeats
 from fenscope.llm.tables import attach
 from fenscope.llm.tokens import tokenizer_file
@@ -108,3 +110,25 @@ def token_digests(spark: SparkSession, data_dir: str, ranks: str | None = None)
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where 85% of their three-word shingles agree."""
     return near_duplicates(_read(spark, data_dir, "documents"), MinHash(shingle_words=3, percent=85))
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's loops of 24 words and three periods or more, and its text with each loop cut to one period."""
+    found = collapse_runs(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return project(found, "doc_id", "n_words", "n_dropped", "runs", text="collapsed")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by a neural model that has not seen one fold in seven."""
+    docs, held_out = _read(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(2, 7)
+    model = word_model.train_word_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = ("base_score", "score", "perplexity")
+    return word_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(_read(spark, data_dir, "conversations")))

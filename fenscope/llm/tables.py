@@ -22,10 +22,11 @@ _SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def save(rows: DataFrame, folder: str | None = None, by: str | None = None) -> DataFrame:
     """Write ``rows`` as a table, by default in the shared folder, and read them from there.
 
-    The table outlives any executor, so the shuffle files behind it are released at once.
+    The table outlives any executor, so the shuffle files behind it are released at once. Each value
+    of the column ``by`` gets a folder of its own.
     """
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark)
@@ -33,7 +34,7 @@ def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     if unset:
         spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=by)
     finally:
         if unset:
             spark.conf.unset(_FREE_SHUFFLES)

@@ -131,13 +131,23 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Split texts at ASCII white space."""
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word, a stretch of one text without ASCII white space, starts and stops."""
     inside = ~is_space(data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
-    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    words = unflatten(data[inside], bounds_of(lasts - starts + 1)).dictionary_encode()
-    codes = words.indices.to_numpy().astype(np.int64)
-    return Words(as_objects(words.dictionary), codes, np.searchsorted(starts, bounds))
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def coded_words(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words among ``word_spans``, and the place of each span's word among them."""
+    words = unflatten(data[~is_space(data)], bounds_of(stops - starts)).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy().astype(np.int64)
+
+
+def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """Split texts at ASCII white space."""
+    starts, stops = word_spans(data, bounds)
+    vocabulary, codes = coded_words(data, starts, stops)
+    return Words(as_objects(vocabulary), codes, np.searchsorted(starts, bounds))

@@ -2,7 +2,8 @@
 
 Transverse Mercator is inverted with Krüger's series in the third flattening ``n`` (Karney 2011,
 "Transverse Mercator with an accuracy of a few nanometers"). Four terms keep the error far below
-a millimetre within any grid zone. No datum shift is applied.
+a millimetre within any grid zone. Cassini-Soldner is inverted by its definition, with Vincenty's
+(1975) formulas for a geodesic. Both give degrees on the layer's own datum; see ``datum`` for a shift.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ _GEODETIC_TO_RECTIFYING = (
     (0, 0, -35 / 48, 0),
     (0, 0, 0, 315 / 512),
 )
+_RECTIFYING_TO_GEODETIC = (
+    (3 / 2, 0, -27 / 32, 0),
+    (0, 21 / 16, 0, -55 / 32),
+    (0, 0, 151 / 96, 0),
+    (0, 0, 0, 1097 / 512),
+)
 _GRID_TO_SPHERE = (
     (1 / 2, -2 / 3, 37 / 96, -1 / 360),
     (0, 1 / 48, 1 / 15, -437 / 1440),
@@ -67,11 +74,12 @@ def _series(terms: Sequence[Sequence[float]], n: str, harmonic: str) -> str:
     return f"({' + '.join(parts)})"
 
 
-def with_crs(features: DataFrame, default: str = DEFAULT_CRS) -> DataFrame:
+def with_crs(features: DataFrame, default: str = DEFAULT_CRS, cassini: bool = False) -> DataFrame:
     """Add ``crs``, the constants of each feature's system, or null if it is not supported.
 
-    Geographic and Transverse Mercator systems are supported.
+    Geographic and Transverse Mercator systems are supported, and ``cassini`` grids if asked for.
     """
+    projections = "Transverse_Mercator|Cassini|Cassini_Soldner" if cassini else "Transverse_Mercator"
     parameters = {
         name: rf"try_cast(regexp_extract(wkt, r'(?is){prefix}\s*,\s*([-+.\deE]+)') AS DOUBLE)"
         for name, prefix in _PARAMETER_PREFIXES.items()
@@ -80,10 +88,11 @@ def with_crs(features: DataFrame, default: str = DEFAULT_CRS) -> DataFrame:
     flattened = derive(parsed, n="IF(inverse_flattening > 1, 1 / (2 * inverse_flattening - 1), 0)")
     origin = _series(_GEODETIC_TO_RECTIFYING, "n", "sin({k} * radians(origin_lat))")
     supported = rf"""startswith(wkt, 'GEOGCS') OR (
-        startswith(wkt, 'PROJCS') AND wkt RLIKE r'(?i)PROJECTION\["Transverse_Mercator"'
+        startswith(wkt, 'PROJCS') AND wkt RLIKE r'(?i)PROJECTION\["({projections})"'
         AND {" + ".join(parameters)} IS NOT NULL AND least(semi_major, scale_factor, unit_m) > 0)"""
-    constants = f"""struct(
+    constants = rf"""struct(
         startswith(wkt, 'GEOGCS') AS geographic, false_easting, false_northing, central_meridian, n, unit_m,
+        wkt RLIKE r'(?i)PROJECTION\["Cassini' AS cassini, semi_major, scale_factor,
         try_divide(unit_m * (1 + n), scale_factor * semi_major * (1 + n * n / 4 + pow(n, 4) / 64))
             AS radians_per_unit,
         radians(origin_lat) + {origin} AS origin)"""
@@ -110,3 +119,34 @@ def reproject_to_lonlat(vertices: DataFrame) -> DataFrame:
         "IF(crs.geographic, x, crs.central_meridian + degrees(atan2(sinh(east), cos(north)))) AS lon",
         f"IF(crs.geographic, y, degrees({latitude})) AS lat",
     )
+
+
+def invert_cassini(vertices: DataFrame) -> DataFrame:
+    """Like :func:`reproject_to_lonlat`, for vertices on Cassini grids.
+
+    The northing leads along the central meridian to a foot point, and the easting along the geodesic
+    that leaves it at a right angle. Unlike a series in the easting, this holds at any distance.
+    """
+    on_meridian = derive(
+        vertices, mu="(y - crs.false_northing) * crs.radians_per_unit + crs.origin", n="crs.n", f="2 * n / (1 + n)"
+    )
+    foot = derive(on_meridian, phi=f"mu + {_series(_RECTIFYING_TO_GEODETIC, 'n', 'sin({k} * mu)')}")
+    geodesic = derive(
+        foot,
+        beta="atan2((1 - f) * sin(phi), cos(phi))",
+        tilt="pow(sin(beta), 2)",
+        u="tilt * f * (2 - f) / pow(1 - f, 2)",
+        stretch="1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))",
+        wobble="u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))",
+        lag="f / 16 * tilt * (4 + f * (4 - 3 * tilt))",
+        tau="(x - crs.false_easting) * crs.unit_m / (crs.scale_factor * crs.semi_major * (1 - f) * stretch)",
+        arc="tau",
+    )
+    for _ in range(3):
+        geodesic = derive(geodesic, arc="tau - wobble / 2 * sin(2 * arc) + wobble * wobble / 16 * sin(4 * arc)")
+    east = "atan2(sin(arc), cos(beta) * cos(arc)) - (1 - lag) * f * cos(beta) * (arc - lag / 2 * sin(2 * arc))"
+    return geodesic.selectExpr(
+        *(name for name in vertices.columns if name not in ("x", "y", "crs")),
+        f"crs.central_meridian + degrees({east}) AS lon",
+        "degrees(atan2(sin(beta) * cos(arc), (1 - f) * hypot(cos(beta), sin(beta) * sin(arc)))) AS lat",
+    )

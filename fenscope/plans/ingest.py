@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fenscope.geo import outlines
+from fenscope.geo import datum, outlines
 from fenscope.operators import statistics
 from fenscope.operators.catalog import listed_outline_names
 from fenscope.operators.frames import derive
 from fenscope.operators.tidy import tidy_survey
 from fenscope.runtime import checkpoint, concurrently
-from fenscope.schema import SPECIES, SURVEY, VERTEX
-from fenscope.sources import outline_workbooks, shapefiles
+from fenscope.schema import SPECIES, SURVEY, TABLES, VERTEX
+from fenscope.sources import layers, outline_workbooks, shapefiles
 from fenscope.sources.store import Store
 from fenscope.sources.survey_workbooks import read_delivery
 from fenscope.sources.tables import read_catalog, read_files, read_outlines, read_table
@@ -104,6 +106,25 @@ def read_polygon_layers(spark: SparkSession, source: str, out_dir: str | None =
     )
 
 
+def read_layer_attributes(
+    spark: SparkSession, source: str, out_dir: str | None = None, split_bytes: int = layers.SPLIT_BYTES
+) -> DataFrame:
+    """Load shapefile layers of any size with the attribute values of every feature.
+
+    Writes ``attributed_features``, ``rejected_layers`` and ``unusable_attribute_tables``. A task reads about
+    ``split_bytes`` of a large layer. Returns one row per feature and field.
+    """
+    found = layers.read_layers(spark, source, split_bytes)
+    with Store(spark, out_dir).transaction() as store:
+        stored, *_ = concurrently(
+            spark,
+            lambda: store.write("attributed_features", found.features),
+            lambda: store.write("rejected_layers", found.rejected),
+            lambda: store.write("unusable_attribute_tables", found.unusable_tables),
+        )
+    return layers.attribute_rows(stored)
+
+
 def shapefile_outlines(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Turn shapefiles into outlines in longitude and latitude.
 
@@ -145,6 +166,26 @@ def build_outlines(
     return stored
 
 
+def outlines_to_wgs84(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, helmert: Sequence[float] = datum.SURVEY_DATUM
+) -> DataFrame:
+    """Put every GIS layer, Cassini grids included, on the WGS 84 datum of the survey positions.
+
+    ``helmert`` gives the shift from the layers' datum: three translations in metres, three rotations in
+    arc-seconds and a scale change in ppm. Writes ``wgs84_outlines``, for lookup by name in drawing order,
+    and ``unshifted_features``.
+    """
+    features = read_table(spark, data_dir, "boundary_features").select(*TABLES["boundary_features"])
+    vertices, unsupported = datum.outlines_to_wgs84(features, datum.Helmert(*map(float, helmert)))
+    with Store(spark, out_dir).transaction() as store:
+        stored, _ = concurrently(
+            spark,
+            lambda: store.write("wgs84_outlines", vertices, VERTEX),
+            lambda: store.write("unshifted_features", unsupported),
+        )
+    return stored
+
+
 def refresh_outlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace stored outlines whole by those rebuilt from the GIS layers, keeping all others.
 

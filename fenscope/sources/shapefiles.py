@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +17,26 @@ from fenscope.runtime import checkpoint
 
 # Constants of the shapefile format. Types 5, 15 and 25 are Polygon, PolygonZ and PolygonM.
 _FILE_CODE = 9994
-_HEADER_BYTES = 100
+HEADER_BYTES = 100
+RECORD_HEAD_BYTES = 8
 _NULL_SHAPE = 0
 _POLYGON_TYPES = (5, 15, 25)
 _POLYGON_HEAD_BYTES = 44
 
 _VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+RINGS = pa.list_(pa.list_(_VERTEX))
 _SCHEMA = pa.schema(
     [
         ("file_path", pa.string()),
         ("feature_id", pa.int64()),
-        ("rings", pa.list_(pa.list_(_VERTEX))),
+        ("rings", RINGS),
         ("reason", pa.string()),
     ]
 )
 _STEM = "left(file_path, length(file_path) - 4)"
 
 
-class _Rejected(Exception):
+class Rejected(Exception):
     """A layer that cannot be used; the message is the reason."""
 
 
@@ -65,61 +69,88 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
             try:
-                records = dict(_records(memoryview(content.as_py())))
-            except _Rejected as reason:
+                records = _records(content.as_py())
+            except Rejected as reason:
                 yield pa.RecordBatch.from_pylist([{"file_path": path, "reason": str(reason)}], _SCHEMA)
             else:
                 yield _as_batch(path, records)
 
 
-def _records(content: memoryview) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Yield the number and the rings of each record. Lengths are stored in 16-bit words."""
-    if len(content) < _HEADER_BYTES:
-        raise _Rejected("cut_off")
-    file_code, words = struct.unpack_from(">i20xi", content)
-    (shape_type,) = struct.unpack_from("<i", content, 32)
-    if file_code != _FILE_CODE or 2 * words < _HEADER_BYTES:
-        raise _Rejected("malformed")
-    if len(content) < 2 * words:
-        raise _Rejected("cut_off")
+def read_header(header: bytes, size: int) -> tuple[int, int]:
+    """The shape type of a file of ``size`` bytes, and where its records end. Lengths are stored in 16-bit words."""
+    if size < HEADER_BYTES:
+        raise Rejected("cut_off")
+    file_code, words = struct.unpack_from(">i20xi", header)
+    (shape_type,) = struct.unpack_from("<i", header, 32)
+    if file_code != _FILE_CODE or 2 * words < HEADER_BYTES:
+        raise Rejected("malformed")
+    if size < 2 * words:
+        raise Rejected("cut_off")
     if shape_type not in _POLYGON_TYPES:
-        raise _Rejected("not_polygon")
+        raise Rejected("not_polygon")
+    return shape_type, 2 * words
 
-    rest, seen = content[_HEADER_BYTES : 2 * words], set()
+
+def walk_records(file: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Yield the number and size of each record between two offsets, with the file at the start of its body."""
+    while start < stop:
+        if start + RECORD_HEAD_BYTES > stop:
+            raise Rejected("malformed")
+        file.seek(start)
+        number, words = struct.unpack(">ii", file.read(RECORD_HEAD_BYTES))
+        start += RECORD_HEAD_BYTES + 2 * words
+        if words < 0 or start > stop:
+            raise Rejected("malformed")
+        yield number, 2 * words
+
+
+def read_rings(body: bytes, layer_type: int) -> list[np.ndarray]:
+    """The rings in the body of a record, each with a row of x and y per vertex."""
     try:
-        while rest:
-            number, words = struct.unpack_from(">ii", rest)
-            body, rest = rest[8 : 8 + 2 * words], rest[8 + 2 * words :]
-            if len(body) != 2 * words or number in seen:
-                raise _Rejected("malformed")
-            seen.add(number)
-            yield number, _rings(body, shape_type)
+        return _rings(body, layer_type)
     except (struct.error, ValueError) as error:
-        raise _Rejected("malformed") from error
+        raise Rejected("malformed") from error
+
+
+def _records(content: bytes) -> dict[int, list[np.ndarray]]:
+    """The rings of each record of a whole file, by record number."""
+    shape_type, end = read_header(content, len(content))
+    file, records = io.BytesIO(content), {}
+    for number, size in walk_records(file, HEADER_BYTES, end):
+        if number in records:
+            raise Rejected("malformed")
+        records[number] = read_rings(file.read(size), shape_type)
+    return records
 
 
-def _rings(body: memoryview, layer_type: int) -> list[np.ndarray]:
+def _rings(body: bytes, layer_type: int) -> list[np.ndarray]:
     if struct.unpack_from("<i", body) == (_NULL_SHAPE,):
         return []
     shape_type, n_rings, n_vertices = struct.unpack_from("<i32xii", body)
     if shape_type != layer_type or min(n_rings, n_vertices) < 0:
-        raise _Rejected("malformed")
+        raise Rejected("malformed")
     bounds = np.append(np.frombuffer(body, "<i4", n_rings, _POLYGON_HEAD_BYTES), n_vertices)
     xy = np.frombuffer(body, "<f8", 2 * n_vertices, _POLYGON_HEAD_BYTES + 4 * n_rings)
     if bounds[0] != 0 or (np.diff(bounds) < 0).any() or not np.isfinite(xy).all():
-        raise _Rejected("malformed")
+        raise Rejected("malformed")
     return [xy[2 * start : 2 * end].reshape(-1, 2) for start, end in zip(bounds, bounds[1:])]
 
 
-def _as_batch(path: str, records: dict[int, list[np.ndarray]]) -> pa.RecordBatch:
-    def nest(items: list, values: pa.Array) -> pa.ListArray:
+def as_geometry(features: Sequence[list[np.ndarray]]) -> pa.ListArray:
+    """The rings of some features as one column of type ``RINGS``."""
+
+    def nest(items: Sequence, values: pa.Array) -> pa.ListArray:
         offsets = np.cumsum([0, *map(len, items)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, values)
 
-    rings = [ring for feature in records.values() for ring in feature]
+    rings = [ring for feature in features for ring in feature]
     x, y = np.concatenate([np.empty((0, 2)), *rings]).T
     vertices = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], fields=list(_VERTEX))
-    geometry = nest(list(records.values()), nest(rings, vertices))
+    return nest(features, nest(rings, vertices))
+
+
+def _as_batch(path: str, records: dict[int, list[np.ndarray]]) -> pa.RecordBatch:
+    geometry = as_geometry(list(records.values()))
     return pa.record_batch(
         [[path] * len(records), list(records), geometry, [None] * len(records)], schema=_SCHEMA
     )

@@ -81,6 +81,31 @@ def shapefile(features: Sequence[Sequence | None], shape_type: int = 5) -> bytes
     return header + struct.pack("<ii64x", 1000, shape_type) + records
 
 
+def shape_index(shapes: bytes) -> bytes:
+    """The .shx file for a .shp file."""
+    entries, offset = b"", 100
+    while offset < len(shapes):
+        (words,) = struct.unpack_from(">i", shapes, offset + 4)
+        entries += struct.pack(">ii", offset // 2, words)
+        offset += 8 + 2 * words
+    return shapes[:24] + struct.pack(">i", 50 + len(entries) // 2) + shapes[28:100] + entries
+
+
+def attribute_table(
+    fields: Sequence[tuple[str, str, int]], records: Sequence[Sequence[str] | None], encoding: str = "latin-1"
+) -> bytes:
+    """A .dbf file. A field is a name, a type letter and a width; a record of None is marked as deleted."""
+    width = 1 + sum(size for *_, size in fields)
+    content = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), width)
+    for name, kind, size in fields:
+        content += struct.pack("<11sc4xB15x", name.encode(encoding), kind.encode(), size)
+    content += b"\r"
+    for record in records:
+        cells = (text.encode(encoding).rjust(size) for text, (*_, size) in zip(record or (), fields))
+        content += b"*".ljust(width) if record is None else b" " + b"".join(cells)
+    return content + b"\x1a"
+
+
 def lay_out(folder: Path, files: Mapping[str, bytes], modified: int | None = None) -> str:
     """Write files below a folder, optionally dated ``modified`` seconds after 1970."""
     for name, content in files.items():

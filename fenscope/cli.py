@@ -13,6 +13,7 @@ from fenscope.plans import (
     ecology,
     ingest,
     modelling,
+    repairs,
     report,
     sheet,
     spatial,
@@ -35,7 +36,7 @@ def jobs_in(*modules: ModuleType) -> Jobs:
     }
 
 
-JOBS = jobs_in(ingest, sheet, surveys, report, ecology, spatial, modelling, streams, steps)
+JOBS = jobs_in(ingest, sheet, repairs, surveys, report, ecology, spatial, modelling, streams, steps)
 
 
 def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:

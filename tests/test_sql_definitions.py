@@ -25,6 +25,8 @@ SPLITTING = [
     "colonisation_distance",
     "vegetation_beds",
     "stream_vegetation_loss",
+    "match_misspelt_names",
+    "link_reentered_visits",
 ]
 
 

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fenscope.functions.dates import DAY_LABEL, ISO_LABEL, MONTH_LABEL
-from fenscope.operators import dominance, figures, manifests, revisions, statistics
+from fenscope.geo.markers import place_markers
+from fenscope.operators import dominance, figures, layout, manifests, revisions, statistics
 from fenscope.operators.figures import Figure
 from fenscope.operators.frames import broadcast_if_small, derive, key_table
 from fenscope.operators.tidy import filter_region, tidy_survey
+from fenscope.plans.repairs import CLEAN_VISITS
 from fenscope.reporting import MANIFEST, MAP_OUTLINES, OUTLINE_PATHS, Report
 from fenscope.runtime import checkpoint, concurrently
 from fenscope.sources import outline_workbooks
@@ -26,8 +28,11 @@ from fenscope.sources.tables import (
 )
 
 
-def _inputs(spark: SparkSession, data_dir: str, regions: Sequence[str] | None) -> list[DataFrame]:
-    by_region = (filter_region(read(spark, data_dir), regions) for read in (read_visits, read_catalog))
+def _inputs(
+    spark: SparkSession, data_dir: str, regions: Sequence[str] | None, clean_dir: str | None = None
+) -> list[DataFrame]:
+    sheet = Store(spark, clean_dir).read(CLEAN_VISITS) if clean_dir else read_sheet(spark, data_dir)
+    by_region = (filter_region(rows, regions) for rows in (tidy_survey(sheet), read_catalog(spark, data_dir)))
     return [*by_region, read_outlines(spark, data_dir)]
 
 
@@ -41,16 +46,18 @@ def region_report(
     out_dir: str | None = None,
     regions: Sequence[str] | None = None,
     pattern: str = ISO_LABEL,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Write all six figures of every catalogued region, or of ``regions``; return the manifest.
 
     Also writes their titles, legend and outlines, and ``regions_without_outline``. Bars are labelled
     with the date ``pattern``. A run replaces the earlier output of its regions and no others. All
-    tables change at once, so after a stop they still hold the previous report.
+    tables change at once, so after a stop they still hold the previous report. ``clean_dir`` names
+    the output of ``clean_master_sheet``, whose visits then take the place of the sheet.
     """
     with Store(spark, out_dir).transaction() as store:
         report = Report(store, _scope(spark, regions), labels=dict.fromkeys(figures.BAR_CHARTS, pattern))
-        return report.write(*_inputs(spark, data_dir, regions))
+        return report.write(*_inputs(spark, data_dir, regions, clean_dir))
 
 
 def drawable_report(
@@ -190,6 +197,30 @@ def total_cover_map_points(spark: SparkSession, data_dir: str, out_dir: str | No
     return _map(spark, data_dir, out_dir, figures.TOTAL_COVER_MAP)
 
 
+def place_map_markers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move the markers of the dominant-species map apart. Writes ``placed_markers`` by region."""
+    figure = figures.DOMINANCE_MAP
+    points = figures.figure_data(figure, read_visits(spark, data_dir), read_catalog(spark, data_dir))
+    placed = Store(spark, out_dir).write("placed_markers", place_markers(points, figures.PANEL, figure.key), figure.order)
+    return placed.select(*figure.key, *figures.PANEL, "x", "y", "placed_x", "placed_y")
+
+
+def map_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give both maps their grid of panels and every marker its size.
+
+    Writes ``map_layout`` with the markers' coordinates, values and titles, by region and figure.
+    """
+    visits, catalog = read_visits(spark, data_dir), read_catalog(spark, data_dir)
+    dominant, total_cover = concurrently(
+        spark,
+        lambda: checkpoint(figures.figure_data(figures.DOMINANCE_MAP, visits, catalog)),
+        lambda: checkpoint(figures.figure_data(figures.TOTAL_COVER_MAP, visits, catalog)),
+    )
+    laid_out = layout.map_layout(dominant, total_cover, visits)
+    stored = Store(spark, out_dir).write("map_layout", laid_out, ("region", "figure", "facet_position"))
+    return stored.select("region", "figure", "display_date", "site", "row_id", "species", *layout.PLACEMENT)
+
+
 def map_outline_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the outline layer of both maps as line segments for each panel."""
     visits, catalog, outlines = _inputs(spark, data_dir, None)

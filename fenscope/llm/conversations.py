@@ -147,8 +147,8 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_bytes: i
 
     fields = "cost long, audit string, steps array<struct<edit: string, place: int, role: string>>"
     repaired = """transform(steps, step -> struct(
-        given[step.place].turn AS turn, coalesce(step.role, given[step.place].role) AS role,
-        coalesce(given[step.place].text, '') AS text, step.edit AS edit))"""
+        get(given, step.place).turn AS turn, coalesce(step.role, get(given, step.place).role) AS role,
+        coalesce(get(given, step.place).text, '') AS text, step.edit AS edit))"""
     edited = _with_editor(parts, costs, _edit, fields, "symbols", "state", "after")
     return project(edited, *_PART, "whole", *COUNTS, "cost", "audit", turns=repaired)
 

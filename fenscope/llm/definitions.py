@@ -1,4 +1,7 @@
-"""What two of the corpus jobs must return, by brute force in DuckDB SQL. The tests hold the jobs to it."""
+"""What some corpus jobs must return, by brute force in DuckDB SQL. The tests hold the jobs to it.
+
+``COUNT_LIKELIHOODS`` covers the columns that do not depend on the network, and needs a function ``crc32``.
+"""
 
 NEAREST_VECTORS = """
 WITH vectors AS (
@@ -47,3 +50,20 @@ SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS ke
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+COUNT_LIKELIHOODS = r"""
+WITH tokens AS (
+    SELECT doc_id, coalesce(crc32(doc_id::VARCHAR) % 7 = 2, false) AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ), '')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
+       sum(log10((coalesce(n, 0) + 1) / (train_tokens + n_distinct + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY ALL
+"""

@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from fenscope.llm.texts import bounds_of, hash_each, owners, ranges, sums
+from fenscope.llm.texts import bounds_of, hash_each, sums
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Characters and features are worked through this many at a time, even within one word.
+_CHUNK = 1 << 16
+
 
 def to_buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Map 64-bit hashes to ``2 ** bits`` buckets."""
-    return (hashes >> (64 - bits)).view(np.int64)
+    return (hashes >> (64 - bits)).astype(np.int32)
+
+
+class Sparse(NamedTuple):
+    """The ``values`` of some ``buckets``; all others are zero."""
+
+    buckets: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def total(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Sparse:
+        """The sum of some pairs of buckets and values, with each bucket listed once."""
+        buckets, values = map(np.concatenate, zip((np.empty(0, np.int32), np.empty(0)), *parts))
+        used, places = np.unique(buckets, return_inverse=True)
+        return cls(used, np.bincount(places, values, len(used)).astype(np.float32))
+
+
+def _chunks(bounds: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Runs of elements, each with the values that reach into it and their bounds within it."""
+    for start in range(0, bounds[-1], _CHUNK):
+        stop = min(start + _CHUNK, bounds[-1])
+        first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop)
+        yield slice(start, stop), slice(first, last), bounds[first : last + 1].clip(start, stop) - start
 
 
 class Subwords(NamedTuple):
@@ -29,27 +54,34 @@ class Subwords(NamedTuple):
 
         An empty word has no features.
         """
-        marked = [f" {word} " if word else "" for word in words]
-        points = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
-        bounds = bounds_of(np.fromiter(map(len, marked), np.int64))
-        sizes = np.diff(bounds)
-        room = np.repeat(bounds[1:], sizes) - np.arange(len(points))
-        hashes = np.zeros((len(points), longest), np.uint64)
-        used = np.zeros(hashes.shape, bool)
-        starts = bounds[:-1][sizes > 0]
-        hashes[starts, 0], used[starts, 0] = hash_each(word.encode() for word in words if word), True
-        rolling = points * _MULTIPLIER
-        for extra in range(1, longest):
-            rolling = (rolling + np.roll(points, -extra)) * _MULTIPLIER
-            hashes[:, extra], used[:, extra] = rolling, room > extra
+        marked, lengths = f" {'  '.join(filter(None, words))} " + " " * longest, np.fromiter(map(len, words), np.int64)
+        sizes, wholes = lengths + 2 * (lengths > 0), hash_each(map(str.encode, words))
+        bounds = bounds_of(sizes)
         counts = (sizes > 0) + sum(np.maximum(sizes - extra, 0) for extra in range(1, longest))
-        return cls(to_buckets(hashes[used], bits), bounds_of(counts))
+        buckets, filled = np.empty(counts.sum(), np.int32), 0
+        for places, own, local in _chunks(bounds):
+            word, at = np.repeat(np.arange(own.start, own.stop), np.diff(local)), np.arange(places.start, places.stop)
+            points = np.frombuffer(marked[places.start : places.stop + longest].encode("utf-32-le"), np.uint32)
+            hashed, used = np.empty((len(at), longest), np.int32), np.empty((len(at), longest), bool)
+            hashed[:, 0], used[:, 0] = to_buckets(wholes[word], bits), at == bounds[word]
+            rolling, room = points[: len(at)] * _MULTIPLIER, bounds[word + 1] - at
+            for extra in range(1, longest):
+                rolling = (rolling + points[extra : extra + len(at)]) * _MULTIPLIER
+                hashed[:, extra], used[:, extra] = to_buckets(rolling, bits), room > extra
+            found = hashed[used]
+            buckets[filled : filled + len(found)], filled = found, filled + len(found)
+        return cls(buckets, bounds_of(counts))
 
     def totals(self, weights: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text, the sum of the bucket ``weights`` over all features of its words ``codes``."""
-        return sums(sums(weights[self.buckets], self.bounds)[codes], bounds)
+        per_word = np.zeros(len(self.bounds) - 1)
+        for features, own, local in _chunks(self.bounds):
+            per_word[own] += sums(weights.take(self.buckets[features]).astype(float), local)
+        return sums(per_word[codes], bounds)
 
-    def occurrences(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the bucket of every feature of the words ``codes``."""
-        sizes = np.diff(self.bounds)[codes]
-        return np.repeat(owners(bounds), sizes), self.buckets[ranges(self.bounds[codes], sizes)]
+    def counted(self, occurrences: np.ndarray) -> Sparse:
+        """How often each bucket occurs in a text that has these ``occurrences`` of each word."""
+        found = Sparse.total([])
+        for features, own, local in _chunks(self.bounds):
+            found = Sparse.total([found, (self.buckets[features], np.repeat(occurrences[own], np.diff(local)))])
+        return found

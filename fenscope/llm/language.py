@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fenscope.llm import texts as tx
 from fenscope.llm import training
-from fenscope.llm.features import Subwords
+from fenscope.llm.features import Sparse, Subwords
 from fenscope.llm.tables import Columns, annotate, row_key
 from fenscope.operators.frames import project
 
@@ -22,7 +22,10 @@ _BITS = 17
 _DIMENSIONS = 16
 _LONGEST_NGRAM = 4
 _BATCH_ROWS = 16
+_BACKGROUND_ROWS = 4
+_BACKGROUND_SUBWORDS = 4096
 _LONGEST_EXCERPT = 40
+_EXCERPT_BYTES = 1024
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -43,6 +46,8 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """The ``embeddings`` of all buckets, a row per dimension and 8 MB at most, and the layers above them.
 
+    ``output`` has a column per language, and a last one for text that is like none of them.
+
     A mean says nothing of how much evidence is behind it. Logits are therefore scaled by a factor
     that grows with the number of subwords: it tends to ``sharpness``, and is half that at ``half_at``.
     """
@@ -65,23 +70,29 @@ class LanguageModel:
         return _log_softmax(logits * (self.sharpness * counts / (counts + self.half_at))[:, None])
 
 
-def _with_excerpts(texts: pa.Array, rng: np.random.Generator) -> pa.Array:
-    """The texts, followed by a few words from each, so that short input is learned as well."""
-    whole, excerpts = texts.cast(pa.binary()).to_pylist(), []
-    for words in map(bytes.split, whole):
-        size = int(_LONGEST_EXCERPT ** rng.random())
-        start = rng.integers(max(len(words) - size, 0) + 1)
-        excerpts.append(b" ".join(words[start : start + size]))
-    return pa.array(whole + excerpts, pa.binary())
+def _excerpt(text: bytes, rng: np.random.Generator) -> bytes:
+    """A few words from anywhere in a text. They are learned besides the whole, so that short input works too."""
+    start = text.rfind(b" ", 0, rng.integers(len(text))) + 1
+    return b" ".join(text[start : start + _EXCERPT_BYTES].split()[: int(_LONGEST_EXCERPT ** rng.random())])
+
+
+def _counted(text: bytes) -> Sparse:
+    subwords, codes, _ = _subwords(pa.array([text]))
+    return subwords.counted(np.bincount(codes))
+
+
+def _background(rng: np.random.Generator) -> Sparse:
+    """The subwords of a text in an unknown language, which hash to any bucket alike."""
+    size = int(_BACKGROUND_SUBWORDS ** rng.uniform(0.5, 1))
+    return Sparse.total([(rng.integers(1 << _BITS, size=size), np.ones(size))])
 
 
-def _shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shares(texts: list[Sparse]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that some texts use, and each text's share of subwords in each of them."""
-    subwords, codes, bounds = _subwords(texts)
-    used, column = np.unique(subwords.buckets, return_inverse=True)
-    text, column = subwords._replace(buckets=column).occurrences(codes, bounds)
-    counts = np.bincount(text * len(used) + column, minlength=len(texts) * len(used))
-    counts = counts.reshape(len(texts), len(used)).astype(np.float32)
+    used, column = np.unique(np.concatenate([text.buckets for text in texts]), return_inverse=True)
+    counts = np.zeros((len(texts), len(used)), np.float32)
+    row = np.repeat(np.arange(len(texts)), [len(text.buckets) for text in texts])
+    counts[row, column] = np.concatenate([text.values for text in texts])
     return used, counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
@@ -97,58 +108,62 @@ def _calibrate(model: LanguageModel, texts: pa.Array, truth: np.ndarray) -> Lang
     return max((replace(model, sharpness=a, half_at=b) for a, b in grid), key=likelihood)
 
 
-def _fit(sample: pa.Table, steps: int, passage_bytes: int) -> LanguageModel:
-    texts = sample["text"].combine_chunks()
+def _fit(sample: pa.Table, steps: int) -> LanguageModel:
+    if not len(sample):
+        return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << _BITS), np.float32), np.zeros((1, 1)))
+    texts = sample["text"].cast(pa.binary()).to_pylist()
     names, truth = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    languages, unseen, rng = tuple(names) or (UNDETERMINED,), training.held_back(truth), np.random.default_rng(0)
+    unseen, rng = training.held_back(truth), np.random.default_rng(0)
+    wholes = {row: _counted(texts[row]) for row in np.flatnonzero(~unseen)}
     # Embeddings start at zero, so that subwords never seen in training favour no language.
     embeddings = training.Adagrad(np.zeros((1 << _BITS, _DIMENSIONS), np.float32), rate=0.5, damping=1e-8)
-    start = rng.normal(0, 0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
+    start = rng.normal(0, 0.5, (_DIMENSIONS, len(names) + 1)).astype(np.float32)
     output = training.Adagrad(start, rate=0.1, damping=1e-8)
     for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, rng):
-        used, shares = _shares(_with_excerpts(training.passages(texts, rows, passage_bytes, rng), rng))
+        batch = [wholes[row] for row in rows] + [_counted(_excerpt(texts[row], rng)) for row in rows]
+        used, shares = _shares(batch + [_background(rng) for _ in range(_BACKGROUND_ROWS)])
         hidden = shares @ embeddings.values[used]
         errors = np.exp(_log_softmax(hidden @ output.values))
-        errors[np.arange(len(errors)), np.tile(truth[rows], 2)] -= 1
+        errors[np.arange(len(errors)), [*truth[rows], *truth[rows], *[len(names)] * _BACKGROUND_ROWS]] -= 1
         errors /= len(errors)
         embeddings.step(shares.T @ (errors @ output.values.T), used)
         output.step(hidden.T @ errors)
     # Only the directions that the output layer looks at need to be kept.
     basis, reduced = np.linalg.qr(output.values)
-    model = LanguageModel(languages, basis.T @ embeddings.values.T, reduced)
-    if unseen.any():
-        return _calibrate(model, _with_excerpts(texts.filter(unseen), rng), np.tile(truth[unseen], 2))
+    model = LanguageModel(tuple(names), basis.T @ embeddings.values.T, reduced)
+    if held := [texts[row] for row in np.flatnonzero(unseen)]:
+        return _calibrate(model, pa.array(held + [_excerpt(text, rng) for text in held]), np.tile(truth[unseen], 2))
     return model
 
 
 def train_language_model(
-    docs: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250, passage_bytes: int = 8 << 10
+    docs: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` by stochastic gradient descent; rows that lack either are ignored.
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, drawn evenly
-    from all languages, of which a fifth is held back for calibration. A text longer than
-    ``passage_bytes`` enters each gradient step as a new random passage of that size; calibration and
-    prediction read it whole. Without any example the model knows only ``und``.
+    from all languages, of which a fifth is held back for calibration. Without any example the model
+    knows only ``und``.
     """
     examples = project(docs, **row_key(docs), size="octet_length(text)", label="string(lang)")
     examples = examples.where("label IS NOT NULL AND size > 0")
     sample = training.sample_texts(docs, examples, max_rows, max_bytes, balanced=True)
-    return LanguageModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps, passage_bytes))))
+    return LanguageModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps))))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
     """Predict the language of each whole ``text``, in one pass without a shuffle.
 
     Adds ``lang_pred``, its calibrated probability ``score``, and ``rejected`` where that is below
-    ``min_score``, as it is for a script that the model has never seen. A text that is null or has
-    no letter is ``und``, with a score of 0, and rejected. A tie goes to the first language in
-    alphabetical order. Rows are judged one by one, so repeated rows get equal results.
+    ``min_score``, as it is for a script that the model has never seen, even if it knows only one
+    language. A text that is null or has no letter is ``und``, with a score of 0, and rejected. A tie goes
+    to the first language in alphabetical order. Rows are judged one by one, so repeated rows get equal
+    results and an empty table gives none. Other columns pass through, unless named like a result.
     """
 
     def predict(texts: pa.Array) -> Columns:
         logits, counts = model.logits(texts)
-        logs, lettered = model.log_probabilities(logits, counts), counts > 0
+        logs, lettered = model.log_probabilities(logits, counts)[:, : len(model.languages)], counts > 0
         score = np.where(lettered, np.exp(logs.max(axis=1)), 0.0)
         choice = np.where(lettered, logs.argmax(axis=1), len(model.languages))
         return {

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from fenscope.llm import texts as tx
 from fenscope.llm import training
-from fenscope.llm.features import Subwords, to_buckets
+from fenscope.llm.features import Sparse, Subwords, to_buckets
 from fenscope.llm.tables import Columns, annotate
 from fenscope.models.regression import logistic, sigmoid
 
@@ -50,11 +50,12 @@ class _Ngrams:
         in_words = sum(self.subwords.totals(row, *view) for row, view in zip(weights, self.views))
         return self.scale * (in_words + tx.sums(weights[1][self.pairs], self.pair_bounds))
 
-    def gradient(self, errors: np.ndarray) -> np.ndarray:
-        parts = [*(self.subwords.occurrences(*view) for view in self.views), (tx.owners(self.pair_bounds), self.pairs)]
-        scaled = errors * self.scale
-        every, distinct, pairs = (np.bincount(bucket, scaled[text], 1 << _BITS) for text, bucket in parts)
-        return np.array([every, distinct + pairs], np.float32)
+    def as_vector(self) -> Sparse:
+        """The features of a single text, as places in both rows of weights laid end to end."""
+        every, distinct = (self.subwords.counted(np.bincount(codes)) for codes, _ in self.views)
+        second = Sparse.total([distinct, (self.pairs, np.ones(len(self.pairs)))])
+        values = np.append(every.values, second.values) * np.float32(self.scale[0])
+        return Sparse(np.append(every.buckets, second.buckets + (1 << _BITS)), values)
 
 
 @dataclass(frozen=True)
@@ -82,37 +83,34 @@ def _calibrate(model: NgramModel, texts: pa.Array, good: np.ndarray) -> NgramMod
     return replace(model, slope=slope, intercept=slope * model.intercept + shift)
 
 
-def _fit(sample: pa.Table, steps: int, passage_bytes: int) -> NgramModel:
+def _fit(sample: pa.Table, steps: int) -> NgramModel:
     texts, good = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
     unseen, rng = training.held_back(good), np.random.default_rng(0)
-    weights = training.Adagrad(np.zeros((2, 1 << _BITS), np.float32), rate=1.0, damping=1e-4)
+    vectors = {row: _ngrams(texts[row : row + 1]).as_vector() for row in np.flatnonzero(~unseen)}
+    weights = training.Adagrad(np.zeros(2 << _BITS, np.float32), rate=1.0, damping=1e-4)
     bias = training.Adagrad(np.zeros(1), rate=1.0, damping=1e-4)
     for rows in training.minibatches(np.flatnonzero(~unseen), _BATCH_ROWS, steps, rng):
-        ngrams = _ngrams(training.passages(texts, rows, passage_bytes, rng))
-        errors = (sigmoid(ngrams.dot(weights.values) + bias.values) - good[rows]) / len(rows)
-        weights.step(ngrams.gradient(errors))
+        batch = [vectors[row] for row in rows]
+        margins = np.array([values @ weights.values[buckets] for buckets, values in batch])
+        errors = (sigmoid(margins + bias.values) - good[rows]) / len(rows)
+        used, gradient = Sparse.total((buckets, error * values) for (buckets, values), error in zip(batch, errors))
+        weights.step(gradient, used)
         bias.step(errors.sum())
-    model = NgramModel(weights.values, 1.0, bias.values[0])
+    model = NgramModel(weights.values.reshape(2, -1), 1.0, bias.values[0])
     return _calibrate(model, texts.filter(unseen), good[unseen]) if len(set(good[unseen])) == 2 else model
 
 
 def train_ngram_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 5000,
-    max_bytes: int = 16 << 20,
-    steps: int = 250,
-    passage_bytes: int = 8 << 10,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20, steps: int = 250
 ) -> NgramModel:
     """Fit and calibrate the regression on ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, of which a
-    fifth is held back for calibration. A text longer than ``passage_bytes`` enters each gradient step as
-    a new random passage of that size; calibration and scoring read it whole. With under five examples of
-    either label the model stays uncalibrated; with none at all it gives every text a probability of one half.
+    fifth is held back for calibration. With under five examples of either label the model stays
+    uncalibrated; with none at all it gives every text a probability of one half.
     """
     sample = training.sample_texts(docs, training.quality_examples(docs, labels), max_rows, max_bytes)
-    return NgramModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps, passage_bytes))))
+    return NgramModel(**training.fit_in_task(sample, lambda table: vars(_fit(table, steps))))
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
@@ -147,7 +145,8 @@ def apply_quality_rules(
     ``n_symbols`` (characters in ``SYMBOLS``), ``n_dup_lines``, ``n_repeat_words``, ``base_failed``
     (too few words, or too many repeated ones), the model's ``probability`` of a good text, and
     ``kept`` (not failed, and probable enough). A null or empty text has zero counts and fails. Rows
-    are judged one by one, so repeated rows get equal results.
+    are judged one by one, so repeated rows get equal results and an empty table gives none. Other
+    columns pass through, unless named like a result.
     """
 
     def judge(texts: pa.Array) -> Columns:

@@ -69,7 +69,6 @@ STATISTICS = {
     "exclamation_share": Ratio("exclamations", "characters"),
 }
 
-_TREE_ROWS = 4000
 _MIN_LEAF_ROWS = 3
 _LASSO_STEPS = 1500
 
@@ -155,7 +154,7 @@ def _candidate_rules(statistics: dict, good: np.ndarray, trees: int, depth: int)
     rng, margins, paths = np.random.default_rng(0), np.zeros(len(good)), set()
     for _ in range(trees):
         residuals = good - sigmoid(margins)
-        rows = rng.permutation(len(good))[: min(_TREE_ROWS, len(good) * 3 // 4)]
+        rows = rng.permutation(len(good))[: len(good) * 3 // 4]
         for path in filter(None, _leaves(statistics, residuals, rows, depth, rng)):
             inside = _fires(path, statistics)
             margins[inside] += residuals[inside].sum() / max(inside.sum(), 1)
@@ -214,8 +213,8 @@ def train_rule_ensemble(
     """Learn rules that predict ``labels`` (``doc_id``, ``quality`` 0 or 1) from ``text`` alone.
 
     Spark computes the statistics of a sample of at most ``max_rows`` documents, and the rules are
-    fitted to those. A higher ``penalty`` keeps fewer rules. Where nothing separates the
-    labels, the model is their smoothed share, which is one half without any.
+    fitted to those, each tree to a random three quarters. A higher ``penalty`` keeps fewer rules. Where
+    nothing separates the labels, the model is their smoothed share, which is one half without any.
     """
     sample = training.sample_texts(docs, training.quality_examples(docs, labels), max_rows)
     measures = _from_statistics(STATISTICS, lambda found: F.struct(*(found[name].alias(name) for name in found)))
@@ -228,7 +227,8 @@ def classify_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = 0.
     """Add ``score``, the probability that the whole ``text`` is good, and ``predicted``.
 
     That is 1 from ``min_score`` upwards and otherwise 0. A null text is scored like an empty one,
-    with all statistics 0. Rows are judged one by one, so repeated rows get equal results.
+    with all statistics 0. Rows are judged one by one, so repeated rows get equal results and an empty
+    table gives none. Other columns pass through, unless named like a result.
     """
     scored = add_fields(docs, F.struct(model.probability().alias("score")))
     return scored.drop("predicted").withColumn("predicted", (F.col("score") >= min_score).cast("int"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fenscope.llm import texts as tx
 from fenscope.llm.tables import ROW_KEY, Columns, attach, map_batches, row_key, save
 from fenscope.operators.frames import project, summarise
 
@@ -92,14 +91,6 @@ def minibatches(rows: np.ndarray, size: int, steps: int, rng: np.random.Generato
         yield np.fromiter(islice(stream, min(size, len(rows))), np.int64)
 
 
-def passages(texts: pa.Array, rows: np.ndarray, max_bytes: int, rng: np.random.Generator) -> pa.Array:
-    """The texts ``rows`` for one step. One above ``max_bytes`` gives a different passage of that size each time."""
-    data, bounds = tx.flatten(texts)
-    sizes = np.minimum(np.diff(bounds)[rows], max_bytes)
-    starts = rng.integers(bounds[rows], bounds[rows + 1] - sizes, endpoint=True)
-    return tx.unflatten(data[tx.ranges(starts, sizes)], tx.bounds_of(sizes))
-
-
 class Adagrad:
     """Gradient steps on ``values``, in place, that shrink where gradients have been large."""
 

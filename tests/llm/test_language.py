@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 
-from fenscope.llm.language import identify_language, train_language_model
+from fenscope.llm.language import LanguageModel, identify_language, train_language_model
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_extras
+from tests.llm.plain import WORD, subword_buckets
 
 
 def multilingual(spark, first: int, size: int, words: int):
@@ -41,6 +45,30 @@ def test_an_unknown_script_is_rejected(spark, model):
     assert row.rejected and row.lang_pred in SYLLABLES
 
 
+def test_a_model_of_one_language_rejects_all_else(spark):
+    known = multilingual(spark, 0, 900, 50).where("lang = 'aa'")
+    noise = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz    ", k=300)) for n in range(20)]
+    texts = [*(prose(5000 + n, 5 + n) for n in range(30)), "совсем другие слова написаны здесь", "全然違う言葉です", *noise]
+    found = identify_language(documents(spark, texts), train_language_model(known))
+    assert rows_of(found, "doc_id", "lang_pred", "rejected") == [(n, "aa", n >= 30) for n in range(len(texts))]
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    texts = ["Ma", "to, MA!", "ré-ün 12", f"ma to {'tama' * 20_000}"]
+    found = rows_of(identify_language(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    for text, (_, name, score) in zip(texts, found, strict=True):
+        words = ("".join(filter(str.isalpha, word.lower())) for word in WORD.findall(text))
+        buckets = [bucket for word in words for bucket in subword_buckets(word, 17)]
+        logits = model.embeddings[:, buckets].mean(axis=1, dtype=float) @ model.output
+        odds = np.exp(logits * model.sharpness * len(buckets) / (len(buckets) + model.half_at))
+        assert (name, score) == (model.languages[odds[:-1].argmax()], pytest.approx(odds[:-1].max() / odds.sum()))
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
+    level = LanguageModel(("aa", "bb"), np.zeros((1, 1 << 17)), np.zeros((1, 3)))
+    assert rows_of(identify_language(documents(spark, ["word"]), level), "lang_pred", "rejected") == [("aa", True)]
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "12 + 34 = ½ Ⅷ", "😀 ́", "7é", "語", prose(1, 200_000)]
     found = rows_of(identify_language(documents(spark, texts * 2), model), "doc_id", "lang_pred", "score", "rejected")

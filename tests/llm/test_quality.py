@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fenscope.llm import quality_rules, rule_ensemble, training
 from fenscope.llm.rule_ensemble import Condition, RuleEnsemble, classify_quality
+from fenscope.llm.texts import hash_each, mix
 from fenscope.models.regression import sigmoid
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, junk, labelled, prose, with_extras
+from tests.llm.plain import WORD, subword_buckets
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 UNSEEN = [prose(1000 + n, 90) if n % 2 else junk(1000 + n, 90) for n in range(60)]
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def counts_by_hand(text: str | None) -> tuple:
@@ -54,6 +57,45 @@ def test_the_ngram_model_judges_unseen_texts(spark, ngram_model):
     assert found == [(n, n % 2 == 1) for n in range(len(UNSEEN))]
 
 
+def test_probabilities_equal_a_plain_sum_over_ngrams(spark):
+    model = quality_rules.NgramModel(np.random.default_rng(0).normal(0, 0.1, (2, 1 << 18)), 0.7, -0.2)
+    texts = [*ODD_TEXTS, "a b a b a", prose(1), prose(2, 15_000).replace(" ", "")]
+    found = rows_of(quality_rules.apply_quality_rules(documents(spark, texts), model), "doc_id", "probability")
+    for text, (_, probability) in zip(texts, found, strict=True):
+        words = WORD.findall(text or "")
+        total = sum(
+            model.weights[row, subword_buckets(w, 18)].sum() for row, own in enumerate((words, set(words))) for w in own
+        )
+        for pair in set(pairwise(words)):
+            hashes = hash_each(word.encode() for word in pair)
+            total += model.weights[1, (mix(hashes[:1]) + hashes[1:])[0] >> 46]
+        assert probability == pytest.approx(sigmoid(0.7 * total / max(len(words), 1) - 0.2))
+
+
+def test_training_reads_a_long_text_to_its_end():
+    sample = pa.table({"text": [f"{prose(1, 20_000)} zzqx", junk(1)], "label": [1, 0]})
+    assert quality_rules._fit(sample, steps=1).weights[:, subword_buckets("zzqx", 18)].all()
+
+
+def test_every_statistic_by_hand(spark):
+    measures = rule_ensemble._from_statistics(rule_ensemble.STATISTICS, lambda found: F.array(*found.values()))
+    found = documents(spark, ["Él 42 #1, ok!\nno?\nno?"]).select(measures).first()[0]
+    assert dict(zip(rule_ensemble.STATISTICS, found)) == pytest.approx(
+        {
+            "n_words": 6,
+            "chars_per_word": 21 / 6,
+            "vocabulary_richness": 5 / 6**0.8,
+            "chars_per_line": 7,
+            "distinct_line_share": 2 / 3,
+            "capital_share": 1 / 21,
+            "digit_share": 3 / 21,
+            "symbol_share": 1 / 21,
+            "stop_share": 1 / 21,
+            "exclamation_share": 3 / 21,
+        }
+    )
+
+
 def test_probabilities_are_calibrated_when_labels_are_noise(spark):
     docs = documents(spark, [prose(n, 30) for n in range(1500)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 10 < 7) AS quality")

@@ -114,7 +114,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """Add the packed ``token_ids`` of each whole ``text`` and their number, ``n_tokens``.
 
     There are no special tokens. A null text has no tokens, like an empty one. Rows are encoded one
-    by one, without a shuffle, so repeated rows get equal results.
+    by one, without a shuffle, so repeated rows get equal results and an empty table gives none. Other
+    columns pass through, unless named like a result.
     """
 
     def make_kernel():

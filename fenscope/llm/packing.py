@@ -110,7 +110,8 @@ def cut_documents(
     Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length``
     and packed ``token_ids``. All pieces but a document's first are full. A null or empty text is just
     ``end_id``. The spelling of a special token is ordinary text, unless ``special_tokens`` has it read as
-    that token. Every row is a document of its own, even with a null or repeated ``doc_id``.
+    that token. Every row is a document of its own, even with a null or repeated ``doc_id``. An empty table
+    gives no pieces, and other columns are ignored.
     """
     texts, definition = project(docs, doc_id="bigint(doc_id)", text="text"), _read_tokenizer(tokenizer_path)
     return map_batches(texts, _cut, _PIECE_FIELDS, definition, capacity, end_id, special_tokens)
@@ -152,6 +153,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 25_00
     Lengths are dealt evenly into shards of about ``shard_rows``, so that each shard has the same mix
     whatever the order or skew of the input. The search gathers a shard's free space in few sequences, and
     the emptiest of all shards are then merged. A null length counts as 0; one above ``capacity`` is an error.
+    An empty table gives no rows. Other columns pass through, unless named like a result.
     """
     columns = {"piece_id": "monotonically_increasing_id()", "length": "bigint(coalesce(length, 0))"}
     saved = save(project(pieces.drop("sequence_id", "offset"), **columns, piece="struct(*)"))

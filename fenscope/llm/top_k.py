@@ -124,7 +124,8 @@ def top_k(
     about ``shard_rows`` candidates for one block of about ``block_rows`` queries, and only its best
     ``k`` per query are shuffled. Ties go to the smaller ``vec_id``, and no query finds its own id.
     Repeated rows count once. Components that a shorter vector lacks are 0, and a score beyond 64 bits
-    is reported as the nearest that fits. With fewer than ``k`` candidates all are returned.
+    is reported as the nearest that fits. With fewer than ``k`` candidates all are returned, so an
+    empty table gives no rows. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -169,7 +169,8 @@ def filter_urls(
     fits (the first given, in a tie), and the ``verdict``. Without a rule, a page is blocked if the bound
     is below ``min_good_share``, so doubt counts in a host's favour. A null URL, or one without ``://``,
     has an empty host and path and is rated like any unknown host. Repeated rows get equal results, and
-    repeated outcomes each count.
+    repeated outcomes each count. Without pages there are no rows, and without outcomes only rules block.
+    Other columns pass through, unless named like a result.
     """
     known = project(outcomes, "url", good="boolean(good)").union(project(pages, "url", good="boolean(NULL)"))
     parts = split_url(pages["url"])

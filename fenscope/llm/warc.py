@@ -137,7 +137,8 @@ def write_archive(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others are revisits, which refer to it and hold no payload. Rows that tie for the
     largest id are all responses, and a null id counts as the smallest. Null html is an empty payload.
-    The index keeps each URL as given; the record escapes it, and has ``about:blank`` for none.
+    The index keeps each URL as given; the record escapes it, and has ``about:blank`` for none. An empty
+    table gives an empty index, and other columns are ignored.
 
     Copies are found by an aggregate of digests. Payloads are shuffled only if the list of repeated
     ones, which is counted first, is too long to broadcast.

@@ -84,3 +84,24 @@ def test_every_exchange_fits_and_raises_the_squared_fill(values):
         changed = bins.exchange_once(sizes, places, 30, rng)
         after = np.bincount(places, sizes)
         assert after.max() <= 30 and np.sign(after @ after - before @ before) == changed
+
+
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """The optimum, from the best way to pack every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        ways = ((*best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1)
+        best.append(
+            min((used, fill + size) if fill + size <= capacity else (used + 1, size) for used, fill, size in ways)
+        )
+    return best[-1][0]
+
+
+def test_exchanges_close_most_of_the_gap_to_the_optimum():
+    cases = np.random.default_rng(0).integers(18, 50, (150, 10))
+    least = np.array([fewest_bins(sizes.tolist(), 100) for sizes in cases])
+    greedy, searched = (
+        np.array([len(set(way(sizes, 100))) for sizes in cases]) for way in (bins.best_fit_decreasing, bins.pack)
+    )
+    assert (least <= searched).all() and (searched <= greedy).all()
+    assert 2 * (searched - least).sum() < (greedy - least).sum()

@@ -93,10 +93,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    """How much of each document lies in strings of 400 bytes that occur twice, and the text that is left.
+
+    The digest is of the exact bytes; in the text, a character that a cut has split becomes U+FFFD.
+    """
     found = find_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
     digests = {"n_spans": "bigint(size(spans))", "kept_sha256": "sha2(kept_bytes, 256)"}
-    return project(found, "doc_id", "n_bytes", "n_removed", **digests)
+    return project(found, "doc_id", "n_bytes", "n_removed", **digests, text="make_valid_utf8(string(kept_bytes))")
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:

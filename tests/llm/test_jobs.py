@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
+import random
+import re
+import struct
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fenscope import cli
 from fenscope.llm import definitions, queries
 from fenscope.llm.tables import save
+from fenscope.llm.tokens import tokenizer_file
 from tests.builders import assert_same_rows, rows_of
-from tests.llm.corpus import edited, junk, prose, with_extras
+from tests.llm.corpus import ODD_TEXTS, documents, edited, junk, prose, with_extras
+from tests.llm.test_bpe import expected_ids
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -61,6 +71,7 @@ def test_held_out_labels_are_predicted_and_never_learned(
         (queries.quality_verdicts, "documents", "doc_id"),
         (queries.repeated_passages, "documents", "doc_id"),
         (queries.token_digests, "documents", "doc_id"),
+        (queries.collapsed_texts, "documents", "doc_id"),
         (queries.archived_pages, "pages", "page_id"),
         (queries.url_verdicts, "pages", "page_id"),
     ],
@@ -70,6 +81,81 @@ def test_jobs_return_every_row(spark, sample_dir, job, table, key):
     assert rows_of(save(job(spark, sample_dir)), key) == rows_of(given, key)
 
 
+def test_likelihoods_match_their_sql_and_beat_the_counts_on_held_out_texts(spark, sample_dir):
+    found = save(queries.text_likelihoods(spark, sample_dir))
+    with duckdb.connect() as database:
+        database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
+        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        assert_same_rows(
+            found.drop("score", "perplexity"), database.sql(definitions.COUNT_LIKELIHOODS).to_arrow_table()
+        )
+    assert found.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.2
+
+
+def test_every_repaired_conversation_alternates(spark, sample_dir):
+    initials = {}
+    for conv_id, _, _, role in rows_of(
+        queries.repaired_conversations(spark, sample_dir), "conv_id", "part", "place", "role"
+    ):
+        initials[conv_id] = initials.get(conv_id, "") + role[0]
+    assert initials and all(re.fullmatch("s?(ua)+", own) for own in initials.values())
+
+
+def _sha256(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
+
+
+def test_digests_and_checksums_equal_plain_ones(spark, tmp_path):
+    passage = prose(1, 70)
+    texts = [*ODD_TEXTS, f"é{passage}é {prose(2)} {passage}", f"©{passage}è", prose(3, 1500)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = [(text or "").encode() for text in texts]
+
+    windows, cleaned = Counter(text[at : at + 400] for text in encoded for at in range(len(text) - 399)), []
+    for n, text in enumerate(encoded):
+        cut = {at + step for at in range(len(text)) if windows[text[at : at + 400]] > 1 for step in range(400)}
+        kept = bytes(byte for at, byte in enumerate(text) if at not in cut)
+        n_spans = sum(at - 1 not in cut for at in cut)
+        cleaned.append((n, len(text), len(cut), n_spans, _sha256(kept), kept.decode(errors="replace")))
+    assert rows_of(queries.repeated_passages(spark, str(tmp_path))) == cleaned and cleaned[-3][3] == 2
+
+    coded = [(n, len(ids) // 4, _sha256(ids), _sha256(encoded[n])) for n, ids in enumerate(map(expected_ids, texts))]
+    assert rows_of(queries.token_digests(spark, str(tmp_path))) == coded
+
+    library = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    pieces = rows_of(queries.packed_pieces(spark, str(tmp_path)), "doc_id", "start", "length", "ids_crc32")
+    for n, start, length, checksum in pieces:
+        ids = [*library.encode(texts[n] or "", add_special_tokens=False).ids, 0][start : start + length]
+        assert checksum == zlib.crc32(struct.pack(f"<{length}I", *ids))
+
+
+def test_archived_pages_equal_a_plain_grouping_and_a_plain_reader_finds_them(spark, tmp_path):
+    rng = random.Random(0)
+    pages = {n: rng.choice([None, "", *(prose(seed, 9) for seed in range(25))]) for n in rng.sample(range(999), 80)}
+    rows = [(n, f"http://a.example/{n}", html) for n, html in pages.items()]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    payloads, expected = {n: (html or "").encode() for n, html in sorted(pages.items())}, []
+    for n, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((n, len(payload), digest, *(("response", None) if n == last else ("revisit", last))))
+    assert rows_of(queries.archived_pages(spark, str(tmp_path), f"{tmp_path}/out")) == expected
+    archive = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/records/*.warc.gz"))
+    assert archive.count(b"WARC/1.1\r\n") == 80 and all(archive.count(own) == 1 for own in payloads.values() if own)
+
+
+def test_labels_of_the_documents_shown_get_a_bad_host_blocked(spark, tmp_path):
+    urls = [(500 - n, f"http://{'spam' if n % 4 == 0 else f'site{n % 4}'}.example/en/{n}.html") for n in range(160)]
+    spark.createDataFrame(urls, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.range(100).selectExpr(
+        "id AS doc_id", "int(id % 4 > 0) AS quality"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = Counter(rows_of(queries.url_verdicts(spark, str(tmp_path)), "host", "rule", "verdict"))
+    assert verdicts == {
+        ("spam.example", None, "block"): 40, **{(f"site{n}.example", None, "allow"): 40 for n in (1, 2, 3)}
+    }
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, sample_dir, tmp_path):
     cli.main(["archived_pages", sample_dir, "--out-dir", str(tmp_path)], cli.jobs_in(queries))
     assert list(tmp_path.glob("records/*.warc.gz")) and list(tmp_path.glob("index/*.parquet"))
@@ -101,6 +187,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(pieces, "doc_id", "piece") == [(n, 0) for n in expected]
 
 
+def test_stages_take_a_long_text_repeated_and_null_ids_and_no_labels(spark, tmp_path):
+    rows = [(1, prose(1, 150_000)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (5, prose(5))]
+    spare = [(5, prose(5)), (None, prose(2)), (6, ""), (None, None)]
+    docs = spark.createDataFrame([(n, text, n and "aa", None, None) for n, text in rows + spare], DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = save(stage(spark, docs, str(tmp_path)))
+    assert Counter(rows_of(docs, "doc_id", "text", "n_chars")) == Counter((n, text, len(text)) for n, text in rows)
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert rows_of(pieces.where("piece = 0"), "doc_id") == [(1,), (2,), (2,), (5,), (None,)]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")

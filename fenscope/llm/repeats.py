@@ -20,6 +20,7 @@ anchors are sorted, each with the *flank* of bytes before it that its windows re
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -37,6 +38,8 @@ _CHUNK_WINDOWS = 1 << 16
 _MERGE_ROWS = 1 << 15
 
 # A run is the windows that start from ``first`` up to, but not at, ``stop``.
+_SAMPLES_PER_BUCKET = 128
+_SAMPLES_PER_TASK = 200_000
 _RUN_FIELDS = "first int, stop int"
 # A flank is stored reversed, so that it too reads away from the head.
 _SUFFIX_FIELDS = "anchor int, suffix binary, flank binary, copies long"
@@ -222,6 +225,23 @@ def _occurring_once(rows: DataFrame, by: list[str], copies: str) -> DataFrame:
     return summarise(rows, by, **others, total=f"sum({copies})").where("total = 1")
 
 
+def _in_buckets(suffixes: DataFrame, bucket_rows: int) -> DataFrame:
+    """Range-partition suffixes. Their sample is sorted on the executors, so only the splitters are fetched."""
+    context, n_rows = suffixes.sparkSession.sparkContext, suffixes.count()
+    tasks = max(n_rows // bucket_rows + 1, context.defaultParallelism)
+    every = min(_SAMPLES_PER_BUCKET, max(n_rows // tasks, 1))
+    sample = suffixes.select("suffix", "flank").sample(min(every * tasks / max(n_rows, 1), 1.0), seed=0)
+    ordered = sample.repartitionByRange(every * tasks // _SAMPLES_PER_TASK + 1, "suffix", "flank")
+    chosen = ordered.sortWithinPartitions("suffix", "flank").where(F.monotonically_increasing_id() % every == every - 1)
+    splitters = context.broadcast(sorted({(bytes(suffix), bytes(flank)) for suffix, flank in chosen.collect()}))
+
+    def locate(suffix: pa.Array, flank: pa.Array) -> Columns:
+        return {"bucket": [bisect_left(splitters.value, key) for key in zip(*map(tx.as_objects, (suffix, flank)))]}
+
+    located = annotate(suffixes, lambda: locate, "bucket int", "suffix", "flank")
+    return located.repartitionById(len(splitters.value) + 1, "bucket").drop("bucket")
+
+
 def _sole_runs(docs: DataFrame, shape: _Shape, bucket_rows: int) -> DataFrame:
     """The key of each document that has sole windows, and the ``runs`` of them."""
     texts = project(docs, "text", **row_key(docs)).where(F.octet_length("text") >= shape.window)
@@ -232,8 +252,7 @@ def _sole_runs(docs: DataFrame, shape: _Shape, bucket_rows: int) -> DataFrame:
     undecided = attach(texts, {name: texts[name] for name in ROW_KEY}, screened)
     suffixes, found = save(map_batches(undecided, _suffixes, fields, shape)), []
     for mirrored in (False, True):
-        tasks = max(suffixes.count() // bucket_rows + 1, docs.sparkSession.sparkContext.defaultParallelism)
-        buckets = suffixes.repartitionByRange(tasks, "suffix", "flank")
+        buckets = _in_buckets(suffixes, bucket_rows)
         outcome = save(map_batches(buckets, _sort_bucket, f"{fields}, {_RUN_FIELDS}", shape, mirrored))
         found.append(outcome.where("first IS NOT NULL"))
         suffixes = outcome.where("first IS NULL").drop("first", "stop")
@@ -279,7 +298,8 @@ def find_repeats(
     ``kept_bytes``, the rest. All occurrences count, overlapping ones and those in one document too, but
     none crosses documents. With ``whole_characters`` a partly covered character is kept, so that the rest
     is valid UTF-8. A null text is empty. Each row is a document, whatever its ``doc_id``, so repeated rows
-    repeat each other. A task sorts about ``bucket_rows`` suffixes.
+    repeat each other. An empty table gives no rows. Other columns pass through, unless named like a result.
+    A task sorts about ``bucket_rows`` suffixes.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

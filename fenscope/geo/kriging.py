@@ -2,11 +2,16 @@
 
 An exponential variogram with a nugget is fitted per region, pooling all its surveys. Each survey
 is then kriged around its own mean onto the lattice nodes inside the outline, a tile at a time.
+
+The field is represented by its values at *knots*: the tile's nodes and a coarse grid around them (the
+modified predictive process of Finley and others 2009). What points say about the knots is a sum over
+those points, so any number of tasks can share a crowded tile without changing the result.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +20,7 @@ from fenscope.functions.sphere import METRES_PER_DEGREE, cartesian
 from fenscope.geo.lattice import TILE, Lattice
 from fenscope.geo.outlines import OUTLINE
 from fenscope.geo.scanlines import EdgeIndex
-from fenscope.operators.frames import array_udf, derive, join_on, project, spread, summarise
+from fenscope.operators.frames import array_udf, derive, greatest_per_key, join_on, project, spread, summarise
 from fenscope.runtime import checkpoint
 from fenscope.schema import MAX_SCORE, SPECIES, SURVEY
 
@@ -29,6 +34,9 @@ MIN_NUGGET_SHARE = 0.02
 # A tile takes in the points up to this many of its region's ranges around it.
 MARGIN_RANGES = 2
 
+# The coarse knots per axis, which reach one range beyond a tile's nodes.
+_OUTER_KNOTS = 6
+
 
 def _lags(points: DataFrame) -> DataFrame:
     """Per region and scale: the number ``n`` of pairs within surveys, their ``lag_m`` and ``semivariance``.
@@ -107,9 +115,8 @@ def kriged_cover(
     """Predicted total ``cover`` and its ``standard_error`` per survey and node inside the outline.
 
     A node draws on the points in its tile and within ``MARGIN_RANGES`` around it, and on all others
-    through the survey's mean. Each block of a tile's points predicts the node, and counts by how much
-    it knows of that place. The error is that of predicting a new visit there, or with several blocks
-    an upper bound on it; it is null for a region that never had two points in one survey.
+    through the survey's mean. The error is that of predicting a new visit there; it is null for a
+    region that never had two points in one survey.
     """
     regions = checkpoint(lattice.regions(points, catalog, outlines))
     runs = lattice.runs(EdgeIndex.of_outlines(lattice.local_outlines(outlines, regions)))
@@ -132,53 +139,88 @@ def kriged_cover(
         north=f"{north_m} / coalesce(range_m, 1D)",
         share="coalesce(1 - try_divide(nugget, sill), 0D)",
     )
-    predict = array_udf(_krige, "cover array<double>, variance array<double>, weight array<double>")
-    inputs = ("points.lon", "points.lat", "points.cover", "points.n_visits", "nodes.x", "nodes.y")
-    by_block = derive(jobs, found=predict(*inputs, "east", "north", "share", "mean", "n_points")).selectExpr(
-        "*", "inline(arrays_zip(nodes, found.cover, found.variance, found.weight)) AS (node, value, error, weight)"
-    )
-    predicted = summarise(
-        by_block,
-        (*SURVEY, "origin_x", "origin_y", "node.x", "node.y"),
-        estimate="sum(weight * value) / sum(weight)",
-        variance="sum(weight * error * sill) / sum(weight)",
+    predicted = _predicted(checkpoint(jobs)).selectExpr(
+        "*", "inline(arrays_zip(nodes, found.cover, found.variance)) AS (node, estimate, variance)"
     )
     return project(
         predicted,
         *SURVEY,
-        node_x="int(origin_x + x)",
-        node_y="int(origin_y + y)",
+        node_x="int(origin_x + node.x)",
+        node_y="int(origin_y + node.y)",
         lon=f"node_x * {lattice.step}D",
         lat=f"node_y * {lattice.step}D",
         cover=f"least(greatest(estimate, 0D), {MAX_SCORE * len(SPECIES)}D)",
-        standard_error="sqrt(variance)",
+        standard_error="sqrt(variance * sill)",
     )
 
 
-def _krige(
-    x: np.ndarray,
-    y: np.ndarray,
-    cover: np.ndarray,
-    n_visits: np.ndarray,
-    node_x: np.ndarray,
-    node_y: np.ndarray,
-    east: float,
-    north: float,
-    share: float,
-    mean: float,
-    n_points: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Predictions at the nodes, their variances in sills allowing for an estimated mean, and their weights.
-
-    ``east`` and ``north`` are the length of a step in ranges; ``share`` of the sill is spatial.
-    """
-
-    def correlation(other_x: np.ndarray, other_y: np.ndarray) -> np.ndarray:
-        dx, dy = np.subtract.outer(x, other_x) * east, np.subtract.outer(y, other_y) * north
-        return share * np.exp(-np.sqrt(dx * dx + dy * dy))
-
-    to_nodes = correlation(node_x, node_y)
-    weights = np.linalg.solve(correlation(x, y) + np.diag((1 - share) / n_visits), to_nodes)
-    explained = (weights * to_nodes).sum(axis=0)
-    variance = 1 - explained + (1 - weights.sum(axis=0)) ** 2 / n_points
-    return mean + (cover - mean) @ weights, variance, (explained / (1 - explained)) ** 2 + 1e-12
+class _Tile(NamedTuple):
+    """A survey's nodes in one tile. ``east`` and ``north`` are a step in ranges; ``share`` of the sill is spatial."""
+
+    x: np.ndarray
+    y: np.ndarray
+    east: float
+    north: float
+    share: float
+    mean: float
+    n_points: int
+
+    def _plane(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return x * self.east + 1j * y * self.north
+
+    def knots(self) -> tuple[np.ndarray, np.ndarray]:
+        """The knots as complex numbers, nodes first, and the Cholesky factor of their correlations."""
+        nodes = self._plane(self.x, self.y)
+        across, up = (np.linspace(axis.min() - 1, axis.max() + 1, _OUTER_KNOTS) for axis in (nodes.real, nodes.imag))
+        knots = np.append(nodes, np.add.outer(across, 1j * up))
+        return knots, np.linalg.cholesky(np.exp(-abs(knots[:, None] - knots)) + 1e-9 * np.eye(len(knots)))
+
+    def evidence(
+        self, basis: tuple, x: np.ndarray, y: np.ndarray, cover: np.ndarray, n_visits: np.ndarray
+    ) -> np.ndarray:
+        """Sums over points, each divided by its noise: its loadings on the knots times those, its residual and 1."""
+        knots, factor = basis
+        loadings = np.linalg.solve(factor, np.exp(-abs(knots[:, None] - self._plane(x, y)))) * math.sqrt(self.share)
+        noise = self.share - (loadings**2).sum(axis=0) + (1 - self.share) / n_visits
+        return np.vstack([loadings, cover - self.mean, np.ones(len(cover))]) / noise @ loadings.T
+
+    def predict(self, basis: tuple, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Predictions at the nodes, and their variances in sills allowing for an estimated mean."""
+        knots, factor = basis
+        evidence, loadings = evidence.reshape(-1, len(knots)), factor[: len(self.x)].T * math.sqrt(self.share)
+        gains = np.linalg.solve(np.eye(len(knots)) + evidence[:-2], loadings)
+        residual, weight = evidence[-2:] @ gains
+        variance = 1 - self.share + (loadings * gains).sum(axis=0) + (1 - weight) ** 2 / self.n_points
+        return self.mean + residual, variance
+
+
+def _predicted(blocks: DataFrame) -> DataFrame:
+    """Per survey and tile, what is ``found`` at its nodes. Only tiles of several blocks shuffle evidence."""
+
+    def from_points(*values) -> tuple:
+        tile = _Tile(*values[4:])
+        return tile.predict(basis := tile.knots(), tile.evidence(basis, *values[:4]))
+
+    def evidence(*values) -> tuple:
+        tile = _Tile(*values[4:])
+        return (tile.evidence(tile.knots(), *values[:4]).ravel(),)
+
+    def from_evidence(sums: np.ndarray, *values) -> tuple:
+        tile = _Tile(*values)
+        return tile.predict(tile.knots(), sums)
+
+    points = ("points.lon", "points.lat", "points.cover", "points.n_visits")
+    described = ("nodes.x", "nodes.y", *_Tile._fields[2:])
+    key, fields = (*SURVEY, *TILE), "cover array<double>, variance array<double>"
+    whole = derive(blocks.where("coalesce(n_blocks, 1) = 1"), found=array_udf(from_points, fields)(*points, *described))
+
+    shared = blocks.where("n_blocks > 1")
+    parts = project(shared, *key, part=array_udf(evidence, "sums array<double>")(*points, *described))
+    cells = summarise(
+        parts.selectExpr(*key, "posexplode(part.sums) AS (place, term)"), (*key, "place"), total="sum(term)"
+    )
+    totals = summarise(cells, key, sums="sort_array(collect_list(struct(place, total))).total")
+    tiles = join_on(greatest_per_key(shared.drop("points"), key, ["block"]), totals, key)
+    split = derive(tiles, found=array_udf(from_evidence, fields)("sums", *described))
+    kept = (*SURVEY, "origin_x", "origin_y", "sill", "nodes", "found")
+    return whole.select(*kept).union(split.select(*kept))

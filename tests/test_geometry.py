@@ -262,6 +262,21 @@ def test_kriging_predicts_a_hidden_field_with_honest_errors(spark):
     assert all(row.standard_error**2 > fit.sill for row in mapped if row.node_x == 100)
 
 
+def test_kriging_of_dense_sites_does_not_depend_on_how_they_are_split(spark):
+    x, y, noise = np.random.default_rng(2).uniform(0, 0.02, (3, 3000))
+    cover = 1.5 + np.sin(300 * x) * np.cos(200 * y) + 20 * (noise - 0.01)
+    rows = [visit(n, [cover[n]], site=f"S{n}", long_dd=x[n], lat_dd=y[n]) for n in range(3000)]
+    visits, catalog, outlines = _map_inputs(spark, rows, [box(0.001, 0.001, 0.019, 0.019)])
+    points = checkpoint(support_points(visits))
+    variograms = checkpoint(kriging.fit_variograms(points))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr("fenscope.geo.lattice._BLOCK_POINTS", 5000)
+        whole = kriging.kriged_cover(points, variograms, catalog, outlines).toArrow()
+    assert_same_rows(kriging.kriged_cover(points, variograms, catalog, outlines), whole)
+    lon, lat, mapped = (whole[name].to_numpy() for name in ("lon", "lat", "cover"))
+    assert len(mapped) == 81 and np.std(mapped - np.sin(300 * lon) * np.cos(200 * lat)) < 0.08
+
+
 @pytest.mark.parametrize("name", ["cover_contours", "kriged_cover", "area_weighted_presence"])
 def test_awkward_rows_are_mapped_only_in_their_own_outlines(spark, awkward_dir, name):
     mapped = getattr(spatial, name)(spark, awkward_dir).toPandas()

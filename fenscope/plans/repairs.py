@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fenscope.geo import intersections, polygons, rings
+from fenscope.models import reentries
 from fenscope.operators import cleaning, linkage, numbering, spelling
 from fenscope.operators.frames import derive, summarise
 from fenscope.operators.tidy import drop_unvisited
@@ -49,7 +50,27 @@ def repair_survey_numbers(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def link_reentered_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group the rows that record one visit, allowing for a typing slip. Writes ``visit_groups``."""
-    return Store(spark, out_dir).write("visit_groups", linkage.link_reentries(drop_unvisited(read_sheet(spark, data_dir))))
+    groups = linkage.link_reentries(drop_unvisited(read_sheet(spark, data_dir)))
+    return Store(spark, out_dir).write("visit_groups", groups)
+
+
+def probable_reentries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_probability: float = reentries.MIN_PROBABILITY
+) -> DataFrame:
+    """Group the rows that probably record one visit, even with several slips or a mistyped time.
+
+    Writes ``probable_visit_groups``, the ``reentry_links`` behind them with their probabilities, and the
+    fitted ``linkage_weights``.
+    """
+    found = reentries.link_by_probability(drop_unvisited(read_sheet(spark, data_dir)), min_probability)
+    with Store(spark, out_dir).transaction() as store:
+        groups, *_ = concurrently(
+            spark,
+            lambda: store.write("probable_visit_groups", found.groups),
+            lambda: store.write("reentry_links", found.links),
+            lambda: store.write("linkage_weights", found.weights),
+        )
+    return groups
 
 
 def clean_master_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +98,9 @@ def outline_crossings(spark: SparkSession, data_dir: str, workbooks: str | None
     ``workbooks`` is the folder of the delivered ones, by default the data folder.
     """
     stored = derive(read_outlines(spark, data_dir), source="'stored'")
-    delivered = derive(_delivered_outlines(spark, workbooks or data_dir), source="'delivered'", feature_id="0L", ring_id="0L")
+    delivered = derive(
+        _delivered_outlines(spark, workbooks or data_dir), source="'delivered'", feature_id="0L", ring_id="0L"
+    )
     columns = ("source", *VERTEX, "lon", "lat")
     return intersections.outline_crossings(stored.select(*columns).union(checkpoint(delivered.select(*columns))))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -11,6 +13,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from fenscope.models import reentries
 from fenscope.operators import linkage, numbering, revisions
 from fenscope.plans import repairs, report
 from fenscope.runtime import checkpoint
@@ -36,7 +39,9 @@ def _revision(revision_id, row, kind="upsert"):
 
 def test_planted_slips_in_survey_numbers_are_undone(spark, tmp_path):
     sheet = {
-        10 * number + site: visit(10 * number + site, when=f"2023-0{number}-1{site // 3}", site=f"S{site}", survey_number=number)
+        10 * number + site: visit(
+            10 * number + site, when=f"2023-0{number}-1{site // 3}", site=f"S{site}", survey_number=number
+        )
         for number in range(1, 5)
         for site in range(6)
     }
@@ -94,6 +99,39 @@ def test_reentries_are_chained_and_revisits_stay_apart(spark):
     ]
 
 
+def test_the_fit_recovers_the_chances_of_a_known_mixture():
+    rng, same, other = np.random.default_rng(0), np.array(
+        [0.99, 0.9, 0.8, 0.95, 0.7]
+    ), np.array([0.01, 0.3, 0.1, 0.6, 0.2])
+    agreed = rng.random((40_000, 5)) < np.where(rng.random((40_000, 1)) < 0.25, same, other)
+    patterns = np.where(agreed, 1, -1) * (rng.random(agreed.shape) > 0.2)
+    fitted = reentries.fit_weights(*np.unique(patterns, axis=0, return_counts=True))
+    assert np.hstack(fitted) == pytest.approx([0.25, *same, *other], abs=0.015)
+
+
+def test_reentries_with_two_slips_are_found_and_revisits_stay_apart(spark):
+    rng = random.Random(0)
+
+    def observed(place):
+        readings = {
+            name: rng.randrange(300) / 10 for name in ("water_depth_cm", "ph", "gps_error_m") if rng.random() < 0.8
+        }
+        position = {"lat_dd": 26 + place / 250 + rng.randrange(60) / 1e6, "long_dd": -80 + rng.randrange(60) / 1e6}
+        when = utc("2023-01-10") + timedelta(days=rng.randrange(3))
+        return visit(0, f"{place % 3}{rng.choice('0001')}", site=f"S{place}", visit_ts=when, **position, **readings)
+
+    slips = {"visit_ts": utc("2032-01-10"), "survey_number": 11, "lat_dd": 62.0, "chara": 22.0, "ph": 71.0, "crew": "?"}
+    originals = [observed(place) for place in (*range(500), *range(200), *[0] * 60)]
+    sources = rng.sample(range(len(originals)), 200)
+    sheet = [*originals, *(originals[n] | dict(rng.sample(list(slips.items()), n % 3)) for n in sources)]
+    found = reentries.link_by_probability(
+        frame(spark, "site_visits", [row | {"row_id": n} for n, row in enumerate(sheet)])
+    )
+    visit_ids = [visit_id for _, visit_id in rows_of(found.groups, "row_id", "visit_id")]
+    assert visit_ids[: len(originals)] == list(range(len(originals)))
+    assert np.mean(np.equal(visit_ids[len(originals) :], sources)) >= 0.9
+
+
 def test_cleaning_accounts_for_every_row_survives_a_stop_and_feeds_the_report(spark, tmp_path):
     sheet = [
         visit(1, "1"),

@@ -242,3 +242,41 @@ def test_cell_names_rewrite_first_matches_only(spark):
 def test_half_way_coordinates_round_to_even(spark):
     points = spark.createDataFrame([(-80.4105, 26.6505), (None, 26.6515)], "lon double, lat double")
     assert rows_of(dominance.snap_coordinates(points), "x", "y") == [(-80.41, 26.65), (None, 26.652)]
+
+
+@pytest.fixture(scope="module")
+def with_unnumbered(spark, visits):
+    rows = [
+        visit(20 + i, scores, "2024-09-02", site=site, survey_number=None)
+        for i, (site, scores) in enumerate(zip("ABC", "200"))
+    ]
+    return visits.unionByName(visits_frame(spark, rows))
+
+
+def test_presence_counts_a_copied_row_once_and_a_blank_survey_number_as_a_survey(with_unnumbered):
+    presence = statistics.presence_frequency(with_unnumbered)
+    assert rows_of(presence, "survey_number", "n_distinct", "n_vegetated", "presence_frequency") == [
+        (1, 4, 3, 0.75),
+        (2, 3, 3, 1.0),
+        (3, 2, 1, 0.5),
+        (4, 1, 0, 0.0),
+        (None, 3, 1, approx(1 / 3)),
+    ]
+    beside = statistics.attach_presence(statistics.survey_statistics(with_unnumbered), presence)
+    assert rows_of(beside.where("species = 'CHARA'"), "survey_number", "frequency", "presence_frequency") == [
+        (1, 0.5, 0.75),
+        (2, 1.0, 1.0),
+        (3, approx(2 / 3), 0.5),
+        (4, 0.0, 0.0),
+        (None, approx(1 / 3), approx(1 / 3)),
+    ]
+
+
+def test_total_cover_adds_a_copied_row_and_is_zero_at_a_bare_site(with_unnumbered):
+    assert rows_of(dominance.site_total_cover(with_unnumbered), "display_date", "site", "total_cover") == [
+        *(("2023 Jan", *site) for site in zip("ABC", (4, 4, 0))),
+        *(("2023 Jul", *site) for site in zip("ABC", (3, 8, 5))),
+        *(("2024 Jan", *site) for site in zip("AB", (6, 0))),
+        ("2024 Jul", "A", 0),
+        *(("2024 Sep", *site) for site in zip("ABC", (2, 0, 0))),
+    ]

@@ -21,6 +21,7 @@ from fenscope.runtime import checkpoint, max_group_rows
 
 ENDS = ("x0", "y0", "x1", "y1")
 
+_SEGMENT = f"struct({', '.join(ENDS)})"
 _CELL_SEGMENTS = 48
 _GRID_COLUMNS = 4096
 
@@ -104,8 +105,7 @@ def near_pairs(segments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``a0`` to ``b1`` say how far each end lies to the left of the other segment.
     """
     size = min(_BLOCK_SEGMENTS, max_group_rows(segments.sparkSession))
-    filed = project(_filed(segments, keys), *keys, "cell", ends=f"struct({', '.join(ENDS)})", blocks=f"ceil(n / {size})")
-    filed = checkpoint(filed)
+    filed = checkpoint(project(_filed(segments, keys), *keys, "cell", ends=_SEGMENT, blocks=f"ceil(n / {size})"))
     dealt = project(filed, *keys, "cell", a="ends", block="pmod(xxhash64(ends), blocks)")
     repeated = project(filed, *keys, "cell", b="ends", block="explode(sequence(0, blocks - 1))")
     close = f"""a.x0 <= b.x0 AND b.x0 <= a.x1 + {_SLIVER} AND a < b
@@ -136,13 +136,15 @@ def outline_crossings(vertices: DataFrame) -> DataFrame:
     pairs = near_pairs(named.select(*ENDS).distinct()).where(_CROSSES)
     crossings = project(pairs, "a", "b", lon=_CROSSING["x"], lat=_CROSSING["y"]).distinct()
     for side in "ab":
-        names = project(named, **{side: f"struct({', '.join(ENDS)})", f"name_{side}": "name"})
+        names = project(named, **{side: _SEGMENT, f"name_{side}": "name"})
         crossings = crossings.join(names, side)
     ordered = project(crossings, "lon", "lat", a="least(name_a, name_b)", b="greatest(name_a, name_b)")
     parts = ("source", "outline", "feature", "ring", "vertex")
     kind = """CASE WHEN a.source != b.source OR a.outline != b.outline THEN 'other_outline'
                    WHEN a.feature = b.feature AND a.ring = b.ring THEN 'same_ring' ELSE 'same_outline' END AS kind"""
-    return ordered.selectExpr(*(f"{side}.{part} AS {part}_{side}" for side in "ab" for part in parts), kind, "lon", "lat")
+    return ordered.selectExpr(
+        *(f"{side}.{part} AS {part}_{side}" for side in "ab" for part in parts), kind, "lon", "lat"
+    )
 
 
 def _uncancelled(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -154,13 +156,11 @@ def _cuts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points ``x`` and ``y`` at which each segment is crossed, or touched by the end of another."""
     cuts = [f"crosses, {side}, x, y" for side in "ab"]
     for point, line in ("ab", "ba"):
+        dx, dy = f"({line}.x1 - {line}.x0)", f"({line}.y1 - {line}.y0)"
         for end in (0, 1):
             x, y = f"{point}.x{end}", f"{point}.y{end}"
-            beside = " AND ".join(
-                f"({x} - {line}.x{i}) * ({line}.x{j} - {line}.x{i}) + ({y} - {line}.y{i}) * ({line}.y{j} - {line}.y{i}) > 0"
-                for i, j in ((0, 1), (1, 0))
-            )
-            cuts.append(f"abs({point}{end}) <= {_SLIVER} AND {beside}, {line}, {x}, {y}")
+            past_start, past_end = (f"({x} - {line}.x{i}) * {dx} + ({y} - {line}.y{i}) * {dy}" for i in (0, 1))
+            cuts.append(f"abs({point}{end}) <= {_SLIVER} AND {past_start} > 0 AND {past_end} < 0, {line}, {x}, {y}")
     stacked = f"stack({len(cuts)}, {', '.join(cuts)}) AS (met, segment, x, y)"
     met = derive(pairs, crosses=_CROSSES, **_CROSSING).selectExpr(*keys, stacked).where("met")
     return met.select(*keys, "segment.*", "x", "y").distinct()

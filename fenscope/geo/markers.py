@@ -94,7 +94,8 @@ def _place_crowds(
         watched = derive(watched, **{f"near_{axis}": f"explode(sequence(tile_{axis} - {span}, tile_{axis} + {span}))"})
         taken = derive(taken, **{f"near_{axis}": f"(at_{axis} - pmod(at_{axis}, {tile_steps})) DIV {tile_steps}"})
     east, north = (f"at_{axis} - tile_{axis} * {tile_steps} - {tile_steps // 2}" for axis in "xy")
-    in_the_way = join_on(taken, watched, (*keys, "near_x", "near_y")).where(f"hypot({east}, {north}) BETWEEN {inner} AND {outer}")
+    nearby = join_on(taken, watched, (*keys, "near_x", "near_y"))
+    in_the_way = nearby.where(f"hypot({east}, {north}) BETWEEN {inner} AND {outer}")
     obstacles = summarise(in_the_way, (*keys, *_TILE), taken="collect_list(struct(at_x, at_y))")
     tasks = derive(join_on(crowds, obstacles, (*keys, *_TILE), "left"), taken="coalesce(taken, array())")
 
@@ -148,13 +149,14 @@ def place_markers(
         raise ValueError("tile_steps must be from 4 to 1024")
     pile, per_degree = (*keys, *_HOME), f"{1 / step}D"
     homes = {
-        f"home_{axis}": f"IF(abs({axis} * {per_degree}) < 1e18, bigint(rint({axis} * {per_degree})), NULL)" for axis in "xy"
+        f"home_{axis}": f"IF(abs({axis} * {per_degree}) < 1e18, bigint(rint({axis} * {per_degree})), NULL)"
+        for axis in "xy"
     }
     gridded = checkpoint(derive(markers, **homes))
     places = _place_piles(summarise(require(gridded, *_HOME), pile, n="count(*)"), keys, tile_steps)
     numbered = Groups.measure(gridded, pile).apply(gridded, lambda own, rows: own.with_position(rows, order, "number"))
     positions = {
-        f"placed_{axis}": f"CASE WHEN at_{axis} != home_{axis} THEN at_{axis} / {per_degree} WHEN x + y IS NOT NULL THEN {axis} END"
+        f"placed_{axis}": f"IF(at_{axis} != home_{axis}, at_{axis} / {per_degree}, IF(x + y IS NULL, NULL, {axis}))"
         for axis in "xy"
     }
     return project(join_on(numbered, places, (*pile, "number"), "left"), *markers.columns, **positions)

@@ -31,7 +31,8 @@ MEASURES = ("area", "perimeter", *BOUNDS)
 _WALK = (*OUTLINE, "cycle")
 
 # The middle of a walk's tallest dart, a point that lies on no other segment.
-_PROBE = "max(struct(abs(lat_end - lat), (lon + lon_end) / 2 AS x, (lat + lat_end) / 2 AS y, node, lat_end > lat AS north))"
+_PROBE = """max(struct(
+    abs(lat_end - lat), (lon + lon_end) / 2 AS x, (lat + lat_end) / 2 AS y, node, lat_end > lat AS north))"""
 
 
 def _walks(darts: DataFrame, sizes: Groups, turn: str, within: tuple[str, ...] = ()) -> DataFrame:
@@ -56,7 +57,9 @@ def _around_ground(walks: DataFrame) -> DataFrame:
     probes = summarise(walks, _WALK, probe=_PROBE)
     probes = project(probes, *_WALK, "probe.x", "probe.y", "probe.north", own="probe.node DIV 2")
     segments = project(walks.where("node % 2 = 0"), *OUTLINE, *EDGE_ENDS, segment="node DIV 2")
-    rays = summarise(level_edges(probes, segments), (*_WALK, "north"), odd="count_if(to_east AND segment != own) % 2 = 1")
+    rays = summarise(
+        level_edges(probes, segments), (*_WALK, "north"), odd="count_if(to_east AND segment != own) % 2 = 1"
+    )
     return checkpoint(join_on(walks, rays.where("odd = north"), _WALK, "left_semi"))
 
 
@@ -108,7 +111,8 @@ def repair_outlines(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     segments = noded_boundary(ring_edges(outlines, Groups.measure(outlines, OUTLINE)), OUTLINE)
     segments = checkpoint(derive(segments, segment="monotonically_increasing_id()"))
-    both_ways = f"stack(2, 2 * segment, x0, y0, x1, y1, 2 * segment + 1, x1, y1, x0, y0) AS (node, {', '.join(EDGE_ENDS)})"
+    both_ways = f"""stack(2, 2 * segment, x0, y0, x1, y1, 2 * segment + 1, x1, y1, x0, y0)
+        AS (node, {", ".join(EDGE_ENDS)})"""
     sizes = Groups.measure(segments, OUTLINE).grown(lambda n: 2 * n)
     walks = _around_ground(_walks(segments.selectExpr(*OUTLINE, both_ways), sizes, "right"))
     darts = _simple_rings(walks, sizes).withColumnRenamed("cycle", "ring_id")

@@ -144,7 +144,8 @@ def invert_cassini(vertices: DataFrame) -> DataFrame:
     )
     for _ in range(3):
         geodesic = derive(geodesic, arc="tau - wobble / 2 * sin(2 * arc) + wobble * wobble / 16 * sin(4 * arc)")
-    east = "atan2(sin(arc), cos(beta) * cos(arc)) - (1 - lag) * f * cos(beta) * (arc - lag / 2 * sin(2 * arc))"
+    east = """atan2(sin(arc), cos(beta) * cos(arc))
+        - (1 - lag) * f * cos(beta) * (arc - lag / 2 * sin(2 * arc) + lag * lag / 4 * sin(4 * arc))"""
     return geodesic.selectExpr(
         *(name for name in vertices.columns if name not in ("x", "y", "crs")),
         f"crs.central_meridian + degrees({east}) AS lon",

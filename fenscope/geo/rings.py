@@ -54,8 +54,10 @@ def smallest_around(points: DataFrame, edges: DataFrame, rings: DataFrame) -> Da
         (*OUTLINE_RING, "inner", "inner_area"),
         contains="bool_or(on_edge) OR count_if(to_east) % 2 = 1",
     )
-    around = join_on(met.where("contains"), rings.select(*OUTLINE_RING, "area"), OUTLINE_RING).where("area > inner_area")
-    return summarise(around, (*OUTLINE, "inner"), parent="min(struct(area, ring_id)).ring_id")
+    around = join_on(met.where("contains"), rings.select(*OUTLINE_RING, "area"), OUTLINE_RING)
+    return summarise(
+        around.where("area > inner_area"), (*OUTLINE, "inner"), parent="min(struct(area, ring_id)).ring_id"
+    )
 
 
 def _with_ring_ids(vertices: DataFrame, sizes: Groups) -> DataFrame:
@@ -100,7 +102,7 @@ def recover_rings(vertices: DataFrame) -> DataFrame:
     rings = summarise(
         derive(edges, exact=f"{x} * {y_end} - {x_end} * {y}"),
         OUTLINE_RING,
-        area=f"abs(IF(count(exact) = count(*), double(sum(exact)), sum({rounded}))) / 2",
+        area=f"abs(coalesce(IF(count(exact) = count(*), double(try_sum(exact)), NULL), sum({rounded}))) / 2",
         x="min(start.lon)",
         y="min(start.lat)",
     )
@@ -130,7 +132,9 @@ def as_features(recovered: DataFrame) -> DataFrame:
 
     numbered = Groups.measure(rings, OUTLINE).apply(rings, number).drop("is_hole")
     renumbered = derive(
-        join_on(recovered, numbered, OUTLINE_RING), feature_id="coalesce(shores, 0) + int(NOT is_hole)", ring_id="place - 1"
+        join_on(recovered, numbered, OUTLINE_RING),
+        feature_id="coalesce(shores, 0) + int(NOT is_hole)",
+        ring_id="place - 1",
     )
     return renumbered.select(*VERTEX, "lon", "lat")
 

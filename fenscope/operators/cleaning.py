@@ -24,7 +24,7 @@ _COLUMNS = tuple(TABLES["site_visits"])
 
 
 class CleanSheet(NamedTuple):
-    """The kept ``visits``, the ``quarantined`` ones with their broken rules, each ``mended`` value, and ``outcomes``."""
+    """The kept ``visits``, the ``quarantined`` ones, each ``mended`` value, and all rows' ``outcomes``."""
 
     visits: DataFrame
     quarantined: DataFrame
@@ -38,7 +38,9 @@ def _with_mended_keys(sheet: DataFrame, catalog: DataFrame) -> DataFrame:
     spellings = checkpoint(sure_regions(sheet, catalog))
     renamed = derive(join_on(typed, spellings, ["region"], "left"), region="coalesce(listed_region, region)")
     numbers = checkpoint(proposed_numbers(renamed).where("NOT clash").select("row_id", "proposed_number"))
-    renumbered = derive(renamed.join(numbers, "row_id", "left"), survey_number="coalesce(proposed_number, survey_number)")
+    renumbered = derive(
+        renamed.join(numbers, "row_id", "left"), survey_number="coalesce(proposed_number, survey_number)"
+    )
     return renumbered.drop("listed_region", "proposed_number")
 
 

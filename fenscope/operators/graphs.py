@@ -87,7 +87,7 @@ def _rank_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     while True:
         behind = project(ranks, *keys, previous="node", behind="struct(previous, cycle, place)")
         ranks = project(
-            ranks.join(behind, [*keys, "previous"]),
+            ranks.drop("improved").join(behind, [*keys, "previous"]),
             *keys,
             "node",
             previous="behind.previous",

@@ -48,5 +48,6 @@ def map_layout(dominant: DataFrame, total_cover: DataFrame, visits: DataFrame) -
         (figures.TOTAL_COVER_MAP, total_cover, total_cover),
     )
     return union_all(
-        derive(with_layout(markers, panels, figure.value), figure=f"'{figure.name}'") for figure, markers, panels in maps
+        derive(with_layout(markers, panels, figure.value), figure=f"'{figure.name}'")
+        for figure, markers, panels in maps
     )

@@ -58,8 +58,8 @@ def day_numbers(dated: DataFrame) -> DataFrame:
         days="collect_set(day)",
         tallies="collect_list(struct(day, survey_number, n)) FILTER (WHERE survey_number IS NOT NULL)",
     )
-    label = array_udf(label_days, "numbers array<int>")
-    labelled = derive(regions.where("size(tallies) > 0"), found=label("days", "tallies.day", "tallies.survey_number", "tallies.n"))
+    found = array_udf(label_days, "numbers array<int>")("days", "tallies.day", "tallies.survey_number", "tallies.n")
+    labelled = derive(regions.where("size(tallies) > 0"), found=found)
     days = labelled.selectExpr("region", "inline(arrays_zip(days, found.numbers)) AS (day, proposed_number)")
     return project(days, "region", "proposed_number", visit_date="date_from_unix_date(day)")
 
@@ -71,7 +71,9 @@ def proposed_numbers(sheet: DataFrame) -> DataFrame:
     first day where they differ is chosen. ``clash`` says that the row's site already has a row with the
     proposed number, as when two surveys share a day or the date is the slip, so a person should decide.
     """
-    dated = require(sheet, "region", "visit_ts").select("row_id", *SITE, visit_date().alias("visit_date"), "survey_number")
+    dated = require(sheet, "region", "visit_ts").select(
+        "row_id", *SITE, visit_date().alias("visit_date"), "survey_number"
+    )
     misfiled = join_on(dated, day_numbers(dated), FIELD_DAY).where("survey_number IS DISTINCT FROM proposed_number")
     carried = project(require(dated, "site", "survey_number"), *SITE, proposed_number="survey_number", clash="true")
     return join_on(misfiled, carried.distinct(), (*SITE, "proposed_number"), "left").fillna({"clash": False})

@@ -1,9 +1,10 @@
 """Find the known names nearest to misspelt ones, by a similarity join on edit distance.
 
-A name is cut into q-grams that do not overlap. An edit spoils one of them at most, so of any d + 1, one
-turns up in every name within distance d, and no more than d places away. Each name therefore looks up
-only a prefix of its grams in order of rarity (Qin and others 2011), in an index of the known names'
-grams by place. No pair is missed, and only pairs that share a rare gram are ever compared.
+A name is cut into q-grams that do not overlap. An edit spoils one of them at most, so of any d + 2, two
+turn up in every name within distance d, and no more than d places away. Each name therefore looks up
+only a prefix of its grams in order of rarity (Qin and others 2011), two at a time, in an index of the
+known names' grams by place. No pair is missed, and only pairs that share two rare grams are ever
+compared, which matters for codes that are all built from the same few parts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ MAX_DISTANCE = 2
 
 _GRAM = 3
 
-# The known names that share a gram are dealt into blocks of about this many, each compared in a task of its own.
+# The known names that share two grams are dealt into blocks of about this many, which different tasks compare.
 _BLOCK_NAMES = 1024
 
 
@@ -35,32 +36,45 @@ def _gram(spelling: str, place: str) -> str:
 
 
 def _gram_index(listed: DataFrame, keys: Sequence[str], distance: int) -> tuple[DataFrame, DataFrame]:
-    """The ``gram`` at each ``place`` of the ``listed`` spellings with its ``block``, and the size of each such list."""
-    places = f"explode(sequence(0, greatest(length(listed) + {2 * distance}, {(_GRAM + 1) * distance})))"
-    entries, entry = derive(derive(listed, place=places), gram=_gram("listed", "place")), (*keys, "gram", "place")
-    block_names = min(_BLOCK_NAMES, max_group_rows(listed.sparkSession))
-    sizes = checkpoint(summarise(entries, entry, n_listed="count(*)", n_blocks=f"ceil(count(*) / {block_names})"))
-    dealt = project(join_on(entries, sizes, entry), *entry, "listed", block="pmod(xxhash64(listed), n_blocks)")
-    return dealt, sizes
+    """The ``gram`` at each ``place`` of the ``listed`` spellings, and how many have each gram at each place."""
+    places = f"explode(sequence(0, greatest(length(listed) + {distance}, {_GRAM * (distance + 1)}) + {distance}))"
+    entries = derive(derive(listed, place=places), gram=_gram("listed", "place"))
+    return entries, checkpoint(summarise(entries, (*keys, "gram", "place"), n_listed="count(*)"))
+
+
+def _probes(sought: DataFrame, sizes: DataFrame, keys: Sequence[str], distance: int) -> DataFrame:
+    """Every two of each spelling's rarest grams, at the places within ``distance`` where the index has them."""
+    starts = f"explode(sequence(0, greatest(length(sought) - 1, {_GRAM * (distance + 1)}), {_GRAM}))"
+    grams = derive(derive(sought, start=starts), gram=_gram("sought", "start"))
+    shifted = derive(grams, place=f"explode(sequence(greatest(start - {distance}, 0), start + {distance}))")
+    weighed = summarise(
+        join_on(shifted, sizes, (*keys, "gram", "place"), "left").repartition(*keys, "sought"),
+        (*keys, "sought", "start", "gram"),
+        holders="sum(coalesce(n_listed, 0))",
+        places="collect_list(place) FILTER (WHERE n_listed > 0)",
+    )
+    rarest = f"slice(sort_array(collect_list(struct(holders, start, gram, places))), 1, {distance + 2})"
+    prefixes = summarise(weighed, (*keys, "sought"), prefix=rarest)
+    twos = derive(derive(prefixes, a="explode(prefix)"), b="explode(prefix)").where("a.start < b.start")
+    placed = derive(derive(twos, place="explode(a.places)"), later_place="explode(b.places)")
+    return project(placed, *keys, "sought", "place", "later_place", gram="a.gram", later_gram="b.gram")
 
 
 def candidate_pairs(
     sought: DataFrame, index: tuple[DataFrame, DataFrame], keys: Sequence[str], distance: int
 ) -> DataFrame:
-    """Pairs of a ``sought`` and a ``listed`` spelling that include all those within ``distance``."""
+    """Pairs of a ``sought`` and a ``listed`` spelling that include all those within ``distance``, by ``block``."""
     (entries, sizes), entry = index, (*keys, "gram", "place")
-    starts = f"explode(sequence(0, greatest(length(sought) - 1, {_GRAM * distance}), {_GRAM}))"
-    grams = derive(derive(sought, start=starts), gram=_gram("sought", "start"))
-    shifted = derive(grams, place=f"explode(sequence(greatest(start - {distance}, 0), start + {distance}))")
-    name = ", ".join((*keys, "sought"))
-    ranked = derive(
-        join_on(shifted, sizes, entry, "left").repartition(*keys, "sought"),
-        holders=f"sum(coalesce(n_listed, 0)) OVER (PARTITION BY {name}, start)",
+    probes, both = checkpoint(_probes(sought, sizes, keys, distance)), (*entry, "later_place", "later_gram")
+    asked = join_on(entries, probes.select(*entry, "later_place").distinct(), entry)
+    filed = derive(asked, later_gram=_gram("listed", "later_place"))
+    blocks = summarise(
+        filed, both, n_blocks=f"ceil(count(*) / {min(_BLOCK_NAMES, max_group_rows(sought.sparkSession))})"
     )
-    ranked = derive(ranked, rarity=f"dense_rank() OVER (PARTITION BY {name} ORDER BY holders, start)")
-    prefix = project(ranked.where(f"rarity <= {distance + 1}"), *entry, "sought", block="explode(sequence(0, n_blocks - 1))")
-    pairs = join_on(prefix, entries, (*entry, "block"))
-    return pairs.where(f"abs(length(sought) - length(listed)) <= {distance}").select(*keys, "sought", "listed")
+    dealt = project(join_on(filed, blocks, both), *both, "listed", block="pmod(xxhash64(listed), n_blocks)")
+    repeated = project(join_on(probes, blocks, both), *both, "sought", block="explode(sequence(0, n_blocks - 1))")
+    pairs = join_on(repeated, dealt, (*both, "block")).where(f"abs(length(sought) - length(listed)) <= {distance}")
+    return pairs.select(*keys, "sought", "listed", "block")
 
 
 def nearest_names(
@@ -83,7 +97,7 @@ def nearest_names(
     for distance in range(1, max_distance + 1):
         sought = join_on(sought, found[-1], (*keys, "sought"), "left_anti")
         near = candidate_pairs(sought, index, keys, distance).where(f"levenshtein(sought, listed, {distance}) >= 0")
-        found.append(checkpoint(derive(near.distinct(), distance=str(distance))))
+        found.append(checkpoint(derive(near.drop("block").distinct(), distance=str(distance))))
 
     candidates = join_on(union_all(found), known.withColumnRenamed("name", "candidate"), (*keys, "listed"))
     matched = join_on(unmatched, candidates, (*keys, "sought"), "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fenscope.functions.dates import DAY_LABEL, ISO_LABEL, MONTH_LABEL
 from fenscope.geo.markers import place_markers
+from fenscope.geo.rings import as_features, recover_rings
 from fenscope.operators import dominance, figures, layout, manifests, revisions, statistics
 from fenscope.operators.figures import Figure
 from fenscope.operators.frames import broadcast_if_small, derive, key_table
@@ -117,14 +118,21 @@ def refresh_report(
 
 
 def workbooks_to_report(
-    spark: SparkSession, source: str, out_dir: str | None = None, outline_source: str | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    outline_source: str | None = None,
+    rings: str = "single",
 ) -> DataFrame:
     """Go from survey, catalog and outline workbooks to all figures; return the manifest with control totals.
 
     ``outline_source`` is the folder of the lists and vertex workbooks, by default ``source``. Besides the
     report it writes ``delivered_tidy_visits``, ``rejected_workbooks``, ``unreadable_lists``,
     ``unreadable_outlines`` and ``outlines_without_file``, all at once. An unusable file never stops the run.
+    Each outline is drawn as a ``single`` ring, or with its ``rings`` ``recovered`` so that no line joins its islands.
     """
+    if rings not in ("single", "recovered"):
+        raise ValueError("rings must be 'single' or 'recovered'")
     outline_files = read_files(spark, outline_source or source, "outline_workbooks")
     with Store(spark, out_dir).transaction() as store:
 
@@ -142,6 +150,8 @@ def workbooks_to_report(
             vertices, missing, unreadable = outline_workbooks.load_outlines(outline_files)
             store.write("outlines_without_file", missing)
             store.write("unreadable_outlines", unreadable)
+            if rings == "recovered":
+                return checkpoint(as_features(checkpoint(recover_rings(vertices))))
             return checkpoint(derive(vertices, feature_id="0L", ring_id="0L"))
 
         report = Report(store)
@@ -201,7 +211,9 @@ def place_map_markers(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Move the markers of the dominant-species map apart. Writes ``placed_markers`` by region."""
     figure = figures.DOMINANCE_MAP
     points = figures.figure_data(figure, read_visits(spark, data_dir), read_catalog(spark, data_dir))
-    placed = Store(spark, out_dir).write("placed_markers", place_markers(points, figures.PANEL, figure.key), figure.order)
+    placed = Store(spark, out_dir).write(
+        "placed_markers", place_markers(points, figures.PANEL, figure.key), figure.order
+    )
     return placed.select(*figure.key, *figures.PANEL, "x", "y", "placed_x", "placed_y")
 
 

@@ -8,7 +8,8 @@ meridian AS (
                + (15 * e2 ^ 2 / 256 + 45 * e2 ^ 3 / 1024) * sin(4 * phi0) - 35 * e2 ^ 3 / 3072 * sin(6 * phi0))
                / (1 - e2 / 4 - 3 * e2 ^ 2 / 64 - 5 * e2 ^ 3 / 256) AS mu
     FROM vertices
-    SEMI JOIN (FROM boundary_features WHERE crs_wkt LIKE 'PROJCS%PROJECTION["Cassini%') USING (outline_name, feature_id)),
+    SEMI JOIN (FROM boundary_features WHERE crs_wkt LIKE 'PROJCS%PROJECTION["Cassini%')
+        USING (outline_name, feature_id)),
 feet AS (
     SELECT *, mu + (3 * n / 2 - 27 * n ^ 3 / 32) * sin(2 * mu) + 21 * n ^ 2 / 16 * sin(4 * mu)
                + 151 * n ^ 3 / 96 * sin(6 * mu) AS foot

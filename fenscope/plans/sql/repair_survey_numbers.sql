@@ -19,6 +19,7 @@ chosen(region, day, proposed_number) AS (
     FROM chosen c JOIN most m ON m.region = c.region AND m.day = c.day + 1 AND m.number >= c.proposed_number
     GROUP BY m.region, m.day)
 SELECT row_id, region, site, visit_date, survey_number, proposed_number,
-       EXISTS (FROM dated o WHERE o.region = d.region AND o.site = d.site AND o.survey_number = proposed_number) AS clash
+       EXISTS (FROM dated o
+               WHERE o.region = d.region AND o.site = d.site AND o.survey_number = proposed_number) AS clash
 FROM dated d JOIN chosen USING (region, day)
 WHERE survey_number IS DISTINCT FROM proposed_number

@@ -4,8 +4,8 @@ The ``.shx`` index says where records start, so a few probes cut a large ``.shp`
 each range has a matching run of records in the ``.dbf`` table. A task streams its range in small batches.
 
 The index is never trusted. A range must end exactly where the next begins and hold as many records as
-the index claims; if all do, the cuts were right. Otherwise, as when there is no index, one task streams
-the layer from end to end.
+the index claims; if all do, the cuts were right. Otherwise, as when there is no index, a task finds the
+cuts by hopping from one record's head to the next, and the layer is read again in those ranges.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ _SCHEMA = pa.schema(
         ("attributes", pa.list_(dbase.ATTRIBUTE)),
         ("table_fault", pa.string()),
         ("reason", pa.string()),
+        ("ranges", pa.list_(pa.list_(pa.int64()))),
     ]
 )
 
@@ -75,6 +76,11 @@ class _Range(NamedTuple):
     total: int
 
 
+def _between(cuts: list[tuple[int, int]]) -> list[_Range]:
+    """The ranges between cuts, each of which is an offset and the number of records before it."""
+    return [_Range(start, stop, first, last - first, cuts[-1][1]) for (start, first), (stop, last) in pairwise(cuts)]
+
+
 @dataclass(frozen=True)
 class _Layer:
     """The files whose paths share a ``stem``, and their ``sizes`` by ending."""
@@ -94,12 +100,12 @@ class _Layer:
 
     @property
     def n_bytes(self) -> int:
-        return self.sizes.get(".shp", 0) + self.sizes.get(".dbf", 0)
+        return self.sizes[".shp"] + self.sizes.get(".dbf", 0) if ".shp" in self.sizes else 0
 
-    def ranges(self, n_ranges: int) -> list[_Range] | None:
+    def indexed_ranges(self, n_ranges: int) -> list[_Range] | None:
         """About equal ranges according to the index, or None if there is none or it is plainly wrong."""
         total, spare = divmod(self.sizes.get(".shx", 0) - HEADER_BYTES, RECORD_HEAD_BYTES)
-        if total < 1 or spare or ".shp" not in self.sizes:
+        if total < 1 or spare:
             return None
         with self.files.open_input_file(f"{self.stem}.shx") as index:
 
@@ -112,19 +118,38 @@ class _Layer:
             targets = ((end * part // n_ranges,) for part in range(1, n_ranges))
             places = sorted({bisect_left(range(total), target, key=record) for target in targets} - {0, total})
             cuts = [(HEADER_BYTES, 0), *((record(place)[0], place) for place in places), (end, total)]
-        ranges = [_Range(start, stop, first, last - first, total) for (start, first), (stop, last) in pairwise(cuts)]
+        ranges = _between(cuts)
         return ranges if all(part.start < part.stop <= self.sizes[".shp"] for part in ranges) else None
 
-    def read(self, part: _Range | None) -> Iterator[pa.RecordBatch]:
-        """The features of a range or of the whole layer. A row with a ``reason`` voids all of the layer's rows."""
+    def walked_ranges(self, n_ranges: int) -> list[_Range] | None:
+        """About equal ranges from the heads of the records themselves, or None if those are unsound."""
+        try:
+            with self._open(".shp") as shapes:
+                _, end = shapefiles.read_header(shapes.read(HEADER_BYTES), self.sizes[".shp"])
+                cuts, offset = [(HEADER_BYTES, 0)], HEADER_BYTES
+                for count, (_, size) in enumerate(shapefiles.walk_records(shapes, offset, end), start=1):
+                    offset += RECORD_HEAD_BYTES + size
+                    if offset - cuts[-1][0] >= end // n_ranges or offset == end:
+                        cuts.append((offset, count))
+        except Rejected:
+            return None
+        return _between(cuts)
+
+    def voided(self, reason: str, ranges: list[_Range] | None = None) -> pa.RecordBatch:
+        """The row that voids all of the layer's rows, and may say in which ``ranges`` to read it again."""
+        return pa.RecordBatch.from_pylist(
+            [{"file_path": f"{self.stem}.shp", "reason": reason, "ranges": ranges}], _SCHEMA
+        )
+
+    def read(self, part: _Range | None, from_index: bool) -> Iterator[pa.RecordBatch]:
+        """The features of a range or of the whole layer. A fault in a range ``from_index`` may be the index's."""
         try:
             if ".shp" not in self.sizes:
                 raise Rejected("missing_shp")
             with ExitStack() as opened:
                 yield from self._features(opened, part)
         except Rejected as reason:
-            row = {"file_path": f"{self.stem}.shp", "reason": _MISLED if part else str(reason)}
-            yield pa.RecordBatch.from_pylist([row], _SCHEMA)
+            yield self.voided(_MISLED if from_index else str(reason))
 
     def _table(self, opened: ExitStack, n_features: int) -> tuple[dbase.Table | None, str | None]:
         """The attribute table, or the reason why there is none."""
@@ -156,51 +181,84 @@ class _Layer:
             if held > _BATCH_BYTES or place == count:
                 n = len(numbers)
                 geometry, attributes = shapefiles.as_geometry(features), table.read(first, n) if table else [None] * n
-                columns = [[f"{self.stem}.shp"] * n, numbers, geometry, [wkt] * n, attributes, [fault] * n, [None] * n]
-                yield pa.record_batch(columns, schema=_SCHEMA)
+                columns = [[f"{self.stem}.shp"] * n, numbers, geometry, [wkt] * n, attributes, [fault] * n]
+                yield pa.record_batch([*columns, [None] * n, [None] * n], schema=_SCHEMA)
                 numbers, features, held, first = [], [], 0, first + n
 
 
 @dataclass
 class _LayerReader(DataSourceReader):
+    """Reads a whole folder, cutting large layers by their index."""
+
     folder: str
     split_bytes: int
-    unsplit: list[str] | None
 
-    def _layers(self) -> Iterator[_Layer]:
+    def layers(self) -> dict[str, _Layer]:
         files, sizes = _open_folder(self.folder), defaultdict(dict)
         for file in files.get_file_info(fs.FileSelector("", allow_not_found=True, recursive=True)):
             if file.is_file and file.path.endswith(ENDINGS):
                 sizes[file.path[:-4]][file.path[-4:]] = file.size
-        stems = sizes if self.unsplit is None else (path[:-4] for path in self.unsplit)
-        return (_Layer(files, stem, sizes[stem]) for stem in sorted(stems))
+        return {f"{stem}.shp": _Layer(files, stem, sizes[stem]) for stem in sorted(sizes)}
+
+    def n_ranges(self, layer: _Layer) -> int:
+        return -(-layer.n_bytes // self.split_bytes)
 
     def partitions(self) -> list[InputPartition]:
         """A task for each range of a large layer, and for as many small layers as fill a split."""
-        tasks, room = [], 0.0
-        for layer in self._layers():
-            n_ranges = -(-layer.n_bytes // self.split_bytes)
-            if n_ranges > 1:
-                ranges = layer.ranges(n_ranges) if self.unsplit is None else None
-                tasks[:0] = ([(layer, part)] for part in ranges or [None])
+        large, small, room = [], [[]], self.split_bytes
+        for layer in self.layers().values():
+            if self.n_ranges(layer) > 1:
+                large += ([(layer, part)] for part in layer.indexed_ranges(self.n_ranges(layer)) or [None])
                 continue
-            if room <= layer.n_bytes:
-                tasks.append([])
+            if room < layer.n_bytes:
+                small.append([])
                 room = self.split_bytes
-            tasks[-1].append((layer, None))
+            small[-1].append((layer, None))
             room -= layer.n_bytes + _OPEN_SHARE * self.split_bytes
-        return [InputPartition(task) for task in tasks or [[]]]
+        return [InputPartition(task) for task in large + small]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for layer, part in partition.value:
-            yield from layer.read(part)
+            if part is None and self.n_ranges(layer) > 1:
+                yield layer.voided(_MISLED)
+            else:
+                yield from layer.read(part, from_index=part is not None)
+
+
+@dataclass
+class _RangeFinder(_LayerReader):
+    """Finds the ranges of the layers at some ``paths`` without their index."""
+
+    paths: list[str]
+
+    def partitions(self) -> list[InputPartition]:
+        return [*map(InputPartition, map(self.layers().get, self.paths))]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        layer = partition.value
+        yield layer.voided(_MISLED, layer.walked_ranges(self.n_ranges(layer)))
+
+
+@dataclass
+class _RangeReader(_LayerReader):
+    """Reads some layers in known ``ranges``, or whole where those are None."""
+
+    ranges: dict[str, list | None]
+
+    def partitions(self) -> list[InputPartition]:
+        layers = self.layers()
+        return [InputPartition((layers[path], part)) for path, parts in self.ranges.items() for part in parts or [None]]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        layer, part = partition.value
+        yield from layer.read(part and _Range(*part), from_index=False)
 
 
 class LayerSource(DataSource):
     """The format ``shapefile_layers``. Use it through :func:`read_layers`, which acts on the rows with a ``reason``.
 
-    Its options are the qualified ``folder``, ``split_bytes``, and ``unsplit``: a JSON list of the only layers to
-    read, each without its index.
+    Its options are the qualified ``folder`` and ``split_bytes``. For layers without a sound index it also takes,
+    as JSON, a list of paths to ``find_ranges`` of, or the ``ranges`` to read by path.
     """
 
     @classmethod
@@ -211,22 +269,26 @@ class LayerSource(DataSource):
         return from_arrow_schema(_SCHEMA)
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        split_bytes, unsplit = self.options.get("split_bytes", SPLIT_BYTES), self.options.get("unsplit", "null")
-        return _LayerReader(self.options["folder"], int(split_bytes), json.loads(unsplit))
+        common = (self.options["folder"], int(self.options.get("split_bytes", SPLIT_BYTES)))
+        for option, reader in (("find_ranges", _RangeFinder), ("ranges", _RangeReader)):
+            if option in self.options:
+                return reader(*common, json.loads(self.options[option]))
+        return _LayerReader(*common)
 
 
 def scan_layers(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The rows of :class:`LayerSource` for a folder, with the layers read again whose index proved wrong."""
+    """The rows of :class:`LayerSource` for a folder, with the large layers read again that lack a sound index."""
     spark.dataSource.register(LayerSource)
 
-    def scan(unsplit: list[str] | None) -> DataFrame:
-        options = {"folder": qualified_folder(spark, folder), "split_bytes": split_bytes, "unsplit": json.dumps(unsplit)}
-        return checkpoint(spark.read.load(format=LayerSource.name(), **options))
+    def scan(**options: str) -> DataFrame:
+        source = spark.read.format(LayerSource.name())
+        return source.load(folder=qualified_folder(spark, folder), split_bytes=split_bytes, **options)
 
-    rows = scan(None)
+    rows = checkpoint(scan())
     misled = rows.where(f"reason = '{_MISLED}'").select("file_path").distinct()
     if paths := [row.file_path for row in misled.collect()]:
-        return join_on(rows, misled, ["file_path"], "left_anti").unionByName(scan(paths))
+        ranges = dict(scan(find_ranges=json.dumps(paths)).select("file_path", "ranges").collect())
+        return join_on(rows, misled, ["file_path"], "left_anti").union(checkpoint(scan(ranges=json.dumps(ranges))))
     return rows
 
 
@@ -298,7 +360,9 @@ def read_layers(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES
         f"""transform(attributes, a -> struct(a.field_name AS field_name, a.field_type AS field_type,
             a.text_value AS text_value, IF({is_number}, {value}, NULL) AS number_value)) AS attributes""",
     )
-    return Layers(features, rejected, project(require(usable, "table_fault"), "file_path", reason="table_fault").distinct())
+    return Layers(
+        features, rejected, project(require(usable, "table_fault"), "file_path", reason="table_fault").distinct()
+    )
 
 
 def attribute_rows(features: DataFrame) -> DataFrame:

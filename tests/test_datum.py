@@ -23,7 +23,9 @@ def _cassini(semi_major, inverse_flattening, lon, lat, false_origin=(0, 0), scal
 
 
 def _converted(spark, crs, points, helmert=datum.Helmert()):
-    features = frame(spark, "boundary_features", [{"outline_name": "a", "feature_id": 1, "rings": [points], "crs_wkt": crs}])
+    features = frame(
+        spark, "boundary_features", [{"outline_name": "a", "feature_id": 1, "rings": [points], "crs_wkt": crs}]
+    )
     return datum.outlines_to_wgs84(features, helmert)[0]
 
 
@@ -54,7 +56,9 @@ def test_cassini_follows_the_meridian_and_then_a_geodesic(spark):
     metres = [(0, 0), (57_000, 180_000), (-300_000, -4_000_000), (2_000_000, 3_500_000)]
     crs = _cassini(6378137, 298.257223563, -81, 24.5, (1000, -50), scale=0.9999, unit=0.3048)
     found = _converted(spark, crs, [(1000 + x * 0.9999 / 0.3048, -50 + y * 0.9999 / 0.3048) for x, y in metres])
-    assert _positions(found) == approx(np.array([_travel(*_travel(-81, 24.5, 0, y), 90, x) for x, y in metres]), abs=1e-8)
+    assert _positions(found) == approx(
+        np.array([_travel(*_travel(-81, 24.5, 0, y), 90, x) for x, y in metres]), abs=1e-8
+    )
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
@@ -78,7 +82,10 @@ def test_each_value_moves_a_point_on_the_equator_its_own_way(spark):
 
 def test_other_systems_are_quarantined(spark, tmp_path):
     systems = [None, _cassini(6378137, 298.257222101, -81, 24), 'PROJCS["p",PROJECTION["Albers"]]']
-    features = [{"outline_name": "a", "feature_id": n, "rings": [box(0, 0, 9, 9)], "crs_wkt": crs} for n, crs in enumerate(systems)]
+    features = [
+        {"outline_name": "a", "feature_id": n, "rings": [box(0, 0, 9, 9)], "crs_wkt": crs}
+        for n, crs in enumerate(systems)
+    ]
     store = Store(spark, str(tmp_path / "out"))
     ingest.outlines_to_wgs84(spark, add_rows(tmp_path, boundary_features=features), store.folder)
     drawn = [(row.feature_id, row.vertex_seq) for row in store.lookup("wgs84_outlines", "a").collect()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import struct
 
 import pytest
@@ -39,9 +40,13 @@ INDEXES = {
 }
 
 
-def _tasks(folder, split_bytes):
-    reader = layers.LayerSource({"folder": f"file:{folder}/", "split_bytes": str(split_bytes)}).reader(None)
-    return [[row for batch in reader.read(task) for row in batch.to_pylist()] for task in reader.partitions()]
+def _batches(folder, split_bytes, **options):
+    reader = layers.LayerSource({"folder": f"file:{folder}/", "split_bytes": str(split_bytes), **options}).reader(None)
+    return [list(reader.read(task)) for task in reader.partitions()]
+
+
+def _tasks(*arguments, **options):
+    return [[row for batch in task for row in batch.to_pylist()] for task in _batches(*arguments, **options)]
 
 
 def test_a_large_layer_is_shared_evenly_and_small_ones_share_a_task(tmp_path):
@@ -55,15 +60,23 @@ def test_a_large_layer_is_shared_evenly_and_small_ones_share_a_task(tmp_path):
     ]
 
 
-def test_a_layer_without_an_index_is_streamed_in_bounded_batches(tmp_path, monkeypatch):
-    monkeypatch.setattr(layers, "_BATCH_BYTES", 2048)
+def test_a_layer_without_an_index_is_shared_too(tmp_path):
     lay_out(tmp_path, {"big.shp": SHAPES, "big.dbf": TABLE})
-    reader = layers.LayerSource({"folder": f"file:{tmp_path}/", "split_bytes": "4096"}).reader(None)
-    (task,) = reader.partitions()
-    batches = list(reader.read(task))
+    ((found,),) = _tasks(tmp_path, 4096, find_ranges='["big.shp"]')
+    ranges = _tasks(tmp_path, 4096, ranges=json.dumps({"big.shp": found["ranges"]}))
+    assert len(ranges) >= 10 and max(map(len, ranges)) < 25
+    assert [
+        row["attributes"][1]["text_value"] for task in ranges for row in task
+    ] == [f"cell {n}" for n in range(1, 201)]
+
+
+def test_a_task_holds_a_bounded_batch(tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "_BATCH_BYTES", 2048)
+    (batches,) = _batches(lay_out(tmp_path, {"big.shp": SHAPES, "big.dbf": TABLE}), 1 << 20)
     assert max(batch.num_rows for batch in batches) < 10
-    texts = [row["attributes"][1]["text_value"] for batch in batches for row in batch.to_pylist()]
-    assert texts == [f"cell {n}" for n in range(1, 201)]
+    assert [
+        row["attributes"][0]["text_value"] for batch in batches for row in batch.to_pylist()
+    ] == [*map(str, range(1, 201))]
 
 
 def test_no_index_changes_what_is_read(spark, tmp_path):
@@ -74,7 +87,9 @@ def test_no_index_changes_what_is_read(spark, tmp_path):
     files = {"no index.shp": SHAPES, "no index.dbf": TABLE, "no index.prj": "GEOGCS[\"é\"]".encode(), "lost.prj": b"?"}
     for name, index in INDEXES.items():
         files |= {f"a b/{name}.shp": SHAPES, f"a b/{name}.shx": index, f"a b/{name}.dbf": TABLE}
-    for name, shapes in {"broken": broken, "twice": twice, "short": SHAPES[:-9], "lines": shapefile(FEATURES, 3)}.items():
+    for name, shapes in {
+        "broken": broken, "twice": twice, "short": SHAPES[:-9], "lines": shapefile(FEATURES, 3)
+    }.items():
         files |= {f"{name}.shp": bytes(shapes), f"{name}.shx": INDEX}
     folder = lay_out(tmp_path / "100% new", files)
 

@@ -62,7 +62,9 @@ def test_sweeps_reach_every_position_once_nearest_first_in_bounded_steps():
 
 def test_every_marker_of_the_awkward_maps_is_placed(spark, awkward_dir, tmp_path):
     found = report.place_map_markers(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(found.select(found.columns[:6]), defined_result("codominant_map_points", awkward_dir).select(found.columns[:6]))
+    assert_same_rows(
+        found.select(found.columns[:6]), defined_result("codominant_map_points", awkward_dir).select(found.columns[:6])
+    )
     _assert_lawful([(row[2:4], *row[4:]) for row in rows_of(found)])
     assert Store(spark, str(tmp_path)).lookup("placed_markers", "Z").count() == found.where("region = 'Z'").count() > 0
 
@@ -71,7 +73,9 @@ def test_layout_by_hand(spark, tmp_path):
     scores = ["1", "0", "2", "12", "5"]
     sheet = [visit(n, score, f"2023-0{n}-10", survey_number=n) for n, score in enumerate(scores, start=1)]
     sheet += [visit(6, "2", region="B", long_dd=None), visit(7, "2", None, region="B", survey_number=2)]
-    found = report.map_layout(spark, add_rows(tmp_path, site_visits=sheet, region_catalog=[entry(1, "QA1_1"), entry(2, "B")]))
+    found = report.map_layout(
+        spark, add_rows(tmp_path, site_visits=sheet, region_catalog=[entry(1, "QA1_1"), entry(2, "B")])
+    )
     columns = ("region", "grid_rows", "grid_columns", "panel_row", "panel_column", "marker_size")
     halfway = approx(1 + 5 * 0.5**0.5)
     alike = [("B", 1, 2, 1, 1, halfway), ("B", 1, 2, 1, 2, halfway)]

@@ -14,13 +14,14 @@ from pytest import approx
 
 from fenscope.geo import intersections, polygons, rings
 from fenscope.operators.frames import derive
-from fenscope.plans import repairs
+from fenscope.plans import repairs, report
+from fenscope.reporting import OUTLINE_PATHS
 from fenscope.runtime import MAX_GROUP_ROWS, checkpoint
 from fenscope.schema import VERTEX
 from fenscope.sources.store import Store
 from fenscope.sources.tables import read_outlines
 from tests.builders import add_rows, assert_same_rows, blob, box, defined_result, frame, inside, ring, rows_of, settings
-from tests.file_builders import lay_out, workbook
+from tests.file_builders import REQUIRED_HEADERS, lay_out, workbook
 
 
 def _edges(points):
@@ -47,11 +48,16 @@ def _scribble(seed, n_points, size=6):
 
 
 def _vertex_rows(outlines):
-    return [row for name, own in outlines.items() for n, points in enumerate(own) for row in ring(name, points, n // 2, n)]
+    return [
+        row for name, own in outlines.items() for n, points in enumerate(own) for row in ring(name, points, n // 2, n)
+    ]
 
 
 def _deliver(folder, outlines):
-    files = {f"{name} .xlsx": workbook({"S": [("long", "lat"), *np.array(points).tolist()]}) for name, points in outlines.items()}
+    files = {
+        f"{name} .xlsx": workbook({"S": [("long", "lat"), *np.array(points).tolist()]})
+        for name, points in outlines.items()
+    }
     listed = [("code", "outline"), *((name, name) for name in outlines)]
     return lay_out(folder, files | {"Outline Names.xlsx": workbook({"S": listed})})
 
@@ -64,9 +70,15 @@ def test_crossings_equal_those_from_all_pairs(spark, tmp_path, either_route):
         "stray": [[(-170.0, -80.3), (2.5, 2.5), (2.5, 2.5), (2.5001, 2.6)]],
     }
     delivered = {"shore": blob(2.5004, 2.5, 0.001, 50, seed=1)}
-    segments = {("delivered", name, 0, 0, n): edge for name, own in delivered.items() for n, edge in enumerate(_edges(own))}
+    segments = {
+        ("delivered", name, 0, 0, n): edge for name, own in delivered.items() for n, edge in enumerate(_edges(own))
+    }
     for name, own in stored.items():
-        segments |= {("stored", name, r // 2, r, n): edge for r, points in enumerate(own) for n, edge in enumerate(_edges(points))}
+        segments |= {
+            ("stored", name, r // 2, r, n): edge
+            for r, points in enumerate(own)
+            for n, edge in enumerate(_edges(points))
+        }
     expected = [(a, b) for a, b in combinations(sorted(segments), 2) if _cross(segments[a], segments[b])]
 
     data_dir = add_rows(tmp_path / "data", outline_points=_vertex_rows(stored))
@@ -106,14 +118,18 @@ FAULTY = {
     "nested": [box(n, n, 9 - n, 9 - n) for n in (2, 0, 3, 1)],
     "shared border": [box(0, 0, 2, 2), box(2, 1, 4, 3)],
     "overlap": [box(0, 0, 2, 2), box(1, 1, 3, 3)],
-    "three through a point": [[(-80.1, 26.1), (-79.9, 26.3), (-79.9, 26.2), (-80.1, 26.2), (-80.1, 26.3), (-79.9, 26.1)]],
+    "three through a point": [
+        [(-80.1, 26.1), (-79.9, 26.3), (-79.9, 26.2), (-80.1, 26.2), (-80.1, 26.3), (-79.9, 26.1)]
+    ],
     "twice": [box(0, 0, 1, 1), box(0, 0, 1, 1)[::-1]],
     "line": [[(-80.1, 26.1), (-80.4, 26.7), (-80.2, 26.3)], [(1, 1)]],
     "speck": [box(0, 0, 9e-7, 9e-7)],
 }
 SCRIBBLES = {f"scribble {n}": [_scribble(n, 6 + n), _scribble(-n - 1, 5)] for n in range(12)}
 SCRIBBLES |= {
-    f"{name} in degrees": [[(round(-80.41 + 0.003 * x, 3), round(26.65 + 0.007 * y, 3)) for x, y in points] for points in own]
+    f"{name} in degrees": [
+        [(round(-80.41 + 0.003 * x, 3), round(26.65 + 0.007 * y, 3)) for x, y in points] for points in own
+    ]
     for name, own in SCRIBBLES.items()
 }
 
@@ -128,7 +144,9 @@ def _drawn(vertices):
 @pytest.fixture(scope="module")
 def repaired(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("repair")
-    store, data_dir = Store(spark, str(folder / "out")), add_rows(folder, outline_points=_vertex_rows(FAULTY | SCRIBBLES))
+    store, data_dir = Store(spark, str(folder / "out")), add_rows(
+        folder, outline_points=_vertex_rows(FAULTY | SCRIBBLES)
+    )
     return repairs.repair_outlines(spark, data_dir, store.folder), store
 
 
@@ -199,7 +217,10 @@ def _recovered(points):
 
     sizes = [abs(_signed_area(own)) for own, _ in found]
     parents = [
-        min(((size, n) for n, size in enumerate(sizes) if size > own_size and contains(found[n][0], own[0])), default=(0, None))[1]
+        min(
+            ((size, n) for n, size in enumerate(sizes) if size > own_size and contains(found[n][0], own[0])),
+            default=(0, None),
+        )[1]
         for (own, _), own_size in zip(found, sizes)
     ]
 
@@ -220,7 +241,9 @@ def test_recovered_rings_equal_those_of_a_plain_walk(spark, either_route):
     }
     given = frame(spark, "outline_points", [row for name, path in paths.items() for row in ring(name, path, stride=3)])
     expected = [
-        (name, 3 * n, *point, *found) for name in sorted(paths) for n, (point, found) in enumerate(zip(paths[name], _recovered(paths[name])))
+        (name, 3 * n, *point, *found)
+        for name in sorted(paths)
+        for n, (point, found) in enumerate(zip(paths[name], _recovered(paths[name])))
     ]
     assert rows_of(rings.recover_rings(given)) == expected
 
@@ -229,14 +252,18 @@ def test_stored_outlines_come_back_after_losing_their_ids(spark, sample_dir):
     sound = {
         name: own
         for name, own in _drawn(read_outlines(spark, sample_dir)).items()
-        if all(points[0] == points[-1] and points.count(points[0]) == 2 and _signed_area(points) for points in own.values())
+        if all(
+            points[0] == points[-1] and points.count(points[0]) == 2 and _signed_area(points) for points in own.values()
+        )
     }
     sound["islands"] = {(1, 0): box(0, 0, 9, 9), (1, 1): box(1, 1, 5, 5), (2, 0): box(2, 2, 4, 4)}
     stripped = [row for name, own in sound.items() for row in ring(name, sum(own.values(), []))]
     found = _drawn(rings.as_features(checkpoint(rings.recover_rings(frame(spark, "outline_points", stripped)))))
 
     def features(own):
-        return [[points for key, points in own.items() if key[0] == feature] for feature in sorted({key[0] for key in own})]
+        return [
+            [points for key, points in own.items() if key[0] == feature] for feature in sorted({key[0] for key in own})
+        ]
 
     assert {name: features(own) for name, own in found.items()} == {name: features(own) for name, own in sound.items()}
 
@@ -246,5 +273,19 @@ def test_a_hole_that_comes_first_is_written_after_its_shore(spark, tmp_path):
     store = Store(spark, str(tmp_path / "out"))
     folder = _deliver(tmp_path / "files", {"marsh": [*box(1, 1, 2, 2), *box(0, 0, 9, 9), *tail]})
     assert repairs.recover_outline_rings(spark, folder, store.folder).count() == 13
-    assert _drawn(store.read("recovered_outlines")) == {"marsh": {(1, 0): box(0, 0, 9, 9), (1, 1): box(1, 1, 2, 2), (2, 0): tail}}
+    assert _drawn(store.read("recovered_outlines")) == {
+        "marsh": {(1, 0): box(0, 0, 9, 9), (1, 1): box(1, 1, 2, 2), (2, 0): tail}
+    }
     assert rows_of(store.read("open_rings")) == [("marsh", 2, 10, 3, approx(5))]
+
+
+def test_a_report_with_recovered_rings_draws_no_line_to_an_island(spark, tmp_path):
+    shore, island = box(0, 0, 9, 9), box(4, 4, 5, 5)
+    sheet = workbook({"Data": [[*REQUIRED_HEADERS, "LAT_DD", "LONG_DD"], [45000, "A", "marsh", 1, *[1] * 8, 2, 2]]})
+    surveys, outlines = lay_out(tmp_path / "surveys", {"a.xlsx": sheet}), _deliver(
+        tmp_path / "files", {"marsh": shore + island}
+    )
+    store = Store(spark, str(tmp_path / "out"))
+    report.workbooks_to_report(spark, surveys, store.folder, outlines, rings="recovered")
+    drawn = rows_of(store.read(OUTLINE_PATHS), "lon", "lat", "lon_end", "lat_end")
+    assert drawn == sorted((*a, *b) for points in (shore, island) for a, b in pairwise(points))

@@ -45,18 +45,25 @@ def test_nearest_names_equal_those_from_all_pairs(spark, either_route):
     assert Counter(rows_of(spelling.nearest_names(*tables))) == Counter(expected)
 
 
-def test_a_gram_that_all_names_share_brings_no_pairs_together(spark):
+def test_codes_from_one_template_meet_few_others_and_common_grams_are_split(spark):
     def spellings(column, prefix):
         return spark.range(3000).selectExpr(f"'{prefix}' || upper(left(md5(string(id)), 12)) AS {column}")
 
-    index = spelling._gram_index(spellings("listed", "WETLAND_"), (), 2)
-    pairs = spelling.candidate_pairs(spellings("sought", "WETLND_"), index, (), 2)
-    n_pairs, n_found = pairs.selectExpr("count(*)", "count(DISTINCT IF(right(sought, 12) = right(listed, 12), sought, NULL))").first()
-    assert n_found == 3000 and n_pairs < 15 * 3000
-    assert index[0].groupBy("gram", "place", "block").count().selectExpr("max(count)").first()[0] < 1200
+    sought = spellings("sought", "WETLND_").union(spark.sql("SELECT 'WETLAN'"))
+    listed = spellings("listed", "WETLAND_").union(
+        spark.range(3000).selectExpr("'WETLAN' || chr(id % 60) || chr(id DIV 60)")
+    )
+    pairs = spelling.candidate_pairs(sought, spelling._gram_index(listed, (), 2), (), 2).distinct().toPandas()
+    common, codes = pairs[pairs.sought == "WETLAN"], pairs[pairs.sought != "WETLAN"]
+    assert (codes.sought.str[-12:] == codes.listed.str[-12:]).sum() == 3000 and len(codes) < 2 * 3000
+    assert common.listed.nunique() == 3000 and common.block.value_counts().max() < 1200
 
 
 def test_a_region_is_mended_only_when_one_listed_name_fits(spark):
-    sheet = frame(spark, "site_visits", [visit(n, region=name) for n, name in enumerate(["qa1 ", "qa2", "QA4", "QA3", None])])
-    catalog = frame(spark, "region_catalog", [entry(n, name) for n, name in enumerate(["QA1", "QA1", "QA2", "Qa2", "QA3"])])
+    sheet = frame(
+        spark, "site_visits", [visit(n, region=name) for n, name in enumerate(["qa1 ", "qa2", "QA4", "QA3", None])]
+    )
+    catalog = frame(
+        spark, "region_catalog", [entry(n, name) for n, name in enumerate(["QA1", "QA1", "QA2", "Qa2", "QA3"])]
+    )
     assert rows_of(spelling.sure_regions(sheet, catalog), "region", "listed_region") == [("qa1 ", "QA1")]

@@ -34,9 +34,9 @@ def histories(units: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
 
 
 def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``target[rows] += values``, in which rows may repeat."""
-    cells = rows.reshape(-1, 1) * target.shape[1] + np.arange(target.shape[1])
-    np.add.at(target.reshape(-1), cells.ravel(), values.ravel())
+    """``target[rows] += values``, in which rows may repeat. ``np.add.at`` is many times slower on unpickled arrays."""
+    cells = rows.reshape(-1, 1) * target[0].size + np.arange(target[0].size)
+    target += np.bincount(cells.ravel(), values.ravel(), target.size).reshape(target.shape)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -106,8 +106,8 @@ class Network:
         of_mixing[:] = history.T @ errors
         _add_rows(of_outputs, targets, missed[..., None] * predicted)
         _add_rows(of_outputs, noise, fooled.mT @ predicted)
-        np.add.at(of_biases, targets.ravel(), missed.ravel())
-        np.add.at(of_biases, noise.ravel(), fooled.sum(axis=1).ravel())
+        _add_rows(of_biases, targets, missed)
+        _add_rows(of_biases, noise, fooled.sum(axis=1))
         return gradient
 
     def trained(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from math import ceil, log, log10, sqrt
 from typing import NamedTuple
 
@@ -52,7 +53,7 @@ class Settings:
     Its units are the ``words`` commonest words, the ``endings`` commonest endings of the others, the end of a
     text, and one for the rest. Scoring takes time in proportion to their number. The corpus is dealt into
     shards of about ``shard_tokens``, and those into ``waves``. All shards of a wave start from the same
-    weights, and their results are averaged. Tasks look up the counts of the ``cached_words`` commonest
+    weights, and their results are averaged. Tasks look up the counts of up to ``cached_words`` common
     words themselves, and only the others by a join; that number affects only the speed.
     """
 
@@ -214,6 +215,14 @@ def train_word_model(docs: DataFrame, settings: Settings = Settings()) -> WordMo
     return WordModel(vocabulary, n_tokens, n_distinct, units, _train(docs, units, n_tokens, settings), settings)
 
 
+def _commonest(vocabulary: DataFrame, at_most: int) -> pa.Table:
+    """The short tokens above some count, ``at_most`` in number. A histogram finds that count without a sort."""
+    graded = derive(vocabulary.where(f"length(token) <= {_SENT_WORD_BYTES}"), grade="floor(8 * log2(n))")
+    sizes = dict(sorted(graded.groupBy("grade").count().collect(), reverse=True))
+    fitting = [grade for grade, total in zip(sizes, accumulate(sizes.values())) if total <= at_most]
+    return graded.where(F.col("grade").isin(fitting)).drop("grade").toArrow().combine_chunks()
+
+
 def _score_batch(texts: pa.Array, units: Units, network: Network, cached: pa.Table) -> Columns:
     """What a task can tell by itself, and the ``rare`` tokens whose counts it lacks."""
     tokens = _Tokens.of(texts)
@@ -243,9 +252,7 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     A null or empty text has one token, its end. Each row is scored by itself, even if it repeats another or
     lacks an id, and an empty table gives no rows. Other columns pass through, unless named like a score.
     """
-    commonest = model.vocabulary.where(f"length(token) <= {_SENT_WORD_BYTES}").orderBy(F.desc("n"), "token")
-    cached = commonest.limit(model.settings.cached_words).toArrow().combine_chunks()
-    shipped = docs.sparkSession.sparkContext.broadcast(cached)
+    shipped = docs.sparkSession.sparkContext.broadcast(_commonest(model.vocabulary, model.settings.cached_words))
     units, network = model.units, model.network
 
     def score(texts: pa.Array) -> Columns:

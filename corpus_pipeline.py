@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read again, so a lost executor costs at most part of one stage.
+
+All stages read whole texts of any length and turn an empty table into an empty one. All but the last
+hand on every column, whatever its name and with its nulls.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from fenscope.llm.rule_ensemble import classify_quality, train_rule_ensemble
 from fenscope.llm.tables import save
 from fenscope.llm.tokens import tokenizer_file
 from fenscope.operators.frames import project
+from fenscope.runtime import path_exists
 from fenscope.sources.tables import table_path
 
 # Fifty words of prose, blanks included, rarely take fewer bytes than this.
@@ -31,28 +35,50 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or whose language cannot be told with confidence."""
+    """Drop documents that have no letters, or whose language cannot be told with confidence.
+
+    Null and empty texts go, and so does a tie between two languages. A null ``lang`` only keeps a row out of
+    training. Repeated rows stay or go together.
+    """
     return identify_language(_boxed(docs), train_language_model(docs)).where("NOT rejected").select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that rules learned from the folder's ``labels`` take for junk; without labels, none."""
+    """Drop documents that rules learned from the folder's ``labels`` take for junk.
+
+    If that table is absent or labels none of them, all stay. A null text is judged like an empty one, a score
+    right at the threshold is kept, and repeated rows stay or go together.
+    """
+    if not path_exists(spark, table_path(sf_dir, "labels")):
+        return docs
     model = train_rule_ensemble(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return classify_quality(_boxed(docs), model).where("predicted = 1").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by 80% of their five-word shingles."""
+    """Keep the first of each group of documents that are linked by 80% of their five-word shingles.
+
+    A null ``doc_id`` counts as the last, and a tie in it is settled by a hash of the text. Null and empty texts
+    are linked with nothing. Of rows that repeat both id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of about fifty words or more that occur twice, and drop what that leaves empty."""
+    """Cut out passages of about fifty words or more that occur twice, and drop what that leaves empty.
+
+    Every occurrence goes, so repeated rows remove each other. Null and empty texts stay as they are.
+    ``n_chars`` is set to the length of what is left.
+    """
     return remove_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence of up to 2,048."""
+    """A row per piece of a document, with its token ids and its place in a sequence of up to 2,048.
+
+    A null or empty text is one end token, and a long one becomes several pieces. Every row is packed, repeated
+    or not, and pieces of equal length are interchangeable. Only ``doc_id`` is carried over.
+    """
     pieces = cut_documents(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 

@@ -17,7 +17,7 @@ from fenscope.geo.scanlines import SLIVER_DEGREES
 from fenscope.operators.frames import derive, join_on, project, summarise, union_all
 from fenscope.operators.graphs import connected_components
 from fenscope.operators.groups import Groups, Windows
-from fenscope.runtime import checkpoint, max_group_rows
+from fenscope.runtime import checkpoint, max_group_rows, scratch_table
 
 ENDS = ("x0", "y0", "x1", "y1")
 
@@ -73,7 +73,7 @@ def _filed(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     crowded, settled = min(_CELL_SEGMENTS, max_group_rows(segments.sparkSession)), []
     while True:
-        pieces = checkpoint(pieces)
+        pieces = scratch_table(pieces)
         cells = summarise(
             pieces,
             ["cell"],

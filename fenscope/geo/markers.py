@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from fenscope.operators.frames import array_udf, derive, join_on, project, require, summarise, union_all
 from fenscope.operators.groups import Groups
-from fenscope.runtime import checkpoint
+from fenscope.runtime import checkpoint, scratch_table
 
 STEP_DEGREES = 0.001
 
@@ -128,11 +128,11 @@ def _place_piles(piles: DataFrame, keys: Sequence[str], tile_steps: int) -> Data
             return union_all(placed)
         crowds, moves, found = _coloured_crowds(waiting, keys, tile_steps, isqrt(sweep[1]) + 1), _moves(*sweep), []
         for colour in range(crowds.selectExpr("max(colour)").first()[0]):
-            alike = crowds.where(f"colour = {colour + 1}")
-            found.append(checkpoint(_place_crowds(alike, union_all(placed + found), keys, tile_steps, sweep, moves)))
+            alike, taken = crowds.where(f"colour = {colour + 1}"), union_all(placed + found)
+            found.append(scratch_table(_place_crowds(alike, taken, keys, tile_steps, sweep, moves)))
         placed += found
         progress = join_on(waiting, summarise(union_all(found), pile, last="max(number)"), pile, "left")
-        piles = checkpoint(derive(progress, n_placed="coalesce(last, n_placed)").drop("last"))
+        piles = scratch_table(derive(progress, n_placed="coalesce(last, n_placed)").drop("last"))
 
 
 def place_markers(

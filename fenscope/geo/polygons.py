@@ -20,7 +20,7 @@ from fenscope.geo.rings import OUTLINE_RING, level_edges, smallest_around
 from fenscope.operators.frames import derive, join_on, project, summarise
 from fenscope.operators.graphs import rank_cycles
 from fenscope.operators.groups import Groups, Windows
-from fenscope.runtime import checkpoint
+from fenscope.runtime import checkpoint, scratch_table
 from fenscope.schema import RING, VERTEX
 
 # Rings that enclose fewer square degrees than this, about a square decimetre, vanish.
@@ -49,7 +49,7 @@ def _walks(darts: DataFrame, sizes: Groups, turn: str, within: tuple[str, ...] =
     spokes = darts.selectExpr("*", "node DIV 2 AS segment", around)
     leaving = sizes.within(*within, "x", "y").apply(spokes, link).where("NOT arrives")
     links = project(leaving, *OUTLINE, "node", *EDGE_ENDS, previous="coalesce(before, last).node")
-    return checkpoint(rank_cycles(links, sizes))
+    return scratch_table(rank_cycles(links, sizes))
 
 
 def _around_ground(walks: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def repair_outlines(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ends at its least vertex; outer rings run clockwise and holes the other way.
     """
     segments = noded_boundary(ring_edges(outlines, Groups.measure(outlines, OUTLINE)), OUTLINE)
-    segments = checkpoint(derive(segments, segment="monotonically_increasing_id()"))
+    segments = scratch_table(derive(segments, segment="monotonically_increasing_id()"))
     both_ways = f"""stack(2, 2 * segment, x0, y0, x1, y1, 2 * segment + 1, x1, y1, x0, y0)
         AS (node, {", ".join(EDGE_ENDS)})"""
     sizes = Groups.measure(segments, OUTLINE).grown(lambda n: 2 * n)

@@ -3,7 +3,10 @@
 Two rows are compared in a few *aspects*, such as time, position and water readings. Each aspect agrees
 with one probability between entries of one visit, and with another between different visits. Both are
 learned from the sheet itself by expectation-maximisation, without labels. That tells a re-entry with
-several slips from a true revisit, which shares the site and often the scores but no instrument reading.
+several slips from another visit on the same day, which may share the scores but no instrument reading.
+
+Crews also carry their readings over to a revisit, so nothing in two rows tells that from a mistyped time.
+Probable links between different times are therefore reported, but by default not followed.
 
 Spark reduces the pairs to counts per pattern of agreement. There are at most 3 ** len(ASPECTS) of those,
 and they are all that the fit needs.
@@ -116,8 +119,13 @@ class Linkage(NamedTuple):
     weights: DataFrame
 
 
-def link_by_probability(visits: DataFrame, min_probability: float = MIN_PROBABILITY) -> Linkage:
-    """Join exact copies, and rows that are one visit with ``min_probability`` or more, into groups by chains."""
+def link_by_probability(
+    visits: DataFrame, min_probability: float = MIN_PROBABILITY, across_times: bool = False
+) -> Linkage:
+    """Join exact copies, and rows that are one visit with ``min_probability`` or more, into groups by chains.
+
+    Only links at the ``same_time`` join groups, unless ``across_times`` is set.
+    """
     filled = cover_null_to_zero(visits.select("row_id", *SHEET), SPECIES)
     copies, versions = versions_of(filled)
     pairs = checkpoint(compared_pairs(filled))
@@ -130,9 +138,10 @@ def link_by_probability(visits: DataFrame, min_probability: float = MIN_PROBABIL
         f"CASE pattern[{i}] WHEN 1 THEN {gain}D WHEN -1 THEN {loss}D ELSE 0 END"
         for i, (gain, loss) in enumerate(zip(if_agreed, if_differed))
     )
-    scored = project(pairs, "a", "b", probability=f"1 / (1 + exp(-({start}D + {evidence})))")
+    same_time = f"pattern[{list(ASPECTS).index('time')}] >= 0"
+    scored = project(pairs, "a", "b", probability=f"1 / (1 + exp(-({start}D + {evidence})))", same_time=same_time)
     links = scored.where(f"probability >= {min_probability}D")
-    between_versions = links
+    between_versions = links if across_times else links.where("same_time")
     for side in "ab":
         between_versions = between_versions.join(project(copies, **{side: "row_id", f"of_{side}": "version"}), side)
     roots = connected_components(project(between_versions, a="of_a", b="of_b"))

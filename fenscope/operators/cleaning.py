@@ -14,7 +14,7 @@ from fenscope.operators.quality import with_broken_rules
 from fenscope.operators.revisions import Change, winning_revisions
 from fenscope.operators.spelling import sure_regions
 from fenscope.operators.tidy import was_visited
-from fenscope.runtime import checkpoint
+from fenscope.runtime import checkpoint, scratch_table
 from fenscope.schema import SURVEY, TABLES
 
 # A visit without a position is lost to the maps, but still counts in the statistics.
@@ -60,7 +60,7 @@ def clean_sheet(sheet: DataFrame, revisions: DataFrame, catalog: DataFrame) -> C
         set_aside="CASE WHEN NOT visited THEN 'unvisited' WHEN size(broken_rules) > 0 THEN 'quarantined' END",
         mended=" OR ".join(f"{name} IS DISTINCT FROM typed_{name}" for name in SURVEY),
     )
-    judged = checkpoint(judged)
+    judged = scratch_table(judged)
     usable = judged.where("set_aside IS NULL")
     groups = checkpoint(project(link_reentries(usable), "row_id", kept_row_id="visit_id"))
 

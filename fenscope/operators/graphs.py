@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from fenscope.geo.clusters import components
 from fenscope.operators.frames import array_udf, derive, join_on, project, require, summarise
 from fenscope.operators.groups import Groups, SlicedWindows, Windows
-from fenscope.runtime import checkpoint, max_group_rows
+from fenscope.runtime import max_group_rows, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,11 +29,11 @@ def _with_leaders(links: DataFrame, seed: int) -> DataFrame:
     While the links are too many for one task, every node merges into whichever of itself and its
     neighbours comes first in a random order. That takes only aggregates, so a hub is no bottleneck.
     """
-    links = checkpoint(project(links.where("a != b"), a="least(a, b)", b="greatest(a, b)").distinct())
+    links = scratch_table(project(links.where("a != b"), a="least(a, b)", b="greatest(a, b)").distinct())
     if links.count() <= max_group_rows(links.sparkSession):
         gathered = summarise(links, [], links="collect_list(struct(a, b))").where("size(links) > 0")
         found = array_udf(components, "nodes array<long>, roots array<long>")("links.a", "links.b")
-        return checkpoint(
+        return scratch_table(
             project(gathered, found=found).selectExpr("inline(arrays_zip(found.nodes, found.roots)) AS (node, leader)")
         )
 
@@ -42,9 +42,9 @@ def _with_leaders(links: DataFrame, seed: int) -> DataFrame:
         return derive(joined, **{column: f"coalesce(new, {column})"}).drop("new")
 
     near = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    leaders = checkpoint(summarise(near, ["node"], leader=f"min_by(other, xxhash64({seed}, other))"))
+    leaders = scratch_table(summarise(near, ["node"], leader=f"min_by(other, xxhash64({seed}, other))"))
     merged = relabel(relabel(links, "a", leaders), "b", leaders)
-    return checkpoint(relabel(leaders, "leader", _with_leaders(merged, seed + 1)))
+    return scratch_table(relabel(leaders, "leader", _with_leaders(merged, seed + 1)))
 
 
 def reached_from(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,12 +52,12 @@ def reached_from(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> Da
     node, reached = (*keys, "node"), starts
     while True:
         # The paths are known for as many nodes as a link now spans.
-        found = checkpoint(project(join_on(links, reached, node, "left_semi"), *keys, node="next"))
+        found = scratch_table(project(join_on(links, reached, node, "left_semi"), *keys, node="next"))
         if found.isEmpty():
             return reached
         reached = reached.unionByName(found)
         onward = join_on(links, project(links, *keys, next="node", further="next"), (*keys, "next"))
-        links = checkpoint(project(onward, *node, next="further"))
+        links = scratch_table(project(onward, *node, next="further"))
 
 
 def tree_depths(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +66,7 @@ def tree_depths(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     while not require(climbed, "above").isEmpty():
         upper = project(climbed, *keys, above="node", further="above", more="depth")
         joined = join_on(climbed, upper, (*keys, "above"), "left")
-        climbed = checkpoint(project(joined, *keys, "node", above="further", depth="depth + coalesce(more, 0)"))
+        climbed = scratch_table(project(joined, *keys, "node", above="further", depth="depth + coalesce(more, 0)"))
     return climbed.drop("above")
 
 
@@ -95,7 +95,7 @@ def _rank_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             cycle="least(behind.cycle, cycle)",
             place=f"IF(improved, behind.place + {span}L, place)",
         )
-        ranks, span = checkpoint(ranks), 2 * span
+        ranks, span = scratch_table(ranks), 2 * span
         if ranks.where("improved").isEmpty():
             return links.drop("previous").join(ranks.drop("previous", "improved"), [*keys, "node"])
 

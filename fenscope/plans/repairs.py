@@ -57,10 +57,10 @@ def link_reentered_visits(spark: SparkSession, data_dir: str, out_dir: str | Non
 def probable_reentries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_probability: float = reentries.MIN_PROBABILITY
 ) -> DataFrame:
-    """Group the rows that probably record one visit, even with several slips or a mistyped time.
+    """Group the rows that probably record one visit, even where a re-entry has several slips.
 
-    Writes ``probable_visit_groups``, the ``reentry_links`` behind them with their probabilities, and the
-    fitted ``linkage_weights``.
+    Writes ``probable_visit_groups``, the fitted ``linkage_weights``, and the ``reentry_links`` with their
+    probabilities. A link between two times may be a revisit, so it is left to a person and joins nothing.
     """
     found = reentries.link_by_probability(drop_unvisited(read_sheet(spark, data_dir)), min_probability)
     with Store(spark, out_dir).transaction() as store:

@@ -119,6 +119,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, which can be read by column and whose size is known.
+
+    Loops that join a table with itself need it. A checkpoint inherits its plan's estimated size, which
+    every such join squares, until planning spends its time multiplying numbers of millions of digits.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

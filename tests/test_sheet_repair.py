@@ -120,16 +120,17 @@ def test_reentries_with_two_slips_are_found_and_revisits_stay_apart(spark):
         when = utc("2023-01-10") + timedelta(days=rng.randrange(3))
         return visit(0, f"{place % 3}{rng.choice('0001')}", site=f"S{place}", visit_ts=when, **position, **readings)
 
-    slips = {"visit_ts": utc("2032-01-10"), "survey_number": 11, "lat_dd": 62.0, "chara": 22.0, "ph": 71.0, "crew": "?"}
+    slips = {"site": "s", "survey_number": 11, "lat_dd": 62.0, "chara": 22.0, "ph": 71.0, "crew": "?"}
     originals = [observed(place) for place in (*range(500), *range(200), *[0] * 60)]
     sources = rng.sample(range(len(originals)), 200)
     sheet = [*originals, *(originals[n] | dict(rng.sample(list(slips.items()), n % 3)) for n in sources)]
-    found = reentries.link_by_probability(
-        frame(spark, "site_visits", [row | {"row_id": n} for n, row in enumerate(sheet)])
-    )
-    visit_ids = [visit_id for _, visit_id in rows_of(found.groups, "row_id", "visit_id")]
-    assert visit_ids[: len(originals)] == list(range(len(originals)))
+    carried_over = originals[0] | {"visit_ts": utc("2023-02-01")}
+    rows = frame(spark, "site_visits", [row | {"row_id": n} for n, row in enumerate([*sheet, carried_over])])
+    found = reentries.link_by_probability(rows)
+    *visit_ids, revisit = (visit_id for _, visit_id in rows_of(found.groups, "row_id", "visit_id"))
+    assert visit_ids[: len(originals)] == list(range(len(originals))) and revisit == len(sheet)
     assert np.mean(np.equal(visit_ids[len(originals) :], sources)) >= 0.9
+    assert rows_of(found.links.where("NOT same_time"), "b") == [(revisit,)]
 
 
 def test_cleaning_accounts_for_every_row_survives_a_stop_and_feeds_the_report(spark, tmp_path):

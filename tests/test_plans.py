@@ -10,7 +10,7 @@ import pytest
 from fenscope.operators import dominance, frames
 from fenscope.operators.frames import join_on, summarise
 from fenscope.plans import ecology, report, steps, surveys
-from fenscope.runtime import TABLE_BUCKETS, checkpoint, shared_folder
+from fenscope.runtime import TABLE_BUCKETS, checkpoint, scratch_table, shared_folder
 from fenscope.sources.store import Store
 from tests.builders import settings
 
@@ -92,6 +92,14 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
 
 
+def test_a_scratch_table_does_not_inherit_the_estimated_size_of_a_join(spark):
+    rows = spark.range(1000)
+    for _ in range(3):
+        rows = scratch_table(rows.join(rows, "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100_000
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

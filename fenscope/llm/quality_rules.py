@@ -36,8 +36,7 @@ class _Ngrams:
     def __init__(self, words: tx.Words) -> None:
         owner, edges = tx.owners(words.bounds), np.arange(len(words.bounds))
         self.scale = 1 / np.maximum(np.diff(words.bounds), 1)
-        spelled = [word.decode(errors="replace") for word in words.vocabulary]
-        self.subwords = Subwords.of(spelled, _LONGEST_NGRAM, _BITS)
+        self.subwords = Subwords.of([word.decode(errors="replace") for word in words.vocabulary], _LONGEST_NGRAM, _BITS)
         new = tx.is_first(tx.number_rows(owner, words.codes))
         self.views = (words.codes, words.bounds), (words.codes[new], np.searchsorted(owner[new], edges))
         at = np.flatnonzero(owner[1:] == owner[:-1])

@@ -12,10 +12,11 @@ therefore holds more than a bounded piece of a panel, or the markers of a pile.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import filterfalse, islice
-from math import isqrt
+from math import hypot, isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,6 +38,15 @@ _EAST = 1 << 32
 _OVERLAPPED = tuple(east * _EAST + north for east in (-1, 0, 1) for north in (-1, 0, 1))
 
 
+def _unpacked(move: int) -> tuple[int, int]:
+    east = (move + _EAST // 2) // _EAST
+    return east, move - east * _EAST
+
+
+def _length(move: int) -> float:
+    return hypot(*_unpacked(move))
+
+
 def _sweeps(tile_steps: int) -> Iterator[tuple[int, int]]:
     """Ranges of squared distance without end. The first is as wide as four colours allow."""
     low, high = 0, (tile_steps // 2 - 1) ** 2
@@ -61,14 +71,18 @@ def _search(
     """Let each pile in turn take free places. Returns each place's pile, its number there, and the move to it."""
     homes, taken = (((east - x[0]) * _EAST + north - y[0]).tolist() for east, north in ((x, y), (taken_x, taken_y)))
     blocked, found = {place + step for place in taken for step in _OVERLAPPED}, []
-    for pile, home in enumerate(homes):
-        free = filterfalse(blocked.__contains__, map(home.__add__, moves))
-        for number, place in enumerate(islice(free, int(wanted[pile])), start=1):
+    previous, filled = homes[0], 0.0
+    for pile, (home, count) in enumerate(zip(homes, wanted.tolist())):
+        # The disc that the previous pile found filled need not be searched again.
+        start = bisect_left(moves, filled - _length(home - previous) - 1, key=_length)
+        free = filterfalse(blocked.__contains__, (home + moves[i] for i in range(start, len(moves))))
+        previous, filled = home, _length(moves[-1])
+        for number, place in enumerate(islice(free, count), start=1):
             blocked.update(place + step for step in _OVERLAPPED)
-            found.append((pile, number, place - home))
-    pile, number, move = np.array(found, np.int64).reshape(-1, 3).T.copy()
-    east = (move + _EAST // 2) // _EAST
-    return pile, number, east, move - east * _EAST
+            found.append((pile, number, *_unpacked(place - home)))
+            if number == count:
+                filled = _length(place - home)
+    return tuple(np.array(found, np.int64).reshape(-1, 4).T.copy())
 
 
 def _coloured_crowds(waiting: DataFrame, keys: Sequence[str], tile_steps: int, reach: int) -> DataFrame:

@@ -13,6 +13,7 @@ Each step is a join, a window over one vertex or a ranking of cycles, so an outl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fenscope.geo.intersections import noded_boundary
 from fenscope.geo.outlines import BOUNDS, EDGE_ENDS, OUTLINE, ring_edges
@@ -94,7 +95,8 @@ def _numbered(rings: DataFrame, darts: DataFrame, sizes: Groups) -> DataFrame:
     nested = derive(rings.join(parents, list(OUTLINE_RING), "left"), shore="IF(is_hole, parent, ring_id)")
 
     def number(outline: Windows, rows: DataFrame) -> DataFrame:
-        order = ["lon_min", "lat_min", "area", "lon_max", "lat_max", "probe.x", "probe.y"]
+        # Bounds that come from different crossings may tie but for rounding.
+        order = [F.rint(F.col(bound) * 1e10) for bound in ("lon_min", "lat_min")] + ["area", "probe.x", "probe.y"]
         ranked = outline.within("is_hole", "parent").with_position(outline.gather(rows), order, "number")
         return outline.within("shore").with_totals(ranked, feature_id="max(IF(is_hole, NULL, number))")
 

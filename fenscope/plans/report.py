@@ -242,7 +242,7 @@ def map_outline_paths(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def facet_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each region's outline for every survey shown on its maps."""
-    markers = figures.site_markers(read_visits(spark, data_dir))
+    markers = dominance.top_species_per_site(read_visits(spark, data_dir), "lowest", ["survey_number"])
     return figures.facet_outlines(markers, read_catalog(spark, data_dir), read_outlines(spark, data_dir))
 
 

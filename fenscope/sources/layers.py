@@ -137,9 +137,8 @@ class _Layer:
 
     def voided(self, reason: str, ranges: list[_Range] | None = None) -> pa.RecordBatch:
         """The row that voids all of the layer's rows, and may say in which ``ranges`` to read it again."""
-        return pa.RecordBatch.from_pylist(
-            [{"file_path": f"{self.stem}.shp", "reason": reason, "ranges": ranges}], _SCHEMA
-        )
+        row = {"file_path": f"{self.stem}.shp", "reason": reason, "ranges": ranges}
+        return pa.RecordBatch.from_pylist([row], _SCHEMA)
 
     def read(self, part: _Range | None, from_index: bool) -> Iterator[pa.RecordBatch]:
         """The features of a range or of the whole layer. A fault in a range ``from_index`` may be the index's."""

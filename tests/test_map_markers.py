@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import islice, product
 
+import numpy as np
 from pytest import approx
 
 from fenscope.geo import markers
@@ -51,6 +52,15 @@ def test_crowds_and_piles_across_many_tiles_keep_the_laws(spark, tiny_tasks):
     assert [row[4:] for row in found[1:156]] == [row[4:] for row in found[156:311]]
 
 
+def test_a_crowd_far_denser_than_the_grid_keeps_the_laws():
+    x, y = np.array([*product(range(12), range(-6, 6))]).T
+    wanted, taken = np.random.default_rng(0).integers(1, 5, len(x)), np.array([15])
+    pile, _, east, north = markers._search(markers._moves(0, 1600), x, y, wanted, taken, taken)
+    assert len(pile) == wanted.sum()
+    steps = np.array([[15] * 4, *zip(x[pile], y[pile], x[pile] + east, y[pile] + north)])
+    _assert_lawful([("panel", *row) for row in (steps / 1000).tolist()])
+
+
 def test_sweeps_reach_every_position_once_nearest_first_in_bounded_steps():
     sweeps = list(islice(markers._sweeps(8), 12))
     assert max(high - low for low, high in sweeps) == markers._SWEEP_GROWTH

@@ -51,7 +51,7 @@ def test_codes_from_one_template_meet_few_others_and_common_grams_are_split(spar
 
     sought = spellings("sought", "WETLND_").union(spark.sql("SELECT 'WETLAN'"))
     listed = spellings("listed", "WETLAND_").union(
-        spark.range(3000).selectExpr("'WETLAN' || chr(id % 60) || chr(id DIV 60)")
+        spark.range(3000).selectExpr("'WETLAN' || chr(48 + id % 60) || chr(48 + id DIV 60)")
     )
     pairs = spelling.candidate_pairs(sought, spelling._gram_index(listed, (), 2), (), 2).distinct().toPandas()
     common, codes = pairs[pairs.sought == "WETLAN"], pairs[pairs.sought != "WETLAN"]

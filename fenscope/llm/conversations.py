@@ -77,7 +77,7 @@ def _with_editor(rows: DataFrame, costs: Costs, step: Callable[..., tuple], fiel
 def _scan_parts(parts: DataFrame, value: str, scan: Callable[[list], list], name: str, kind: str) -> DataFrame:
     """Let ``scan`` turn each conversation's list of one small ``value`` per part into a new column."""
     listed = summarise(parts, _CONVERSATION, parts=f"sort_array(collect_list(struct(part, {value})))")
-    scanned = derive(listed, scanned=F.udf(scan, f"array<{kind}>")(f"parts.{value}"))
+    scanned = derive(listed, scanned=F.udf(scan, f"array<{kind}>", useArrow=False)(f"parts.{value}"))
     return scanned.selectExpr("conv_id", f"inline(arrays_zip(parts.part, scanned)) AS (part, {name})")
 
 

@@ -13,7 +13,7 @@ from fenscope.operators.frames import derive
 from fenscope.operators.tidy import tidy_survey
 from fenscope.runtime import checkpoint, concurrently
 from fenscope.schema import SPECIES, SURVEY, TABLES, VERTEX
-from fenscope.sources import layers, outline_workbooks, shapefiles
+from fenscope.sources import layers, outline_workbooks
 from fenscope.sources.store import Store
 from fenscope.sources.survey_workbooks import read_delivery
 from fenscope.sources.tables import read_catalog, read_files, read_outlines, read_table
@@ -94,7 +94,7 @@ def read_polygon_layers(spark: SparkSession, source: str, out_dir: str | None =
     Writes ``polygon_features`` and ``rejected_layers``. Returns each feature's size and bounds.
     """
     store = Store(spark, out_dir)
-    features, rejected = shapefiles.read_polygon_layers(read_files(spark, source, "shape_files"))
+    features, rejected = layers.read_geometry(spark, source)
     stored, _ = concurrently(
         spark,
         lambda: store.write("polygon_features", features),
@@ -132,7 +132,7 @@ def shapefile_outlines(spark: SparkSession, source: str, out_dir: str | None = N
     A run replaces the outlines that it builds, each as a whole, and keeps all others.
     """
     store = Store(spark, out_dir)
-    features, rejected = shapefiles.read_polygon_layers(read_files(spark, source, "shape_files"))
+    features, rejected = layers.read_geometry(spark, source)
     named = derive(features, outline_name=f"outline_name || '{OUTLINE_SUFFIX}'")
     vertices, unsupported = outlines.build_outlines(named)
     rejected = rejected.unionByName(unsupported.select(*rejected.columns).distinct())

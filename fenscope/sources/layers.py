@@ -34,7 +34,7 @@ from fenscope.operators.frames import derive, join_on, project, require, summari
 from fenscope.runtime import checkpoint, path_exists, qualified_folder, scratch_folder
 from fenscope.sources import dbase, shapefiles
 from fenscope.sources.shapefiles import HEADER_BYTES, RECORD_HEAD_BYTES, Rejected
-from fenscope.sources.tables import read_table, table_path
+from fenscope.sources.tables import read_files, read_table, table_path
 
 ENDINGS = (".shp", ".shx", ".dbf", ".prj", ".cpg")
 SPLIT_BYTES = 32 << 20
@@ -364,6 +364,16 @@ def read_layers(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES
     )
 
 
+def read_geometry(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES) -> tuple[DataFrame, DataFrame]:
+    """What ``shapefiles.read_polygon_layers`` returns. A folder with a layer too large for a task is read in ranges."""
+    if not path_exists(spark, table_path(source, "shape_files")):
+        listed = spark.read.load(source, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.shp")
+        if not listed.where(f"length > {split_bytes}").isEmpty():
+            found = read_layers(spark, source, split_bytes)
+            return found.features.drop("attributes"), found.rejected
+    return shapefiles.read_polygon_layers(read_files(spark, source, "shape_files"))
+
+
 def attribute_rows(features: DataFrame) -> DataFrame:
     """One row per feature and field, numbered from 1; a feature without attributes has one row of nulls."""
     sized = project(features, "file_path", "feature_id", "attributes", n_vertices="size(flatten(rings))")

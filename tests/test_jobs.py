@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from fenscope import cli
 from fenscope.operators import figures
-from fenscope.plans import ingest, report, sheet, steps, surveys
-from fenscope.schema import SHEET, SchemaError
+from fenscope.plans import ingest, repairs, report, sheet, steps, surveys
+from fenscope.schema import SHEET, TABLES, SchemaError
 from fenscope.sources.store import Store
 from fenscope.sources.tables import read_sheet
 from tests.builders import add_rows, assert_same_rows, box, defined_result, entry, ring, rows_of, visit
@@ -132,3 +133,10 @@ def test_an_empty_sheet_is_not_an_error(spark, tmp_path, name):
 def test_every_job_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in cli.JOBS if f"`{name}`" not in listing] == []
+
+
+def test_repairs_and_layouts_of_empty_tables_are_empty(spark, tmp_path):
+    data_dir = add_rows(tmp_path, **dict.fromkeys(TABLES, []))
+    jobs = [ingest.read_layer_attributes, ingest.outlines_to_wgs84, report.place_map_markers, report.map_layout]
+    with ThreadPoolExecutor(4) as pool:
+        assert all(pool.map(lambda job: job(spark, data_dir).isEmpty(), [*cli.jobs_in(repairs).values(), *jobs]))

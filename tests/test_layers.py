@@ -109,6 +109,12 @@ def test_no_index_changes_what_is_read(spark, tmp_path):
     assert found.unusable_tables.isEmpty()
 
 
+def test_geometry_is_the_same_whether_or_not_a_layer_is_split(spark, tmp_path):
+    folder = lay_out(tmp_path, {"big.shp": SHAPES, "big.shx": INDEX, "big.prj": b"GEOGCS[]", "short.shp": SHAPES[:50]})
+    whole, split = (layers.read_geometry(spark, folder, split_bytes) for split_bytes in (len(SHAPES), 16_000))
+    assert [(part.dtypes, rows_of(part)) for part in split] == [(part.dtypes, rows_of(part)) for part in whole]
+
+
 def test_attributes_of_packed_files_and_what_is_reported(spark, tmp_path):
     records = [("7", " Peñón  ", "-1.5e3"), None, ("*****", "12", "NaN"), ("", "", "1e999")]
     files = {

@@ -84,6 +84,15 @@ def _with_ring_ids(vertices: DataFrame, sizes: Groups) -> DataFrame:
     return derive(numbered, is_closed="ring_id < n_closed").drop("closes", "n_closed")
 
 
+def _parents(rings: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``parent`` of each ring, called ``node``, that has one. The first copy of a ring stands for them all."""
+    alike = (*OUTLINE, "shape", "area", "x", "y")
+    distinct = summarise(rings, alike, ring_id="min(ring_id)")
+    firsts = project(distinct, *alike, inner="ring_id", inner_area="area")
+    found = smallest_around(firsts, join_on(edges, distinct, OUTLINE_RING, "left_semi"), distinct)
+    return project(join_on(rings, firsts.join(found, [*OUTLINE, "inner"]), alike), *OUTLINE, "parent", node="ring_id")
+
+
 def recover_rings(vertices: DataFrame) -> DataFrame:
     """Add ``ring_id``, ``is_closed``, ``parent_ring`` and ``is_hole`` to each outline's ordered vertices.
 
@@ -105,10 +114,9 @@ def recover_rings(vertices: DataFrame) -> DataFrame:
         area=f"abs(coalesce(IF(count(exact) = count(*), double(try_sum(exact)), NULL), sum({rounded}))) / 2",
         x="min(start.lon)",
         y="min(start.lat)",
+        shape=f"sum(CAST(xxhash64({', '.join(EDGE_ENDS)}) AS DECIMAL(20)))",
     )
-    rings = checkpoint(rings)
-    firsts = project(rings, *OUTLINE, "x", "y", inner="ring_id", inner_area="area")
-    links = checkpoint(smallest_around(firsts, edges, rings).withColumnRenamed("inner", "node"))
+    links = checkpoint(_parents(checkpoint(rings), edges))
     nested = links.join(tree_depths(links, OUTLINE), [*OUTLINE, "node"])
     nested = project(nested, *OUTLINE, "depth", ring_id="node", parent_ring="parent")
     return project(

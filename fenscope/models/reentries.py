@@ -107,12 +107,11 @@ def compared_pairs(visits: DataFrame) -> DataFrame:
 
     paired = Groups.measure(blocked, ["block"]).apply(blocked, neighbours)
     pattern = "zip_with(aspects, other.aspects, (x, y) -> CASE WHEN x = y THEN 1 WHEN x <=> y THEN 0 ELSE -1 END)"
-    ends = {"a": "least(row_id, other.row_id)", "b": "greatest(row_id, other.row_id)"}
-    return project(paired, **ends, pattern=pattern).distinct()
+    return project(paired, a="other.row_id", b="row_id", pattern=pattern)
 
 
 class Linkage(NamedTuple):
-    """Each row's ``visit_id`` and ``n_entries``, the probable ``links`` between rows, and the fitted ``weights``."""
+    """Each row's ``visit_id`` and ``n_entries``, the ``links`` between rows that differ, and the fitted ``weights``."""
 
     groups: DataFrame
     links: DataFrame
@@ -128,7 +127,11 @@ def link_by_probability(
     """
     filled = cover_null_to_zero(visits.select("row_id", *SHEET), SPECIES)
     copies, versions = versions_of(filled)
-    pairs = checkpoint(compared_pairs(filled))
+    pairs = compared_pairs(filled)
+    # All copies of a row count as one pair, or a row that was pasted a million times would decide the fit.
+    for side in "ab":
+        pairs = pairs.join(project(copies, **{side: "row_id", f"of_{side}": "version"}), side)
+    pairs = checkpoint(project(pairs, "pattern", a="least(of_a, of_b)", b="greatest(of_a, of_b)").distinct())
     counted = sorted(pairs.groupBy("pattern").count().collect())
     patterns = np.array([pattern for pattern, _ in counted]).reshape(-1, len(ASPECTS))
     weights = fit_weights(patterns, np.array([count for _, count in counted]))
@@ -140,11 +143,8 @@ def link_by_probability(
     )
     same_time = f"pattern[{list(ASPECTS).index('time')}] >= 0"
     scored = project(pairs, "a", "b", probability=f"1 / (1 + exp(-({start}D + {evidence})))", same_time=same_time)
-    links = scored.where(f"probability >= {min_probability}D")
-    between_versions = links if across_times else links.where("same_time")
-    for side in "ab":
-        between_versions = between_versions.join(project(copies, **{side: "row_id", f"of_{side}": "version"}), side)
-    roots = connected_components(project(between_versions, a="of_a", b="of_b"))
+    links = scored.where(f"a != b AND probability >= {min_probability}D")
+    roots = connected_components(links if across_times else links.where("same_time"))
     fitted = zip(ASPECTS, *(column.tolist() for column in (weights.same, weights.other, if_agreed, if_differed)))
     schema = "aspect string, agrees_if_same double, agrees_if_other double, if_agreed double, if_differed double"
     return Linkage(

@@ -236,6 +236,7 @@ def test_recovered_rings_equal_those_of_a_plain_walk(spark, either_route):
         "nested": [point for n in (3, 0, 4, 1, 2) for point in box(n, n, 10 - n, 10 - n)],
         "copies": [*shore, shore[0], *shore[7:], *shore[:8], *shore[::-1], shore[-1]],
         "on the edge": [*box(0, 0, 4, 4), *box(2, 4, 3, 5), *box(4, 4, 5, 5), *box(5, 4, 6, 5)],
+        "pasted": box(1, 1, 2, 2) * 3 + box(0, 0, 4, 4) * 3 + box(0, 0, 8, 2) + box(5, 1, 6, 2),
         "standing still": [(1, 1)] * 3,
         "stutter": [(0, 0), *box(0, 0, 1, 1), (-0.0, 0), (5, 5)],
     }

@@ -122,14 +122,14 @@ def test_reentries_with_two_slips_are_found_and_revisits_stay_apart(spark):
 
     slips = {"site": "s", "survey_number": 11, "lat_dd": 62.0, "chara": 22.0, "ph": 71.0, "crew": "?"}
     originals = [observed(place) for place in (*range(500), *range(200), *[0] * 60)]
-    sources = rng.sample(range(len(originals)), 200)
+    sources = [*rng.sample(range(len(originals)), 200), *[3] * 500]
     sheet = [*originals, *(originals[n] | dict(rng.sample(list(slips.items()), n % 3)) for n in sources)]
     carried_over = originals[0] | {"visit_ts": utc("2023-02-01")}
     rows = frame(spark, "site_visits", [row | {"row_id": n} for n, row in enumerate([*sheet, carried_over])])
     found = reentries.link_by_probability(rows)
     *visit_ids, revisit = (visit_id for _, visit_id in rows_of(found.groups, "row_id", "visit_id"))
     assert visit_ids[: len(originals)] == list(range(len(originals))) and revisit == len(sheet)
-    assert np.mean(np.equal(visit_ids[len(originals) :], sources)) >= 0.9
+    assert np.equal(visit_ids[len(originals) :], sources)[:200].mean() >= 0.9 and set(visit_ids[-500:]) == {3}
     assert rows_of(found.links.where("NOT same_time"), "b") == [(revisit,)]
 
 

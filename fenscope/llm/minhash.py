@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -123,14 +124,23 @@ class MinHash:
             hashes, bounds = self._shingles(rows["text"])
             yield {"node": rows["node"].take(tx.owners(bounds)), "shingle": hashes.view(np.int64)}
 
-    def _shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def _shingle_set(self, text: bytes) -> set[bytes]:
         """The full set of a text that has words."""
         words = text.lower().split()
-        return set(zip(*(words[offset:] for offset in range(self.shingle_words)))) or {tuple(words)}
+        windows = zip(*(islice(words, offset, None) for offset in range(min(self.shingle_words, len(words)))))
+        return set(map(b" ".join, windows))
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The rows whose ``text_a`` and ``text_b`` are linked, judged on their full sets."""
+        """The rows whose ``text_a`` and ``text_b`` are linked, judged on their full sets.
+
+        Rows with the same ``text_b`` should follow one another, so that its set is built once.
+        """
+        set_of_b = lru_cache(1)(self._shingle_set)
+
+        def linked(text_a: bytes, text_b: bytes) -> bool:
+            b, a = set_of_b(text_b), self._shingle_set(text_a)
+            return (100 + self.percent) * sum(map(b.__contains__, a)) >= self.percent * (len(a) + len(b))
+
         for batch in batches:
-            sets = zip(*(map(self._shingle_set, tx.as_objects(batch[name])) for name in ("text_a", "text_b")))
-            linked = [(100 + self.percent) * len(a & b) >= self.percent * (len(a) + len(b)) for a, b in sets]
-            yield batch.filter(pa.array(linked, pa.bool_()))
+            texts = (tx.as_objects(batch[name]) for name in ("text_a", "text_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(map(linked, *texts), pa.bool_()))

@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 from fenscope.llm.components import connected_components, relabel
 from fenscope.llm.minhash import SKETCH_FIELDS, MinHash, least_difference
 from fenscope.llm.tables import ROW_KEY, annotate, attach, map_batches, row_key, save
-from fenscope.operators.frames import derive, project, summarise
+from fenscope.operators.frames import broadcast_if_small, derive, join_on, project, summarise
 
 CROWDED_NODES = 16
 
 _BLOCK_NODES = 512
 
 
-def _distinct_rows(docs: DataFrame, **columns: str) -> DataFrame:
-    """Some ``columns`` of one row per key."""
-    keys = [value.alias(name) for name, value in row_key(docs).items()]
-    return summarise(docs, keys, **{name: f"first({value})" for name, value in columns.items()})
+def _keyed(docs: DataFrame, **columns: str) -> DataFrame:
+    """The key of each row, and some ``columns``."""
+    return project(docs, **row_key(docs), **columns)
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
@@ -36,8 +35,9 @@ def _candidates(docs: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame
     shared = summarise(banded, ["bucket"], size="count(*)").where("size > 1")
     members = attach(banded, {"bucket": banded["bucket"]}, shared, "inner")
     crowds = summarise(members, ["node"], buckets="collect_list(bucket)", centrality="sum(size)", crowd="max(size)")
-    described = crowds.join(nodes.select("node", "n_shingles", "signature", "example.*"), "node")
-    with_text = described.join(_distinct_rows(docs, text="binary(text)"), ROW_KEY).drop("no_id", *ROW_KEY)
+    described = save(crowds.join(nodes.select("node", "n_shingles", "signature", "example.*"), "node"))
+    texts = _keyed(docs, text="binary(text)").join(broadcast_if_small(described.select(*ROW_KEY)), ROW_KEY, "left_semi")
+    with_text = described.join(summarise(texts, ROW_KEY, text="first(text)"), ROW_KEY).drop("no_id", *ROW_KEY)
     return save(annotate(with_text, lambda: scheme.parity, "parity array<long>", "text"))
 
 
@@ -130,7 +130,7 @@ def _components(candidates: DataFrame, scheme: MinHash, crowded_nodes: int) -> D
 
 
 def _with_keepers(docs: DataFrame, scheme: MinHash, crowded_nodes: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, and as ``keeper`` the first document of its component."""
+    """Per document: ``doc_id``, ``n_shingles``, its ``own`` key, and as ``keeper`` the first of its component."""
     identity = F.struct(F.isnull("doc_id").alias("no_id"), *(v.alias(k) for k, v in row_key(docs).items()))
     rows = project(docs, "text", doc_id="bigint(doc_id)", own=identity, content="unhex(sha2(coalesce(text, ''), 256))")
     sketches = save(annotate(rows, lambda: scheme.sketch, SKETCH_FIELDS, "text").drop("text"))
@@ -143,7 +143,7 @@ def _with_keepers(docs: DataFrame, scheme: MinHash, crowded_nodes: int) -> DataF
     keepers = summarise(linked, ["component"], leader="min(example)")
     by_content = attach(linked, {"component": linked["component"]}, keepers).select("content", "leader")
     found = attach(sketches, {"content": sketches["content"]}, by_content)
-    return project(found, "doc_id", "n_shingles", keeper="coalesce(leader, own)")
+    return project(found, "doc_id", "n_shingles", "own", keeper="coalesce(leader, own)")
 
 
 def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), crowded_nodes: int = CROWDED_NODES) -> DataFrame:
@@ -152,14 +152,22 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), crowded_nodes:
     ``component_id`` is the smallest ``doc_id`` reachable over links, and ``kept`` says that it is the row's
     own. A text that is null or has no word is linked with nothing. Each row is a document, even with a
     repeated ``doc_id``, and a null id counts as the largest. ``crowded_nodes``, the size above which a
-    bucket is crowded, affects only the speed.
+    bucket is crowded, affects only the speed. An empty table gives no rows, and other columns are ignored.
     """
     found = derive(_with_keepers(docs, scheme, crowded_nodes), component_id="IF(keeper.no_id, NULL, keeper.key_id)")
     return project(found, "doc_id", "n_shingles", "component_id", kept="doc_id <=> component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), crowded_nodes: int = CROWDED_NODES) -> DataFrame:
-    """Exactly one row of each component of ``near_duplicates``, with the smallest ``doc_id``, unchanged."""
-    keepers = _with_keepers(docs, scheme, crowded_nodes).select("keeper.key_id", "keeper.key_hash").distinct()
-    rows = project(docs, "doc_id", "text", doc="struct(*)")
-    return _distinct_rows(rows, doc="doc").join(keepers, ROW_KEY).select("doc.*")
+    """Exactly one row of each component of ``near_duplicates``, with the smallest ``doc_id``, unchanged.
+
+    Documents meet the keys of those that go or repeat in one join, and only rows that repeat are aggregated.
+    """
+    found = project(_with_keepers(docs, scheme, crowded_nodes), "own.key_id", "own.key_hash", kept="own = keeper")
+    marked = save(summarise(found, [*ROW_KEY, "kept"], copies="count(*)").where("NOT kept OR copies > 1"))
+    rows, repeated = _keyed(docs, doc="struct(*)"), marked.where("kept")
+    kept = join_on(rows, broadcast_if_small(marked), ROW_KEY, "left_anti")
+    if not repeated.isEmpty():
+        copies = join_on(rows, broadcast_if_small(repeated), ROW_KEY, "left_semi")
+        kept = kept.unionByName(summarise(copies, ROW_KEY, doc="first(doc)"))
+    return kept.select("doc.*")

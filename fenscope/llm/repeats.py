@@ -232,7 +232,9 @@ def _in_buckets(suffixes: DataFrame, bucket_rows: int) -> DataFrame:
     every = min(_SAMPLES_PER_BUCKET, max(n_rows // tasks, 1))
     sample = suffixes.select("suffix", "flank").sample(min(every * tasks / max(n_rows, 1), 1.0), seed=0)
     ordered = sample.repartitionByRange(every * tasks // _SAMPLES_PER_TASK + 1, "suffix", "flank")
-    chosen = ordered.sortWithinPartitions("suffix", "flank").where(F.monotonically_increasing_id() % every == every - 1)
+    # Each task starts its count elsewhere, so that tasks with few samples still choose their share.
+    due = f"pmod(monotonically_increasing_id() + hash(spark_partition_id()), {every}) = 0"
+    chosen = ordered.sortWithinPartitions("suffix", "flank").where(due)
     splitters = context.broadcast(sorted({(bytes(suffix), bytes(flank)) for suffix, flank in chosen.collect()}))
 
     def locate(suffix: pa.Array, flank: pa.Array) -> Columns:

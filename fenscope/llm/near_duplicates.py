@@ -74,30 +74,56 @@ def _by_rare_shingles(crowded: DataFrame, scheme: MinHash) -> DataFrame:
     return described.where(f"100L * remaining >= {scheme.percent} * n_shingles")
 
 
-def _pairs_across_components(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
-    """The likely pairs that share a ``bucket`` but not a ``component``.
-
-    One of such a pair lies outside the bucket's largest component, so only those outsiders search. A large
-    bucket is split into blocks, each of which meets them in a task of its own.
-    """
+def _can_link(overlap: Column, sizes: Column, scheme: MinHash) -> Column:
+    return (100 + scheme.percent) * overlap.cast("long") >= scheme.percent * sizes
 
-    def can_link(overlap: Column, sizes: Column) -> Column:
-        return (100 + scheme.percent) * overlap.cast("long") >= scheme.percent * sizes
 
-    def with_sketches(rows: DataFrame) -> DataFrame:
-        return rows.join(candidates.select("node", "signature", "parity"), "node")
-
-    parts = summarise(members, ["bucket", "component"], size="count(*)", smallest="min(n_shingles)")
+def _in_mixed_buckets(members: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members of buckets with several components, with the bucket's ``size`` and its ``main`` component."""
+    parts = summarise(members, ["bucket", "component"], n="count(*)", smallest="min(n_shingles)")
     buckets = summarise(
         parts,
         ["bucket"],
         parts="count(*)",
-        main="max(struct(size, component)).component",
+        main="max(struct(n, component)).component",
         smallest="min(smallest)",
-        blocks=f"ceil(sum(size) / {_BLOCK_NODES})",
+        size="sum(n)",
     )
     mixed = attach(members, {"bucket": members["bucket"]}, buckets.where("parts > 1"), "inner")
-    mixed = save(mixed.where(can_link(F.col("remaining"), F.expr("n_shingles + smallest"))))
+    return save(mixed.where(_can_link(F.col("remaining"), F.expr("n_shingles + smallest"), scheme)))
+
+
+def _without_overlap(mixed: DataFrame, scheme: MinHash, crowded_nodes: int) -> DataFrame:
+    """Merge each *family* of crowded buckets that share nodes, if fewer pairs then meet.
+
+    Pages filled in from one template have no rare shingles, and would meet again for each one that they share.
+    """
+    large = mixed.where(F.col("size") > crowded_nodes)
+    if large.isEmpty():
+        return mixed
+    shared = project(large.join(summarise(large, ["node"], a="min(bucket)"), "node"), "a", b="bucket")
+    filed = relabel(derive(mixed, family="bucket"), "family", connected_components(shared))
+    member = ["node", "component", "n_shingles"]
+    met = "sum(IF(component = main, 0d, size))"
+    nodes = summarise(filed, ["family", *member], remaining="max(remaining)", met=met)
+    parts = summarise(nodes, ["family", "component"], n="double(count(*))", met="sum(met)")
+    merged = save(summarise(parts, ["family"], saving="sum(met) - (sum(n) - max(n)) * sum(n)").where("saving > 0"))
+    apart = filed.join(merged, "family", "left_anti").select("bucket", *member, "remaining")
+    together = nodes.join(merged, "family", "left_semi").select("family", *member, "remaining")
+    return _in_mixed_buckets(save(apart.union(together)), scheme)
+
+
+def _pairs_across_components(mixed: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+    """The likely pairs that share a ``bucket`` but not a ``component``.
+
+    One of such a pair lies outside the bucket's largest component, so only those outsiders search. A large
+    bucket is split into blocks, each of which meets them in a task of its own.
+    """
+
+    def with_sketches(rows: DataFrame) -> DataFrame:
+        sketched = rows.join(candidates.select("node", "signature", "parity"), "node")
+        return derive(sketched, blocks=f"ceil(size / {_BLOCK_NODES})")
+
     outsiders = mixed.where("component <> main")
     others = attach(mixed, {"bucket": mixed["bucket"]}, outsiders.select("bucket").distinct(), "inner")
     x = derive(with_sketches(outsiders), block="explode(sequence(0, blocks - 1))").alias("x")
@@ -105,8 +131,8 @@ def _pairs_across_components(members: DataFrame, candidates: DataFrame, scheme:
     sizes = F.expr("x.n_shingles + y.n_shingles")
     pairs = x.join(y, F.expr("x.bucket <=> y.bucket AND x.block <=> y.block"))
     pairs = pairs.where("y.component = y.main OR x.component < y.component")
-    pairs = pairs.where(can_link(F.least("x.remaining", "y.remaining"), sizes))
-    pairs = pairs.where(can_link((sizes - least_difference("x.parity", "y.parity")) / 2, sizes))
+    pairs = pairs.where(_can_link(F.least("x.remaining", "y.remaining"), sizes, scheme))
+    pairs = pairs.where(_can_link((sizes - least_difference("x.parity", "y.parity")) / 2, sizes, scheme))
     pairs = pairs.where(scheme.estimate("x.signature", "y.signature") >= scheme.cutoff())
     return project(pairs, a="least(x.node, y.node)", b="greatest(x.node, y.node)").distinct()
 
@@ -125,7 +151,8 @@ def _components(candidates: DataFrame, scheme: MinHash, crowded_nodes: int) -> D
         remaining="n_shingles",
         bucket="explode(buckets)",
     )
-    pairs = _pairs_across_components(save(by_band.unionByName(by_shingle)), candidates, scheme)
+    mixed = _in_mixed_buckets(save(by_band.unionByName(by_shingle)), scheme)
+    pairs = _pairs_across_components(_without_overlap(mixed, scheme, crowded_nodes), candidates, scheme)
     return connected_components(_confirmed(pairs, candidates, scheme).union(first))
 
 

@@ -77,6 +77,19 @@ def test_a_hot_group_needs_few_confirmations(spark, monkeypatch, fewest_edits):
     assert sum(counted) < 3 * len(texts)
 
 
+def test_pages_from_one_template_meet_in_one_bucket_only(spark, monkeypatch):
+    rng, template, searched = random.Random(0), prose(1, 400).split(), []
+    texts = [
+        " ".join(f"slot{at}{rng.choice('abc')}" if at % 13 == 6 else word for at, word in enumerate(template))
+        for _ in range(500)
+    ]
+    search = module._pairs_across_components
+    monkeypatch.setattr(module, "_pairs_across_components", lambda *given: searched.append(given[0]) or search(*given))
+    found = rows_of(near_duplicates(documents(spark, texts), MinHash(3, 85)))
+    assert found == by_brute_force(texts, 3, 85) and not all(kept for *_, kept in found)
+    assert searched[0].count() == len(texts)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     texts = [prose(1), prose(1), edited(prose(1), 1, 0), prose(2), prose(3), prose(3), prose(4), None, ""]
     docs = with_extras(documents(spark, texts, [1, 1, 2, 2, None, 3, None, 4, 5]), "doc", "key_id", "node", "kept")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,9 +35,10 @@ class Helmert(NamedTuple):
 SURVEY_DATUM = Helmert(-0.991, 1.9072, 0.5129, 0.02579, 0.00965, 0.01166)
 
 
-def shift_to_wgs84(points: DataFrame, helmert: Helmert = SURVEY_DATUM) -> DataFrame:
+def shift_to_wgs84(points: DataFrame, helmert: Helmert | str = SURVEY_DATUM) -> DataFrame:
     """Replace ``lon`` and ``lat``, at height 0 on each row's ``semi_major`` and ``flattening``, by those on WGS 84.
 
+    ``helmert`` is one shift for all rows, or the name of an array column with each row's seven values.
     The way back from geocentric coordinates is Bowring's (1976), which is exact to a micrometre near the ground.
     """
     geocentric = derive(
@@ -49,9 +49,10 @@ def shift_to_wgs84(points: DataFrame, helmert: Helmert = SURVEY_DATUM) -> DataFr
         y="radius * cos(radians(lat)) * sin(radians(lon))",
         z="radius * squeeze * sin(radians(lat))",
     )
-    shift_x, shift_y, shift_z = (f"{float(metres)!r}D" for metres in helmert[:3])
-    turn_x, turn_y, turn_z = (f"({math.radians(seconds / 3600)!r}D)" for seconds in helmert[3:6])
-    scale = f"{1 + helmert.scale_ppm / 1e6!r}D"
+    values = [f"{helmert}[{i}]" if isinstance(helmert, str) else f"{float(helmert[i])!r}D" for i in range(7)]
+    shift_x, shift_y, shift_z = values[:3]
+    turn_x, turn_y, turn_z = (f"radians({seconds} / 3600)" for seconds in values[3:6])
+    scale = f"(1 + {values[6]} / 1e6)"
     moved = derive(
         geocentric,
         x=f"{shift_x} + {scale} * (x - {turn_z} * y + {turn_y} * z)",

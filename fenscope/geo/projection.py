@@ -49,6 +49,12 @@ _CONFORMAL_TO_GEODETIC = (
     (0, 0, 56 / 15, -136 / 35),
     (0, 0, 0, 4279 / 630),
 )
+_AUTHALIC_TO_GEODETIC = (
+    (4 / 3, 4 / 45, -16 / 35, -2582 / 14175),
+    (0, 46 / 45, 152 / 945, -11966 / 14175),
+    (0, 0, 3044 / 2835, 3802 / 14175),
+    (0, 0, 0, 6059 / 4725),
+)
 
 # What precedes each parameter's value in well-known text. The last UNIT is the linear one.
 _PARAMETER_PREFIXES = {
@@ -74,6 +80,23 @@ def _series(terms: Sequence[Sequence[float]], n: str, harmonic: str) -> str:
     return f"({' + '.join(parts)})"
 
 
+def from_conformal(chi: str, n: str) -> str:
+    """SQL for the geodetic latitude of the conformal latitude ``chi``, in radians."""
+    return f"{chi} + {_series(_CONFORMAL_TO_GEODETIC, n, f'sin({{k}} * {chi})')}"
+
+
+def from_authalic(xi: str, n: str) -> str:
+    """SQL for the geodetic latitude of ``xi``, the latitude on the sphere of equal area, in radians."""
+    return f"{xi} + {_series(_AUTHALIC_TO_GEODETIC, n, f'sin({{k}} * {xi})')}"
+
+
+# A grid's unit and origin as angles along a circle that is as long as the meridian.
+MERIDIAN_CONSTANTS = {
+    "radians_per_unit": "try_divide(unit_m * (1 + n), scale_factor * semi_major * (1 + n * n / 4 + pow(n, 4) / 64))",
+    "origin": f"radians(origin_lat) + {_series(_GEODETIC_TO_RECTIFYING, 'n', 'sin({k} * radians(origin_lat))')}",
+}
+
+
 def with_crs(features: DataFrame, default: str = DEFAULT_CRS, cassini: bool = False) -> DataFrame:
     """Add ``crs``, the constants of each feature's system, or null if it is not supported.
 
@@ -86,16 +109,13 @@ def with_crs(features: DataFrame, default: str = DEFAULT_CRS, cassini: bool = Fa
     }
     parsed = derive(features.withColumn("wkt", F.coalesce("crs_wkt", F.lit(default))), **parameters)
     flattened = derive(parsed, n="IF(inverse_flattening > 1, 1 / (2 * inverse_flattening - 1), 0)")
-    origin = _series(_GEODETIC_TO_RECTIFYING, "n", "sin({k} * radians(origin_lat))")
     supported = rf"""startswith(wkt, 'GEOGCS') OR (
         startswith(wkt, 'PROJCS') AND wkt RLIKE r'(?i)PROJECTION\["({projections})"'
         AND {" + ".join(parameters)} IS NOT NULL AND least(semi_major, scale_factor, unit_m) > 0)"""
     constants = rf"""struct(
         startswith(wkt, 'GEOGCS') AS geographic, false_easting, false_northing, central_meridian, n, unit_m,
         wkt RLIKE r'(?i)PROJECTION\["Cassini' AS cassini, semi_major, scale_factor,
-        try_divide(unit_m * (1 + n), scale_factor * semi_major * (1 + n * n / 4 + pow(n, 4) / 64))
-            AS radians_per_unit,
-        radians(origin_lat) + {origin} AS origin)"""
+        {", ".join(f"{value} AS {name}" for name, value in MERIDIAN_CONSTANTS.items())})"""
     return flattened.select(*features.columns, F.expr(f"IF({supported}, {constants}, NULL) AS crs"))
 
 
@@ -113,7 +133,7 @@ def reproject_to_lonlat(vertices: DataFrame) -> DataFrame:
         east=f"eta - {_series(_GRID_TO_SPHERE, 'n', 'cos({k} * xi) * sinh({k} * eta)')}",
     )
     conformal = derive(on_sphere, chi="asin(sin(north) / cosh(east))")
-    latitude = f"chi + {_series(_CONFORMAL_TO_GEODETIC, 'n', 'sin({k} * chi)')}"
+    latitude = from_conformal("chi", "n")
     return conformal.selectExpr(
         *(name for name in vertices.columns if name not in ("x", "y", "crs")),
         "IF(crs.geographic, x, crs.central_meridian + degrees(atan2(sinh(east), cos(north)))) AS lon",

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenscope.geo import datum, outlines
+from fenscope.geo import datum, outlines, systems
 from fenscope.operators import statistics
 from fenscope.operators.catalog import listed_outline_names
-from fenscope.operators.frames import derive
+from fenscope.operators.frames import derive, require
 from fenscope.operators.tidy import tidy_survey
 from fenscope.runtime import checkpoint, concurrently
 from fenscope.schema import SPECIES, SURVEY, TABLES, VERTEX
@@ -186,6 +186,42 @@ def outlines_to_wgs84(
     return stored
 
 
+def _named_shift(text: str) -> tuple[str, datum.Helmert]:
+    name, _, values = text.rpartition("=")
+    if not name or values.count(",") not in (2, 6):
+        raise ValueError(f"expected a datum's name, '=' and three or seven values, not {text!r}")
+    return name, datum.Helmert(*map(float, values.split(",")))
+
+
+def layers_to_wgs84(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    helmert: Sequence[float] = datum.SURVEY_DATUM,
+    datums: Sequence[str] = (),
+    split_bytes: int = layers.SPLIT_BYTES,
+) -> DataFrame:
+    """Put polygon and polyline shapefiles on WGS 84, whichever common grid and datum each one uses.
+
+    A layer is shifted by the values that it states, or by those in ``datums``, such as
+    ``D_North_American_1927=-8,160,176``. ``helmert`` serves the other datums on GRS 1980. Writes ``wgs84_layers``,
+    for lookup by name in drawing order, with ``layer_systems`` and ``rejected_layers``.
+    """
+    shifts = dict(map(_named_shift, datums))
+    features, unreadable = layers.read_geometry(spark, source, split_bytes, lines=True)
+    stated = systems.read_systems(features, datum.Helmert(*map(float, helmert)), shifts)
+    converted = systems.layers_to_wgs84(features, stated, layer="file_path")
+    rejected = unreadable.unionByName(require(converted.layers, "reason").select(unreadable.columns))
+    with Store(spark, out_dir).transaction() as store:
+        stored, *_ = concurrently(
+            spark,
+            lambda: store.write("wgs84_layers", converted.vertices, ("outline_name", "file_path", *VERTEX[1:])),
+            lambda: store.write("layer_systems", converted.layers),
+            lambda: store.write("rejected_layers", rejected),
+        )
+    return stored
+
+
 def refresh_outlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace stored outlines whole by those rebuilt from the GIS layers, keeping all others.
 

@@ -83,11 +83,12 @@ def _between(cuts: list[tuple[int, int]]) -> list[_Range]:
 
 @dataclass(frozen=True)
 class _Layer:
-    """The files whose paths share a ``stem``, and their ``sizes`` by ending."""
+    """The files whose paths share a ``stem``, and their ``sizes`` by ending. With ``lines``, polylines are read."""
 
     files: fs.FileSystem
     stem: str
     sizes: dict[str, int]
+    lines: bool
 
     def _open(self, ending: str) -> BinaryIO:
         return io.BufferedReader(self.files.open_input_file(self.stem + ending), _BATCH_BYTES // 8)
@@ -125,7 +126,7 @@ class _Layer:
         """About equal ranges from the heads of the records themselves, or None if those are unsound."""
         try:
             with self._open(".shp") as shapes:
-                _, end = shapefiles.read_header(shapes.read(HEADER_BYTES), self.sizes[".shp"])
+                _, end = shapefiles.read_header(shapes.read(HEADER_BYTES), self.sizes[".shp"], self.lines)
                 cuts, offset = [(HEADER_BYTES, 0)], HEADER_BYTES
                 for count, (_, size) in enumerate(shapefiles.walk_records(shapes, offset, end), start=1):
                     offset += RECORD_HEAD_BYTES + size
@@ -162,7 +163,7 @@ class _Layer:
 
     def _features(self, opened: ExitStack, part: _Range | None) -> Iterator[pa.RecordBatch]:
         shapes = opened.enter_context(self._open(".shp"))
-        shape_type, end = shapefiles.read_header(shapes.read(HEADER_BYTES), self.sizes[".shp"])
+        shape_type, end = shapefiles.read_header(shapes.read(HEADER_BYTES), self.sizes[".shp"], self.lines)
         start, stop = part[:2] if part else (HEADER_BYTES, end)
         count = sum(1 for _ in shapefiles.walk_records(shapes, start, stop))
         part = part or _Range(start, stop, 0, count, count)
@@ -191,13 +192,14 @@ class _LayerReader(DataSourceReader):
 
     folder: str
     split_bytes: int
+    lines: bool
 
     def layers(self) -> dict[str, _Layer]:
         files, sizes = _open_folder(self.folder), defaultdict(dict)
         for file in files.get_file_info(fs.FileSelector("", allow_not_found=True, recursive=True)):
             if file.is_file and file.path.endswith(ENDINGS):
                 sizes[file.path[:-4]][file.path[-4:]] = file.size
-        return {f"{stem}.shp": _Layer(files, stem, sizes[stem]) for stem in sorted(sizes)}
+        return {f"{stem}.shp": _Layer(files, stem, sizes[stem], self.lines) for stem in sorted(sizes)}
 
     def n_ranges(self, layer: _Layer) -> int:
         return -(-layer.n_bytes // self.split_bytes)
@@ -256,8 +258,8 @@ class _RangeReader(_LayerReader):
 class LayerSource(DataSource):
     """The format ``shapefile_layers``. Use it through :func:`read_layers`, which acts on the rows with a ``reason``.
 
-    Its options are the qualified ``folder`` and ``split_bytes``. For layers without a sound index it also takes,
-    as JSON, a list of paths to ``find_ranges`` of, or the ``ranges`` to read by path.
+    Its options are the qualified ``folder``, ``split_bytes`` and ``lines``. For layers without a sound index it
+    also takes, as JSON, a list of paths to ``find_ranges`` of, or the ``ranges`` to read by path.
     """
 
     @classmethod
@@ -268,20 +270,21 @@ class LayerSource(DataSource):
         return from_arrow_schema(_SCHEMA)
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        common = (self.options["folder"], int(self.options.get("split_bytes", SPLIT_BYTES)))
+        lines = self.options.get("lines") == "true"
+        common = (self.options["folder"], int(self.options.get("split_bytes", SPLIT_BYTES)), lines)
         for option, reader in (("find_ranges", _RangeFinder), ("ranges", _RangeReader)):
             if option in self.options:
                 return reader(*common, json.loads(self.options[option]))
         return _LayerReader(*common)
 
 
-def scan_layers(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def scan_layers(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, lines: bool = False) -> DataFrame:
     """The rows of :class:`LayerSource` for a folder, with the large layers read again that lack a sound index."""
     spark.dataSource.register(LayerSource)
 
     def scan(**options: str) -> DataFrame:
         source = spark.read.format(LayerSource.name())
-        return source.load(folder=qualified_folder(spark, folder), split_bytes=split_bytes, **options)
+        return source.load(folder=qualified_folder(spark, folder), split_bytes=split_bytes, lines=lines, **options)
 
     rows = checkpoint(scan())
     misled = rows.where(f"reason = '{_MISLED}'").select("file_path").distinct()
@@ -291,7 +294,7 @@ def scan_layers(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES
     return rows
 
 
-def _scan_packed(files: DataFrame, split_bytes: int) -> DataFrame:
+def _scan_packed(files: DataFrame, split_bytes: int, lines: bool) -> DataFrame:
     """Lay a table of files out in shared scratch and scan that. Names are digests, so that any path is safe."""
     spark = files.sparkSession
     folder = qualified_folder(spark, scratch_folder(spark))
@@ -315,7 +318,7 @@ def _scan_packed(files: DataFrame, split_bytes: int) -> DataFrame:
 
     stems = checkpoint(named.select("stem", "laid_out", "file_bytes").mapInArrow(lay_out, "stem string").distinct())
     paths = project(stems, file_path="sha2(stem, 256) || '.shp'", delivered_as="stem || '.shp'")
-    rows = join_on(scan_layers(spark, folder, split_bytes), paths, ["file_path"])
+    rows = join_on(scan_layers(spark, folder, split_bytes, lines), paths, ["file_path"])
     return derive(rows, file_path="delivered_as").drop("delivered_as")
 
 
@@ -327,7 +330,7 @@ class Layers(NamedTuple):
     unusable_tables: DataFrame
 
 
-def read_layers(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES) -> Layers:
+def read_layers(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES, lines: bool = False) -> Layers:
     """Read a folder of shapefiles, or a data folder's ``shape_files``, in tasks of about ``split_bytes``.
 
     Features are those of ``shapefiles.read_polygon_layers`` plus ``attributes``: the ``field_name``,
@@ -337,9 +340,9 @@ def read_layers(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES
     if split_bytes < 1:
         raise ValueError("split_bytes must be positive")
     if path_exists(spark, table_path(source, "shape_files")):
-        rows = _scan_packed(read_table(spark, source, "shape_files"), split_bytes)
+        rows = _scan_packed(read_table(spark, source, "shape_files"), split_bytes, lines)
     elif path_exists(spark, source):
-        rows = scan_layers(spark, source, split_bytes)
+        rows = scan_layers(spark, source, split_bytes, lines)
     else:
         raise FileNotFoundError(f"no folder at {source}")
 
@@ -364,14 +367,16 @@ def read_layers(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES
     )
 
 
-def read_geometry(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES) -> tuple[DataFrame, DataFrame]:
+def read_geometry(
+    spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES, lines: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """What ``shapefiles.read_polygon_layers`` returns. A folder with a layer too large for a task is read in ranges."""
     if not path_exists(spark, table_path(source, "shape_files")):
         listed = spark.read.load(source, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.shp")
         if not listed.where(f"length > {split_bytes}").isEmpty():
-            found = read_layers(spark, source, split_bytes)
+            found = read_layers(spark, source, split_bytes, lines)
             return found.features.drop("attributes"), found.rejected
-    return shapefiles.read_polygon_layers(read_files(spark, source, "shape_files"))
+    return shapefiles.read_polygon_layers(read_files(spark, source, "shape_files"), lines)
 
 
 def attribute_rows(features: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import struct
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -15,12 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fenscope.operators.frames import project, spread
 from fenscope.runtime import checkpoint
 
-# Constants of the shapefile format. Types 5, 15 and 25 are Polygon, PolygonZ and PolygonM.
+# Constants of the shapefile format. Types 5, 15 and 25 are Polygon, PolygonZ and PolygonM;
+# 3, 13 and 23 are the same kinds of PolyLine, whose records are laid out alike.
 _FILE_CODE = 9994
 HEADER_BYTES = 100
 RECORD_HEAD_BYTES = 8
 _NULL_SHAPE = 0
 _POLYGON_TYPES = (5, 15, 25)
+_LINE_TYPES = (3, 13, 23)
 _POLYGON_HEAD_BYTES = 44
 
 _VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
@@ -40,14 +43,16 @@ class Rejected(Exception):
     """A layer that cannot be used; the message is the reason."""
 
 
-def read_polygon_layers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_polygon_layers(files: DataFrame, lines: bool = False) -> tuple[DataFrame, DataFrame]:
     """Return one row per polygon record, and the layers that were rejected with the reason.
 
     Features are laid out like ``boundary_features`` plus ``file_path``. The layer's file name is
-    the ``outline_name``, and ``crs_wkt`` is the text of the ``.prj`` file beside it, if any.
+    the ``outline_name``, and ``crs_wkt`` is the text of the ``.prj`` file beside it, if any. With
+    ``lines``, layers of polylines are taken too, and their parts count as rings.
     """
     shapes = files.where("endswith(file_path, '.shp')").select("file_path", "file_bytes")
-    decoded = checkpoint(spread(shapes, "file_path").mapInArrow(_decode, from_arrow_schema(_SCHEMA)))
+    decode = partial(_decode, lines=lines)
+    decoded = checkpoint(spread(shapes, "file_path").mapInArrow(decode, from_arrow_schema(_SCHEMA)))
     systems = project(
         files.where("endswith(file_path, '.prj')"),
         file_path=f"{_STEM} || '.shp'",
@@ -65,18 +70,18 @@ def read_polygon_layers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], lines: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
             try:
-                records = _records(content.as_py())
+                records = _records(content.as_py(), lines)
             except Rejected as reason:
                 yield pa.RecordBatch.from_pylist([{"file_path": path, "reason": str(reason)}], _SCHEMA)
             else:
                 yield _as_batch(path, records)
 
 
-def read_header(header: bytes, size: int) -> tuple[int, int]:
+def read_header(header: bytes, size: int, lines: bool = False) -> tuple[int, int]:
     """The shape type of a file of ``size`` bytes, and where its records end. Lengths are stored in 16-bit words."""
     if size < HEADER_BYTES:
         raise Rejected("cut_off")
@@ -86,7 +91,7 @@ def read_header(header: bytes, size: int) -> tuple[int, int]:
         raise Rejected("malformed")
     if size < 2 * words:
         raise Rejected("cut_off")
-    if shape_type not in _POLYGON_TYPES:
+    if shape_type not in _POLYGON_TYPES and not (lines and shape_type in _LINE_TYPES):
         raise Rejected("not_polygon")
     return shape_type, 2 * words
 
@@ -112,9 +117,9 @@ def read_rings(body: bytes, layer_type: int) -> list[np.ndarray]:
         raise Rejected("malformed") from error
 
 
-def _records(content: bytes) -> dict[int, list[np.ndarray]]:
+def _records(content: bytes, lines: bool = False) -> dict[int, list[np.ndarray]]:
     """The rings of each record of a whole file, by record number."""
-    shape_type, end = read_header(content, len(content))
+    shape_type, end = read_header(content, len(content), lines)
     file, records = io.BytesIO(content), {}
     for number, size in walk_records(file, HEADER_BYTES, end):
         if number in records:

@@ -79,18 +79,20 @@ def proposed_numbers(sheet: DataFrame) -> DataFrame:
     return join_on(misfiled, carried.distinct(), (*SITE, "proposed_number"), "left").fillna({"clash": False})
 
 
-def as_revisions(sheet: DataFrame, proposals: DataFrame, first_id: int) -> DataFrame:
+def as_revisions(sheet: DataFrame, proposals: DataFrame, first_id: int, **changes: str) -> DataFrame:
     """Proposals as upserts for the log of revisions, numbered from ``first_id`` in the order of the sheet.
 
+    ``changes`` names the column of ``proposals`` that replaces a column of the sheet, by default its survey number.
     Each is dated as its row was received, so that any revision which a person has made since prevails.
     """
+    changes = changes or {"survey_number": "proposed_number"}
     places = SlicedWindows(("change_kind",)).with_position(
-        project(proposals, "row_id", "proposed_number", change_kind="'upsert'"), ["row_id"], "place"
+        project(proposals, "row_id", *changes.values(), change_kind="'upsert'"), ["row_id"], "place"
     )
     revised = derive(
         sheet.join(places, "row_id"),
         revision_id=F.col("place") + (first_id - 1),
         revised_ts="received_ts",
-        survey_number="proposed_number",
+        **changes,
     )
     return revised.select("revision_id", "row_id", "change_kind", "revised_ts", *SHEET)

@@ -30,6 +30,11 @@ def _spelling(name: str) -> str:
     return f"translate(trim({name}), '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
+def edit_distance(left: str, right: str) -> str:
+    """SQL for the edits between two names, apart from outer spaces and the case of a to z."""
+    return f"levenshtein({_spelling(left)}, {_spelling(right)})"
+
+
 def _gram(spelling: str, place: str) -> str:
     """The gram at a place from 0. All names are padded alike, so even an empty one has enough grams."""
     return f"rpad(substr({spelling}, {place} + 1, {_GRAM}), {_GRAM}, '$')"

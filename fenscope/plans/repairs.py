@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenscope.geo import intersections, polygons, rings
+from fenscope.geo import intersections, overlaps, polygons, rings
+from fenscope.geo.outlines import build_outlines
+from fenscope.geo.overlay import containing_outlines
 from fenscope.models import reentries
-from fenscope.operators import cleaning, linkage, numbering, spelling
-from fenscope.operators.frames import derive, summarise
-from fenscope.operators.tidy import drop_unvisited
-from fenscope.runtime import checkpoint, concurrently, path_exists
+from fenscope.operators import cleaning, linkage, numbering, refiling, spelling
+from fenscope.operators.frames import derive, require, summarise, union_all
+from fenscope.operators.tidy import drop_unvisited, tidy_survey
+from fenscope.runtime import checkpoint, concurrently, path_exists, scratch_table
 from fenscope.schema import SURVEY, VERTEX
 from fenscope.sources.outline_workbooks import load_outlines
 from fenscope.sources.store import Store
@@ -22,23 +24,50 @@ def _delivered_outlines(spark: SparkSession, source: str) -> DataFrame:
     return load_outlines(read_files(spark, source, "outline_workbooks"))[0]
 
 
+def _next_revision_id(spark: SparkSession, data_dir: str) -> int:
+    if not path_exists(spark, table_path(data_dir, "visit_revisions")):
+        return 1
+    return (read_table(spark, data_dir, "visit_revisions").selectExpr("max(revision_id)").first()[0] or 0) + 1
+
+
 def match_misspelt_names(spark: SparkSession, data_dir: str, max_distance: int = spelling.MAX_DISTANCE) -> DataFrame:
     """Suggest the nearest known names for region codes and outline names that match nothing."""
     inputs = (read(spark, data_dir) for read in (read_sheet, read_catalog, read_outlines))
     return spelling.misspelt_names(*inputs, max_distance)
 
 
+def refile_visits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_distance: int = spelling.MAX_DISTANCE
+) -> DataFrame:
+    """Propose the right region for visits with a missing, misspelt or wrong code, from where and when they were made.
+
+    Writes the sure proposals as ``region_revisions``, ready to be added to the log of revisions and numbered on
+    from it, and the others as ``regions_to_review``.
+    """
+    sheet = read_sheet(spark, data_dir)
+    visits = require(tidy_survey(sheet), "lat_dd", "long_dd")
+    containing = containing_outlines(visits, read_outlines(spark, data_dir))
+    proposals = scratch_table(refiling.proposed_regions(visits, containing, read_catalog(spark, data_dir), max_distance))
+    first_id = _next_revision_id(spark, data_dir)
+    upserts = numbering.as_revisions(sheet, proposals.where("sure"), first_id, region="proposed_region")
+    with Store(spark, out_dir).transaction() as store:
+        concurrently(
+            spark,
+            lambda: store.write("region_revisions", upserts),
+            lambda: store.write("regions_to_review", proposals.where("NOT sure")),
+        )
+    return proposals
+
+
 def repair_survey_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Propose the fewest corrections that put each region's survey numbers in date order.
 
     Writes the safe ones as ``survey_number_revisions``, ready to be added to the log of revisions and
     numbered on from it, and those that clash with another row as ``survey_numbers_to_review``.
     """
-    sheet, last_id = read_sheet(spark, data_dir), None
-    if path_exists(spark, table_path(data_dir, "visit_revisions")):
-        last_id = read_table(spark, data_dir, "visit_revisions").selectExpr("max(revision_id)").first()[0]
+    sheet = read_sheet(spark, data_dir)
     proposals = checkpoint(numbering.proposed_numbers(sheet))
-    upserts = numbering.as_revisions(sheet, proposals.where("NOT clash"), (last_id or 0) + 1)
+    upserts = numbering.as_revisions(sheet, proposals.where("NOT clash"), _next_revision_id(spark, data_dir))
     with Store(spark, out_dir).transaction() as store:
         concurrently(
             spark,
@@ -105,6 +134,21 @@ def outline_crossings(spark: SparkSession, data_dir: str, workbooks: str | None
     return intersections.outline_crossings(stored.select(*columns).union(checkpoint(delivered.select(*columns))))
 
 
+def outline_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the ground that any two stored outlines or GIS layers share, even where no edges cross.
+
+    Within a source that exposes regions which claim the same ground. Across the two, it tells which stored outline
+    a layer stands for, whatever their names.
+    """
+    layers, _ = build_outlines(read_table(spark, data_dir, "boundary_features"))
+    named = union_all(
+        derive(rows, outline_name=f"struct('{source}' AS source, outline_name AS outline)").select(*VERTEX, "lon", "lat")
+        for source, rows in {"stored": read_outlines(spark, data_dir), "layer": layers}.items()
+    )
+    names = (f"{side}.{part} AS {part}_{side}" for side in "ab" for part in ("source", "outline"))
+    return overlaps.outline_overlaps(scratch_table(named)).selectExpr(*names, "shared_ha", "share_a", "share_b")
+
+
 def repair_outlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild open, reversed, collapsed and self-crossing outlines as valid polygons.
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -18,6 +19,8 @@ DEFAULT_MAX_GROUP_ROWS = 50_000
 TABLE_BUCKETS = "spark.fenscope.tableBuckets"
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_SCRATCH_SCOPE = "fenscope.scratchScope"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. Master and sizing come from ``settings`` or spark-submit."""
@@ -110,7 +113,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """The name of a fresh folder in the shared space, for output that has no other home."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE) or shared_folder(spark)
+    return f"{parent}/output-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a new folder, and delete that folder when the block ends.
+
+    Whatever must outlive the block is written to a folder that was named before it. A scope covers its own
+    thread and the actions that it runs ``concurrently``, and scopes can be nested.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark)
+    outer, (fs, path) = context.getLocalProperty(_SCRATCH_SCOPE), hadoop_path(spark, folder)
+    fs.mkdirs(path)
+    context.setLocalProperty(_SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+        fs.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

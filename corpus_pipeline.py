@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, tokenise and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
-result is written as Parquet and read again, so a lost executor costs at most part of one stage.
+result is written as Parquet and read again, so a lost executor costs at most part of one stage. Once it is
+written, the tables that the pipeline made on the way there are deleted.
 
 All stages read whole texts of any length and turn an empty table into an empty one. All but the last
 hand on every column, whatever its name and with its nulls.
@@ -9,6 +10,8 @@ hand on every column, whatever its name and with its nulls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from fenscope.llm.rule_ensemble import classify_quality, train_rule_ensemble
 from fenscope.llm.tables import save
 from fenscope.llm.tokens import tokenizer_file
 from fenscope.operators.frames import project
-from fenscope.runtime import path_exists
+from fenscope.runtime import path_exists, scratch_folder, scratch_scope
 from fenscope.sources.tables import table_path
 
 # Fifty words of prose, blanks included, rarely take fewer bytes than this.
@@ -92,12 +95,18 @@ STAGES = [
 ]
 
 
+def _result_of(stages: Sequence[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the last of ``stages`` writes. The earlier ones run within its scope, so only that table remains."""
+    if not stages:
+        return spark.read.parquet(table_path(sf_dir, "documents"))
+    (_, stage), folder = stages[-1], scratch_folder(spark)
+    with scratch_scope(spark):
+        return save(stage(spark, _result_of(stages[:-1], spark, sf_dir), sf_dir), folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(STAGES, spark, sf_dir)
 
 
 if __name__ == "__main__":

@@ -10,6 +10,8 @@ import re
 import struct
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -21,6 +23,7 @@ from fenscope import cli
 from fenscope.llm import definitions, queries
 from fenscope.llm.tables import save
 from fenscope.llm.tokens import tokenizer_file
+from fenscope.runtime import shared_folder
 from tests.builders import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, junk, prose, with_extras
 from tests.llm.test_bpe import expected_ids
@@ -198,7 +201,10 @@ def test_stages_take_a_long_text_repeated_and_null_ids_and_no_labels(spark, tmp_
     assert rows_of(pieces.where("piece = 0"), "doc_id") == [(1,), (2,), (2,), (5,), (None,)]
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
+def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_result(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("output-*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(set(shared.glob("output-*")) ^ before) == 1 and (tmp_path / "documents.parquet").exists()

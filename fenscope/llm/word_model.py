@@ -29,7 +29,7 @@ from fenscope.llm import texts as tx
 from fenscope.llm.log_bilinear import Network, histories
 from fenscope.llm.tables import Columns, annotate, attach, map_batches, save
 from fenscope.operators.frames import derive, project, summarise
-from fenscope.runtime import shuffle_partitions
+from fenscope.runtime import scratch_scope, shuffle_partitions
 
 SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
@@ -212,7 +212,9 @@ def train_word_model(docs: DataFrame, settings: Settings = Settings()) -> WordMo
     vocabulary = save(summarise(counted, ["token"], n="sum(n)"))
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     units = Units.choose(vocabulary, settings)
-    return WordModel(vocabulary, n_tokens, n_distinct, units, _train(docs, units, n_tokens, settings), settings)
+    with scratch_scope(docs.sparkSession):
+        network = _train(docs, units, n_tokens, settings)
+    return WordModel(vocabulary, n_tokens, n_distinct, units, network, settings)
 
 
 def _commonest(vocabulary: DataFrame, at_most: int) -> pa.Table:

@@ -29,15 +29,17 @@ _PART = ("conv_id", "part")
 
 # What a turn counts for besides its text, so that a part of empty turns is bounded too.
 _TURN_BYTES = 64
+
+# Sorting samples its keys to plan the tasks, so a key holds only this many characters of a text, and a digest.
+_OPENING_CHARS = 64
 _WHITE_SPACE = r"' \u0009\u000A\u000B\u000C\u000D'"
 
 
 def _parts(conversations: Windows, turns: DataFrame, order: list[str], part_bytes: int) -> DataFrame:
     """Per conversation and ``part``: the ``COUNTS``, its ``given`` turns in order, and their ``symbols``."""
     before = {"place": ("sum", "1L"), "offset": ("sum", "size"), "previous": ("max", "struct(turn, role)")}
-    placed = derive(
-        conversations.with_preceding(turns, order, **before), place="coalesce(place, 0)", digest="sha2(text, 256)"
-    )
+    keyed = derive(conversations.gather(turns), opening=f"left(text, {_OPENING_CHARS})", digest="unhex(sha2(text, 256))")
+    placed = derive(conversations.with_preceding(keyed, order, **before), place="coalesce(place, 0)")
     judged = derive(
         conversations.within("role", "digest").with_totals(placed, first_place="min(place)"),
         part=f"coalesce(offset, 0) DIV {part_bytes}",
@@ -125,16 +127,17 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_bytes: i
     Insert an empty turn. It has the least ``cost``, and in a tie comes first in the alphabet. ``turns`` holds
     what they leave: the old ``turn`` number, ``role``, ``text`` and ``edit``.
 
-    Turns are ordered by number, nulls first, then by role and text, so a repeated row is a duplicate. A null
-    role or text counts as empty, and null ids form one conversation. Texts of any length stay whole. An
-    empty table gives no rows, and other columns are ignored whatever their names.
+    Turns are ordered by number, nulls first, then by role, the text's first 64 characters and its SHA-256, so a
+    repeated row follows its original as a duplicate. A null role or text counts as empty, and null ids form one
+    conversation. Texts of any length are judged and kept whole.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     if min(costs) < 0 or min(costs.insert, part_bytes) < 1:
         raise ValueError("costs must not be negative, and the cost of an insert and part_bytes must be positive")
     rows = project(turns, "conv_id", turn="bigint(turn)", role="coalesce(role, '')", text="coalesce(text, '')")
     rows = derive(rows, size=f"{_TURN_BYTES}L + octet_length(role) + octet_length(text)")
     large = broadcast_if_small(summarise(rows, _CONVERSATION, total="sum(size)").where(f"total > {part_bytes}"))
-    order, any_large = ["turn", "role", "text"], not large.isEmpty()
+    order, any_large = ["turn", "role", "opening", "digest"], not large.isEmpty()
 
     small = join_on(rows, large, _CONVERSATION, "left_anti") if any_large else rows
     parts = _parts(Windows(_CONVERSATION), small, order, part_bytes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import cache
+from hashlib import sha256
 from itertools import pairwise
 
 import xxhash
@@ -67,7 +68,7 @@ def cheapest_edits(turns: Sequence[tuple[str, str | None]], costs: tuple = (3, 4
 def repaired(rows: Sequence[tuple]) -> tuple:
     """For one conversation's rows of turn, role and text: its five counts, cost, audit and repaired turns."""
     rows = [(turn, role or "", text or "") for turn, role, text in rows]
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1], row[2][:64], sha256(row[2].encode()).digest()))
     faults, seen = [], set()
     for _, role, text in rows:
         words = WORD.findall(text)

@@ -52,6 +52,7 @@ def test_odd_conversations_whole_and_in_parts(spark, part_bytes):
         50: chat(rng, 90),
         51: [(0, "user", "Again?")] * 40 + [(1, "assistant", "very " * 300_000 + "long.")],
         52: [(None, None, None)],
+        53: [(None, "user", f"{'one opening ' * 8}{n % 4}.") for n in range(6)],
         None: chat(rng, 9),
     }
     rows = [(conv_id, *row) for conv_id, own in chats.items() for row in own]

@@ -5,6 +5,7 @@
    copies with work in proportion to its size.
 3. Whatever shares a bucket but not yet a component is compared as well, so no link is lost. Exact bounds
    narrow those pairs down: rare shingles among the nodes of crowded buckets, then parity bitmaps.
+   A vast bucket first grows its components from ever more partners, so that few nodes are left to search it all.
 
 A comparison first estimates the similarity from b-bit signatures, then confirms it on the full sets.
 """
@@ -22,6 +23,8 @@ from fenscope.operators.frames import broadcast_if_small, derive, join_on, proje
 CROWDED_NODES = 16
 
 _BLOCK_NODES = 512
+_FIRST_PARTNERS = 2048
+_GROWTH = 4
 
 
 def _keyed(docs: DataFrame, **columns: str) -> DataFrame:
@@ -88,6 +91,7 @@ def _in_mixed_buckets(members: DataFrame, scheme: MinHash) -> DataFrame:
         main="max(struct(n, component)).component",
         smallest="min(smallest)",
         size="sum(n)",
+        n_outside="sum(n) - max(n)",
     )
     mixed = attach(members, {"bucket": members["bucket"]}, buckets.where("parts > 1"), "inner")
     return save(mixed.where(_can_link(F.col("remaining"), F.expr("n_shingles + smallest"), scheme)))
@@ -113,30 +117,55 @@ def _without_overlap(mixed: DataFrame, scheme: MinHash, crowded_nodes: int) -> D
     return _in_mixed_buckets(save(apart.union(together)), scheme)
 
 
-def _pairs_across_components(mixed: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+def _pairs_across_components(
+    mixed: DataFrame, candidates: DataFrame, scheme: MinHash, partners: int | None = None
+) -> DataFrame:
     """The likely pairs that share a ``bucket`` but not a ``component``.
 
     One of such a pair lies outside the bucket's largest component, so only those outsiders search. A large
-    bucket is split into blocks, each of which meets them in a task of its own.
+    bucket is split into blocks, each of which meets them in a task of its own. With ``partners``, they meet only
+    about that many nodes of the bucket.
     """
+    n_met = partners or "size"
 
     def with_sketches(rows: DataFrame) -> DataFrame:
         sketched = rows.join(candidates.select("node", "signature", "parity"), "node")
-        return derive(sketched, blocks=f"ceil(size / {_BLOCK_NODES})")
+        return derive(sketched, blocks=f"ceil({n_met} / {_BLOCK_NODES})")
 
     outsiders = mixed.where("component <> main")
     others = attach(mixed, {"bucket": mixed["bucket"]}, outsiders.select("bucket").distinct(), "inner")
+    if partners:
+        others = others.where(f"pmod(xxhash64({partners}, node), size) < {partners}")
     x = derive(with_sketches(outsiders), block="explode(sequence(0, blocks - 1))").alias("x")
     y = derive(with_sketches(others), block="pmod(xxhash64(node), blocks)").alias("y")
     sizes = F.expr("x.n_shingles + y.n_shingles")
     pairs = x.join(y, F.expr("x.bucket <=> y.bucket AND x.block <=> y.block"))
-    pairs = pairs.where("y.component = y.main OR x.component < y.component")
+    pairs = pairs.where(f"y.component = y.main OR x.component {'<>' if partners else '<'} y.component")
     pairs = pairs.where(_can_link(F.least("x.remaining", "y.remaining"), sizes, scheme))
     pairs = pairs.where(_can_link((sizes - least_difference("x.parity", "y.parity")) / 2, sizes, scheme))
     pairs = pairs.where(scheme.estimate("x.signature", "y.signature") >= scheme.cutoff())
     return project(pairs, a="least(x.node, y.node)", b="greatest(x.node, y.node)").distinct()
 
 
+def _joined_up(mixed: DataFrame, labels: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+    """``labels`` after all the links within the ``mixed`` buckets.
+
+    If one pair in k is linked, a node joins its bucket's main component after meeting some k others, however large
+    the bucket is. The last search leaves out no pair, so the trials before it affect only the speed.
+    """
+
+    def after_search(buckets: DataFrame, partners: int | None) -> DataFrame:
+        pairs = _pairs_across_components(buckets, candidates, scheme, partners)
+        return connected_components(_confirmed(pairs, candidates, scheme).union(labels))
+
+    partners = _FIRST_PARTNERS
+    while not (vast := mixed.where(f"size > {_GROWTH * partners} AND n_outside > {_FIRST_PARTNERS}")).isEmpty():
+        labels, members = after_search(vast, partners), mixed.drop("parts", "main", "smallest", "size", "n_outside")
+        mixed = _in_mixed_buckets(save(relabel(members, "component", labels)), scheme)
+        partners *= _GROWTH
+    return after_search(mixed, None)
+
+
 def _components(candidates: DataFrame, scheme: MinHash, crowded_nodes: int) -> DataFrame:
     """The ``component`` of each linked ``node``."""
     first = connected_components(_confirmed(_pairs_with_hubs(candidates, scheme), candidates, scheme))
@@ -152,8 +181,7 @@ def _components(candidates: DataFrame, scheme: MinHash, crowded_nodes: int) -> D
         bucket="explode(buckets)",
     )
     mixed = _in_mixed_buckets(save(by_band.unionByName(by_shingle)), scheme)
-    pairs = _pairs_across_components(_without_overlap(mixed, scheme, crowded_nodes), candidates, scheme)
-    return connected_components(_confirmed(pairs, candidates, scheme).union(first))
+    return _joined_up(_without_overlap(mixed, scheme, crowded_nodes), first, candidates, scheme)
 
 
 def _with_keepers(docs: DataFrame, scheme: MinHash, crowded_nodes: int) -> DataFrame:

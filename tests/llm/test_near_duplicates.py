@@ -90,6 +90,24 @@ def test_pages_from_one_template_meet_in_one_bucket_only(spark, monkeypatch):
     assert searched[0].count() == len(texts)
 
 
+def test_pages_of_a_vast_template_stop_searching_once_they_are_joined(spark, monkeypatch):
+    rng, template, meetings = random.Random(0), prose(1, 400).split(), []
+    texts = [
+        " ".join(f"slot{at}{rng.choice('ab')}" if at % 13 == 6 else word for at, word in enumerate(template))
+        for _ in range(800)
+    ]
+    search = module._pairs_across_components
+
+    def counting(mixed, candidates, scheme, partners):
+        meetings.append(sum(partners or size for size, in rows_of(mixed.where("component <> main"), "size")))
+        return search(mixed, candidates, scheme, partners)
+
+    monkeypatch.setattr(module, "_pairs_across_components", counting)
+    monkeypatch.setattr(module, "_FIRST_PARTNERS", 32)
+    assert rows_of(near_duplicates(documents(spark, texts), MinHash(3, 85))) == by_brute_force(texts, 3, 85)
+    assert len(meetings) > 1 and sum(meetings) < 120 * len(texts)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     texts = [prose(1), prose(1), edited(prose(1), 1, 0), prose(2), prose(3), prose(3), prose(4), None, ""]
     docs = with_extras(documents(spark, texts, [1, 1, 2, 2, None, 3, None, 4, 5]), "doc", "key_id", "node", "kept")

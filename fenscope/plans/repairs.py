@@ -46,8 +46,8 @@ def refile_visits(
     """
     sheet = read_sheet(spark, data_dir)
     visits = require(tidy_survey(sheet), "lat_dd", "long_dd")
-    containing = containing_outlines(visits, read_outlines(spark, data_dir))
-    proposals = scratch_table(refiling.proposed_regions(visits, containing, read_catalog(spark, data_dir), max_distance))
+    containing, catalog = containing_outlines(visits, read_outlines(spark, data_dir)), read_catalog(spark, data_dir)
+    proposals = scratch_table(refiling.proposed_regions(visits, containing, catalog, max_distance))
     first_id = _next_revision_id(spark, data_dir)
     upserts = numbering.as_revisions(sheet, proposals.where("sure"), first_id, region="proposed_region")
     with Store(spark, out_dir).transaction() as store:
@@ -142,9 +142,9 @@ def outline_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers, _ = build_outlines(read_table(spark, data_dir, "boundary_features"))
     named = union_all(
-        derive(rows, outline_name=f"struct('{source}' AS source, outline_name AS outline)").select(*VERTEX, "lon", "lat")
+        derive(rows, outline_name=f"struct('{source}' AS source, outline_name AS outline)")
         for source, rows in {"stored": read_outlines(spark, data_dir), "layer": layers}.items()
-    )
+    ).select(*VERTEX, "lon", "lat")
     names = (f"{side}.{part} AS {part}_{side}" for side in "ab" for part in ("source", "outline"))
     return overlaps.outline_overlaps(scratch_table(named)).selectExpr(*names, "shared_ha", "share_a", "share_b")
 

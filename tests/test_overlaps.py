@@ -28,7 +28,9 @@ BY_HAND = {
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     rng = random.Random(0)
-    scribbles = {f"s{n}": [[(rng.randrange(6), rng.randrange(6)) for _ in range(9)] for _ in range(2)] for n in range(5)}
+    scribbles = {
+        f"s{n}": [[(rng.randrange(6), rng.randrange(6)) for _ in range(9)] for _ in range(2)] for n in range(5)
+    }
     shores = {f"t{n}": [blob(2.5 + n / 10, 2.5, 0.01 * 5**n, 40 * n + 5, n)] for n in range(4)}
     outlines = (BY_HAND | scribbles | shores).items()
     stored = [row for name, rings in outlines for n, points in enumerate(rings) for row in ring(name, points, 0, n)]

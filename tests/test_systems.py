@@ -17,7 +17,8 @@ from fenscope.sources.tables import read_table
 from tests.builders import assert_same_rows, box, frame, rows_of
 from tests.file_builders import lay_out, shapefile
 
-CLARKE, BESSEL, GRS, WGS = "6378206.4,294.9787", "6377397.155,299.15281", "6378137,298.257222101", "6378137,298.257223563"
+CLARKE, BESSEL = "6378206.4,294.9787", "6377397.155,299.15281"
+GRS, WGS = "6378137,298.257222101", "6378137,298.257223563"
 US_FOOT = 1200 / 3937
 
 
@@ -45,6 +46,8 @@ def borneo(projection, false_origin):
     return grid(projection, "6377298.556,300.8017", 115, 4, false_origin, scale_factor=0.99984, **skew)
 
 
+AMERSFOORT = (dms(5, 23, 15.5), dms(52, 9, 22.178))
+
 # The worked examples of IOGP Guidance Note 7-2 and, for Albers, of Snyder (1987): a system, a point and its degrees.
 PUBLISHED = {
     "two parallels": (
@@ -80,7 +83,7 @@ PUBLISHED = {
         (5, 50),
     ),
     "stereographic": (
-        grid("Double_Stereographic", BESSEL, dms(5, 23, 15.5), dms(52, 9, 22.178), (155e3, 463e3), scale_factor=0.9999079),
+        grid("Double_Stereographic", BESSEL, *AMERSFOORT, (155000, 463000), scale_factor=0.9999079),
         (196105.283, 557057.739),
         (6, 53),
     ),

@@ -5,12 +5,14 @@ is then kriged around its own mean onto the lattice nodes inside the outline, a
 
 The field is represented by its values at *knots*: the tile's nodes and a coarse grid around them (the
 modified predictive process of Finley and others 2009). What points say about the knots is a sum over
-those points, so any number of tasks can share a crowded tile without changing the result.
+those points, so any number of tasks can share a crowded tile without changing the result. The knots are
+the same in all surveys of a region, so their correlations are factorised once for all of them.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,17 @@ from fenscope.functions.sphere import METRES_PER_DEGREE, cartesian
 from fenscope.geo.lattice import TILE, Lattice
 from fenscope.geo.outlines import OUTLINE
 from fenscope.geo.scanlines import EdgeIndex
-from fenscope.operators.frames import array_udf, derive, greatest_per_key, join_on, project, spread, summarise
+from fenscope.operators.frames import (
+    array_udf,
+    broadcast_if_small,
+    derive,
+    greatest_per_key,
+    join_on,
+    project,
+    spread,
+    summarise,
+)
+from fenscope.operators.groups import Groups, Windows
 from fenscope.runtime import checkpoint
 from fenscope.schema import MAX_SCORE, SPECIES, SURVEY
 
@@ -37,28 +49,39 @@ MARGIN_RANGES = 2
 # The coarse knots per axis, which reach one range beyond a tile's nodes.
 _OUTER_KNOTS = 6
 
+# Added to each knot's own correlation, as a coarse knot may fall on a node.
+_JITTER = 1e-9
+
 
 def _lags(points: DataFrame) -> DataFrame:
     """Per region and scale: the number ``n`` of pairs within surveys, their ``lag_m`` and ``semivariance``.
 
     Scales are nested grids, from half the shortest candidate range to three times the longest. A pair
     belongs to the finest in which it shares a cell. Sums over a cell's pairs follow from its variances,
-    so no pair is ever listed.
+    so no pair is ever listed. Points are shuffled once, by their coarsest cell, for all scales.
     """
     finest, coarsest = (math.log2(metres / METRES_PER_DEGREE) for metres in (min(RANGES_M) / 2, 3 * max(RANGES_M)))
-    scales = f"explode(sequence({math.floor(finest)}, {math.ceil(coarsest)}))"
-    nested = derive(
-        derive(points, **cartesian("lat", "lon"), level=scales),
-        cell_x="floor(lon / pow(2, level))",
-        cell_y="floor(lat / pow(2, level))",
-    )
-    cells = summarise(
-        nested,
-        (*SURVEY, "level", "cell_x", "cell_y"),
-        size="double(count(*))",
-        in_space="var_pop(x) + var_pop(y) + var_pop(z)",
-        in_cover="var_pop(cover)",
-    )
+    finest, coarsest = math.floor(finest), math.ceil(coarsest)
+    n_rows = points.count() * (coarsest - finest + 1)
+
+    def variances(coarse: Windows, rows: DataFrame) -> DataFrame:
+        located = derive(coarse.gather(rows, n_rows), **cartesian("lat", "lon"))
+        nested = derive(
+            derive(located, level=f"explode(sequence({finest}, {coarsest}))"),
+            cell_x="floor(lon / pow(2, level))",
+            cell_y="floor(lat / pow(2, level))",
+        )
+        return summarise(
+            nested,
+            (*coarse.keys, "level", "cell_x", "cell_y"),
+            size="double(count(*))",
+            in_space="var_pop(x) + var_pop(y) + var_pop(z)",
+            in_cover="var_pop(cover)",
+        )
+
+    widest = {f"coarse_{name}": f"floor({name} / {2.0**coarsest}D)" for name in ("lon", "lat")}
+    placed = project(points, *SURVEY, "lon", "lat", "cover", **widest)
+    cells = Groups.measure(placed, (*SURVEY, *widest)).apply(placed, variances)
     totals = {"n": "size * (size - 1) / 2", "in_space": "size * size * in_space", "in_cover": "size * size * in_cover"}
     levels = summarise(cells, ("region", "level"), **{name: f"sum({value})" for name, value in totals.items()})
     added = {name: f"{name} - lag({name}, 1, 0) OVER (PARTITION BY region ORDER BY level)" for name in totals}
@@ -125,21 +148,26 @@ def kriged_cover(
         tile_x=f"x DIV {lattice.tile_nodes}",
         tile_y=f"y DIV {lattice.tile_nodes}",
     )
-    tiles = summarise(nodes, (*OUTLINE, *TILE), nodes="sort_array(collect_list(struct(x, y)))")
-    surveys = summarise(points, SURVEY, n_points="count(*)", mean="avg(cover)")
-    regions = regions.join(variograms, "region")
-    jobs = join_on(tiles, surveys.join(regions, "region"), OUTLINE)
-    nearby = lattice.points_by_tile(join_on(points, regions, ["region"]), f"{MARGIN_RANGES} * coalesce(range_m, 0)")
+    tiles = checkpoint(summarise(nodes, (*OUTLINE, *TILE), nodes="sort_array(collect_list(struct(x, y)))"))
+    regions = broadcast_if_small(regions.join(variograms, "region"))
+    surveys = checkpoint(summarise(points, SURVEY, n_points="count(*)", mean="avg(cover)"))
+    margin_m = f"{MARGIN_RANGES} * coalesce(range_m, 0)"
+    nearby = checkpoint(lattice.points_by_tile(join_on(points, regions, ["region"]), margin_m))
 
     east_m, north_m = lattice.metres_per_step
-    jobs = derive(
-        spread(join_on(jobs, nearby, (*SURVEY, *TILE), "left"), *SURVEY, *TILE, "block"),
-        points="coalesce(points, array())",
+    tiles = derive(
+        join_on(tiles, regions, OUTLINE),
         east=f"{east_m} / coalesce(range_m, 1D)",
         north=f"{north_m} / coalesce(range_m, 1D)",
         share="coalesce(1 - try_divide(nugget, sill), 0D)",
     )
-    predicted = _predicted(checkpoint(jobs)).selectExpr(
+    # Both sides are dealt out alike, so a tile's nodes are shuffled once rather than once per survey.
+    tile, n_rows = ["region", *TILE], points.count() + (tiles.selectExpr("sum(size(nodes))").first()[0] or 0)
+    whole = spread(join_on(nearby.where("n_blocks = 1"), surveys, SURVEY), *tile, n_rows=n_rows)
+    whole = whole.join(spread(tiles, *tile, n_rows=n_rows).hint("merge"), tile)
+    shared = join_on(join_on(nearby.where("n_blocks > 1"), surveys, SURVEY), tiles, tile)
+    found = _predicted(whole, checkpoint(spread(shared, *SURVEY, *TILE, "block")))
+    predicted = found.union(_unsupported(tiles, surveys, nearby, n_rows).select(found.columns)).selectExpr(
         "*", "inline(arrays_zip(nodes, found.cover, found.variance)) AS (node, estimate, variance)"
     )
     return project(
@@ -154,6 +182,32 @@ def kriged_cover(
     )
 
 
+def _unsupported(tiles: DataFrame, surveys: DataFrame, nearby: DataFrame, n_rows: int) -> DataFrame:
+    """What is ``found`` in the tiles that a survey has no point near: its mean, with no equations to solve."""
+    tile = ("region", *TILE)
+    listed = summarise(surveys, ["region"], surveys="collect_list(struct(survey_number, n_points, mean))")
+    supported = summarise(nearby, tile, supported="collect_set(survey_number)")
+    met = spread(join_on(join_on(tiles, listed, ["region"]), supported, tile, "left"), *tile, n_rows=n_rows)
+    others = "filter(surveys, s -> supported IS NULL OR NOT array_contains(supported, s.survey_number))"
+    values = {"cover": "mean", "variance": f"1 + share * {_JITTER}D + 1 / n_points"}
+    fields = ", ".join(f"array_repeat({value}, size(nodes)) AS {name}" for name, value in values.items())
+    return derive(met.selectExpr("*", f"inline({others})"), found=f"struct({fields})")
+
+
+def _correlations(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The correlation of each place in ``a`` with each in ``b``. Places are complex numbers, in ranges."""
+    return np.exp(-np.sqrt((a.real[:, None] - b.real) ** 2 + (a.imag[:, None] - b.imag) ** 2))
+
+
+@lru_cache(maxsize=1)
+def _basis(packed_nodes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    nodes = np.frombuffer(packed_nodes, complex)
+    across, up = (np.linspace(axis.min() - 1, axis.max() + 1, _OUTER_KNOTS) for axis in (nodes.real, nodes.imag))
+    knots = np.append(nodes, np.add.outer(across, 1j * up))
+    factor = np.linalg.cholesky(_correlations(knots, knots) + _JITTER * np.eye(len(knots)))
+    return knots, factor, np.linalg.inv(factor)
+
+
 class _Tile(NamedTuple):
     """A survey's nodes in one tile. ``east`` and ``north`` are a step in ranges; ``share`` of the sill is spatial."""
 
@@ -168,38 +222,49 @@ class _Tile(NamedTuple):
     def _plane(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return x * self.east + 1j * y * self.north
 
-    def knots(self) -> tuple[np.ndarray, np.ndarray]:
-        """The knots as complex numbers, nodes first, and the Cholesky factor of their correlations."""
-        nodes = self._plane(self.x, self.y)
-        across, up = (np.linspace(axis.min() - 1, axis.max() + 1, _OUTER_KNOTS) for axis in (nodes.real, nodes.imag))
-        knots = np.append(nodes, np.add.outer(across, 1j * up))
-        return knots, np.linalg.cholesky(np.exp(-abs(knots[:, None] - knots)) + 1e-9 * np.eye(len(knots)))
+    def knots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The knots as complex numbers, nodes first, the Cholesky factor of their correlations, and its inverse."""
+        return _basis(self._plane(self.x, self.y).tobytes())
 
     def evidence(
         self, basis: tuple, x: np.ndarray, y: np.ndarray, cover: np.ndarray, n_visits: np.ndarray
     ) -> np.ndarray:
         """Sums over points, each divided by its noise: its loadings on the knots times those, its residual and 1."""
-        knots, factor = basis
-        loadings = np.linalg.solve(factor, np.exp(-abs(knots[:, None] - self._plane(x, y)))) * math.sqrt(self.share)
+        knots, _, inverse = basis
+        loadings = inverse @ _correlations(knots, self._plane(x, y)) * math.sqrt(self.share)
         noise = self.share - (loadings**2).sum(axis=0) + (1 - self.share) / n_visits
         return np.vstack([loadings, cover - self.mean, np.ones(len(cover))]) / noise @ loadings.T
 
     def predict(self, basis: tuple, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Predictions at the nodes, and their variances in sills allowing for an estimated mean."""
-        knots, factor = basis
+        knots, factor, _ = basis
         evidence, loadings = evidence.reshape(-1, len(knots)), factor[: len(self.x)].T * math.sqrt(self.share)
         gains = np.linalg.solve(np.eye(len(knots)) + evidence[:-2], loadings)
         residual, weight = evidence[-2:] @ gains
         variance = 1 - self.share + (loadings * gains).sum(axis=0) + (1 - weight) ** 2 / self.n_points
         return self.mean + residual, variance
 
-
-def _predicted(blocks: DataFrame) -> DataFrame:
-    """Per survey and tile, what is ``found`` at its nodes. Only tiles of several blocks shuffle evidence."""
+    def predict_from(
+        self, x: np.ndarray, y: np.ndarray, cover: np.ndarray, n_visits: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The same from all of the tile's points, with one equation per point if they are fewer than the knots."""
+        knots, _, inverse = basis = self.knots()
+        if len(x) >= len(knots):
+            return self.predict(basis, self.evidence(basis, x, y, cover, n_visits))
+        near = _correlations(knots, self._plane(x, y))
+        loadings, with_nodes = inverse @ near, self.share * near[: len(self.x)]
+        among = self.share * (loadings.T @ loadings)
+        np.fill_diagonal(among, self.share + (1 - self.share) / n_visits)
+        weights = with_nodes @ np.linalg.inv(among)
+        unexplained = 1 + self.share * _JITTER - (weights * with_nodes).sum(axis=1)
+        return self.mean + weights @ (cover - self.mean), unexplained + (1 - weights.sum(axis=1)) ** 2 / self.n_points
+
+
+def _predicted(whole: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per survey and tile, what is ``found`` at its nodes. Only tiles ``shared`` by several blocks shuffle evidence."""
 
     def from_points(*values) -> tuple:
-        tile = _Tile(*values[4:])
-        return tile.predict(basis := tile.knots(), tile.evidence(basis, *values[:4]))
+        return _Tile(*values[4:]).predict_from(*values[:4])
 
     def evidence(*values) -> tuple:
         tile = _Tile(*values[4:])
@@ -212,9 +277,8 @@ def _predicted(blocks: DataFrame) -> DataFrame:
     points = ("points.lon", "points.lat", "points.cover", "points.n_visits")
     described = ("nodes.x", "nodes.y", *_Tile._fields[2:])
     key, fields = (*SURVEY, *TILE), "cover array<double>, variance array<double>"
-    whole = derive(blocks.where("coalesce(n_blocks, 1) = 1"), found=array_udf(from_points, fields)(*points, *described))
+    whole = derive(whole, found=array_udf(from_points, fields)(*points, *described))
 
-    shared = blocks.where("n_blocks > 1")
     parts = project(shared, *key, part=array_udf(evidence, "sums array<double>")(*points, *described))
     cells = summarise(
         parts.selectExpr(*key, "posexplode(part.sums) AS (place, term)"), (*key, "place"), total="sum(term)"

@@ -16,6 +16,7 @@ from fenscope.geo.outlines import OUTLINE
 from fenscope.geo.scanlines import EdgeIndex
 from fenscope.operators.catalog import attach_catalog
 from fenscope.operators.frames import derive, join_on, project, require, summarise
+from fenscope.operators.groups import with_blocks
 from fenscope.runtime import max_group_rows
 from fenscope.schema import SITE_SURVEY, SURVEY
 
@@ -104,8 +105,7 @@ class Lattice:
             low, high = f"greatest({name} - margin_{axis}, 0)", f"least({name} + margin_{axis}, last_{axis})"
             local = derive(local.where(f"{low} <= {high}"), **{f"tile_{axis}": self.tiles_between(low, high)})
         key, size = (*SURVEY, *TILE), min(_BLOCK_POINTS, max_group_rows(points.sparkSession))
-        counted = join_on(local, summarise(local, key, n_blocks=f"ceil(count(*) / {size})"), key)
-        dealt = derive(counted, block="pmod(xxhash64(site, lon, lat), n_blocks)")
+        dealt = with_blocks(local, key, size, ("site", "lon", "lat"))
         packed = "sort_array(collect_list(struct(lon, lat, cover, n_visits)))"
         return summarise(dealt, (*key, "n_blocks", "block"), points=packed)
 

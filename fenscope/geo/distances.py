@@ -31,6 +31,7 @@ def distance_to_outline(visits: DataFrame, catalog: DataFrame, outlines: DataFra
         q_lon="long_dd",
         q_lat="lat_dd",
         shrink="cos(radians(lat_dd))",
+        lon_weight="shrink * shrink",
     )
     sizes = Groups.measure(outlines, OUTLINE)
     # Copies of an edge would all tie for nearest, so only the first one drawn is kept.
@@ -43,7 +44,7 @@ def distance_to_outline(visits: DataFrame, catalog: DataFrame, outlines: DataFra
         sizes,
         order=["drawn"],
         axes=("lon", "lat"),
-        weights={"lon": "shrink * shrink"},
+        weights={"lon": "lon_weight"},
     )
     offsets = derive(
         require(candidates, "lon"),

@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pytest import approx
 
-from fenscope.geo import kriging
+from fenscope.geo import kriging, nearest
 from fenscope.geo.lattice import support_points
+from fenscope.operators.groups import Groups
 from tests.builders import box, entry, frame, ring, rows_of, visit, visits_frame
 
 
@@ -46,3 +47,12 @@ def test_surveys_share_the_factorisation_of_a_tile(monkeypatch):
         by_knots = tile.predict(tile.knots(), tile.evidence(tile.knots(), *points))
         np.testing.assert_allclose(tile.predict_from(*points), by_knots, atol=1e-10)
     assert len(factorised) == 1
+
+
+def test_a_leaf_answers_each_query_with_its_nearest_target_only(spark):
+    targets, queries = np.random.default_rng(2).uniform(size=(2, 600, 2))
+    asked = spark.createDataFrame([(1, n, *at) for n, at in enumerate(queries.tolist())], ["g", "n", "q_x", "q_y"])
+    offered = spark.createDataFrame([(1, n, *at) for n, at in enumerate(targets.tolist())], ["g", "m", "x", "y"])
+    found = nearest.nearest_candidates(asked, ["n"], offered, Groups.measure(offered, ["g"]), ["x"], ("x", "y"))
+    expected = np.linalg.norm(queries[:, None] - targets, axis=2).argmin(axis=1)
+    assert rows_of(found, "n", "m") == list(enumerate(expected))

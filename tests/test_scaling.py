@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pytest import approx
 
-from fenscope.geo import kriging, nearest
+from fenscope.geo import kriging, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
 from fenscope.operators.groups import Groups
-from tests.builders import box, entry, frame, ring, rows_of, visit, visits_frame
+from tests.builders import add_rows, assert_same_rows, box, defined_result, entry, frame, ring, rows_of, visit, visits_frame
 
 
 def _square_region(spark, side: float) -> tuple[DataFrame, DataFrame]:
@@ -56,3 +56,12 @@ def test_a_leaf_answers_each_query_with_its_nearest_target_only(spark):
     found = nearest.nearest_candidates(asked, ["n"], offered, Groups.measure(offered, ["g"]), ["x"], ("x", "y"))
     expected = np.linalg.norm(queries[:, None] - targets, axis=2).argmin(axis=1)
     assert rows_of(found, "n", "m") == list(enumerate(expected))
+
+
+def test_a_crowded_spot_is_refined_without_the_other_sites(spark, monkeypatch, tmp_path):
+    refined, random = _first_arguments(monkeypatch, neighbours, "_refine"), np.random.default_rng(3)
+    places = [*random.normal(1, 1e-7, (40, 2)).tolist(), *random.uniform(0.99, 1.01, (100, 2)).tolist()]
+    rows = [visit(n, [n % 4], site=f"S{n % 25}", long_dd=lon, lat_dd=lat) for n, (lon, lat) in enumerate(places)]
+    expected = defined_result("cover_autocorrelation", add_rows(tmp_path, site_visits=rows))
+    assert_same_rows(patterns.cover_autocorrelation(visits_frame(spark, rows)), expected)
+    assert 40 <= refined[0].count() < 50

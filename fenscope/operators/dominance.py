@@ -175,9 +175,11 @@ def site_cover_ranks(visits: DataFrame, species: Sequence[str] = SPECIES) -> Dat
     ``cover_order`` numbers the present species without ties. ``cover_rank`` gives equal covers
     the same rank, and absent species distinct ranks after all present ones.
     """
+    # Visits compress so well that tasks sized by shuffled bytes could not sort their scores in memory.
+    n_scores = require(visits, "region").count() * len(species)
 
     def places(sites: Windows, rows: DataFrame) -> DataFrame:
-        scores = cover_zero_to_null(species_long(sites.gather(rows), species))
+        scores = cover_zero_to_null(species_long(sites.gather(rows, n_scores), species))
         scores = derive(scores, deficit="coalesce(-cover, double('infinity'))")
         placed = sites.with_position(scores, ["deficit", "species_ord", "row_id"], "place")
         return sites.within("deficit").with_totals(placed, first_place="min(place)")

@@ -9,7 +9,9 @@ from pytest import approx
 from fenscope.geo import kriging, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
 from fenscope.operators.groups import Groups
-from tests.builders import add_rows, assert_same_rows, box, defined_result, entry, frame, ring, rows_of, visit, visits_frame
+from fenscope.plans import steps
+from fenscope.runtime import TASK_ROWS
+from tests.builders import add_rows, assert_same_rows, box, defined_result, entry, frame, ring, rows_of, settings, visit, visits_frame
 
 
 def _square_region(spark, side: float) -> tuple[DataFrame, DataFrame]:
@@ -65,3 +67,19 @@ def test_a_crowded_spot_is_refined_without_the_other_sites(spark, monkeypatch, t
     expected = defined_result("cover_autocorrelation", add_rows(tmp_path, site_visits=rows))
     assert_same_rows(patterns.cover_autocorrelation(visits_frame(spark, rows)), expected)
     assert 40 <= refined[0].count() < 50
+
+
+def _sixty_visits(folder) -> str:
+    return add_rows(folder, site_visits=[visit(n, [n % 4, n % 3], site=f"S{n % 40}") for n in range(60)])
+
+
+def _assert_scores_size_the_tasks(spark, folder, job) -> None:
+    data_dir = _sixty_visits(folder)
+    with settings(spark, {TASK_ROWS: "48"}):
+        ranked = job(spark, data_dir)
+    assert ranked.rdd.getNumPartitions() == 10
+    assert_same_rows(ranked, defined_result(job.__name__, data_dir))
+
+
+def test_shared_ranks_get_more_tasks_for_more_scores(spark, tmp_path):
+    _assert_scores_size_the_tasks(spark, tmp_path, steps.cover_min_rank)

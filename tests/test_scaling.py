@@ -9,7 +9,7 @@ from pytest import approx
 from fenscope.geo import kriging, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
 from fenscope.operators.groups import Groups
-from fenscope.plans import steps
+from fenscope.plans import report, steps
 from fenscope.runtime import TASK_ROWS
 from tests.builders import add_rows, assert_same_rows, box, defined_result, entry, frame, ring, rows_of, settings, visit, visits_frame
 
@@ -83,3 +83,7 @@ def _assert_scores_size_the_tasks(spark, folder, job) -> None:
 
 def test_shared_ranks_get_more_tasks_for_more_scores(spark, tmp_path):
     _assert_scores_size_the_tasks(spark, tmp_path, steps.cover_min_rank)
+
+
+def test_site_ranks_get_more_tasks_for_more_scores(spark, tmp_path):
+    _assert_scores_size_the_tasks(spark, tmp_path, report.site_cover_ranks)

@@ -8,6 +8,7 @@ from pytest import approx
 
 from fenscope.geo import kriging, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
+from fenscope.operators import figures, manifests
 from fenscope.operators.groups import Groups
 from fenscope.plans import report, steps
 from fenscope.runtime import TASK_ROWS
@@ -87,3 +88,16 @@ def test_shared_ranks_get_more_tasks_for_more_scores(spark, tmp_path):
 
 def test_site_ranks_get_more_tasks_for_more_scores(spark, tmp_path):
     _assert_scores_size_the_tasks(spark, tmp_path, report.site_cover_ranks)
+
+
+def test_marks_are_compared_without_being_turned_into_text(spark, capsys):
+    figure, schema = figures.TOTAL_COVER_MAP, "region string, site string, display_date string, x double, title string"
+    old = [(None, 1.0, "t"), ("A", None, "t"), ("B", 1.0, None), ("C", 1.0, "t")]
+    new = [(None, 1 + 1e-12, "t"), ("A", 1.0, "t"), ("B", 1.0, "t"), ("D", None, None)]
+    marks = ({figure: spark.createDataFrame([("R", s, None, x, t) for s, x, t in side], schema)} for side in (old, new))
+    listed = spark.createDataFrame([("R", figure.name, 4, 0)], ["region", "figure", "row_count", "outline_rows"])
+    outlines = spark.createDataFrame([], "region string, survey_number int, display_date string")
+    changes = manifests.figure_changes(listed, *marks, outlines, outlines)
+    assert rows_of(changes, "n_added", "n_removed", "n_changed", "redraw") == [(1, 1, 2, True)]
+    changes.explain()
+    assert "json" not in capsys.readouterr().out.lower()

@@ -101,3 +101,12 @@ def test_marks_are_compared_without_being_turned_into_text(spark, capsys):
     assert rows_of(changes, "n_added", "n_removed", "n_changed", "redraw") == [(1, 1, 2, True)]
     changes.explain()
     assert "json" not in capsys.readouterr().out.lower()
+
+
+def test_interpolation_shuffles_visits_once_also_across_tile_borders(spark, tmp_path, capsys):
+    places = np.random.default_rng(4).uniform(-0.006, 0.006, (20, 2)).tolist()
+    rows = [visit(n, [n % 3], long_dd=lon, lat_dd=lat) for n, (lon, lat) in enumerate(places * 2)]
+    surface = patterns.interpolated_cover(visits_frame(spark, rows))
+    surface.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(surface, defined_result("interpolated_cover", add_rows(tmp_path, site_visits=rows)))

@@ -30,8 +30,7 @@ def distance_to_outline(visits: DataFrame, catalog: DataFrame, outlines: DataFra
         total_cover=total_cover(),
         q_lon="long_dd",
         q_lat="lat_dd",
-        shrink="cos(radians(lat_dd))",
-        lon_weight="shrink * shrink",
+        lon_weight="pow(cos(radians(lat_dd)), 2)",
     )
     sizes = Groups.measure(outlines, OUTLINE)
     # Copies of an edge would all tie for nearest, so only the first one drawn is kept.
@@ -48,6 +47,7 @@ def distance_to_outline(visits: DataFrame, catalog: DataFrame, outlines: DataFra
     )
     offsets = derive(
         require(candidates, "lon"),
+        shrink="cos(radians(q_lat))",
         px="(q_lon - lon) * shrink",
         py="q_lat - lat",
         dx="(lon_end - lon) * shrink",

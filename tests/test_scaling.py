@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pytest import approx
 
-from fenscope.geo import kriging, nearest, neighbours, patterns
+from fenscope.geo import distances, kriging, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
 from fenscope.operators import figures, manifests
 from fenscope.operators.groups import Groups
-from fenscope.plans import report, steps
+from fenscope.plans import report, spatial, steps
 from fenscope.runtime import TASK_ROWS
-from tests.builders import add_rows, assert_same_rows, box, defined_result, entry, frame, ring, rows_of, settings, visit, visits_frame
+from tests.builders import add_rows, assert_same_rows, blob, box, defined_result, entry, frame, ring, rows_of, settings, visit, visits_frame
 
 
 def _square_region(spark, side: float) -> tuple[DataFrame, DataFrame]:
@@ -110,3 +110,16 @@ def test_interpolation_shuffles_visits_once_also_across_tile_borders(spark, tmp_
     surface.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert_same_rows(surface, defined_result("interpolated_cover", add_rows(tmp_path, site_visits=rows)))
+
+
+def test_a_visit_meets_one_edge_of_a_long_outline(spark, monkeypatch, tmp_path):
+    summarised = _first_arguments(monkeypatch, distances, "summarise")
+    places = np.random.default_rng(5).uniform((-1.2, 58.8), (1.2, 61.2), (4000, 2)).tolist()
+    data_dir = add_rows(
+        tmp_path,
+        site_visits=[visit(n, "1", long_dd=lon, lat_dd=lat) for n, (lon, lat) in enumerate(places)],
+        region_catalog=[entry(1, "QA1_1", "o")],
+        outline_points=ring("o", blob(0, 60, 1, 700)),
+    )
+    assert_same_rows(spatial.distance_to_outline(spark, data_dir), defined_result("distance_to_outline", data_dir))
+    assert summarised[-1].count() == 4000

@@ -7,17 +7,27 @@ the lattice lines. Polygons of a region larger than one tile meet along the tile
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fenscope.geo.lattice import TILE, Lattice, support_points
 from fenscope.geo.outlines import OUTLINE, ring_edges
 from fenscope.geo.patterns import NEIGHBOUR_RADIUS_M
 from fenscope.geo.scanlines import EdgeIndex
-from fenscope.operators.frames import array_udf, derive, join_on, project, spread, summarise, union_all
+from fenscope.operators.frames import (
+    array_udf,
+    broadcast_if_small,
+    derive,
+    join_on,
+    project,
+    spread,
+    spread_in_order,
+    summarise,
+    union_all,
+)
 from fenscope.operators.groups import Groups
 from fenscope.runtime import checkpoint
 from fenscope.schema import SURVEY
@@ -28,6 +38,9 @@ COVER_CLASSES = {"sparse": 0.5, "moderate": 1.5, "dense": 2.5}
 # Standard deviation of the Gaussian smoother, under half the usual spacing of sites.
 SMOOTHING_M = 175
 
+# The polygon text around one point takes about as much memory as this many ordinary rows. This only sizes tasks.
+_ROWS_PER_POINT = 8
+
 _ABOVE_ANY_COVER = 1e9
 _BLOCK = ("east_m", "north_m", "corner", "points.lon", "points.lat", "points.cover", "points.n_visits")
 _POLYGON_FIELDS = "cover_class string, polygon_id int, area_ha double, polygon_wkt string"
@@ -42,13 +55,15 @@ def cover_contours(
     outlines: DataFrame,
     classes: Mapping[str, float] = COVER_CLASSES,
     lattice: Lattice = Lattice(step=0.0005, tile_nodes=128),
+    order: Sequence[Column | str] = (),
 ) -> DataFrame:
     """One row per polygon of a survey and class, with its area and its shape as well-known text.
 
-    Ground that is more than about 500 m from every visit of the survey is left unclassified.
+    Ground that is more than about 500 m from every visit of the survey is left unclassified. Tiles are dealt
+    to tasks by ``order`` and then by survey before they are drawn, which spares a writer the shuffle of their text.
     """
     points = checkpoint(support_points(visits))
-    regions = checkpoint(lattice.regions(points, catalog, outlines))
+    regions = broadcast_if_small(lattice.regions(points, catalog, outlines))
     nearby = lattice.points_by_tile(join_on(points, regions, ["region"]), str(6 * SMOOTHING_M))
     east_m, north_m = lattice.metres_per_step
     blocks = derive(
@@ -59,7 +74,8 @@ def cover_contours(
         origin="array(origin_x, origin_y)",
     )
     runs = _tile_runs(lattice.local_outlines(outlines, regions), lattice)
-    tiles = spread(join_on(_merge_blocks(checkpoint(blocks), lattice), runs, (*OUTLINE, *TILE)), *SURVEY, *TILE)
+    tiles = join_on(_merge_blocks(checkpoint(blocks), lattice), runs, (*OUTLINE, *TILE))
+    tiles = spread_in_order(tiles, *order, *SURVEY, *TILE, n_rows=_ROWS_PER_POINT * points.count())
     draw = array_udf(partial(_draw_tile, classes, lattice), f"polygons array<struct<{_POLYGON_FIELDS}>>")
     drawn = derive(tiles, found=draw("runs", "origin", "summed", *_BLOCK))
     return drawn.selectExpr(*SURVEY, *TILE, "inline(found.polygons)").select(

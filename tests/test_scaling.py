@@ -12,6 +12,7 @@ from fenscope.operators import figures, manifests
 from fenscope.operators.groups import Groups
 from fenscope.plans import report, spatial, steps
 from fenscope.runtime import TASK_ROWS
+from fenscope.sources.store import Store
 from tests.builders import add_rows, assert_same_rows, blob, box, defined_result, entry, frame, ring, rows_of, settings, visit, visits_frame
 
 
@@ -123,3 +124,16 @@ def test_a_visit_meets_one_edge_of_a_long_outline(spark, monkeypatch, tmp_path):
     )
     assert_same_rows(spatial.distance_to_outline(spark, data_dir), defined_result("distance_to_outline", data_dir))
     assert summarised[-1].count() == 4000
+
+
+def test_contours_are_stored_for_lookup_without_shuffling_their_text(spark, monkeypatch, tmp_path):
+    shuffled = _first_arguments(monkeypatch, Store, "bucketed")
+    data_dir = add_rows(
+        tmp_path,
+        site_visits=[visit(n, "3", region=f"R{n}", long_dd=0.002, lat_dd=0.002) for n in range(4)],
+        region_catalog=[entry(n, f"R{n}", "o") for n in range(4)],
+        outline_points=ring("o", box(0.0001, 0.0001, 0.0041, 0.0041)),
+    )
+    assert spatial.cover_contours(spark, data_dir, f"{tmp_path}/out").count() == 4 and not shuffled
+    found = Store(spark, f"{tmp_path}/out").lookup("cover_contours", "R2")
+    assert rows_of(found, "region", "cover_class") == [("R2", "dense")]

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from fenscope.operators.frames import array_udf, derive, join_on, project, require, summarise, union_all
-from fenscope.operators.groups import Groups
+from fenscope.operators.groups import Groups, Windows
 from fenscope.runtime import checkpoint, scratch_table
 
 STEP_DEGREES = 0.001
@@ -69,8 +69,8 @@ def _search(
     moves: list[int], x: np.ndarray, y: np.ndarray, wanted: np.ndarray, taken_x: np.ndarray, taken_y: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """Let each pile in turn take free places. Returns each place's pile, its number there, and the move to it."""
-    homes, taken = (((east - x[0]) * _EAST + north - y[0]).tolist() for east, north in ((x, y), (taken_x, taken_y)))
-    blocked, found = {place + step for place in taken for step in _OVERLAPPED}, []
+    homes, taken = ((east - x[0]) * _EAST + north - y[0] for east, north in ((x, y), (taken_x, taken_y)))
+    homes, blocked, found = homes.tolist(), set(np.add.outer(taken, _OVERLAPPED).ravel().tolist()), []
     previous, filled = homes[0], 0.0
     for pile, (home, count) in enumerate(zip(homes, wanted.tolist())):
         # The disc that the previous pile found filled need not be searched again.
@@ -128,18 +128,39 @@ def _place_crowds(
     )
 
 
+def _piles(markers: DataFrame, keys: Sequence[str], tile_steps: int) -> DataFrame:
+    """Each pile's ``n`` markers, and ``n_placed``: 1 if no earlier pile is next to it, else 0.
+
+    Markers are shuffled once, to the tiles of their own position and of the later ones that they press on.
+    """
+    spots = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
+
+    def tile(x: str, y: str) -> str:
+        return f"xxhash64({x} - pmod({x}, {tile_steps}), {y} - pmod({y}, {tile_steps}))"
+
+    def count(tiles: Windows, rows: DataFrame) -> DataFrame:
+        stacked = ", ".join(f"home_x + {east}, home_y + {north}, {not (east or north)}" for east, north in spots)
+        touched = tiles.gather(rows, n_rows).selectExpr(
+            *tiles.keys, f"stack({len(spots)}, {stacked}) AS (home_x, home_y, own)"
+        )
+        within = touched.where(f"tile = {tile(*_HOME)}")
+        return summarise(within, (*tiles.keys, *_HOME), n="count_if(own)", n_placed="bigint(bool_and(own))")
+
+    n_rows = len(spots) * markers.count()
+    reached = ", ".join(tile(f"home_x + {east}", f"home_y + {north}") for east, north in spots)
+    tiled = project(markers, *keys, *_HOME, tile=f"explode(array_distinct(array({reached})))")
+    return checkpoint(Groups.measure(tiled, (*keys, "tile")).apply(tiled, count).where("n > 0").drop("tile"))
+
+
 def _place_piles(piles: DataFrame, keys: Sequence[str], tile_steps: int) -> DataFrame:
-    """For piles of ``n`` markers, the position ``at_x``, ``at_y`` of each ``number`` from 1 to n."""
+    """For piles of ``n`` markers, the position ``at_x``, ``at_y`` of each ``number`` above ``n_placed``."""
     pile = (*keys, *_HOME)
-    later = "stack(4, home_x, home_y + 1, home_x + 1, home_y - 1, home_x + 1, home_y, home_x + 1, home_y + 1)"
-    pressed = piles.selectExpr(*keys, f"{later} AS (home_x, home_y)", "0L AS n_placed").distinct()
-    piles = checkpoint(join_on(piles, pressed, pile, "left").fillna({"n_placed": 1}))
     placed = [project(piles.where("n_placed = 1"), *pile, number="1L", at_x="home_x", at_y="home_y")]
 
     for sweep in _sweeps(tile_steps):
         waiting = piles.where("n_placed < n")
         if waiting.isEmpty():
-            return union_all(placed)
+            return union_all([placed[0].limit(0), *placed[1:]])
         crowds, moves, found = _coloured_crowds(waiting, keys, tile_steps, isqrt(sweep[1]) + 1), _moves(*sweep), []
         for colour in range(crowds.selectExpr("max(colour)").first()[0]):
             alike, taken = crowds.where(f"colour = {colour + 1}"), union_all(placed + found)
@@ -167,7 +188,7 @@ def place_markers(
         for axis in "xy"
     }
     gridded = checkpoint(derive(markers, **homes))
-    places = _place_piles(summarise(require(gridded, *_HOME), pile, n="count(*)"), keys, tile_steps)
+    places = _place_piles(_piles(require(gridded, *_HOME), keys, tile_steps), keys, tile_steps)
     numbered = Groups.measure(gridded, pile).apply(gridded, lambda own, rows: own.with_position(rows, order, "number"))
     positions = {
         f"placed_{axis}": f"IF(at_{axis} != home_{axis}, at_{axis} / {per_degree}, IF(x + y IS NULL, NULL, {axis}))"

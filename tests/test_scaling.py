@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pytest import approx
 
-from fenscope.geo import distances, kriging, nearest, neighbours, patterns
+from fenscope.geo import distances, kriging, markers, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
 from fenscope.operators import figures, manifests
 from fenscope.operators.groups import Groups
@@ -137,3 +137,11 @@ def test_contours_are_stored_for_lookup_without_shuffling_their_text(spark, monk
     assert spatial.cover_contours(spark, data_dir, f"{tmp_path}/out").count() == 4 and not shuffled
     found = Store(spark, f"{tmp_path}/out").lookup("cover_contours", "R2")
     assert rows_of(found, "region", "cover_class") == [("R2", "dense")]
+
+
+def test_only_markers_that_search_for_a_place_are_joined_back(spark):
+    homes = [(0, -1, -1), (0, 0, 0), (0, 20, 20), (0, 20, 20), (0, 40, 40), (1, 0, 0)]
+    piles = markers._piles(spark.createDataFrame(homes, ["panel", "home_x", "home_y"]), ["panel"], 16)
+    expected = [(0, -1, 1, 1), (0, 0, 1, 0), (0, 20, 2, 1), (0, 40, 1, 1), (1, 0, 1, 1)]
+    assert rows_of(piles, "panel", "home_x", "n", "n_placed") == expected
+    assert rows_of(markers._place_piles(piles, ["panel"], 16), "home_x", "number") == [(0, 1), (20, 2)]

@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenscope.operators.frames import derive, join_on, project, union_all
+from fenscope.operators.frames import broadcast_if_small, derive, join_on, project, split_by_ids, union_all
 from fenscope.operators.linkage import link_reentries
 from fenscope.operators.numbering import proposed_numbers
 from fenscope.operators.quality import with_broken_rules
-from fenscope.operators.revisions import Change, winning_revisions
+from fenscope.operators.revisions import winning_revisions
 from fenscope.operators.spelling import sure_regions
 from fenscope.operators.tidy import was_visited
 from fenscope.runtime import checkpoint, scratch_table
@@ -35,13 +35,12 @@ class CleanSheet(NamedTuple):
 def _with_mended_keys(sheet: DataFrame, catalog: DataFrame) -> DataFrame:
     """Correct the regions and then the survey numbers that leave no doubt, keeping the ``typed_`` ones."""
     typed = derive(sheet, **{f"typed_{name}": name for name in SURVEY})
-    spellings = checkpoint(sure_regions(sheet, catalog))
+    spellings = broadcast_if_small(sure_regions(sheet, catalog))
     renamed = derive(join_on(typed, spellings, ["region"], "left"), region="coalesce(listed_region, region)")
     numbers = checkpoint(proposed_numbers(renamed).where("NOT clash").select("row_id", "proposed_number"))
-    renumbered = derive(
-        renamed.join(numbers, "row_id", "left"), survey_number="coalesce(proposed_number, survey_number)"
-    )
-    return renumbered.drop("listed_region", "proposed_number")
+    misfiled, in_order = split_by_ids(renamed, numbers)
+    renumbered = derive(misfiled.join(numbers, "row_id"), survey_number="proposed_number").drop("proposed_number")
+    return in_order.unionByName(renumbered).drop("listed_region")
 
 
 def clean_sheet(sheet: DataFrame, revisions: DataFrame, catalog: DataFrame) -> CleanSheet:
@@ -53,7 +52,7 @@ def clean_sheet(sheet: DataFrame, revisions: DataFrame, catalog: DataFrame) -> C
     """
     winners = checkpoint(winning_revisions(revisions))
     upserts = derive(winners.where("change_kind != 'delete'"), received_ts="revised_ts").select(*_COLUMNS)
-    revised = Change(upserts, winners.select("row_id")).apply_to(sheet.select(*_COLUMNS))
+    revised = split_by_ids(sheet.select(*_COLUMNS), winners)[1].unionByName(upserts)
     checked = derive(with_broken_rules(_with_mended_keys(revised, catalog), catalog), visited=was_visited())
     judged = derive(
         derive(checked, broken_rules=F.array_except("broken_rules", F.lit(list(TOLERATED_RULES)))),
@@ -72,7 +71,7 @@ def clean_sheet(sheet: DataFrame, revisions: DataFrame, catalog: DataFrame) -> C
     changes = ", ".join(f"'{name}', string(typed_{name}), string({name})" for name in SURVEY)
     values = judged.where("mended").selectExpr("row_id", f"stack(2, {changes}) AS (column_name, old_value, new_value)")
     return CleanSheet(
-        usable.select(*_COLUMNS).join(groups.where("row_id != kept_row_id"), "row_id", "left_anti"),
+        split_by_ids(usable.select(*_COLUMNS), groups.where("row_id != kept_row_id"))[1],
         judged.where("set_aside = 'quarantined'").select(*_COLUMNS, "broken_rules"),
         values.where("old_value IS DISTINCT FROM new_value"),
         union_all([present, deleted]).select("row_id", "outcome", "kept_row_id", *SURVEY, "mended"),

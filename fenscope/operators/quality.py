@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fenscope.functions.scores import PRESENT, across, per_species, species_rows
 from fenscope.functions.sphere import NO_FIX
-from fenscope.operators.frames import derive, join_on, project, require, summarise
+from fenscope.operators.frames import broadcast_if_small, derive, join_on, project, require, summarise
 from fenscope.operators.tidy import VISIT_IDENTITY, cover_null_to_zero, fingerprint, was_visited
 from fenscope.schema import MAX_SCORE, SITE_SURVEY, SPECIES, SURVEY
 
@@ -25,7 +25,7 @@ RULES = {
 def with_broken_rules(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of all ``RULES`` that a row breaks; empty if it is clean."""
     listed = project(require(catalog, "region"), "region", listed="true").distinct()
-    known = derive(join_on(raw, listed, ["region"], "left"), visited=was_visited())
+    known = derive(join_on(raw, broadcast_if_small(listed), ["region"], "left"), visited=was_visited())
     names = ", ".join(f"IF({broken}, '{name}', NULL)" for name, broken in RULES.items())
     return derive(known, broken_rules=f"array_except(array({names}), array(NULL))").drop(
         "listed", "visited"

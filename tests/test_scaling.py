@@ -8,7 +8,7 @@ from pytest import approx
 
 from fenscope.geo import distances, kriging, markers, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
-from fenscope.operators import figures, manifests
+from fenscope.operators import figures, frames, manifests
 from fenscope.operators.groups import Groups
 from fenscope.plans import report, spatial, steps
 from fenscope.runtime import TASK_ROWS
@@ -145,3 +145,14 @@ def test_only_markers_that_search_for_a_place_are_joined_back(spark):
     expected = [(0, -1, 1, 1), (0, 0, 1, 0), (0, 20, 2, 1), (0, 40, 1, 1), (1, 0, 1, 1)]
     assert rows_of(piles, "panel", "home_x", "n", "n_placed") == expected
     assert rows_of(markers._place_piles(piles, ["panel"], 16), "home_x", "number") == [(0, 1), (20, 2)]
+
+
+def test_rows_are_split_by_more_ids_than_could_be_broadcast_as_a_list(spark, monkeypatch, capsys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
+    numbers = [-(2**63), *range(-1500, 1500), 2**63 - 1, None]
+    rows = spark.createDataFrame([(n,) for n in numbers], "row_id long")
+    listed, others = frames.split_by_ids(rows, rows.where("row_id % 3 != 0 OR row_id IS NULL"))
+    others.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(listed) == [(n,) for n in numbers if n is not None and n % 3]
+    assert rows_of(others) == [(n,) for n in numbers if n is None or n % 3 == 0]

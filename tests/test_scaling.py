@@ -8,6 +8,7 @@ from pytest import approx
 
 from fenscope.geo import distances, kriging, markers, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
+from fenscope.models import reentries
 from fenscope.operators import figures, frames, manifests
 from fenscope.operators.groups import Groups
 from fenscope.plans import report, spatial, steps
@@ -156,3 +157,11 @@ def test_rows_are_split_by_more_ids_than_could_be_broadcast_as_a_list(spark, mon
     assert "hashpartitioning" not in capsys.readouterr().out
     assert rows_of(listed) == [(n,) for n in numbers if n is not None and n % 3]
     assert rows_of(others) == [(n,) for n in numbers if n is None or n % 3 == 0]
+
+
+def test_rows_alone_in_a_block_are_not_sorted_for_comparison(spark, monkeypatch):
+    blocked = _first_arguments(monkeypatch, Groups, "measure")
+    rows = [visit(n, site=f"S{n % 9}", lat_dd=float(n)) for n in range(10)]
+    pairs = reentries.compared_pairs(frame(spark, "site_visits", rows))
+    assert {frozenset(pair) for pair in rows_of(pairs, "a", "b")} == {frozenset((0, 9))}
+    assert rows_of(blocked[0], "row_id") == [(0,), (9,)]

@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pytest import approx
 
-from fenscope.geo import distances, kriging, markers, nearest, neighbours, patterns
+from fenscope.geo import clusters, distances, kriging, markers, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
 from fenscope.models import reentries
 from fenscope.operators import figures, frames, manifests
 from fenscope.operators.groups import Groups
 from fenscope.plans import report, spatial, steps
-from fenscope.runtime import TASK_ROWS
+from fenscope.runtime import MAX_GROUP_ROWS, TASK_ROWS
 from fenscope.sources.store import Store
 from tests.builders import add_rows, assert_same_rows, blob, box, defined_result, entry, frame, ring, rows_of, settings, visit, visits_frame
 
@@ -165,3 +165,12 @@ def test_rows_alone_in_a_block_are_not_sorted_for_comparison(spark, monkeypatch)
     pairs = reentries.compared_pairs(frame(spark, "site_visits", rows))
     assert {frozenset(pair) for pair in rows_of(pairs, "a", "b")} == {frozenset((0, 9))}
     assert rows_of(blocked[0], "row_id") == [(0,), (9,)]
+
+
+def test_only_large_surveys_are_stitched_from_tiles(spark, monkeypatch):
+    passes = _first_arguments(monkeypatch, clusters, "_relabel")
+    rows = [visit(n, "1", survey_number=int(n < 3), long_dd=0.004 * n, lat_dd=1.0) for n in range(40)]
+    with settings(spark, {MAX_GROUP_ROWS: "32"}):
+        beds = patterns.vegetation_beds(visits_frame(spark, rows))
+    assert rows_of(beds, "bed_id", "bed_size") == [(0, 3)] * 3 + [(3, 37)] * 37
+    assert len(passes) > 1 and sum(points.where("survey_number = 1").count() for points in passes) == 3

@@ -174,3 +174,12 @@ def test_only_large_surveys_are_stitched_from_tiles(spark, monkeypatch):
         beds = patterns.vegetation_beds(visits_frame(spark, rows))
     assert rows_of(beds, "bed_id", "bed_size") == [(0, 3)] * 3 + [(3, 37)] * 37
     assert len(passes) > 1 and sum(points.where("survey_number = 1").count() for points in passes) == 3
+
+
+def test_an_arrival_meets_one_earlier_sighting(spark, monkeypatch, tmp_path):
+    summarised = _first_arguments(monkeypatch, distances, "summarise")
+    rows = [visit(n, [n > 0], site=f"S{n}", long_dd=0.004 * n) for n in range(50)]
+    rows.append(visit(50, "11", site="S0", survey_number=2, long_dd=0.0))
+    expected = defined_result("colonisation_distance", add_rows(tmp_path, site_visits=rows))
+    assert_same_rows(distances.colonisation_distance(visits_frame(spark, rows)), expected)
+    assert summarised[-1].count() == expected.num_rows == 2

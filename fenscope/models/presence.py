@@ -36,7 +36,7 @@ TERMS = {
 }
 _INPUTS = ("last_score", "score_before", "site_tenths", "region_tenths", "depth_m")
 
-_RATES = species_array(f"avg(int({PRESENT}))")
+_RATE = f"avg(int({PRESENT}))"
 _UNKNOWN_RATE = 0.2
 _RIDGE = 0.5
 
@@ -45,17 +45,24 @@ def _eligible(visits: DataFrame) -> DataFrame:
     return require(visits, *SITE_SURVEY, "visit_date")
 
 
+def _tenths(rate: str) -> str:
+    return f"tinyint(ceil(10 * {rate}))"
+
+
 def _histories(known: DataFrame, **extra: Expression) -> DataFrame:
-    """Per site and survey, what the lower-numbered surveys of the site and its region showed."""
-    graded = f"max(least(ceil(abs({ZERO_FILLED})), {MAX_SCORE}))"
+    """Per site and survey, what the lower-numbered surveys of the site and its region showed.
+
+    Scores and rates are rounded to one byte each before they are joined, as the model sees no more of them.
+    """
+    graded = f"max(tinyint(least(ceil(abs({ZERO_FILLED})), {MAX_SCORE})))"
     earlier = f"({SITE_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     sites = derive(
         site_surveys(known, scores=species_array(graded), **extra),
         last_scores=f"lag(scores) OVER ({SITE_HISTORY})",
         scores_before=f"lag(scores, 2) OVER ({SITE_HISTORY})",
-        site_rates=species_array("avg(sign(scores[{i}])) OVER " + earlier),
+        site_rates=species_array(_tenths("avg(sign(scores[{i}])) OVER " + earlier)),
     )
-    surveys = summarise(known, SURVEY, rates=_RATES)
+    surveys = summarise(known, SURVEY, rates=species_array(_tenths(_RATE)))
     previous = "lag(rates) OVER (PARTITION BY region ORDER BY survey_number)"
     return join_on(sites, project(surveys, *SURVEY, region_rates=previous), SURVEY)
 
@@ -66,8 +73,8 @@ def _per_species_inputs(rows: DataFrame) -> DataFrame:
         rows.selectExpr("*", f"explode(sequence(0, {len(SPECIES) - 1})) AS i"),
         last_score="coalesce(last_scores[i], 0)",
         score_before="least(coalesce(scores_before[i], last_scores[i], 0), 1)",
-        site_tenths=f"ceil(10 * coalesce(site_rates[i], region_rates[i], {_UNKNOWN_RATE}D))",
-        region_tenths=f"ceil(10 * coalesce(region_rates[i], {_UNKNOWN_RATE}D))",
+        region_tenths=f"coalesce(region_rates[i], {_tenths(f'{_UNKNOWN_RATE}D')})",
+        site_tenths="coalesce(site_rates[i], region_tenths)",
         depth_m="IF(water_depth_cm >= 0, least(rint(water_depth_cm / 20), 8) / 5, NULL)",
     )
 
@@ -83,7 +90,7 @@ def fit_presence_model(visits: DataFrame, first_test_date: str = FIRST_TEST_DATE
     counted = summarise(cases, ("i", *_INPUTS), n="count(*)", found="count_if(scores[i] > 0)")
     terms = {name: f"double({formula})" for name, formula in TERMS.items()}
     cells = project(counted, "i", "n", "found", **terms).toArrow().to_pandas()
-    base_rates = training.selectExpr(_RATES).first()[0]
+    base_rates = training.selectExpr(species_array(_RATE)).first()[0]
 
     rows = []
     for index, name in enumerate(SPECIES):
@@ -99,9 +106,10 @@ def predict_presence(
 ) -> DataFrame:
     """The predicted and observed presence of each species at every visit from that date on."""
     known = _eligible(visits)
-    recent = known.where(F.col("visit_date") >= date.fromisoformat(first_test_date))
-    targets = project(recent, "row_id", *SITE_SURVEY, "water_depth_cm", mask=presence_mask())
-    cases = _per_species_inputs(join_on(targets, _histories(known), SITE_SURVEY))
+    is_recent = F.col("visit_date") >= date.fromisoformat(first_test_date)
+    targets = project(known.where(is_recent), "row_id", *SITE_SURVEY, "water_depth_cm", mask=presence_mask())
+    histories = _histories(known, wanted=F.bool_or(is_recent)).where("wanted")
+    cases = _per_species_inputs(join_on(targets, histories, SITE_SURVEY))
     # The model has one row per species.
     weighted = derive(cases, species=species_name("i + 1")).join(F.broadcast(model), "species")
     logit = " + ".join(f"{name} * ({formula})" for name, formula in TERMS.items())

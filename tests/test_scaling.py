@@ -8,7 +8,7 @@ from pytest import approx
 
 from fenscope.geo import clusters, distances, kriging, markers, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
-from fenscope.models import reentries
+from fenscope.models import presence, reentries
 from fenscope.operators import figures, frames, manifests
 from fenscope.operators.groups import Groups
 from fenscope.plans import report, spatial, steps
@@ -183,3 +183,10 @@ def test_an_arrival_meets_one_earlier_sighting(spark, monkeypatch, tmp_path):
     expected = defined_result("colonisation_distance", add_rows(tmp_path, site_visits=rows))
     assert_same_rows(distances.colonisation_distance(visits_frame(spark, rows)), expected)
     assert summarised[-1].count() == expected.num_rows == 2
+
+
+def test_histories_hold_rates_as_whole_tenths(spark):
+    histories = presence._histories(visits_frame(spark, [visit(n, [n == 2], survey_number=n) for n in range(4)]))
+    assert {kind for _, kind in histories.dtypes if kind.startswith("array")} == {"array<tinyint>"}
+    rates = histories.selectExpr("survey_number", "site_rates[0] AS of_site", "region_rates[0] AS of_region")
+    assert rows_of(rates) == [(0, None, None), (1, 0, 0), (2, 0, 0), (3, 4, 10)]

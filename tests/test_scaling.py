@@ -190,3 +190,7 @@ def test_histories_hold_rates_as_whole_tenths(spark):
     assert {kind for _, kind in histories.dtypes if kind.startswith("array")} == {"array<tinyint>"}
     rates = histories.selectExpr("survey_number", "site_rates[0] AS of_site", "region_rates[0] AS of_region")
     assert rows_of(rates) == [(0, None, None), (1, 0, 0), (2, 0, 0), (3, 4, 10)]
+
+
+def test_strict_orders_get_more_tasks_for_more_scores(spark, tmp_path):
+    _assert_scores_size_the_tasks(spark, tmp_path, steps.cover_row_number)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fenscope.functions.dates import date_parts
 from fenscope.operators import catalog, fieldwork, history, quality, revisions, tidy
-from fenscope.operators.frames import derive
+from fenscope.operators.frames import derive, spread_in_order
 from fenscope.runtime import checkpoint, concurrently
 from fenscope.schema import SITE_SURVEY, SPECIES, SURVEY
 from fenscope.sources.store import Store
@@ -37,7 +37,10 @@ def species_long(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Publish located visits with one row per species, as ``observations`` for lookup by region."""
     store = Store(spark, out_dir)
     located = tidy.select_observations(tidy.filter_located(read_visits(spark, data_dir)))
-    observations = tidy.species_long(derive(store.bucketed(located, "region"), **date_parts()))
+    # Tasks are sized by the long rows that they will sort, which are many times the bytes that they are sent.
+    bucketed = derive(located, bucket=store.bucket_of("region"))
+    dealt = spread_in_order(bucketed, "bucket", "region", "row_id", n_rows=located.count() * len(SPECIES))
+    observations = tidy.species_long(derive(dealt, **date_parts()))
     score = ("row_id", "species", "species_ord", "cover")
     where = ("region", "site", "cell", "survey_number", "water_year", "season", "lat", "lon")
     when = ("visit_date", "visit_year", "visit_month", "visit_day")

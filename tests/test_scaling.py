@@ -11,10 +11,23 @@ from fenscope.geo.lattice import support_points
 from fenscope.models import presence, reentries
 from fenscope.operators import figures, frames, manifests
 from fenscope.operators.groups import Groups
-from fenscope.plans import report, spatial, steps
+from fenscope.plans import report, sheet, spatial, steps
 from fenscope.runtime import MAX_GROUP_ROWS, TASK_ROWS
 from fenscope.sources.store import Store
-from tests.builders import add_rows, assert_same_rows, blob, box, defined_result, entry, frame, ring, rows_of, settings, visit, visits_frame
+from tests.builders import (
+    add_rows,
+    assert_same_rows,
+    blob,
+    box,
+    defined_result,
+    entry,
+    frame,
+    ring,
+    rows_of,
+    settings,
+    visit,
+    visits_frame,
+)
 
 
 def _square_region(spark, side: float) -> tuple[DataFrame, DataFrame]:
@@ -194,3 +207,12 @@ def test_histories_hold_rates_as_whole_tenths(spark):
 
 def test_strict_orders_get_more_tasks_for_more_scores(spark, tmp_path):
     _assert_scores_size_the_tasks(spark, tmp_path, steps.cover_row_number)
+
+
+def test_the_long_rows_of_one_region_are_sorted_by_several_tasks(spark, tmp_path):
+    data_dir = _sixty_visits(tmp_path)
+    with settings(spark, {TASK_ROWS: "48"}):
+        stored = sheet.species_long(spark, data_dir, f"{tmp_path}/out")
+    assert len(stored.inputFiles()) == 10
+    assert Store(spark, f"{tmp_path}/out").lookup("observations", "QA1_1").count() == 480
+    assert_same_rows(stored, defined_result("species_long", data_dir))

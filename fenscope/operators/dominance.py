@@ -6,16 +6,16 @@ start in the same month merge, and repeated visits all add to a site's total.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenscope.functions.dates import MONTH_LABEL, date_label
-from fenscope.functions.scores import recorded_scores, species_name, total_cover
+from fenscope.functions.scores import recorded_scores, species_array, species_name, total_cover
 from fenscope.operators.frames import Expression, derive, join_on, project, require, summarise
-from fenscope.operators.groups import Groups, Windows
+from fenscope.operators.groups import Groups, SlicedWindows, Windows, meet_in_blocks
 from fenscope.operators.tidy import (
     VISIT_DETAILS,
     cover_zero_to_null,
@@ -43,6 +43,12 @@ TIE_STEPS = {
     4: ((0, -1), (-1, 0), (0, 1), (1, 0)),
 }
 
+# Sorts a cover before smaller ones, and absence last.
+_DEFICIT = "coalesce(-{}, double('infinity'))"
+
+# A survey number as the key of a map, which cannot be null: a blank becomes a value beyond any int.
+_SURVEY_KEY = f"coalesce(bigint(survey_number), {2**32}L)"
+
 
 def mapped_visits(visits: DataFrame) -> DataFrame:
     """The tidy visits that can appear on a region's map."""
@@ -55,15 +61,20 @@ def survey_months(visits: DataFrame, **extra: Expression) -> DataFrame:
     return summarise(mapped_visits(visits), SURVEY, display_date=month, **extra)
 
 
-def display_date(visits: DataFrame, species: Sequence[str] = SPECIES) -> DataFrame:
+def display_date(
+    visits: DataFrame,
+    species: Sequence[str] = SPECIES,
+    join: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Label every mapped visit with its survey's month, such as "2023 Jan".
 
     Labelled visits are returned as they are, so one saved copy can feed several operators here.
+    ``join`` is another way to bring the surveys' months to the visits, for a caller that reuses its shuffle.
     """
     if "display_date" in visits.columns:
         return visits
-    observed = select_observations(mapped_visits(visits), species)
-    return join_on(observed, survey_months(visits), SURVEY)
+    observed, months = select_observations(mapped_visits(visits), species), survey_months(visits)
+    return join(observed, months) if join else join_on(observed, months, SURVEY)
 
 
 def site_total_cover(visits: DataFrame, species: Sequence[str] = SPECIES) -> DataFrame:
@@ -175,18 +186,30 @@ def site_cover_ranks(visits: DataFrame, species: Sequence[str] = SPECIES) -> Dat
     ``cover_order`` numbers the present species without ties. ``cover_rank`` gives equal covers
     the same rank, and absent species distinct ranks after all present ones.
     """
-    # Visits compress so well that tasks sized by shuffled bytes could not sort their scores in memory.
+    # Visits compress so well that tasks sized by shuffled bytes could not hold them in memory.
     n_scores = require(visits, "region").count() * len(species)
+    site_months = _site_months(visits, species)
 
-    def places(sites: Windows, rows: DataFrame) -> DataFrame:
-        scores = cover_zero_to_null(species_long(sites.gather(rows, n_scores), species))
-        scores = derive(scores, deficit="coalesce(-cover, double('infinity'))")
-        placed = sites.with_position(scores, ["deficit", "species_ord", "row_id"], "place")
-        return sites.within("deficit").with_totals(placed, first_place="min(place)")
+    def join_by_site(observed: DataFrame, months: DataFrame) -> DataFrame:
+        """Send the months to where the sites will be ranked, so that visits are shuffled only once."""
+        entries = f"collect_list(struct({_SURVEY_KEY}, display_date))"
+        calendars = summarise(months, ["region"], months=f"map_from_entries({entries})")
+        dealt_by = ("site", f"IF({site_months.oversized}, row_id, NULL)")
+        size = max(site_months.limit // len(species), 1)
+        dealt, calendars = meet_in_blocks(observed, calendars, ["region"], size, dealt_by, n_scores)
+        return derive(dealt.join(calendars.hint("shuffle_hash"), "block"), display_date=f"months[{_SURVEY_KEY}]")
 
-    labelled = display_date(visits, species).select(*SITE_MONTH, "row_id", *species)
+    def places(sites: Windows, rows: DataFrame) -> DataFrame:
+        if isinstance(sites, SlicedWindows):
+            placed = _places_in_slices(sites, rows.drop("block"), species)
+        else:
+            placed = _places_in_arrays(rows, species, min(site_months.largest, site_months.limit))
+        return placed.select(*SITE_MONTH, "row_id", "species", "cover", "place", "first_place")
+
+    labelled = display_date(visits, species, join_by_site)
+    needed = [name for name in (*SITE_MONTH, "block", "row_id", *species) if name in labelled.columns]
     return project(
-        _site_months(visits, species).apply(labelled, places),
+        site_months.apply(labelled.select(*needed), places),
         *SITE_MONTH,
         "row_id",
         "species",
@@ -194,3 +217,31 @@ def site_cover_ranks(visits: DataFrame, species: Sequence[str] = SPECIES) -> Dat
         cover_order="IF(cover IS NULL, NULL, place)",
         cover_rank="IF(cover IS NULL, place, first_place)",
     )
+
+
+def _places_in_arrays(visits: DataFrame, species: Sequence[str], most_scores: int) -> DataFrame:
+    """Each score's ``place`` and the ``first_place`` of its cover, at sites with up to ``most_scores`` a month.
+
+    A task sorts only visits. Their scores, several times as many, are sorted one site and month at a time.
+    """
+    own = ("row_id", *species)
+    keys = [name for name in visits.columns if name not in own]
+    sites = summarise(cover_zero_to_null(visits, species), keys, visits=F.collect_list(F.struct(*own)))
+    score = f"struct({_DEFICIT.format('v.{s}')} AS deficit, {{i}} + 1 AS species_ord, v.row_id, v.{{s}} AS cover)"
+    ordered = f"sort_array(flatten(transform(visits, v -> {species_array(score, species)})))"
+    scores = project(sites, *SITE_MONTH, scores=ordered).selectExpr("*", "posexplode(scores) AS (n_before, score)")
+    scores = project(scores, "*", "score.*", n_greater="0")
+    # A binary search among the site's scores for the first with this cover.
+    for step in (1 << bit for bit in reversed(range(most_scores.bit_length()))):
+        greater = f"get(scores, n_greater + {step - 1}).deficit < deficit"
+        scores = derive(scores, n_greater=f"n_greater + IF({greater}, {step}, 0)")
+    return derive(
+        scores, species=species_name("species_ord", species), place="n_before + 1L", first_place="n_greater + 1L"
+    )
+
+
+def _places_in_slices(sites: SlicedWindows, visits: DataFrame, species: Sequence[str]) -> DataFrame:
+    """The same places at sites whose scores are too many for one task."""
+    scores = derive(cover_zero_to_null(species_long(visits, species)), deficit=_DEFICIT.format("cover"))
+    placed = sites.with_position(scores, ["deficit", "species_ord", "row_id"], "place")
+    return sites.within("deficit").with_totals(placed, first_place="min(place)")

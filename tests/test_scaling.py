@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pytest import approx
@@ -9,7 +11,7 @@ from pytest import approx
 from fenscope.geo import clusters, distances, kriging, markers, nearest, neighbours, patterns
 from fenscope.geo.lattice import support_points
 from fenscope.models import presence, reentries
-from fenscope.operators import figures, frames, manifests
+from fenscope.operators import dominance, figures, frames, manifests
 from fenscope.operators.groups import Groups
 from fenscope.plans import report, sheet, spatial, steps
 from fenscope.runtime import MAX_GROUP_ROWS, TASK_ROWS
@@ -216,3 +218,42 @@ def test_the_long_rows_of_one_region_are_sorted_by_several_tasks(spark, tmp_path
     assert len(stored.inputFiles()) == 10
     assert Store(spark, f"{tmp_path}/out").lookup("observations", "QA1_1").count() == 480
     assert_same_rows(stored, defined_result("species_long", data_dir))
+
+
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def _steps_reading(rows: DataFrame, capsys, kinds: str, column: str) -> int:
+    """How many steps of a plan, of the ``kinds`` given as a pattern, have ``column`` in their input."""
+    rows.explain("formatted")
+    inputs = re.findall(rf"\(\d+\) (?:{kinds})\b.*\nInput (.*)", capsys.readouterr().out)
+    assert inputs
+    return sum(bool(re.search(rf"\b{column}#", names)) for names in inputs)
+
+
+def _assert_visits_move_once_and_scores_never(spark, folder, capsys, job) -> None:
+    data_dir = _sixty_visits(folder)
+    with settings(spark, _NO_BROADCASTS):
+        ranked = job(spark, data_dir)
+        assert _steps_reading(ranked, capsys, "Exchange", "row_id") == 1
+        assert _steps_reading(ranked, capsys, "Exchange|Sort|Window|ObjectHashAggregate", "cover") == 0
+        assert_same_rows(ranked, defined_result(job.__name__, data_dir))
+
+
+def test_site_ranks_shuffle_visits_once_and_sort_no_table_of_scores(spark, tmp_path, capsys):
+    _assert_visits_move_once_and_scores_never(spark, tmp_path, capsys, report.site_cover_ranks)
+
+
+def test_ranks_are_exact_in_a_region_of_many_blocks_with_one_crowded_site(spark, tmp_path):
+    scores = np.random.default_rng(6).choice([None, 0, -1, 0.5, 1, 3], (150, 8)).tolist()
+    sites = ["crowded"] * 70 + [None] * 32 + [f"S{n % 12}" for n in range(48)]
+    surveys = [(None, "2022-05-01"), (1, "2023-01-10"), (2, "2023-01-20"), (3, None), (-1, "2021-03-01")]
+    rows = [
+        visit(n, scores[n], surveys[n % 5][1], site=site, survey_number=surveys[n % 5][0])
+        for n, site in enumerate(sites)
+    ]
+    visits = visits_frame(spark, rows)
+    expected = defined_result("site_cover_ranks", add_rows(tmp_path, site_visits=rows))
+    with settings(spark, {MAX_GROUP_ROWS: "256"}):
+        assert_same_rows(dominance.site_cover_ranks(visits), expected)
+        assert_same_rows(dominance.site_cover_ranks(dominance.display_date(visits)), expected)

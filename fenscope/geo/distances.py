@@ -10,11 +10,10 @@ from fenscope.functions.sphere import METRES_PER_DEGREE, ON_EARTH, arc_m, cartes
 from fenscope.geo.nearest import nearest_candidates
 from fenscope.geo.outlines import EDGE_ENDS, OUTLINE, ring_edges
 from fenscope.operators.catalog import attach_catalog
-from fenscope.operators.frames import derive, join_on, project, require, summarise
-from fenscope.operators.groups import Groups
+from fenscope.operators.frames import broadcast_if_small, derive, join_on, project, require, summarise
+from fenscope.operators.groups import Groups, SlicedWindows, Windows
 from fenscope.operators.succession import presence_steps
-from fenscope.runtime import checkpoint
-from fenscope.schema import SITE_SURVEY, SURVEY, VERTEX
+from fenscope.schema import SITE, SITE_SURVEY, SPECIES, SURVEY, VERTEX
 
 
 def distance_to_outline(visits: DataFrame, catalog: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -65,44 +64,60 @@ def colonisation_distance(visits: DataFrame) -> DataFrame:
     """
     located = require(visits, *SITE_SURVEY).where(ON_EARTH)
     sightings = project(located, "row_id", *SITE_SURVEY, "lat_dd", "long_dd", mask=presence_mask())
-    positions = checkpoint(summarise(sightings, (*SURVEY, "lat_dd", "long_dd"), mask="bit_or(mask)"))
+    n_scores = sightings.count() * len(SPECIES)
+    earlier_survey = ("region", "previous_number")
 
-    def per_species_in(rows: DataFrame, mask: str) -> DataFrame:
-        found = species_rows(found=f"getbit({mask}, {{i}}) = 1")
+    def per_species_in(rows: DataFrame) -> DataFrame:
+        found = species_rows(found="getbit(mask, {i}) = 1")
         return rows.select("*", found).where("found").drop("found", "species_ord", "mask")
 
-    sequence = derive(
-        positions.select(*SURVEY).distinct(),
-        previous_number="lag(survey_number) OVER (PARTITION BY region ORDER BY survey_number)",
-    )
-    gains = derive(presence_steps(located), gained="now & ~before").where("gained != 0")
-    gains = join_on(gains, sequence, sequence.columns, "left_semi")
+    def growing_places(surveys: Windows, rows: DataFrame) -> DataFrame:
+        gathered = surveys.gather(rows, n_scores)
+        positions = summarise(gathered, (*earlier_survey, "lat_dd", "long_dd"), mask="bit_or(mask)")
+        curve = z_order(["long_dd / 360 + 0.5D", "lat_dd / 360 + 0.5D"])
+        return per_species_in(project(positions, *earlier_survey, "mask", curve=curve, **cartesian()))
+
     arrivals = project(
-        join_on(sightings, gains, SITE_SURVEY),
+        _arrivals(sightings, n_scores),
         "row_id",
         *SITE_SURVEY,
         "previous_number",
-        new="mask & gained",
-        **{f"q_{axis}": value for axis, value in cartesian().items()},
-    )
-
-    sources = project(
-        positions,
-        "region",
         "mask",
-        previous_number="survey_number",
-        curve=z_order(["long_dd / 360 + 0.5D", "lat_dd / 360 + 0.5D"]),
-        **cartesian(),
+        **{f"q_{axis}": value for axis, value in cartesian().items()},
     )
+    sources = sightings.where("mask != 0").withColumnRenamed("survey_number", "previous_number").drop("row_id", "site")
     candidates = nearest_candidates(
-        per_species_in(arrivals, "new"),
+        per_species_in(arrivals),
         ("row_id", "species"),
-        per_species_in(sources, "mask"),
-        Groups.measure(sources, ("region", "previous_number")).within("species"),
+        sources,
+        Groups.measure(sources, earlier_survey).within("species"),
         order=["curve"],
         axes=("x", "y", "z"),
+        prepare=growing_places,
     )
     key = ("row_id", "species", *SURVEY, "previous_number", "site")
     squared = " + ".join(f"({axis} - q_{axis}) * ({axis} - q_{axis})" for axis in "xyz")
     nearest = summarise(candidates, key, chord=f"sqrt(min({squared}))")
     return project(nearest, *key, distance_m=arc_m("chord"))
+
+
+def _arrivals(sightings: DataFrame, n_rows: int) -> DataFrame:
+    """The sightings of species that their site lacked in the region's previous survey, with only those in ``mask``."""
+
+    def gains(sites: Windows, rows: DataFrame) -> DataFrame:
+        if isinstance(sites, SlicedWindows):
+            met = join_on(rows, broadcast_if_small(presence_steps(rows, "mask")), SITE_SURVEY)
+        else:
+            # The sightings stay with their site's history, and need not be joined back to it.
+            seen = "collect_list(struct(row_id, lat_dd, long_dd, mask))"
+            met = presence_steps(sites.gather(rows, n_rows), "mask", seen=seen).selectExpr("*", "inline(seen)")
+        return derive(met, mask="mask & ~before").where("mask != 0").drop("now", "before", "seen")
+
+    # A survey follows the number just below its own, unless it is listed here.
+    after_gaps = derive(
+        sightings.select(*SURVEY).distinct(),
+        follows="lag(survey_number) OVER (PARTITION BY region ORDER BY survey_number)",
+    ).where("follows < survey_number - 1L")
+    gained = Groups.measure(sightings, SITE).apply(sightings, gains)
+    dated = join_on(gained, broadcast_if_small(after_gaps), SURVEY, "left")
+    return dated.where("previous_number = coalesce(follows, survey_number - 1L)").drop("follows")

@@ -132,10 +132,14 @@ def dominance_projection(visits: DataFrame, steps: int = 20) -> DataFrame:
     return chains.selectExpr("region", f"{shares} AS (state, current_share, projected_share)")
 
 
-def presence_steps(visits: DataFrame) -> DataFrame:
-    """Per site and survey, the species masks ``now`` and ``before``, at its ``previous_number``."""
+def presence_steps(visits: DataFrame, mask: str | None = None, **aggregates: Expression) -> DataFrame:
+    """Per site and survey, the species masks ``now`` and ``before``, at its ``previous_number``.
+
+    ``mask`` names the column to read if the visits' scores have already been reduced to a mask.
+    Any further ``aggregates`` are over the visits of the site and survey.
+    """
     return derive(
-        site_surveys(visits, now=F.bit_or(presence_mask())),
+        site_surveys(visits, now=F.bit_or(mask or presence_mask()), **aggregates),
         before=f"lag(now) OVER ({SITE_HISTORY})",
         previous_number=f"lag(survey_number) OVER ({SITE_HISTORY})",
     )

@@ -225,7 +225,7 @@ _NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def _steps_reading(rows: DataFrame, capsys, kinds: str, column: str) -> int:
     """How many steps of a plan, of the ``kinds`` given as a pattern, have ``column`` in their input."""
-    rows.explain("formatted")
+    rows.select("*").explain("formatted")
     inputs = re.findall(rf"\(\d+\) (?:{kinds})\b.*\nInput (.*)", capsys.readouterr().out)
     assert inputs
     return sum(bool(re.search(rf"\b{column}#", names)) for names in inputs)
@@ -257,3 +257,29 @@ def test_ranks_are_exact_in_a_region_of_many_blocks_with_one_crowded_site(spark,
     with settings(spark, {MAX_GROUP_ROWS: "256"}):
         assert_same_rows(dominance.site_cover_ranks(visits), expected)
         assert_same_rows(dominance.site_cover_ranks(dominance.display_date(visits)), expected)
+
+
+def test_colonisations_shuffle_visits_by_site_and_by_survey_and_leaves_once(spark, monkeypatch, capsys):
+    saved = _first_arguments(monkeypatch, nearest, "checkpoint")
+    rows = [visit(n, [n % 3, 1], site=f"S{n % 4}", survey_number=n // 4, long_dd=0.004 * n) for n in range(12)]
+    with settings(spark, _NO_BROADCASTS):
+        found = distances.colonisation_distance(visits_frame(spark, rows))
+        leaves, arrivals = saved
+        assert _steps_reading(leaves, capsys, "Exchange", "species") == 0
+        assert _steps_reading(arrivals, capsys, "Exchange", "site") == 1
+        assert _steps_reading(found, capsys, "Exchange", "members") == 1
+        assert _steps_reading(found, capsys, "Exchange", "asked") == 0
+
+
+def test_colonisations_follow_gaps_in_survey_numbers_also_at_a_crowded_site(spark, tmp_path):
+    random, numbers = np.random.default_rng(7), [-(2**31), 1, 2, 5, 6, 2**31 - 1]
+    places = [("crowded", number) for number in numbers * 4]
+    places += [(f"S{n}", number) for n in range(30) for number in numbers if number == 2 or random.random() < 0.4]
+    rows = [
+        visit(n, (random.random(3) < 0.3).tolist(), site=site, survey_number=number, long_dd=random.random())
+        for n, (site, number) in enumerate(places)
+    ]
+    expected = defined_result("colonisation_distance", add_rows(tmp_path, site_visits=rows))
+    assert "crowded" in expected["site"].to_pylist()
+    with settings(spark, {MAX_GROUP_ROWS: "16"}):
+        assert_same_rows(distances.colonisation_distance(visits_frame(spark, rows)), expected)

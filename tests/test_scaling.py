@@ -283,3 +283,7 @@ def test_colonisations_follow_gaps_in_survey_numbers_also_at_a_crowded_site(spar
     assert "crowded" in expected["site"].to_pylist()
     with settings(spark, {MAX_GROUP_ROWS: "16"}):
         assert_same_rows(distances.colonisation_distance(visits_frame(spark, rows)), expected)
+
+
+def test_strict_orders_shuffle_visits_once_and_sort_no_table_of_scores(spark, tmp_path, capsys):
+    _assert_visits_move_once_and_scores_never(spark, tmp_path, capsys, steps.cover_row_number)

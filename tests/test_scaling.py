@@ -287,3 +287,31 @@ def test_colonisations_follow_gaps_in_survey_numbers_also_at_a_crowded_site(spar
 
 def test_strict_orders_shuffle_visits_once_and_sort_no_table_of_scores(spark, tmp_path, capsys):
     _assert_visits_move_once_and_scores_never(spark, tmp_path, capsys, steps.cover_row_number)
+
+
+def _one_large_region_among_small_ones(folder, n_crowded: int) -> str:
+    """Sixty visits of one region, ``n_crowded`` of them at one site, and two regions of one site with 32 visits."""
+    scores = np.random.default_rng(8).choice([None, 0, -1, 0.5, 1, 3], (124, 8)).tolist()
+    places = [("large", "crowded" if n < n_crowded else f"S{n}") for n in range(60)]
+    places += [("small", "S1"), ("unnamed sites", None)] * 32
+    rows = [visit(n, scores[n], region=region, site=site) for n, (region, site) in enumerate(places)]
+    return add_rows(folder, site_visits=rows)
+
+
+def test_sites_are_counted_only_in_regions_that_can_hold_a_crowded_one(spark, monkeypatch, tmp_path):
+    counted = _first_arguments(monkeypatch, Groups, "measure")
+    data_dir = _one_large_region_among_small_ones(tmp_path, n_crowded=0)
+    with settings(spark, {MAX_GROUP_ROWS: "256"}):
+        for job in (steps.cover_row_number, steps.cover_min_rank, steps.tie_order):
+            assert_same_rows(job(spark, data_dir), defined_result(job.__name__, data_dir))
+            assert rows_of(counted.pop(), "region") == [("large",)] * 60
+
+
+def test_a_crowded_site_is_sliced_without_dating_the_surveys_again(spark, monkeypatch, tmp_path, capsys):
+    sliced = _first_arguments(monkeypatch, dominance, "species_long")
+    data_dir = _one_large_region_among_small_ones(tmp_path, n_crowded=33)
+    with settings(spark, {MAX_GROUP_ROWS: "256"}):
+        ranked = steps.cover_row_number(spark, data_dir)
+        assert rows_of(sliced[0], "site") == [("crowded",)] * 33
+        assert _steps_reading(ranked, capsys, "HashAggregate", "visit_date") == 0
+        assert_same_rows(ranked, defined_result("cover_row_number", data_dir))
